@@ -111,6 +111,15 @@ def relationships(model: str, column: str, parent: str, field: str) -> DataTest:
     )
 
 
+def sql_test(model: str, name: str, statement: str) -> DataTest:
+    """A custom test: a query for the offending rows, in which ``{model_name}`` stands for any model."""
+
+    def find(rows: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
+        return rows.sparkSession.sql(statement, **{used: models[used] for used in models if f"{{{used}}}" in statement})
+
+    return DataTest(model, name, None, find)
+
+
 DECLARED_TESTS = (
     *(test(feed.staged_as, feed.id_column) for feed in FEEDS for test in (unique, not_null)),
     *(not_null(feed.staged_as, "order_id") for feed in (TAXES, FULFILLMENT, REFUNDS)),

@@ -66,11 +66,14 @@ class Models(Mapping[str, DataFrame]):
         raise NotBuiltError(f"No models have been built in {warehouse.folder.location}; run the build first.")
 
     def build(self, *names: str) -> Models:
-        """Publish the named views and replace the named marts in full; all seven if none is named."""
-        for name in names or MODELS:
-            if name not in MART_NAMES:
-                publish_view(self[name], name)
+        """Publish the named models, or all seven. The marts among them are replaced in full."""
         concurrently(self.warehouse.spark, self._build_mart, [name for name in names or MODELS if name in MART_NAMES])
+        return self.publish_views(*names)
+
+    def publish_views(self, *names: str) -> Models:
+        """Make the named models, or all, queryable by name in this session's SQL."""
+        for name in names or MODELS:
+            publish_view(self[name], name)
         return self
 
     def describe(self) -> DataFrame:
@@ -118,7 +121,7 @@ class Models(Mapping[str, DataFrame]):
         else:
             rows = tax.tax_filing_summary(self[TAXES.staged_as], self[ORDERS.staged_as], self._as_of)
         feeds_dir = self._inputs.folder.location if self._inputs else None
-        self._opened[name] = publish_view(self.warehouse.publish_table(rows, MARTS, name, feeds_dir=feeds_dir), name)
+        self._opened[name] = self.warehouse.publish_table(rows, MARTS, name, feeds_dir=feeds_dir)
 
 
 def built_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None, *names: str) -> Models:
