@@ -124,13 +124,17 @@ def hot_keys(rows: DataFrame, key: Column) -> dict:
     return dict(counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(MOST_HOT_KEYS))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _laned(rows: DataFrame, key: Column, dealt: Sequence = (), copied: Sequence = ()) -> DataFrame:
     """Add the lane: one of many for ``dealt`` keys, all of them for ``copied`` keys, else lane 0.
 
     Rows are dealt by the partition they come from. That spreads even identical rows and, unlike a
     random salt, sends a row to the same lane when its task runs again.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = shuffle_partitions(rows)
     own = F.when(key.isin(list(dealt)), F.spark_partition_id() % lanes).otherwise(0) if dealt else F.lit(0)
     if not copied:
         return rows.withColumn(LANE, own)

@@ -1,4 +1,8 @@
-"""Exact decimal arithmetic, so that no figure depends on how rows were partitioned."""
+"""Exact arithmetic on money, so that no figure depends on how rows were partitioned.
+
+Amounts are decimals wherever a user sees them. Sums and ratios are taken in whole cents: Spark adds
+decimals of more than 18 digits as big integers, at several times the cost of adding longs.
+"""
 
 from __future__ import annotations
 
@@ -15,18 +19,24 @@ RECORD_TOLERANCE = Decimal("0.02")
 TOTAL_TOLERANCE = Decimal("1.00")
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def exact(number: float | Decimal) -> Decimal:
     """The number as it was written, so that a threshold of 0.2 is exactly one fifth."""
     return Decimal(str(number))
 
 
 def money(value: Column | str) -> Column:
-    """Round to cents, half away from zero."""
-    return _column(value).cast(MONEY)
+    """Round to two places, half away from zero."""
+    return _column(value).cast(MONEY.simpleString())
+
+
+def to_cents(amount: Column | str, kind: DecimalType = MONEY) -> Column:
+    """A decimal of the given type as a whole number of its last place."""
+    return (_column(amount) * 10**kind.scale).cast("long")
+
+
+def from_cents(cents: Column | str, kind: DecimalType = MONEY) -> Column:
+    """The inverse of ``to_cents``."""
+    return (_column(cents) * Decimal(1).scaleb(-kind.scale)).cast(kind.simpleString())
 
 
 def or_zero(value: Column | str) -> Column:
@@ -34,32 +44,45 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def total(amount: Column | str) -> Column:
-    """Sum of an amount; null when there is nothing to add."""
-    return money(F.sum(amount))
+def total(amount: Column | str, times: Column | None = None) -> Column:
+    """Sum of an amount, each row counted once or so many ``times``; null when there is nothing to add."""
+    return from_cents(F.sum(to_cents(amount) if times is None else to_cents(amount) * times))
 
 
-def total_or_zero(amount: Column | str) -> Column:
-    """Sum of an amount; 0 when there is nothing to add."""
-    return or_zero(total(amount))
+def total_or_zero(amount: Column | str, times: Column | None = None) -> Column:
+    """Like ``total``, but 0 when there is nothing to add."""
+    return or_zero(total(amount, times))
 
 
-def whole_times(dividend: Column, divisor: Column) -> Column:
+def whole_times(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division, truncating toward zero."""
-    return F.call_function("div", dividend, divisor)
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
-def quotient(dividend: Column | str, divisor: Column | str, kind: DecimalType = MONEY) -> Column:
-    """Divide and round once, half away from zero; null when the divisor is 0.
+def rounded_quotient(dividend: Column | str, divisor: Column | str, scale: int = 1) -> Column:
+    """``scale * dividend / divisor`` rounded to a whole number, half away from zero; null if the divisor is 0.
 
     Spark's own decimal division keeps as few as six places, so rounding its result rounds twice.
-    Truncating one digit beyond the wanted scale loses nothing that the rounding looks at.
+    Truncating to tenths loses nothing that the rounding looks at. Only a product that overflows a
+    long takes the slower way through decimals.
     """
-    digits = kind.scale + 1
-    truncated = whole_times(_column(dividend) * 10**digits, F.nullif(divisor, F.lit(0)))
-    return (truncated * Decimal(1).scaleb(-digits)).cast(kind)
+    divisor = F.nullif(divisor, F.lit(0))
+    tenths = F.coalesce(
+        whole_times(F.try_multiply(dividend, F.lit(10 * scale)), divisor),
+        whole_times(_column(dividend) * Decimal(10 * scale), divisor),
+    )
+    return whole_times(F.round(tenths, -1), 10)
+
+
+def basis_points(part: Column | str, whole: Column | str) -> Column:
+    """One number of cents in hundredths of a percent of another; null when ``whole`` is 0."""
+    return rounded_quotient(part, whole, 10_000)
 
 
 def percentage(part: Column | str, whole: Column | str) -> Column:
-    """``part`` in percent of ``whole``, to two places; null when ``whole`` is 0."""
-    return quotient(_column(part) * 100, whole)
+    """One amount in percent of another, to two places; null when ``whole`` is 0."""
+    return from_cents(basis_points(to_cents(part), to_cents(whole)))
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.functions.joins import join_groups, measure
+from marginbook.functions.joins import join_groups, measure, shuffle_partitions
 from marginbook.functions.lineage import checkpoint
 from marginbook.functions.money import or_zero
 
@@ -31,6 +31,11 @@ def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpoint(ordered.withColumns({RANGE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
 
 
+def one_range_per_task(ranged: DataFrame) -> DataFrame:
+    """Partition for a window over ``RANGE``. Hashing so few values would give some tasks several."""
+    return ranged.repartitionById(shuffle_partitions(ranged), RANGE)
+
+
 def in_earlier_ranges(value: Column, group: Sequence[str]) -> Column:
     """Over one row per range and group: the sum of ``value`` in the group's preceding ranges."""
     earlier = Window.partitionBy(*group).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
@@ -59,6 +64,7 @@ def running_total(
     pieces = ranged.groupBy(RANGE, *group).agg(F.sum(amount).alias("_sum"))
     carried = measure(pieces.select(RANGE, *group, in_earlier_ranges(F.col("_sum"), group).alias("_carried")))
     so_far = Window.partitionBy(RANGE, *group).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
-    return join_groups(ranged, carried.rows, [RANGE, *group]).select(
-        *rows.columns, (F.col("_carried") + or_zero(F.sum(amount).over(so_far))).alias(name)
+    within = one_range_per_task(ranged).withColumn("_within", or_zero(F.sum(amount).over(so_far)))
+    return join_groups(within, carried.rows, [RANGE, *group]).select(
+        *rows.columns, (F.col("_carried") + F.col("_within")).alias(name)
     )

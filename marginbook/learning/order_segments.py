@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.frames import concurrently
-from marginbook.functions.lineage import cached, checkpoint
+from marginbook.functions.lineage import checkpoint
+from marginbook.functions.money import to_cents
+
+FEATURES = ("size", "depth", "shipping")
+
+# The side of a grid cell in standard deviations, and the fewest cells that can stand for the orders.
+CELL_WIDTH, FEWEST_CELLS = 0.05, 500
+# A feature that varies less than this is constant, and what is left of its spread is rounding.
+LEAST_SPREAD = 1e-12
 
 
 def cluster_orders(latest: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
@@ -17,17 +24,42 @@ def cluster_orders(latest: DataFrame, segments: int = 5, starts: int = 3) -> Dat
 
     K-means can settle in a poor optimum, so it runs from several starts and the tightest result wins.
     """
-    gross, discount, shipping = (
-        F.col(name).cast("double") for name in ("gross_sale_amount", "discount_amount", "shipping_fee")
-    )
+    gross, discount, shipping = F.col("gross_sale_amount"), F.col("discount_amount"), F.col("shipping_fee")
     plausible = latest.where((gross > 0) & discount.between(0, gross) & (shipping >= 0))
-    measures = array_to_vector(F.array(F.log(gross), discount / gross, F.log1p(shipping)))
-    orders = checkpoint(plausible.select("order_id", measures.alias("measures")))
-    if orders.isEmpty():
+    measured = plausible.select("order_id", F.log(gross), to_cents(discount) / to_cents(gross), F.log1p(shipping))
+    orders = _standardised(checkpoint(measured.toDF("order_id", *FEATURES)))
+    points = _as_vectors(_weighted_points(orders))
+    if len(points.take(2)) < 2:
         return orders.select("order_id", F.lit(0).alias("segment"))
-    scaled = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(orders).transform(orders)
-    with cached(scaled.select("features")) as points:
-        attempts = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment") for seed in range(starts)]
-        models = concurrently(latest.sparkSession, lambda attempt: attempt.fit(points), attempts)
+    attempts = [
+        KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, weightCol="orders", predictionCol="segment")
+        for seed in range(starts)
+    ]
+    models = concurrently(latest.sparkSession, lambda attempt: attempt.fit(points), attempts)
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(scaled).select("order_id", "segment")
+    return tightest.transform(_as_vectors(orders)).select("order_id", "segment")
+
+
+def _standardised(orders: DataFrame) -> DataFrame:
+    (moments,) = orders.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).collect()
+    return orders.withColumns(
+        {
+            name: (F.col(name) - mean) / spread if spread and spread > LEAST_SPREAD else F.lit(0.0)
+            for name, (mean, spread) in zip(FEATURES, moments)
+        }
+    )
+
+
+def _weighted_points(orders: DataFrame) -> DataFrame:
+    """The mean and number of the orders in each cell of a fine grid.
+
+    Every order pulls on the centres as it would by itself, but the many passes of k-means read a
+    table that stops growing once the cells are filled.
+    """
+    figures = [F.count("*").alias("orders"), *(F.avg(name).alias(name) for name in FEATURES)]
+    cells = checkpoint(orders.groupBy(*(F.floor(F.col(name) / CELL_WIDTH) for name in FEATURES)).agg(*figures))
+    return cells if cells.count() >= FEWEST_CELLS else checkpoint(orders.groupBy(F.struct(*FEATURES)).agg(*figures))
+
+
+def _as_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))

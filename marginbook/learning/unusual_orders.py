@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.joins import broadcast_if_small, lookup
 from marginbook.functions.lineage import checkpoint
+from marginbook.functions.money import or_zero
 from marginbook.operators.staging import net_sale
 from marginbook.schemas import SEGMENT
 
@@ -42,7 +43,7 @@ def score_unusual_orders(latest: DataFrame, costs: DataFrame, min_peers: int = 3
     costed = (
         latest.withColumn("net_sale_amount", net_sale())
         .join(costs, "order_id", "left")
-        .fillna(0, ["total_tax_amount", "fulfillment_cost", "refund_amount"])
+        .withColumns({name: or_zero(name) / 100 for name in ("total_tax_amount", "fulfillment_cost", "refund_amount")})
     )
     ratios = [_ratio(*amounts).alias(aspect) for aspect, amounts in ASPECTS.items()]
     orders = checkpoint(costed.select("order_id", F.struct(*PEERS).alias("peers"), *ratios))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.joins import lookup
 from marginbook.functions.lineage import checkpoint
-from marginbook.functions.money import money, total
+from marginbook.functions.money import from_cents, money, total
 from marginbook.operators.revenue import order_totals, with_gross_revenue, with_net_revenue
 from marginbook.operators.staging import identified, stage_feeds, stage_orders
 from marginbook.operators.versions import greatest_per_key, latest_orders
@@ -30,7 +30,7 @@ def order_revenue_deduplicated(raw: Feeds) -> DataFrame:
     reported = (
         order_totals(stage_feeds(raw))
         .groupBy("order_id")
-        .agg(F.sum("revenue_rows").alias("reported_rows"), total("net_revenue").alias("reported_net_revenue"))
+        .agg(F.sum("revenue_rows").alias("reported_rows"), from_cents(F.sum("net_revenue")).alias("reported_net_revenue"))
     )
     return (
         with_net_revenue(with_gross_revenue(once))

@@ -1,7 +1,7 @@
 """Revenue and margin reports.
 
-``daily`` is the revenue mart, ``totals`` the result of ``revenue.order_totals`` and ``revenue`` the
-order view. Only ``revenue_in_usd`` converts currencies; the others add amounts as they are.
+``daily`` is the revenue mart, ``revenue`` the order view, and ``totals`` its summed rows in cents, from
+``revenue.order_totals``. Only ``revenue_in_usd`` converts currencies.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.dates import every_day, month_of
 from marginbook.functions.joins import broadcast_if_small
-from marginbook.functions.money import money, or_zero, percentage, total, total_or_zero, whole_times
+from marginbook.functions.money import from_cents, money, or_zero, percentage, total, total_or_zero, whole_times
 from marginbook.schemas import CANCELLED, COMPLETED, REFUNDED, SEGMENT
 
 SEGMENT_MONTH = ("order_month", *SEGMENT)
@@ -81,7 +81,7 @@ def revenue_bridge(totals: DataFrame) -> DataFrame:
         _by_month(totals.where(~F.col("order_status").eqNullSafe(CANCELLED)))
         .groupBy("order_month", "channel", "currency")
         .agg(
-            *(total_or_zero(F.when(complete, amount)).alias(name) for name, amount in lines.items()),
+            *(_amount(F.when(complete, amount)).alias(name) for name, amount in lines.items()),
             or_zero(F.sum(F.when(~complete, F.col("revenue_rows")))).alias("incomplete_rows"),
         )
     )
@@ -122,17 +122,17 @@ def revenue_cube(totals: DataFrame) -> DataFrame:
     ``total_level`` adds 4, 2 and 1 for each of these that is left out. An order that lies in a single
     cell can simply be added up, so only the few that lie in several carry their id into the cube.
     """
-    order_cells = _by_month(totals).groupBy("order_id", *SEGMENT_MONTH).agg(*_revenue_sums())
+    order_cells = _by_month(totals).groupBy("order_id", *SEGMENT_MONTH).agg(*_revenue_cents())
     in_several_cells = F.count("*").over(Window.partitionBy("order_id")) > 1
     cells = (
         order_cells.withColumn("shared_order", F.when(in_several_cells, F.col("order_id")))
         .groupBy(*SEGMENT_MONTH, "shared_order")
-        .agg(F.count_if(F.col("shared_order").isNull()).alias("own_orders"), *_revenue_sums())
+        .agg(F.count_if(F.col("shared_order").isNull()).alias("own_orders"), *_revenue_cents())
     )
     cube = cells.cube(*SEGMENT_MONTH).agg(
         F.grouping_id().cast("int").alias("total_level"),
         (F.sum("own_orders") + F.count_distinct("shared_order")).alias("total_orders"),
-        *_revenue_sums(),
+        *_revenue_amounts(),
     )
     return _with_net_margin(cube.select("total_level", *SEGMENT_MONTH, "total_orders", "gross_revenue", "net_revenue"))
 
@@ -143,7 +143,7 @@ def worst_loss_orders(totals: DataFrame, top: int = 10) -> DataFrame:
     losses = (
         _by_month(totals)
         .groupBy("order_month", "currency", "order_id")
-        .agg(*(total_or_zero(name).alias(name) for name in amounts))
+        .agg(*(_amount(name).alias(name) for name in amounts))
         .where(F.col("net_revenue") < 0)
     )
     rank = F.row_number().over(Window.partitionBy("order_month", "currency").orderBy("net_revenue", "order_id"))
@@ -153,17 +153,17 @@ def worst_loss_orders(totals: DataFrame, top: int = 10) -> DataFrame:
 
 def discount_margins(totals: DataFrame, band_width: int = 5) -> DataFrame:
     """Margin and refunds per channel and depth of discount, in bands around multiples of the width."""
-    gross, discount = F.col("gross_sale_amount"), F.col("discount_amount")
+    gross, discount = (F.col(name).cast("decimal(19, 0)") for name in ("gross_sale_amount", "discount_amount"))
     nearest = whole_times(discount * 200 + gross * band_width, gross * (2 * band_width)) * band_width
     band = F.when((gross > 0) & discount.between(0, gross), nearest.cast("int"))
     orders = (
         totals.where(F.col("order_status").isin(COMPLETED, REFUNDED))
         .groupBy("order_id", "channel", band.alias("discount_band"))
-        .agg(F.bool_or(F.col("order_status") == REFUNDED).alias("refunded"), *_revenue_sums())
+        .agg(F.bool_or(F.col("order_status") == REFUNDED).alias("refunded"), *_revenue_cents())
     )
     return _with_net_margin(
         orders.groupBy("channel", "discount_band").agg(
-            F.count("*").alias("total_orders"), F.count_if("refunded").alias("refunded_orders"), *_revenue_sums()
+            F.count("*").alias("total_orders"), F.count_if("refunded").alias("refunded_orders"), *_revenue_amounts()
         )
     )
 
@@ -172,8 +172,16 @@ def _by_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("order_month", month_of("order_date"))
 
 
-def _revenue_sums() -> list[Column]:
-    return [total_or_zero(name).alias(name) for name in ("gross_revenue", "net_revenue")]
+def _revenue_cents() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("gross_revenue", "net_revenue")]
+
+
+def _revenue_amounts() -> list[Column]:
+    return [_amount(name).alias(name) for name in ("gross_revenue", "net_revenue")]
+
+
+def _amount(cents: Column | str) -> Column:
+    return from_cents(or_zero(F.sum(cents)))
 
 
 def _with_net_margin(report: DataFrame) -> DataFrame:

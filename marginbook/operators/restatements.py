@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.dates import month_of
 from marginbook.functions.frames import add_up, stack
 from marginbook.functions.joins import broadcast_if_small, join_groups, lookup, measure
-from marginbook.functions.money import money, total_or_zero
+from marginbook.functions.money import from_cents, money, or_zero
 from marginbook.operators.revenue import cost_items, order_costs, revenue_daily, sum_combinations
 from marginbook.operators.staging import identified, net_sale, stage_feeds
 from marginbook.operators.versions import deciding_changes, latest_orders
@@ -63,7 +63,7 @@ def revenue_restatements(raw: Feeds, changes: DataFrame) -> DataFrame:
         .agg(
             *(F.count_if(side).alias(f"orders_{side}") for side in sides),
             *(
-                total_or_zero(F.when(F.col(side), F.col(f"{kind}_revenue"))).alias(f"{kind}_{side}")
+                from_cents(or_zero(F.sum(F.when(F.col(side), F.col(f"{kind}_revenue"))))).alias(f"{kind}_{side}")
                 for kind in ("gross", "net")
                 for side in sides
             ),
@@ -96,7 +96,8 @@ def revenue_as_reported(raw: Feeds) -> DataFrame:
         .withColumn("close_date", F.explode("closes"))
         .where(F.col("close_date") >= F.col("changed_at"))
         .groupBy("close_date", "order_month")
-        .agg(F.sum("total_orders").alias("total_orders"), *(total_or_zero(name).alias(name) for name in figures[1:]))
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in figures))
+        .withColumns({name: from_cents(name) for name in ("gross_revenue", "net_revenue")})
     )
     previous = F.lag("net_revenue").over(Window.partitionBy("order_month").orderBy("close_date"))
     return reported.withColumn("net_change", money(F.col("net_revenue") - previous))

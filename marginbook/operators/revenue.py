@@ -1,29 +1,35 @@
-"""What each order earned and cost, and the daily revenue mart.
+"""What each order earned and cost, and the daily revenue mart. All functions take staged feeds.
 
 The order view has one row for every combination of an order row, one of its shipments and one of
 its refunds, so a second shipment repeats the order's revenue. Reports are defined over those rows,
-but they need not list them: every amount is linear in its inputs, so a row can stand for all of an
-order's combinations at once. ``revenue_rows`` then says how many it stands for.
-
-All functions take staged feeds.
+but need not list them: every amount is linear in its inputs, so one *summed row* can stand for many
+combinations. A summed row has the view's amounts in whole cents, and in ``revenue_rows`` the number
+of the view's rows that it stands for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.frames import add_up
 from marginbook.functions.joins import fan_out, lookup
-from marginbook.functions.money import money, percentage, quotient, total
-from marginbook.schemas import CANCELLED, COMPLETED, DUTY, MONEY, REFUNDED, SEGMENT_DAY, VAT, Feeds
+from marginbook.functions.money import basis_points, from_cents, money, rounded_quotient
+from marginbook.schemas import CANCELLED, COMPLETED, DUTY, REFUNDED, SEGMENT_DAY, VAT, Feeds
 
 ORDER_LABELS = ("order_id", *SEGMENT_DAY, "currency", "order_status")
 ORDER_AMOUNTS = ("gross_sale_amount", "discount_amount", "net_sale_amount", "shipping_revenue", "channel_fee")
 TAX_AMOUNTS = ("vat_amount", "duty_amount", "total_tax_amount")
-COSTED_COLUMNS = (*ORDER_LABELS, *ORDER_AMOUNTS, *TAX_AMOUNTS, "fulfillment_cost", "refund_amount")
+JOINED_AMOUNTS = (*TAX_AMOUNTS, "fulfillment_cost", "refund_amount")
+
+# The revenue rules. They hold for amounts in decimals and in cents alike.
+SALE = "(net_sale_amount + shipping_revenue)"
+COSTS = "(channel_fee + total_tax_amount + fulfillment_cost)"
+GROSS_REVENUE = f"if(order_status IN ('{REFUNDED}', '{CANCELLED}'), 0, {SALE})"
+NET_REVENUE = f"if(order_status = '{CANCELLED}', 0, if(order_status = '{REFUNDED}', -refund_amount, {SALE}) - {COSTS})"
+MARGIN_BASE = f"if(order_status = '{COMPLETED}' AND net_sale_amount > 0, {SALE}, NULL)"
 
 # The mart's sums, and the column of the order view that each adds up.
 MART_SUMS = {
@@ -39,139 +45,127 @@ MART_SUMS = {
 
 def order_tax_totals(taxes: DataFrame) -> DataFrame:
     """VAT, duty and all tax per order. The total includes tax types that are neither."""
-    return add_up([_tax_items(taxes, ["order_id"])], ["order_id"])
+    sums = add_up([_tax_items(taxes, ["order_id"])], ["order_id"])
+    return sums.withColumns({name: from_cents(name) for name in TAX_AMOUNTS})
+
+
+def costed_orders(staged: Feeds) -> DataFrame:
+    """Every combination of order row, shipment and refund, with the order's tax. Missing costs are 0."""
+    shipments = staged.fulfillment.selectExpr("order_id", "total_fulfillment_cost AS fulfillment_cost")
+    repayments = staged.refunds.select("order_id", "refund_amount")
+    joined = fan_out(staged.orders, "order_id", [shipments, repayments], [order_tax_totals(staged.taxes)])
+    return _with_known_costs(joined).select(*ORDER_LABELS, *ORDER_AMOUNTS, *JOINED_AMOUNTS)
 
 
 def with_gross_revenue(costed: DataFrame) -> DataFrame:
     """Add the sale with shipping. Refunded and cancelled orders earn nothing; any other status does."""
-    reversed_sale = F.col("order_status").isin(REFUNDED, CANCELLED)
-    return costed.withColumn("gross_revenue", money(F.when(reversed_sale, 0).otherwise(_sale())))
+    return costed.withColumn("gross_revenue", money(F.expr(GROSS_REVENUE)))
 
 
 def with_net_revenue(costed: DataFrame) -> DataFrame:
-    """Add what is left after fee, tax and fulfillment. A refunded order loses its refund and costs."""
-    status = F.col("order_status")
-    income = F.when(status == REFUNDED, -F.col("refund_amount")).otherwise(_sale())
-    return costed.withColumn("net_revenue", money(F.when(status == CANCELLED, 0).otherwise(income - _costs())))
+    """Add what is left after fee, tax and fulfillment. A refunded order loses its refund and its costs."""
+    return costed.withColumn("net_revenue", money(F.expr(NET_REVENUE)))
 
 
 def with_margin(costed: DataFrame) -> DataFrame:
     """Add net revenue in percent of the sale, for completed orders whose goods sold for something."""
-    sold = (F.col("order_status") == COMPLETED) & (F.col("net_sale_amount") > 0)
-    sale = _sale()
-    return costed.withColumn("margin_percentage", F.when(sold, percentage(sale - _costs(), sale)))
-
-
-def costed_orders(staged: Feeds) -> DataFrame:
-    """Every combination of order row, shipment and refund, with the order's tax. Missing costs are 0."""
-    _, shipments, repayments = cost_items(staged)
-    joined = fan_out(staged.orders, "order_id", [shipments, repayments], [order_tax_totals(staged.taxes)])
-    return _with_known_costs(joined).select(*COSTED_COLUMNS)
+    in_cents = costed.selectExpr("*", f"bigint(100 * {MARGIN_BASE}) AS base", f"bigint(100 * {COSTS}) AS costs")
+    margin = from_cents(basis_points(F.expr("base - costs"), "base"))
+    return in_cents.withColumn("margin_percentage", margin).drop("base", "costs")
 
 
 def order_revenue(staged: Feeds) -> DataFrame:
     """The order view: gross revenue, costs, net revenue and margin, row by row."""
-    return _with_earnings(costed_orders(staged))
+    return with_margin(with_net_revenue(with_gross_revenue(costed_orders(staged))))
 
 
 def cost_items(staged: Feeds, *labels: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Taxes, shipments and refunds as amounts and counts that can be added up per order."""
+    """Taxes, shipments and refunds as counts and cents that can be added up per order."""
     keys = ("order_id", *labels)
     return (
         _tax_items(staged.taxes, keys),
-        staged.fulfillment.selectExpr(*keys, "1L AS shipments", "total_fulfillment_cost AS fulfillment_cost"),
-        staged.refunds.selectExpr(*keys, "1L AS repayments", "refund_amount"),
+        staged.fulfillment.selectExpr(*keys, "1L AS shipments", "bigint(100 * total_fulfillment_cost) AS fulfillment_cost"),
+        staged.refunds.selectExpr(*keys, "1L AS repayments", "bigint(100 * refund_amount) AS refund_amount"),
     )
 
 
 def order_costs(staged: Feeds) -> DataFrame:
-    """One row per order id: its tax, and the number and sum of its shipments and of its refunds."""
+    """One row per order id, in cents: its tax, and the number and sum of its shipments and refunds."""
     return add_up(cost_items(staged), ["order_id"])
 
 
 def sum_combinations(joined: DataFrame) -> DataFrame:
-    """Turn order rows joined to ``order_costs`` into sums over all their rows of the order view."""
+    """Turn order rows that are joined to ``order_costs`` into summed rows."""
     shipments, repayments = "greatest(shipments, 1)", "greatest(repayments, 1)"
-    pairs = f"{shipments} * {repayments}"
-    times = dict.fromkeys((*ORDER_AMOUNTS, *TAX_AMOUNTS), pairs)
-    times |= {"fulfillment_cost": repayments, "refund_amount": shipments}
-    scaled = {name: F.expr(f"CAST({factor} * {name} AS {MONEY.simpleString()})") for name, factor in times.items()}
-    return _with_earnings(_with_known_costs(joined).withColumns({**scaled, "revenue_rows": F.expr(pairs)}))
+    rows = f"{shipments} * {repayments}"
+    summed = {
+        **{name: f"{rows} * bigint(100 * {name})" for name in ORDER_AMOUNTS},
+        **{name: f"{rows} * {name}" for name in TAX_AMOUNTS},
+        "fulfillment_cost": f"{repayments} * fulfillment_cost",
+        "refund_amount": f"{shipments} * refund_amount",
+        "revenue_rows": rows,
+    }
+    costed = _with_known_costs(joined).withColumns({name: F.expr(value) for name, value in summed.items()})
+    return costed.selectExpr("*", f"{GROSS_REVENUE} AS gross_revenue", f"{NET_REVENUE} AS net_revenue")
 
 
 def order_totals(staged: Feeds) -> DataFrame:
-    """The order view summed per order row, without ever pairing shipments with refunds."""
+    """One summed row per order row. Shipments and refunds are counted, never paired."""
     return sum_combinations(lookup(staged.orders, order_costs(staged), ["order_id"]))
 
 
 def shipment_revenue(staged: Feeds) -> DataFrame:
-    """The order view summed per order row and shipment, the coarsest grain that keeps each margin."""
+    """One summed row per order row and shipment, the coarsest grain that has a ``margin``, in basis points."""
     taxes, shipments, repayments = cost_items(staged)
-    summary = add_up([taxes, repayments], ["order_id"])
-    return sum_combinations(fan_out(staged.orders, "order_id", [shipments], [summary]))
+    joined = fan_out(staged.orders, "order_id", [shipments], [add_up([taxes, repayments], ["order_id"])])
+    summed = sum_combinations(joined).withColumn("margin_base", F.expr(MARGIN_BASE))
+    return summed.withColumn("margin", basis_points("net_revenue", "margin_base"))
 
 
 def daily_sums(staged: Feeds) -> DataFrame:
-    """The mart before its ratios are taken. Sums for different orders can be added to each other."""
-    status, margin, weight = F.col("order_status"), F.col("margin_percentage"), F.col("revenue_rows")
-    # The joins leave the rows partitioned by order, so counting orders once needs no further shuffle.
+    """The mart in whole numbers, before ratios are taken. Sums for different orders can be added up."""
+    sums = {
+        **MART_SUMS,
+        "margin_sum": "margin * revenue_rows",
+        "margin_rows": "if(margin IS NULL, 0, revenue_rows)",
+    }
+    # The joins leave the rows partitioned by order, so counting each order once needs no further shuffle.
     per_order = (
         shipment_revenue(staged)
         .groupBy("order_id", *SEGMENT_DAY)
         .agg(
-            F.bool_or(status == COMPLETED).alias("completed"),
-            F.bool_or(status == REFUNDED).alias("refunded"),
-            *(F.sum(amount).alias(name) for name, amount in MART_SUMS.items()),
-            F.sum(margin * weight).alias("margin_sum"),
-            F.sum(F.when(margin.isNotNull(), weight)).alias("margin_rows"),
+            F.expr("1L AS total_orders"),
+            *(F.expr(f"max(if(order_status = '{status}', 1L, 0L)) AS {status}_orders") for status in (COMPLETED, REFUNDED)),
+            *(F.expr(f"sum({amount}) AS {name}") for name, amount in sums.items()),
         )
     )
-    return per_order.groupBy(*SEGMENT_DAY).agg(
-        F.count("*").alias("total_orders"),
-        F.count_if("completed").alias("completed_orders"),
-        F.count_if("refunded").alias("refunded_orders"),
-        *(total(name).alias(name) for name in MART_SUMS),
-        F.sum("margin_sum").alias("margin_sum"),
-        F.sum("margin_rows").alias("margin_rows"),
-    )
+    return add_up([per_order.drop("order_id")], SEGMENT_DAY)
 
 
-def with_daily_margins(sums: DataFrame) -> DataFrame:
-    """Finish ``daily_sums``: the mean of the orders' margins, and the margin of the day as a whole."""
-    margins = {
-        "avg_margin_percentage": quotient("margin_sum", "margin_rows"),
-        "net_margin_percentage": percentage("total_net_revenue", "total_gross_revenue"),
+def finish_daily_sums(sums: DataFrame) -> DataFrame:
+    """The mart from ``daily_sums``: amounts, the mean of the orders' margins, and the margin of the whole."""
+    finished = {
+        **{name: from_cents(name) for name in MART_SUMS},
+        "avg_margin_percentage": from_cents(rounded_quotient("margin_sum", "margin_rows")),
+        "net_margin_percentage": from_cents(basis_points("total_net_revenue", "total_gross_revenue")),
     }
-    return sums.withColumns(margins).drop("margin_sum", "margin_rows")
+    return sums.withColumns(finished).drop("margin_sum", "margin_rows")
 
 
 def revenue_daily(staged: Feeds) -> DataFrame:
     """The revenue mart: orders, revenue, costs and margins by order date, channel and country."""
-    return with_daily_margins(daily_sums(staged))
-
-
-def _sale() -> Column:
-    return F.expr("net_sale_amount + shipping_revenue")
-
-
-def _costs() -> Column:
-    return F.expr("channel_fee + total_tax_amount + fulfillment_cost")
-
-
-def _with_earnings(costed: DataFrame) -> DataFrame:
-    return with_margin(with_net_revenue(with_gross_revenue(costed)))
+    return finish_daily_sums(daily_sums(staged))
 
 
 def _tax_items(taxes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return taxes.selectExpr(
+    return taxes.selectExpr(*keys, "tax_type", "bigint(100 * tax_amount) AS total_tax_amount").selectExpr(
         *keys,
-        f"if(tax_type = '{VAT}', tax_amount, 0) AS vat_amount",
-        f"if(tax_type = '{DUTY}', tax_amount, 0) AS duty_amount",
-        "tax_amount AS total_tax_amount",
+        f"if(tax_type = '{VAT}', total_tax_amount, 0) AS vat_amount",
+        f"if(tax_type = '{DUTY}', total_tax_amount, 0) AS duty_amount",
+        "total_tax_amount",
     )
 
 
 def _with_known_costs(joined: DataFrame) -> DataFrame:
     """Costs that no feed reports are 0. The order's own amounts stay null if they are."""
-    costs = [*TAX_AMOUNTS, "fulfillment_cost", "refund_amount"]
-    return joined.withColumnRenamed("shipping_fee", "shipping_revenue").fillna(0, costs)
+    return joined.withColumnRenamed("shipping_fee", "shipping_revenue").fillna(0, JOINED_AMOUNTS)

@@ -14,9 +14,11 @@ from marginbook.functions.joins import fan_out, lookup
 from marginbook.functions.money import (
     TOTAL_TOLERANCE,
     exact,
+    from_cents,
     money,
     or_zero,
-    quotient,
+    rounded_quotient,
+    to_cents,
     total,
     total_or_zero,
     whole_times,
@@ -69,12 +71,13 @@ def tax_filing_summary(taxes: DataFrame, orders: DataFrame, as_of: datetime | No
     """
     lines = lookup(with_tax_month(taxes), order_copies(orders, "channel"), ["order_id"], "inner")
     copies, rate = F.col("copies"), F.col("tax_rate")
+    mean_rate = rounded_quotient(F.sum(to_cents(rate, RATE) * copies), F.sum(F.when(rate.isNotNull(), copies)))
     figures = {
         "tax_transaction_count": F.count_distinct("tax_transaction_id"),
         "unique_order_count": F.count_distinct("order_id"),
-        "total_taxable_amount": total(F.col("taxable_amount") * copies),
-        "avg_tax_rate": quotient(F.sum(rate * copies), F.sum(F.when(rate.isNotNull(), copies)), RATE),
-        "total_tax_collected": total(F.col("tax_amount") * copies),
+        "total_taxable_amount": total("taxable_amount", copies),
+        "avg_tax_rate": from_cents(mean_rate, RATE),
+        "total_tax_collected": total("tax_amount", copies),
     }
     dates = {"first_transaction_date": F.min("transaction_date"), "last_transaction_date": F.max("transaction_date")}
     return (
@@ -92,8 +95,8 @@ def filing_totals(taxes: DataFrame, copies: DataFrame) -> DataFrame:
         .groupBy(*FILING)
         .agg(
             F.sum(weight).alias("tax_rows"),
-            total(F.col("taxable_amount") * weight).alias("taxable_amount"),
-            total(F.col("tax_amount") * weight).alias("tax_liability"),
+            total("taxable_amount", weight).alias("taxable_amount"),
+            total("tax_amount", weight).alias("tax_liability"),
         )
     )
 
@@ -135,19 +138,21 @@ def audit_sample(taxes: DataFrame, interval: float | Decimal = 1000, first_point
     """
     if not 0 < first_point <= interval:
         raise ValueError("The first sampling point must lie within the first interval.")
+    step, first = (int(exact(amount) * 100) for amount in (interval, first_point))
     entries = (
         taxes.where(F.col("tax_amount") > 0)
         .groupBy("currency", "tax_transaction_id")
-        .agg(total("tax_amount").alias("tax_amount"))
+        .agg(F.sum(to_cents("tax_amount")).alias("cents"))
     )
-    running = running_total(entries, ["currency"], ["tax_transaction_id"], "tax_amount", "running_total")
-
-    def points_up_to(amount: Column) -> Column:
-        return whole_times(amount + (exact(interval) - exact(first_point)), F.lit(exact(interval)))
-
-    reached = money("running_total")
-    hits = points_up_to(reached) - points_up_to(reached - F.col("tax_amount"))
-    return running.withColumns({"running_total": reached, "hits": hits}).where(F.col("hits") > 0)
+    running = running_total(entries, ["currency"], ["tax_transaction_id"], "cents", "reached")
+    passed = F.col("reached") + (step - first)
+    return running.select(
+        "currency",
+        "tax_transaction_id",
+        from_cents("cents").alias("tax_amount"),
+        from_cents("reached").alias("running_total"),
+        (whole_times(passed, step) - whole_times(passed - F.col("cents"), step)).alias("hits"),
+    ).where(F.col("hits") > 0)
 
 
 def filing_amendments(raw_taxes: DataFrame, raw_orders: DataFrame, filing_day: int = 5) -> DataFrame:
@@ -159,15 +164,15 @@ def filing_amendments(raw_taxes: DataFrame, raw_orders: DataFrame, filing_day: i
     taxes = with_tax_month(identified(TAXES, raw_taxes).where(F.col("transaction_date").isNotNull()))
     orders = order_copies(identified(ORDERS, raw_orders), oldest_unfiled_month.alias("order_in_time_for"))
     late = F.greatest(oldest_unfiled_month, "order_in_time_for") > F.col("tax_month")
-    tax = F.col("tax_amount") * F.col("copies")
+    tax, copies = F.col("tax_amount"), F.col("copies")
     return (
         lookup(taxes, orders, ["order_id"], "inner")
         .groupBy(*FILING)
         .agg(
-            F.sum(F.when(late, F.col("copies"))).alias("late_rows"),
-            total_or_zero(F.when(~late, tax)).alias("filed_tax"),
-            total_or_zero(F.when(late, tax)).alias("late_tax"),
-            total_or_zero(tax).alias("amended_tax"),
+            F.sum(F.when(late, copies)).alias("late_rows"),
+            total_or_zero(F.when(~late, tax), copies).alias("filed_tax"),
+            total_or_zero(F.when(late, tax), copies).alias("late_tax"),
+            total_or_zero(tax, copies).alias("amended_tax"),
         )
         .where(F.col("late_rows") > 0)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.frames import stack
 from marginbook.functions.joins import broadcast_if_small
 from marginbook.functions.money import or_zero
-from marginbook.functions.sequences import POSITION, RANGE, in_earlier_ranges, sorted_ranges
+from marginbook.functions.sequences import POSITION, RANGE, in_earlier_ranges, one_range_per_task, sorted_ranges
 from marginbook.operators.staging import identified
 from marginbook.schemas import ORDERS, TIME
 
@@ -90,7 +90,7 @@ def status_history(latest: DataFrame, changes: DataFrame) -> DataFrame:
     states = stack([unchanged_orders(latest), identified(ORDERS, changes)])
     ranged = sorted_ranges(states.select("order_id", *CHANGE_RANK, state.alias("state")), ["order_id", *CHANGE_RANK])
     periods = (
-        _periods_within_ranges(ranged)
+        _periods_within_ranges(one_range_per_task(ranged))
         .join(broadcast_if_small(_seams(ranged)), [RANGE, "order_id"], "left")
         .where(F.col("number") > or_zero("continued"))
         .withColumn("valid_to", F.coalesce("valid_to", "next_start"))

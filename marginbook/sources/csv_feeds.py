@@ -1,6 +1,7 @@
 """Well-formed CSV with a header, read and written by Spark's own CSV source.
 
-A malformed record fails the read. Files that may be damaged go through ``landing`` instead.
+Empty fields are null, and a malformed record fails the read. Files that may be damaged go through
+``landing`` instead.
 """
 
 from __future__ import annotations

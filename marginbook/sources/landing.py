@@ -7,11 +7,12 @@ expressions, in a single pass without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructField
 
 from marginbook.functions.frames import stack
 from marginbook.schemas import DATE, FEEDS, TEXT, TIME, Feed
@@ -53,31 +54,34 @@ def read_landing_folder(spark: SparkSession, folder: Folder) -> DataFrame:
     )
 
 
-def classify_lines(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Every line of every file with its ``outcome`` and the typed columns of all the feeds.
+def classify_lines(files: DataFrame) -> DataFrame:
+    """Every line of every file with its ``outcome`` and its typed values.
 
     Columns bind by exact header name. A record is rejected for a header that lacks or repeats a
     declared column, then for broken quoting or a wrong number of fields, then for a date or number
     that does not fit its type. Headers and empty lines have no outcome, and every file has at least
     one row. Cache the result before filtering it, or each filter will parse the lines anew.
     """
-    kinds = {field.name: field.dataType for feed in feeds for field in feed.schema}
-    required = F.coalesce(*(F.when(F.col("feed") == feed.name, F.lit(sorted(feed.columns))) for feed in feeds))
+    slots = {feed.name: _slots(feed) for feed in FEEDS}
+    kinds = {slot: field.dataType for fields in slots.values() for slot, field in fields.items()}
+
+    def position(slot: str) -> str:
+        names = " ".join(f"WHEN '{feed}' THEN '{fields[slot].name}'" for feed, fields in slots.items() if slot in fields)
+        return f"int(array_position(header, CASE feed {names} END)) - 1 AS at_{slot}"
+
+    required = F.coalesce(*(F.when(F.col("feed") == feed.name, F.lit(sorted(feed.columns))) for feed in FEEDS))
     headed = _with_header(files).withColumn("required", required)
     bound = headed.selectExpr(
         "* EXCEPT (header, required)",
         "sort_array(filter(header, name -> array_contains(required, name))) = required AS header_fits",
-        *(
-            f"if(array_contains(required, '{name}'), int(array_position(header, '{name}')) - 1, NULL) AS at_{name}"
-            for name in kinds
-        ),
+        *map(position, kinds),
     )
     typed = (
         _lines(bound)
-        .selectExpr("*", *(f"nullif(get(fields, at_{name}), '') AS text_{name}" for name in kinds))
-        .selectExpr("*", *(f"{_typed(f'text_{name}', kind)} AS {name}" for name, kind in kinds.items()))
+        .selectExpr("*", *(f"nullif(get(fields, at_{slot}), '') AS text_{slot}" for slot in kinds))
+        .selectExpr("*", *(f"{_typed(f'text_{slot}', kind)} AS {slot}" for slot, kind in kinds.items()))
     )
-    unreadable = [f"(text_{name} IS NOT NULL AND {name} IS NULL)" for name, kind in kinds.items() if kind != TEXT]
+    unreadable = [f"(text_{slot} IS NOT NULL AND {slot} IS NULL)" for slot, kind in kinds.items() if kind != TEXT]
     outcome = f"""
         CASE WHEN is_record IS NOT TRUE THEN NULL
              WHEN header_fits IS NOT TRUE THEN '{BAD_HEADER}'
@@ -91,8 +95,8 @@ def classify_lines(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame
 
 def accepted_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of one feed, each with the file and line it came from."""
-    accepted = lines.where((F.col("feed") == feed.name) & (F.col("outcome") == ACCEPTED))
-    return accepted.select("file_name", "line_number", *feed.columns)
+    columns = [f"{slot} AS {field.name}" for slot, field in _slots(feed).items()]
+    return lines.where(f"feed = '{feed.name}' AND outcome = '{ACCEPTED}'").selectExpr("file_name", "line_number", *columns)
 
 
 def rejected_records(lines: DataFrame) -> DataFrame:
@@ -154,6 +158,20 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
 
 
+def _slots(feed: Feed) -> dict[str, StructField]:
+    """The feed's columns by the slot that holds each: its first text, its second amount, and so on.
+
+    A column for every name of every feed would mostly be null, and would make the generated code
+    too long for the JVM to compile.
+    """
+    used, slots = Counter(), {}
+    for field in feed.schema:
+        kind = re.sub(r"\W", "_", field.dataType.simpleString())
+        used[kind] += 1
+        slots[f"{kind}{used[kind]}"] = field
+    return slots
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     """Each file as an array of ``lines``, with the fields, width and line number of its header."""
     text = F.regexp_replace("csv_text", BYTE_ORDER_MARK, "")

@@ -45,7 +45,7 @@ def stream_revenue_daily(
 
     def update(rows: DataFrame, batch_id: int) -> None:
         restate(sums, journal, rows, daily_sums, SEGMENT_DAY, batch_id)
-        mart = revenue.with_daily_margins(sums.read())
+        mart = revenue.finish_daily_sums(sums.read())
         warehouse.publish_table(mart, MARTS, REVENUE_MART, feeds_dir=inputs.folder.location)
 
     run_stream(arrivals.where(F.col("order_id").isNotNull()), update, warehouse, "revenue_daily", every)

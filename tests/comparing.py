@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from marginbook.schemas import INPUT_SCHEMAS
@@ -23,20 +24,27 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def bag(table: pa.Table) -> Counter:
-    """The rows regardless of order, with doubles cut to ten digits."""
-    columns = [
-        [float(f"{value:.10g}") if isinstance(value, float) else value for value in column.to_pylist()]
-        for column in table.columns
-    ]
-    return Counter(zip(*columns))
+def assert_matches(result: DataFrame, statement: str, folder: str | Path, unstated: Collection[str] = ()) -> int:
+    """Demand the statement's columns, types and rows, apart from ``unstated`` columns; return the row count.
 
-
-def assert_matches(result: DataFrame, statement: str, folder: str | Path, unstated: Collection[str] = ()) -> None:
-    """The result has the statement's columns, types and rows, apart from the ``unstated`` columns."""
+    Row order does not matter. Doubles must agree to twelve digits and everything else exactly.
+    """
     assert set(unstated) <= set(result.columns)
     actual, expected = result.drop(*unstated).toArrow(), pa.table(duck(folder).sql(statement))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    found, wanted = bag(actual), bag(expected)
-    surplus, missing = list((found - wanted).elements()), list((wanted - found).elements())
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    found, wanted = _doubles_by_exact_values(actual), _doubles_by_exact_values(expected)
+    surplus, missing = list(found.keys() - wanted.keys()), list(wanted.keys() - found.keys())
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
+    for row, copies in wanted.items():
+        assert len(found[row]) == len(copies), row
+        for ours, theirs in zip(sorted(found[row]), sorted(copies)):
+            assert ours == theirs or ours == pytest.approx(theirs, rel=1e-12), row
+    return actual.num_rows
+
+
+def _doubles_by_exact_values(table: pa.Table) -> dict[tuple, list[list[float]]]:
+    rows = defaultdict(list)
+    for row in zip(*(column.to_pylist() for column in table.columns)):
+        exact = tuple(float if isinstance(value, float) else value for value in row)
+        rows[exact].append([value for value in row if isinstance(value, float)])
+    return rows

@@ -28,6 +28,8 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
     def typed(value, kind):
         if value is not None and isinstance(kind, T.DecimalType):
             return Decimal(str(value))
+        if value is not None and isinstance(kind, T.IntegralType):
+            return int(value)
         if isinstance(value, str) and kind in (DATE, TIME):
             return (date if kind == DATE else datetime).fromisoformat(value)
         return value
@@ -49,9 +51,11 @@ def feeds(spark: SparkSession, tables: Mapping[str, Rows]) -> Feeds:
 def write_tables(folder: Path, tables: Mapping[str, Rows], files: int = 1) -> str:
     """Add the rows to the folder's tables, each table's in so many new files."""
     for name, rows in tables.items():
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        draft = folder / f"{name}.parquet" / "_draft"
+        draft.parent.mkdir(parents=True, exist_ok=True)
         for index in range(files):
-            pq.write_table(arrow_table(name, rows[index::files]), folder / f"{name}.parquet" / f"{uuid4().hex}.parquet")
+            pq.write_table(arrow_table(name, rows[index::files]), draft)
+            draft.rename(draft.with_name(f"{uuid4().hex}.parquet"))
     return str(folder)
 
 
@@ -110,7 +114,9 @@ LABELS = {
 }
 AMOUNTS = ["0", "0.01", "0.02", "0.03", "-7.50", "5", "5", "12.50", "100", "100", "100", "333.33", "1499.99", "98765432.10"]
 FRACTIONS = ["0", "0.0005", "0.05", "0.125", "1", "2.5", "-0.1"]
-FIRST_DAY = datetime(2025, 10, 25)
+FIRST_DAY = datetime(2025, 9, 25)
+# Days after the first on which rows arrive: on and around month ends, filing days and matching limits.
+DELIVERY_DAYS = [0, 1, 6, 7, 8, 10, 40, 67, 90, 130]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -119,7 +125,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def value(table: str, field: T.StructField):
         if field.dataType == TIME:
-            return FIRST_DAY + timedelta(days=random.choice([0, 1, 7, 8, 11, 37, 41, 90, 130]), hours=random.choice([0, 0, 9]))
+            return FIRST_DAY + timedelta(days=random.choice(DELIVERY_DAYS), hours=random.choice([0, 0, 9]))
         if random.random() < 0.06:
             return None
         if field.name == "order_id":
@@ -140,7 +146,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         copied = table + random.choices(table, k=len(table) // 6)
         return random.sample(copied, len(copied))
 
-    tables = {feed.name: rows(feed.name, count) for feed, count in zip(FEEDS, (170, 250, 110, 60))}
+    tables = {feed.name: rows(feed.name, count) for feed, count in zip(FEEDS, (170, 250, 260, 60))}
     basket = {"channel": "amazon", "destination_country": "US", "gross_sale_amount": 9, "discount_amount": 0, "shipping_fee": 1}
     tables["shop_orders"] += [{**row, **basket, "order_id": f"SAME-{n}"} for n, row in enumerate(rows("shop_orders", 40))]
     tables["order_changes"] = [
@@ -151,7 +157,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     files = [
         {"feed": feed.name, "csv_text": _damaged_csv(random, feed, rows(feed.name, 25))} for feed in FEEDS for _ in range(9)
     ]
-    files += [{"feed": "refunds", "csv_text": text} for text in (None, "", "﻿", "\r\n\n", 'a,"b\n1,2', ",\n,\n1,")]
+    files += [{"feed": "refunds", "csv_text": text} for text in (None, "", "\ufeff", "\r\n\n", 'a,"b\n1,2', ",\n,\n1,")]
     files.append({**files[0], "feed": "gift_cards"})
     return {
         **{name: with_copies(table) for name, table in tables.items()},
@@ -184,4 +190,4 @@ def _damaged_csv(random: Random, feed: Feed, rows: Rows) -> str:
     lines = [line(header), *(line([row.get(name) for name in header]) for row in rows), line(header), " "]
     for _ in range(4):
         lines.insert(random.randrange(len(lines) + 1), "")
-    return random.choice(["", "﻿"]) + random.choice(["\n", "\r\n"]).join(lines)
+    return random.choice(["", "\ufeff"]) + random.choice(["\n", "\r\n"]).join(lines)
