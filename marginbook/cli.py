@@ -76,7 +76,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(command in FAILING_ROWS and not result.where(FAILING_ROWS[command]).isEmpty())
 
 
-def _test(spark: SparkSession, warehouse_dir: str, sql_tests: str | None = None, severity: str = suite.WARN) -> DataFrame:
+def _test(
+    spark: SparkSession, warehouse_dir: str, sql_tests: str | None = None, severity: str = suite.WARN
+) -> DataFrame:
     """Run the data tests over a built warehouse, and those in a folder of <model>.<name>.sql files."""
     built = models.Models.published(Warehouse(spark, warehouse_dir))
     files = sorted(path for path in Path(sql_tests).iterdir() if path.suffix == ".sql") if sql_tests else []

@@ -15,6 +15,11 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(F.to_date(day), "month")
 
 
+def month_name(day: Column | str) -> Column:
+    """The month as text that sorts and can name a folder, such as ``2025-03``; ``unknown`` for null."""
+    return F.coalesce(F.date_format(F.to_date(day), "yyyy-MM"), F.lit("unknown"))
+
+
 def every_day(first: Column | str, last: Column | str) -> Column:
     """One row for each calendar day from ``first`` to ``last``; none if either is null."""
     return F.explode(F.sequence(first, last))

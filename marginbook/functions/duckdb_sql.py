@@ -33,6 +33,12 @@ def percent(part: str, whole: str) -> str:
     return ratio(f"100 * ({part})::DECIMAL(28, 2)", whole)
 
 
+def day_percentiles(waits: str, *percents: int) -> str:
+    """Aggregates for the least number of days that so many percent of the known ones do not exceed."""
+    in_order = f"list_sort(list({waits}), 'ASC', 'NULLS LAST')"
+    return ", ".join(f"{in_order}[(count({waits}) * {share} + 99) // 100]::INT AS p{share}_days" for share in percents)
+
+
 def month(day: str) -> str:
     return f"date_trunc('month', {day})::DATE"
 

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of a table, and size-checked broadcasts.
+"""Joins that stay balanced when one key holds much of a table.
 
 Adaptive execution splits a skewed partition only in a plain two-way join, and never on the
 optional side of an outer join. Orders are joined to aggregates and to optional shipments and
@@ -10,47 +10,22 @@ hot changes only the balance of the work, never the result.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.lineage import checkpoint
+from marginbook.functions.sizing import Measured, estimated_bytes, setting, shuffle_partitions
 
-HOT_KEY_SETTING, HOT_KEY_ROWS = "spark.marginbook.hotKeyRows", 500_000
-BROADCAST_SETTING, BROADCAST_BYTES = "spark.marginbook.broadcastBytes", 64 * 2**20
+HOT_KEY_SETTING, HOT_KEY_ROWS = "spark.marginbook.hotKeyRows", 50_000
+ALWAYS_HOT_ROWS = 5_000_000
 
 # A key outside the 1,000 most frequent holds under a thousandth of the rows and joins unsalted.
 MOST_HOT_KEYS = 1_000
 SAMPLED_ROWS_PER_HOT_KEY = 50
-STORED_BYTES_PER_ROW = 8
-BYTES_PER_VALUE = 16
+STORED_BYTES_PER_ROW = 48
 LANE = "_lane"
 
 
-class Measured(NamedTuple):
-    """Checkpointed rows, marked for broadcast if and only if ``small``."""
-
-    rows: DataFrame
-    row_count: int
-    small: bool
-
-
-def measure(rows: DataFrame) -> Measured:
-    """Checkpoint one side of a join, and weigh it to see whether it may be broadcast."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    width = sum(texts, F.lit(BYTES_PER_VALUE * len(rows.columns)))
-    kept = checkpoint(rows)
-    ((row_count, size),) = kept.agg(F.count("*"), F.sum(width)).collect()
-    small = (size or 0) <= _setting(rows, BROADCAST_SETTING, BROADCAST_BYTES)
-    return Measured(F.broadcast(kept) if small else kept, row_count, small)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The rows, marked for broadcast if their measured size allows; otherwise they are shuffled."""
-    return measure(rows).rows
-
-
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping keys, where null is a value like any other. The left side's keys are kept."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -58,13 +33,14 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, among which any key or null may be hot, to a table with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     key = F.xxhash64(*keys)
-    hot = list(hot_keys(rows, key))
+    table, broadcast = (table.rows, table.small) if isinstance(table, Measured) else (table, False)
+    hot = [] if broadcast else list(hot_keys(rows, key))
     if not hot:
         return rows.join(table, list(keys), how)
     return _laned(rows, key, dealt=hot).join(_laned(table, key, copied=hot), [*keys, LANE], how).drop(LANE)
@@ -112,20 +88,19 @@ def fan_out(
 
 
 def hot_keys(rows: DataFrame, key: Column) -> dict:
-    """Values of ``key`` that have too many rows for one task, with their counts in a sample.
+    """Values of ``key`` that have more rows than a task's fair share, with their estimated row counts.
 
-    An input that is too small to hold such a value is not read at all.
+    An input that is too small for skew to matter is not read at all.
     """
-    limit = _setting(rows, HOT_KEY_SETTING, HOT_KEY_ROWS)
-    if _estimated_bytes(rows) < limit * STORED_BYTES_PER_ROW:
+    fewest = setting(rows, HOT_KEY_SETTING, HOT_KEY_ROWS)
+    expected_rows = estimated_bytes(rows) // STORED_BYTES_PER_ROW
+    if expected_rows < fewest:
         return {}
+    limit = max(fewest, min(expected_rows // shuffle_partitions(rows), ALWAYS_HOT_ROWS))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
     counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    return dict(counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(MOST_HOT_KEYS))
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hottest = counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
+    return {value: sampled / fraction for value, sampled in hottest}
 
 
 def _laned(rows: DataFrame, key: Column, dealt: Sequence = (), copied: Sequence = ()) -> DataFrame:
@@ -140,12 +115,3 @@ def _laned(rows: DataFrame, key: Column, dealt: Sequence = (), copied: Sequence
         return rows.withColumn(LANE, own)
     every = F.sequence(F.lit(0), F.lit(lanes - 1))
     return rows.withColumn(LANE, F.explode(F.when(key.isin(list(copied)), every).otherwise(F.array(own))))
-
-
-def _setting(rows: DataFrame, name: str, default: int) -> int:
-    return int(rows.sparkSession.conf.get(name, str(default)))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows, which Spark derives from the files' sizes."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.functions.joins import join_groups, measure, shuffle_partitions
+from marginbook.functions.joins import join_groups
 from marginbook.functions.lineage import checkpoint
 from marginbook.functions.money import or_zero
+from marginbook.functions.sizing import measure, shuffle_partitions
 
 RANGE = "_range"
 POSITION = "_position"

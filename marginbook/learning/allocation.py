@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.dates import month_of
 from marginbook.functions.frames import add_up
-from marginbook.functions.joins import broadcast_if_small
 from marginbook.functions.lineage import checkpoint
+from marginbook.functions.sizing import broadcast_if_small
 from marginbook.schemas import SEGMENT
 
 RESULT = "order_month date, channel string, destination_country string, labelled_orders bigint, allocated_orders double"

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.frames import stack
-from marginbook.functions.joins import broadcast_if_small, lookup, measure
+from marginbook.functions.joins import lookup
 from marginbook.functions.lineage import checkpoint
+from marginbook.functions.sizing import measure
 
 WHOLE = "decimal(38,0)"
 
@@ -40,11 +41,11 @@ def clip_cost_outliers(latest: DataFrame, fulfillment: DataFrame, deviations: in
         remaining = histogram.join(cut.rows, "country").where("cents BETWEEN low AND high").select(*histogram.columns)
 
     removed = (
-        histogram.join(broadcast_if_small(stack(cuts)), "country")
+        histogram.join(measure(stack(cuts)).rows, "country")
         .where("cents BETWEEN least AND greatest AND cents NOT BETWEEN low AND high")
         .select("country", "cents", "removed_in_round")
     )
-    return lookup(bills, removed, ["country", "cents"], "inner").select(
+    return lookup(bills, measure(removed), ["country", "cents"], "inner").select(
         "fulfillment_id", "order_id", "country.destination_country", "total_fulfillment_cost", "removed_in_round"
     )
 

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.learning.features import encoding_stages
 from marginbook.schemas import COMPLETED, REFUNDED
 
+# Amounts enter on a logarithmic scale, so that a few huge sales do not decide the fit.
 AMOUNTS = (
-    "gross_sale_amount",
-    "discount_amount",
-    "shipping_fee",
     "log1p(greatest(gross_sale_amount, 0))",
+    "log1p(greatest(discount_amount, 0))",
+    "log1p(greatest(shipping_fee, 0))",
     "least(greatest(try_divide(double(discount_amount), double(gross_sale_amount)), 0), 1)",
 )
 SCORE_BINS = 10_000
@@ -30,12 +30,19 @@ def settled_orders(latest: DataFrame) -> DataFrame:
 def fit(training: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression to settled orders; None if there are none.
 
-    The penalty is that of a fixed prior, so it tames rare labels and fades as the orders grow.
+    Reweighted least squares needs a handful of passes over the orders where a gradient method needs
+    dozens. The penalty is that of a fixed prior, so it tames rare labels and fades as the orders grow.
     """
-    orders = training.count()
+    orders, refunded = training.agg(F.count("*"), F.count_if("was_refunded")).first()
     if not orders:
         return None
-    regression = LogisticRegression(family="binomial", regParam=10 / orders, tol=1e-5)
+    if refunded in (0, orders):
+        # With only one outcome to learn from, the regression has no optimum to converge to.
+        constant = f"SELECT *, double({refunded // orders}) AS refund_probability FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=constant)])
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=10 / orders, tol=1e-3, predictionCol="refund_probability"
+    )
     labelled = training.withColumn("label", F.col("was_refunded").cast("double"))
     return Pipeline(stages=[*encoding_stages(AMOUNTS), regression]).fit(labelled)
 
@@ -44,8 +51,7 @@ def score(model: PipelineModel | None, orders: DataFrame) -> DataFrame:
     """Add ``refund_probability``, which is null without a model."""
     if model is None:
         return orders.withColumn("refund_probability", F.lit(None).cast("double"))
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(orders).select(*orders.columns, probability.alias("refund_probability"))
+    return model.transform(orders).select(*orders.columns, "refund_probability")
 
 
 def quality(scored: DataFrame) -> DataFrame:

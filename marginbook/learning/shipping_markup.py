@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.frames import stack
-from marginbook.functions.joins import broadcast_if_small, lookup
+from marginbook.functions.joins import lookup
 from marginbook.functions.lineage import checkpoint
+from marginbook.functions.sizing import measure
 
 PRECISION = 1e-11
 
@@ -37,11 +38,11 @@ def robust_shipping_markup(
         F.min(ratio).alias("low"),
         F.max(ratio).alias("high"),
     )
-    searching = broadcast_if_small(guesses.where(F.col("shipments") >= min_shipments))
+    searching = measure(guesses.where(F.col("shipments") >= min_shipments)).rows
 
     found = []
     while True:
-        step = broadcast_if_small(_newton_step(points, searching, threshold))
+        step = measure(_newton_step(points, searching, threshold)).rows
         found.append(step.where("settled").select("country.destination_country", "shipments", "markup", "mean_loss"))
         searching = step.where("NOT settled").selectExpr("country", "shipments", "next AS markup", "low", "high")
         if searching.isEmpty():

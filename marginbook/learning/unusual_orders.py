@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.joins import broadcast_if_small, lookup
+from marginbook.functions.joins import lookup
 from marginbook.functions.lineage import checkpoint
 from marginbook.functions.money import or_zero
+from marginbook.functions.sizing import measure
 from marginbook.operators.staging import net_sale
 from marginbook.schemas import SEGMENT
 
@@ -50,7 +51,7 @@ def score_unusual_orders(latest: DataFrame, costs: DataFrame, min_peers: int = 3
     deciles = F.struct(*(F.percentile_approx(aspect, [0.1, 0.5, 0.9], 1000).alias(aspect) for aspect in ASPECTS))
     of_peers = orders.groupBy("peers").agg(F.when(F.count("*") >= min_peers, deciles).alias("deciles")).dropna()
     compared = (
-        lookup(orders, broadcast_if_small(of_peers), ["peers"])
+        lookup(orders, measure(of_peers), ["peers"])
         .withColumn("deciles", F.coalesce("deciles", orders.agg(deciles).scalar()))
         .select("order_id", "peers.*", *(_deviation(aspect).alias(f"{aspect}_deviation") for aspect in ASPECTS))
     )
@@ -61,10 +62,9 @@ def score_unusual_orders(latest: DataFrame, costs: DataFrame, min_peers: int = 3
 
 
 def _ratio(amount: str, basis: str | None) -> Column:
-    """``asinh`` is linear for small ratios and logarithmic for large ones, and takes negative values."""
-    if basis is None:
-        return F.expr(f"asinh({amount})")
-    return F.expr(f"asinh(double({amount}) / (abs(double({basis})) + 1))")
+    """Linear for small ratios and logarithmic for large ones. Spark's ``asinh`` fails on very negative ones."""
+    ratio = F.expr(f"double({amount}) / (abs(double({basis or 0})) + 1)")
+    return F.signum(ratio) * F.asinh(F.abs(ratio))
 
 
 def _deviation(aspect: str) -> Column:

@@ -12,25 +12,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.dates import every_day, month_of
-from marginbook.functions.frames import stack
+from marginbook.functions.frames import add_up, stack
+from marginbook.functions.histograms import histogram, percentile
 from marginbook.functions.joins import lookup
 from marginbook.functions.lineage import checkpoint
-from marginbook.functions.money import money, or_zero, total_or_zero
+from marginbook.functions.money import from_cents, money, or_zero, to_cents, total_or_zero
 from marginbook.operators.staging import amount_paid
 from marginbook.schemas import CANCELLED, COMPLETED, REFUND_REASONS
 
 
 def refund_cohorts(latest: DataFrame, refunds: DataFrame, horizons: Sequence[int] = (7, 14, 30, 60, 90)) -> DataFrame:
     """For each month's orders and channel, the refunds made within so many days of the purchase."""
-    orders = latest.where(F.col("order_date").isNotNull() & ~F.col("order_status").eqNullSafe(CANCELLED))
-    refund_days = refunds.groupBy("order_id", "refund_date").agg(F.sum("refund_amount").alias("amount"))
+    refund_days = refunds.groupBy("order_id", "refund_date").agg(F.sum(to_cents("refund_amount")).alias("cents"))
     age = F.datediff("refund_date", "order_date")
     per_order = (
-        orders.join(refund_days, "order_id", "left")
+        _refundable(latest)
+        .join(refund_days, "order_id", "left")
         .groupBy("order_id", month_of("order_date").alias("order_month"), "channel")
         .agg(
             F.min(F.when(age >= 0, age)).alias("first_age"),
-            *(F.sum(F.when(age.between(0, days), F.col("amount"))).alias(f"within_{days}") for days in horizons),
+            *(F.sum(F.when(age.between(0, days), F.col("cents"))).alias(f"within_{days}") for days in horizons),
         )
     )
     by_horizon = [
@@ -38,7 +39,7 @@ def refund_cohorts(latest: DataFrame, refunds: DataFrame, horizons: Sequence[int
             F.lit(days).alias("horizon_days"),
             F.count("*").alias("cohort_orders"),
             F.count_if(F.col("first_age") <= days).alias("refunded_orders"),
-            total_or_zero(f"within_{days}").alias("refunded_amount"),
+            from_cents(or_zero(F.sum(f"within_{days}"))).alias("refunded_amount"),
         )
         for days in horizons
     ]
@@ -50,6 +51,39 @@ def refund_cohorts(latest: DataFrame, refunds: DataFrame, horizons: Sequence[int
     )
 
 
+def refund_provision(latest: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The refunds still to come for each month's sales and channel, as seen on the last order date.
+
+    Recent months look too profitable because their refunds have not arrived. For every age in days,
+    a channel's past refunds at that age are set against the sales that have reached it. Each day's
+    sales are expected to lose those shares at all the ages that they have yet to reach.
+    """
+    orders = checkpoint(_refundable(latest).select("order_id", "order_date", "channel", amount_paid().alias("paid")))
+    as_of = orders.agg(F.max("order_date")).scalar()
+    sales = orders.select(
+        "order_date", "channel", F.datediff(as_of, "order_date").alias("age"), to_cents("paid").alias("sold")
+    )
+    repaid = (
+        lookup(refunds, orders, ["order_id"], "inner")
+        .where(F.col("refund_date").between(F.col("order_date"), as_of))
+        .withColumns({"age": F.datediff("refund_date", "order_date"), "refunded": to_cents("refund_amount")})
+        .select("order_date", "channel", "age", "refunded")
+    )
+    by_age = add_up([sales, repaid], ["order_date", "channel", "age"])
+    oldest_first = Window.partitionBy("channel").orderBy(F.desc("age"))
+    later_ages = oldest_first.rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        by_age.withColumn("share", F.try_divide("refunded", F.sum("sold").over(oldest_first)))
+        .withColumn("share_to_come", F.sum("share").over(later_ages))
+        .groupBy(month_of("order_date").alias("order_month"), "channel")
+        .agg(
+            from_cents(or_zero(F.sum("sold"))).alias("sales"),
+            from_cents(or_zero(F.sum("refunded"))).alias("refunded_amount"),
+            or_zero(F.sum(F.col("sold") * F.col("share_to_come")) / 100).alias("expected_refunds"),
+        )
+    )
+
+
 def refund_reason_impact(latest: DataFrame, refunds: DataFrame) -> DataFrame:
     """What each refund reason costs per channel and currency, and how long after purchase it arises."""
     stated = F.translate(F.trim("refund_reason"), ascii_uppercase, ascii_lowercase)
@@ -71,29 +105,21 @@ def refund_reason_impact(latest: DataFrame, refunds: DataFrame) -> DataFrame:
 def fulfillment_lead_times(
     latest: DataFrame, fulfillment: DataFrame, target_days: int = 3, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Days from order to first shipment per month and country.
-
-    Lead times are whole days, so exact percentiles come from a histogram rather than from sorting.
-    """
+    """Days from order to first shipment per month and country, with exact percentiles."""
     group = ("order_month", "destination_country")
     days, orders = F.col("days"), F.col("count")
-    shipped = F.when(days.isNotNull(), orders)
-    whole_group = Window.partitionBy(*group)
-    histogram = (
-        _first_shipments(latest, fulfillment)
-        .withColumns({"order_month": month_of("order_date"), "days": F.datediff("shipped_on", "order_date")})
-        .groupBy(*group, "days")
-        .count()
-        .withColumns({"so_far": F.sum(shipped).over(whole_group.orderBy(days)), "all": F.sum(shipped).over(whole_group)})
+    waits = _first_shipments(latest, fulfillment).withColumns(
+        {"order_month": month_of("order_date"), "days": F.datediff("shipped_on", "order_date")}
     )
-    return histogram.groupBy(*group).agg(
-        F.sum(orders).alias("completed_orders"),
-        or_zero(F.sum(shipped)).alias("shipped_orders"),
-        or_zero(F.sum(F.when(days <= target_days, orders))).alias("on_time_orders"),
-        *(
-            F.min(F.when(F.col("so_far") * 100 >= F.col("all") * percent, days)).alias(f"p{percent}_days")
-            for percent in percentiles
-        ),
+    return (
+        histogram(waits, group, "days")
+        .groupBy(*group)
+        .agg(
+            F.sum(orders).alias("completed_orders"),
+            or_zero(F.sum(F.when(days.isNotNull(), orders))).alias("shipped_orders"),
+            or_zero(F.sum(F.when(days <= target_days, orders))).alias("on_time_orders"),
+            *(percentile("days", percent).alias(f"p{percent}_days") for percent in percentiles),
+        )
     )
 
 
@@ -105,7 +131,7 @@ def open_order_backlog(latest: DataFrame, fulfillment: DataFrame) -> DataFrame:
     spans = checkpoint(
         _first_shipments(latest, fulfillment)
         .groupBy("destination_country", "order_date", "shipped_on")
-        .agg(F.count("*").alias("orders"), F.sum(amount_paid()).alias("amount"))
+        .agg(F.count("*").alias("orders"), total_or_zero(amount_paid()).alias("amount"))
     )
     first_day, last_day = (spans.agg(end("order_date")).scalar() for end in (F.min, F.max))
     waited = spans.where(F.col("shipped_on").isNull() | (F.col("shipped_on") > F.col("order_date")))
@@ -114,7 +140,9 @@ def open_order_backlog(latest: DataFrame, fulfillment: DataFrame) -> DataFrame:
         [
             countries.select("destination_country", every_day("first", "last").alias("backlog_date")),
             waited.selectExpr("destination_country", "order_date AS backlog_date", "orders", "amount"),
-            waited.selectExpr("destination_country", "shipped_on AS backlog_date", "-orders AS orders", "-amount AS amount"),
+            waited.selectExpr(
+                "destination_country", "shipped_on AS backlog_date", "-orders AS orders", "-amount AS amount"
+            ),
         ]
     )
     so_far = Window.partitionBy("destination_country").orderBy("backlog_date")
@@ -128,6 +156,10 @@ def open_order_backlog(latest: DataFrame, fulfillment: DataFrame) -> DataFrame:
     )
 
 
+def _refundable(latest: DataFrame) -> DataFrame:
+    return latest.where(F.col("order_date").isNotNull() & ~F.col("order_status").eqNullSafe(CANCELLED))
+
+
 def _first_shipments(latest: DataFrame, fulfillment: DataFrame) -> DataFrame:
     """Dated, completed orders with the day they first shipped, null if they never did."""
     orders = latest.where((F.col("order_status") == COMPLETED) & F.col("order_date").isNotNull())

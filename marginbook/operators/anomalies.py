@@ -40,7 +40,8 @@ def judge_volume(
 ) -> DataFrame:
     """Add the trailing mean and ``anomaly_type`` to every date but the first."""
     before = _preceding(rows, by)
-    kind = _anomaly_type(F.col("daily_orders"), F.sum("daily_orders").over(before), F.count("*").over(before), drop, spike)
+    orders = F.col("daily_orders")
+    kind = _anomaly_type(orders, F.sum(orders).over(before), F.count(orders).over(before), drop, spike)
     return trailing_order_average(volume, rows, by).withColumn("anomaly_type", kind).where(F.col("avg_orders_7d") > 0)
 
 

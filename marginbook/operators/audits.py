@@ -11,11 +11,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.joins import broadcast_if_small, lookup
+from marginbook.functions.frames import stack
+from marginbook.functions.joins import lookup
 from marginbook.functions.money import RECORD_TOLERANCE, money, total, total_or_zero
+from marginbook.functions.sizing import broadcast_if_small
 from marginbook.operators.ledgers import itemised_cost
 from marginbook.operators.staging import amount_paid, net_sale
-from marginbook.schemas import CANCELLED, HOME_COUNTRY, REFUNDED, VAT
+from marginbook.schemas import CANCELLED, DUTY, FEEDS, HOME_COUNTRY, REFUNDED, VAT, Feeds
 
 
 def channel_fee_audit(latest: DataFrame, channel_rates: DataFrame, tolerance: Decimal = RECORD_TOLERANCE) -> DataFrame:
@@ -102,7 +104,7 @@ def fulfillment_audit(
     latest: DataFrame, fulfillment: DataFrame, tolerance: Decimal = RECORD_TOLERANCE, home: str = HOME_COUNTRY
 ) -> DataFrame:
     """Everything that is wrong with each bill, by its own items and by its order."""
-    orders = latest.select("order_id", "order_date", "destination_country", "order_status", F.lit(True).alias("is_known"))
+    orders = latest.selectExpr("order_id", "order_date", "destination_country", "order_status", "true AS is_known")
     unexplained = F.col("total_fulfillment_cost") - itemised_cost()
     findings = {
         "no_order": F.col("is_known").isNull(),
@@ -113,17 +115,62 @@ def fulfillment_audit(
         "cancelled_order": F.col("order_status") == CANCELLED,
     }
     return (
-        lookup(fulfillment, orders, ["order_id"])
-        .withColumn("finding", F.explode(F.array(*_named(findings))))
-        .where(F.col("finding").isNotNull())
+        _every_finding(lookup(fulfillment, orders, ["order_id"]), findings)
         .groupBy("fulfillment_id", "finding")
         .agg(F.count("*").alias("row_count"), total_or_zero("total_fulfillment_cost").alias("billed_amount"))
     )
 
 
+def tax_row_audit(
+    latest: DataFrame, taxes: DataFrame, tolerance: Decimal = RECORD_TOLERANCE, home: str = HOME_COUNTRY
+) -> DataFrame:
+    """Everything that would put a tax row into the wrong filing, or into the right one at a wrong amount."""
+    orders = latest.select("order_id", F.struct("order_date", "destination_country", "currency").alias("sale"))
+    miscalculation = F.col("tax_amount") - money(F.col("taxable_amount") * F.col("tax_rate"))
+    findings = {
+        "miscalculated": F.abs(miscalculation) > tolerance,
+        "wrong_country": F.col("destination_country") != F.col("sale.destination_country"),
+        "wrong_currency": F.col("currency") != F.col("sale.currency"),
+        "before_order": F.col("transaction_date") < F.col("sale.order_date"),
+        "duty_at_home": (F.col("tax_type") == DUTY) & (F.col("destination_country") == home),
+    }
+    return (
+        _every_finding(lookup(taxes, orders, ["order_id"]), findings)
+        .groupBy("tax_transaction_id", "order_id", "finding")
+        .agg(F.count("*").alias("row_count"), total_or_zero("tax_amount").alias("tax_amount"))
+    )
+
+
+def orphan_repairs(staged: Feeds) -> DataFrame:
+    """Order ids that match no order as written, but exactly one once case and padding are ignored.
+
+    The marts leave such rows out, so ``amount`` is what correcting the id would bring back in.
+    """
+    tidied = F.upper(F.trim("order_id")).alias("tidied_id")
+    unambiguous = (
+        staged.orders.groupBy(tidied)
+        .agg(F.min("order_id").alias("repaired_order_id"), F.max("order_id").alias("rival"))
+        .where(F.col("repaired_order_id") == F.col("rival"))
+    )
+    mentions = stack(
+        rows.select(F.lit(feed.name).alias("feed"), "order_id", F.col(feed.amount_column).alias("amount"))
+        for feed, rows in zip(FEEDS[1:], staged[1:])
+    )
+    return (
+        lookup(mentions.select("*", tidied), unambiguous, ["tidied_id"], "inner")
+        .where(F.col("order_id") != F.col("repaired_order_id"))
+        .groupBy("feed", "order_id", "repaired_order_id")
+        .agg(F.count("*").alias("row_count"), total_or_zero("amount").alias("amount"))
+    )
+
+
 def _named(findings: Mapping[str, Column]) -> list[Column]:
     return [F.when(applies, name) for name, applies in findings.items()]
 
 
+def _every_finding(rows: DataFrame, findings: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumn("finding", F.explode(F.array(*_named(findings)))).where(F.col("finding").isNotNull())
+
+
 def _first_finding(rows: DataFrame, findings: Mapping[str, Column]) -> DataFrame:
     return rows.withColumn("finding", F.coalesce(*_named(findings))).where(F.col("finding").isNotNull())

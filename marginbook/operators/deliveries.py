@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.functions.dates import every_day
+from marginbook.functions.dates import every_day, month_of
 from marginbook.functions.frames import stack, summary_rows
+from marginbook.functions.histograms import histogram, percentile
+from marginbook.functions.joins import lookup
 from marginbook.functions.lineage import checkpoint
 from marginbook.functions.money import or_zero
 from marginbook.schemas import FEEDS, TEXT, Feed, Feeds
@@ -15,7 +19,8 @@ from marginbook.schemas import FEEDS, TEXT, Feed, Feeds
 def arrivals(raw: Feeds) -> DataFrame:
     """Every row of the four feeds as its feed's name, its own date and its delivery time."""
     return stack(
-        raw.map(lambda feed, rows: rows.selectExpr(f"'{feed.name}' AS feed", f"{feed.date_column} AS own_date", "received_at"))
+        rows.selectExpr(f"'{feed.name}' AS feed", f"{feed.date_column} AS own_date", "received_at")
+        for feed, rows in zip(FEEDS, raw)
     )
 
 
@@ -87,3 +92,42 @@ def monitor_freshness(raw: Feeds, grace_days: int = 1) -> DataFrame:
         F.max("last_received_at").over(so_far).alias("last_received_at"),
         F.col("received_rows").isNotNull().alias("passed"),
     )
+
+
+def delivery_delays(raw: Feeds, percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """Per feed and month of the rows' own dates: the days until they were delivered."""
+    group = ("feed", "record_month")
+    delays = (
+        arrivals(raw)
+        .where(F.col("own_date").isNotNull())
+        .withColumns({"record_month": month_of("own_date"), "days": F.datediff(F.to_date("received_at"), "own_date")})
+    )
+    return (
+        histogram(delays, group, "days")
+        .groupBy(*group)
+        .agg(
+            F.sum("count").alias("row_count"),
+            *(percentile("days", percent).alias(f"p{percent}_days") for percent in percentiles),
+            F.max("days").alias("max_days"),
+        )
+    )
+
+
+def resent_files(files: DataFrame) -> DataFrame:
+    """Landed files with records whose text an earlier file of the same feed already had.
+
+    Only digests are shuffled, and each copy is tied to the first file rather than to all the others.
+    """
+    has_records = F.col("csv_text").rlike(r"[^\r\n]\r?\n[\r\n]*+[^\r\n]")
+    digest = F.sha2("csv_text", 256).alias("digest")
+    digests = checkpoint(files.where(has_records).select("file_name", "feed", "received_at", digest))
+    originals = (
+        digests.groupBy("feed", "digest")
+        .agg(F.min(F.struct("received_at", "file_name")).alias("original"), F.count("*").alias("deliveries"))
+        .where(F.col("deliveries") > 1)
+    )
+    return (
+        lookup(digests, originals, ["feed", "digest"], "inner")
+        .select("file_name", "feed", "received_at", F.col("original.file_name").alias("first_file_name"), "deliveries")
+        .where(F.col("file_name") != F.col("first_file_name"))
+    )

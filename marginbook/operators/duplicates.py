@@ -30,7 +30,10 @@ def order_revenue_deduplicated(raw: Feeds) -> DataFrame:
     reported = (
         order_totals(stage_feeds(raw))
         .groupBy("order_id")
-        .agg(F.sum("revenue_rows").alias("reported_rows"), from_cents(F.sum("net_revenue")).alias("reported_net_revenue"))
+        .agg(
+            F.sum("revenue_rows").alias("reported_rows"),
+            from_cents(F.sum("net_revenue")).alias("reported_net_revenue"),
+        )
     )
     return (
         with_net_revenue(with_gross_revenue(once))

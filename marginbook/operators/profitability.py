@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.dates import every_day, month_of
-from marginbook.functions.joins import broadcast_if_small
 from marginbook.functions.money import from_cents, money, or_zero, percentage, total, total_or_zero, whole_times
+from marginbook.functions.sizing import measure
 from marginbook.schemas import CANCELLED, COMPLETED, REFUNDED, SEGMENT
 
 SEGMENT_MONTH = ("order_month", *SEGMENT)
@@ -105,7 +105,7 @@ def revenue_in_usd(revenue: DataFrame, exchange_rates: DataFrame) -> DataFrame:
     rate = F.when(F.col("currency") == DOLLAR, 1).otherwise(F.col("usd_rate"))
     return (
         _by_month(revenue.withColumn("rate_date", rate_date))
-        .join(broadcast_if_small(daily_rates), ["currency", "rate_date"], "left")
+        .join(measure(daily_rates).rows, ["currency", "rate_date"], "left")
         .groupBy(*SEGMENT_MONTH)
         .agg(
             F.count(rate).alias("converted_rows"),

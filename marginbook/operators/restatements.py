@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.dates import month_of
 from marginbook.functions.frames import add_up, stack
-from marginbook.functions.joins import broadcast_if_small, join_groups, lookup, measure
+from marginbook.functions.joins import join_groups, lookup
+from marginbook.functions.key_sets import KeySet
 from marginbook.functions.money import from_cents, money, or_zero
+from marginbook.functions.sizing import measure
 from marginbook.operators.revenue import cost_items, order_costs, revenue_daily, sum_combinations
 from marginbook.operators.staging import identified, net_sale, stage_feeds
 from marginbook.operators.versions import deciding_changes, latest_orders
@@ -20,18 +22,14 @@ def refresh_revenue_daily(mart: DataFrame, staged: Feeds, arrived: Feeds) -> Dat
 
     A group is always rebuilt from its own orders, so naming a row as arrived twice does no harm.
     """
-    touched_orders = broadcast_if_small(stack(rows.select("order_id") for rows in arrived).distinct())
-    touched_groups = lookup(staged.orders, touched_orders, ["order_id"], "left_semi").select(*SEGMENT_DAY).distinct()
     # As a struct, a group with null labels equals itself and can be salted like any other key.
     group = F.struct(*SEGMENT_DAY).alias("group")
-    groups = broadcast_if_small(touched_groups).select(group)
+    touched = KeySet(stack(rows.select("order_id") for rows in arrived), "order_id")
+    groups = measure(touched.matching(staged.orders).select(group).distinct())
     orders = lookup(staged.orders.select("*", group), groups, ["group"], "left_semi")
-    affected = staged._replace(orders=orders)
-    ids = measure(orders.select("order_id"))
-    if ids.small:
-        affected = Feeds(orders, *(rows.join(ids.rows, "order_id", "left_semi") for rows in staged[1:]))
-    kept = mart.select("*", group).join(groups, "group", "left_anti").drop("group")
-    return kept.unionByName(revenue_daily(affected))
+    members = KeySet(orders, "order_id")
+    rebuilt = revenue_daily(Feeds(orders, *map(members.candidates, staged[1:])))
+    return mart.select("*", group).join(groups.rows, "group", "left_anti").drop("group").unionByName(rebuilt)
 
 
 def with_refresh_action(after: DataFrame, before: DataFrame) -> DataFrame:

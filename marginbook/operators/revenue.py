@@ -84,7 +84,9 @@ def cost_items(staged: Feeds, *labels: str) -> tuple[DataFrame, DataFrame, DataF
     keys = ("order_id", *labels)
     return (
         _tax_items(staged.taxes, keys),
-        staged.fulfillment.selectExpr(*keys, "1L AS shipments", "bigint(100 * total_fulfillment_cost) AS fulfillment_cost"),
+        staged.fulfillment.selectExpr(
+            *keys, "1L AS shipments", "bigint(100 * total_fulfillment_cost) AS fulfillment_cost"
+        ),
         staged.refunds.selectExpr(*keys, "1L AS repayments", "bigint(100 * refund_amount) AS refund_amount"),
     )
 
@@ -135,7 +137,8 @@ def daily_sums(staged: Feeds) -> DataFrame:
         .groupBy("order_id", *SEGMENT_DAY)
         .agg(
             F.expr("1L AS total_orders"),
-            *(F.expr(f"max(if(order_status = '{status}', 1L, 0L)) AS {status}_orders") for status in (COMPLETED, REFUNDED)),
+            F.expr(f"max(if(order_status = '{COMPLETED}', 1L, 0L)) AS completed_orders"),
+            F.expr(f"max(if(order_status = '{REFUNDED}', 1L, 0L)) AS refunded_orders"),
             *(F.expr(f"sum({amount}) AS {name}") for name, amount in sums.items()),
         )
     )

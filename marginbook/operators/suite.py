@@ -182,6 +182,13 @@ def run_checks(
         return concurrently(spark, run, tests)
 
 
+def all_evaluated(outcomes: list[Outcome]) -> list[Outcome]:
+    """The outcomes, for callers that must not take a test which could not run for a finished one."""
+    if broken := [outcome.test.label for outcome in outcomes if outcome.failures is None]:
+        raise RuntimeError(f"These tests could not be evaluated: {', '.join(broken)}.")
+    return outcomes
+
+
 def grades(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     """One row per test with its number of violations and its status."""
     return summary_rows(

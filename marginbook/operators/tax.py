@@ -24,6 +24,7 @@ from marginbook.functions.money import (
     whole_times,
 )
 from marginbook.functions.sequences import number_rows, running_total
+from marginbook.functions.sizing import Measured
 from marginbook.operators.staging import identified
 from marginbook.schemas import CANCELLED, COMPLETED, DUTY, ORDERS, RATE, REFUNDED, TAX_TYPES, TAXES, VAT
 
@@ -87,7 +88,7 @@ def tax_filing_summary(taxes: DataFrame, orders: DataFrame, as_of: datetime | No
     )
 
 
-def filing_totals(taxes: DataFrame, copies: DataFrame) -> DataFrame:
+def filing_totals(taxes: DataFrame, copies: DataFrame | Measured) -> DataFrame:
     """Lines, base and tax per filing, given ``order_copies``. Totals of different tax rows add up."""
     weight = F.col("copies")
     return (
@@ -205,7 +206,9 @@ def mart_reconciliation(daily: DataFrame, filing: DataFrame, tolerance: float |
 def tax_on_refunded_orders(latest: DataFrame, taxes: DataFrame, refunds: DataFrame) -> DataFrame:
     """Tax still filed for refunded orders, by the month of the tax and that of the first refund."""
     first_refunds = refunds.groupBy("order_id").agg(month_of(F.min("refund_date")).alias("refund_month"))
-    refunded = latest.where(F.col("order_status") == REFUNDED).select("order_id").join(first_refunds, "order_id", "left")
+    refunded = (
+        latest.where(F.col("order_status") == REFUNDED).select("order_id").join(first_refunds, "order_id", "left")
+    )
     return (
         lookup(with_tax_month(taxes), refunded, ["order_id"], "inner")
         .groupBy("tax_month", "refund_month", "destination_country", "tax_type", "currency")

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.frames import stack
-from marginbook.functions.joins import broadcast_if_small
 from marginbook.functions.money import or_zero
 from marginbook.functions.sequences import POSITION, RANGE, in_earlier_ranges, one_range_per_task, sorted_ranges
+from marginbook.functions.sizing import measure
 from marginbook.operators.staging import identified
 from marginbook.schemas import ORDERS, TIME
 
@@ -45,7 +45,7 @@ def latest_orders_with_counts(raw_orders: DataFrame) -> DataFrame:
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
     )
-    return orders.select("order_id", *(f"winner.{name}" for name in (*ORDER_VALUES, "received_at")), "copies", "versions")
+    return orders.select("*", "winner.*").select(*ORDERS.columns, "received_at", "copies", "versions")
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
@@ -64,15 +64,16 @@ def unchanged_orders(latest: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply inserts, corrections and deletions to the order table.
+def unapplied_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The deciding changes that outrank what the order table holds, as rows for that table.
 
-    A deleted order stays as a marker with the time of its deletion, so that an older change which
-    arrives later cannot bring it back. Changes can thus be applied in any order, batches or repeats.
+    A deleted order stays in the table as a marker with the time of its deletion, so that an older
+    change which arrives later cannot bring it back. Changes may thus come in any order, or twice.
     """
-    changed = broadcast_if_small(identified(ORDERS, changes).select("order_id").distinct())
-    contested = stack([table.join(changed, "order_id", "left_semi"), changes])
-    return table.join(changed, "order_id", "left_anti").unionByName(deciding_changes(contested))
+    rank = F.struct(*CHANGE_RANK)
+    applied = table.where(F.col("change_id").isNotNull()).select("order_id", rank.alias("applied"))
+    compared = deciding_changes(changes).join(applied, "order_id", "left")
+    return compared.where(F.col("applied").isNull() | (rank > F.col("applied"))).drop("applied")
 
 
 def live_orders(table: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def status_history(latest: DataFrame, changes: DataFrame) -> DataFrame:
     ranged = sorted_ranges(states.select("order_id", *CHANGE_RANK, state.alias("state")), ["order_id", *CHANGE_RANK])
     periods = (
         _periods_within_ranges(one_range_per_task(ranged))
-        .join(broadcast_if_small(_seams(ranged)), [RANGE, "order_id"], "left")
+        .join(measure(_seams(ranged)).rows, [RANGE, "order_id"], "left")
         .where(F.col("number") > or_zero("continued"))
         .withColumn("valid_to", F.coalesce("valid_to", "next_start"))
     )
@@ -124,7 +125,7 @@ def _seams(ranged: DataFrame) -> DataFrame:
     ``continued`` is 1 if a piece's first period merely goes on from the piece before, ``shift`` turns
     its numbers into the order's, and ``next_start`` is when its last period ends.
     """
-    openers = broadcast_if_small(ranged.groupBy(RANGE).agg(F.min("order_id").alias("order_id")).drop(RANGE))
+    openers = measure(ranged.groupBy(RANGE).agg(F.min("order_id").alias("order_id")).drop(RANGE)).rows
     pieces = (
         _periods_within_ranges(ranged.join(openers, "order_id", "left_semi"))
         .groupBy(RANGE, "order_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.operators import audits, duplicates
-from marginbook.operators.staging import stage_fulfillment_costs, stage_refunds, stage_tax_transactions
+from marginbook.operators.staging import stage_feeds, stage_fulfillment_costs, stage_refunds, stage_tax_transactions
 from marginbook.operators.versions import latest_orders
 from marginbook.sources.inputs import Inputs
 
@@ -35,6 +35,17 @@ def fulfillment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.fulfillment_audit(latest_orders(inputs.orders), stage_fulfillment_costs(inputs.fulfillment))
 
 
+def tax_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each tax row's arithmetic, and its country, currency and date against its order."""
+    inputs = Inputs(spark, data_dir)
+    return audits.tax_row_audit(latest_orders(inputs.orders), stage_tax_transactions(inputs.taxes))
+
+
+def orphan_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the order for tax, fulfillment and refund rows whose order id is only miswritten."""
+    return audits.orphan_repairs(stage_feeds(Inputs(spark, data_dir).feeds))
+
+
 def order_revenue_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far repeats, split shipments and refund instalments distort each order's revenue."""
     return duplicates.order_revenue_deduplicated(Inputs(spark, data_dir).feeds)

@@ -19,11 +19,13 @@ VAT_FINDINGS = using(
         CASE WHEN expected_vat ISNULL THEN 'not_assessable' WHEN vat_rows = 0 AND NOT cancelled THEN 'missing'
             WHEN difference > 0.02 THEN 'overbooked' WHEN difference < -0.02 THEN 'underbooked' END AS finding
     FROM assessed WHERE finding NOTNULL""",
-    vat="SELECT order_id, tax_type, tax_amount FROM tax_transactions WHERE tax_transaction_id NOTNULL AND tax_type = 'VAT'",
+    vat="""SELECT order_id, tax_type, tax_amount FROM tax_transactions
+        WHERE tax_transaction_id NOTNULL AND tax_type = 'VAT'""",
     assessed=f"""SELECT order_id, destination_country, order_status IS NOT DISTINCT FROM 'cancelled' AS cancelled,
             count(tax_type) AS vat_rows, {added("tax_amount")} AS booked_vat,
             if(order_status = 'cancelled', 0, {times(GOODS, "vat_rate")}) AS expected_vat
-        FROM ({LATEST}) LEFT JOIN vat USING (order_id) LEFT JOIN country_rates USING (destination_country) GROUP BY ALL""",
+        FROM ({LATEST}) LEFT JOIN vat USING (order_id) LEFT JOIN country_rates USING (destination_country)
+        GROUP BY ALL""",
 )
 
 REFUND_FINDINGS = using(
@@ -59,6 +61,35 @@ FULFILLMENT_FINDINGS = using(
         WHERE fulfillment_id NOTNULL""",
 )
 
+TAX_ROW_FINDINGS = using(
+    " UNION ALL ".join(
+        f"""SELECT tax_transaction_id, order_id, '{finding}' AS finding, count(*) AS row_count,
+            {added("tax_amount")} AS tax_amount
+        FROM tax_transactions levy LEFT JOIN sale USING (order_id)
+        WHERE tax_transaction_id NOTNULL AND {condition} GROUP BY ALL"""
+        for finding, condition in {
+            "miscalculated": f"abs({times('taxable_amount', 'tax_rate')} - tax_amount) > 0.02",
+            "wrong_country": "levy.destination_country <> sale.destination_country",
+            "wrong_currency": "levy.currency <> sale.currency",
+            "before_order": "transaction_date < order_date",
+            "duty_at_home": "tax_type = 'DUTY' AND levy.destination_country = 'US'",
+        }.items()
+    ),
+    sale=LATEST,
+)
+
+ORPHAN_REPAIRS = using(
+    """SELECT feed, order_id, min(known_id) AS repaired_order_id, row_count, amount
+    FROM orphans JOIN known ON upper(trim(known_id, ' ')) = upper(trim(order_id, ' '))
+    GROUP BY ALL HAVING count(*) = 1""",
+    known="SELECT DISTINCT order_id AS known_id FROM shop_orders",
+    orphans=" UNION ALL ".join(
+        f"""SELECT '{feed.name}' AS feed, order_id, count(*) AS row_count, {added(feed.amount_column)} AS amount
+        FROM {feed.name} ANTI JOIN shop_orders USING (order_id) WHERE {feed.id_column} NOTNULL GROUP BY ALL"""
+        for feed in (TAXES, FULFILLMENT, REFUNDS)
+    ),
+)
+
 
 def _one_row_per_order(feed: Feed) -> str:
     own_id, amount = feed.id_column, feed.amount_column

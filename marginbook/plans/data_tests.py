@@ -13,11 +13,10 @@ from marginbook.functions.money import money
 from marginbook.operators import checks, suite
 from marginbook.operators.staging import stage_tax_transactions
 from marginbook.operators.suite import DECLARED_TESTS, WARN, DataTest, Outcome
-from marginbook.plans.loading import QUARANTINE
 from marginbook.plans.models import MART_NAMES, Models, stored_marts
 from marginbook.schemas import FEEDS, ORDER_VIEW, REVENUE_MART, TAX_MART, TAXES
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import Warehouse
+from marginbook.sources.warehouse import QUARANTINE, Warehouse
 
 # The id and the date by which a row of each model is found again. Mart rows have no id.
 RECORD_COLUMNS = {
@@ -125,10 +124,7 @@ def _violations(
     """Run the declared tests of one kind and list what they stored."""
     tests = [test for test in DECLARED_TESTS if test.test_name == kind]
     models = stored_marts(spark, data_dir, warehouse_dir, *{test.model for test in tests} & set(MART_NAMES))
-    outcomes = check_models(models, tests)
-    if broken := [outcome.test.label for outcome in outcomes if outcome.violations is None]:
-        raise RuntimeError(f"The list would be incomplete, as these tests could not run: {', '.join(broken)}.")
     return stack(
         stored.select(F.lit(test.model).alias("model"), F.lit(test.column_name).alias("column_name"), *details(test))
-        for test, _, _, stored in outcomes
+        for test, _, _, stored in suite.all_evaluated(check_models(models, tests))
     )

@@ -5,7 +5,11 @@ from marginbook.plans.models_sql import over_models
 # Each model with its id, its date and the columns that must not be null.
 MODELS = {
     "stg_orders": ("order_id", "order_date", ("order_id", "order_date", "gross_sale_amount")),
-    "stg_tax_transactions": ("tax_transaction_id", "transaction_date", ("tax_transaction_id", "order_id", "tax_amount")),
+    "stg_tax_transactions": (
+        "tax_transaction_id",
+        "transaction_date",
+        ("tax_transaction_id", "order_id", "tax_amount"),
+    ),
     "stg_fulfillment_costs": ("fulfillment_id", "fulfillment_date", ("fulfillment_id", "order_id")),
     "stg_refunds": ("refund_id", "refund_date", ("refund_id", "order_id")),
     "int_order_revenue": ("order_id", "order_date", ("order_id", "net_revenue")),
@@ -40,7 +44,8 @@ VIOLATIONS = {
         )
     },
     "accepted_range": {
-        (model, column): f"SELECT {_record(model)}, {column}::DECIMAL(18, 2) AS found_value FROM {model} WHERE {column} < 0"
+        (model, column): f"""SELECT {_record(model)}, {column}::DECIMAL(18, 2) AS found_value FROM {model}
+            WHERE {column} < 0"""
         for model, column in (
             ("stg_orders", "gross_sale_amount"),
             ("stg_tax_transactions", "tax_amount"),
@@ -59,7 +64,8 @@ VIOLATIONS = {
     },
     "order_reconciliation": {
         ("int_order_revenue", ""): """FROM int_order_revenue WHERE order_status = 'completed'
-            AND net_revenue + channel_fee + total_tax_amount + fulfillment_cost - gross_revenue NOT BETWEEN -0.02 AND 0.02"""
+            AND net_revenue + channel_fee + total_tax_amount + fulfillment_cost - gross_revenue
+                NOT BETWEEN -0.02 AND 0.02"""
     },
 }
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,8 +82,6 @@ def predict_refund_risk(
     model = refund_risk.fit(orders.where(placed_before(cutoff)))
     if model:
         model.write().overwrite().save(warehouse.folder / REFUND_MODEL)
-        # Unlike the fitted model, the stored one does not drag its training summary into every task.
-        model = PipelineModel.load(warehouse.folder / REFUND_MODEL)
     scored = refund_risk.score(model, orders.where(~placed_before(cutoff)))
     warehouse.write_report(refund_risk.quality(scored), "refund_risk")
     return scored.select("order_id", "was_refunded", "refund_probability")

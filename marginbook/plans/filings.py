@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.functions.dates import month_name
 from marginbook.functions.frames import report_order
 from marginbook.operators import tax
 from marginbook.operators.staging import stage_orders, stage_refunds, stage_tax_transactions
@@ -59,10 +60,7 @@ def export_tax_audit_trail(spark: SparkSession, data_dir: str, warehouse_dir: st
     """
     inputs = Inputs(spark, data_dir)
     lines = tax.audit_trail(stage_tax_transactions(inputs.taxes), stage_orders(inputs.orders))
-    folders = {
-        "month": F.coalesce(F.date_format("tax_month", "yyyy-MM"), F.lit("unknown")),
-        "country": _folder_name(F.col("destination_country")),
-    }
+    folders = {"month": month_name("tax_month"), "country": _folder_name(F.col("destination_country"))}
     in_line_order = lines.withColumns(folders).sortWithinPartitions(*folders, "line_number")
     write_feed(in_line_order, Warehouse(spark, warehouse_dir).folder / "exports", "tax_audit_trail", list(folders))
     return lines

@@ -54,7 +54,8 @@ AUDIT_SAMPLE = using(
         FROM tax_transactions WHERE tax_transaction_id NOTNULL AND tax_amount > 0 GROUP BY 1, 2""",
 )
 
-LINE_ORDER = "transaction_date, tax_transaction_id, order_id, tax_type, channel, currency, taxable_amount, tax_rate, tax_amount"
+LINE_ORDER = """transaction_date, tax_transaction_id, order_id, tax_type, channel, currency,
+    taxable_amount, tax_rate, tax_amount"""
 
 AUDIT_TRAIL = f"""
 SELECT tax_month, destination_country,

@@ -7,14 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.dates import utc_time
+from marginbook.functions.dates import month_name, utc_time
+from marginbook.functions.key_sets import KeySet
+from marginbook.functions.lineage import checkpoint
 from marginbook.operators import deliveries, restatements, revenue, versions
 from marginbook.operators.staging import stage_feeds
-from marginbook.plans.loading import QUARANTINE
-from marginbook.plans.models import MARTS
 from marginbook.schemas import REVENUE_MART, Feed
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import Table, Warehouse
+from marginbook.sources.warehouse import MARTS, QUARANTINE, Warehouse
 
 ORDERS_LAYER = "orders"
 FIRST_BUILD_CUTOFF = datetime(2025, 12, 1)
@@ -26,13 +26,19 @@ def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_order_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the change log into the stored order table, which starts as the latest orders."""
+    """Merge the change log into the stored order table, which starts as the latest orders.
+
+    The table is kept by order month, and only months with changes not yet applied are written again.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     table, changes = warehouse.table(ORDERS_LAYER, "current_orders"), inputs.table("order_changes")
+    month = month_name("order_date")
     if not table.exists():
-        table.replace(versions.unchanged_orders(versions.latest_orders(inputs.orders)))
+        table.replace_parts((), versions.unchanged_orders(versions.latest_orders(inputs.orders)), month)
     warehouse.publish_table(changes.where(F.col("order_id").isNull()), QUARANTINE, "changes_without_order")
-    return versions.live_orders(table.replace(versions.merge_changes(table.read(), changes)))
+    unapplied = checkpoint(versions.unapplied_changes(table.read(), changes))
+    table.upsert(KeySet(unapplied, "order_id"), unapplied, month)
+    return versions.live_orders(table.read())
 
 
 def order_status_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -49,18 +55,19 @@ def refresh_revenue_daily(
 
     A warehouse without the mart first gets it as it stood at ``cutoff``.
     """
-    inputs, mart = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir).table(MARTS, REVENUE_MART)
-    before = mart.read() if mart.exists() else catch_up(mart, inputs, cutoff)
-    return restatements.with_refresh_action(catch_up(mart, inputs), before)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    mart = warehouse.table(MARTS, REVENUE_MART)
+    before = mart.read() if mart.exists() else catch_up(warehouse, inputs, cutoff)
+    return restatements.with_refresh_action(catch_up(warehouse, inputs), before)
 
 
-def catch_up(mart: Table, inputs: Inputs, until: datetime | None = None) -> DataFrame:
+def catch_up(warehouse: Warehouse, inputs: Inputs, until: datetime | None = None) -> DataFrame:
     """Take the rows received since the last refresh, and before ``until``, into the revenue mart.
 
     The last delivery seen of each feed is stored in the same step as the rows, so a stopped refresh
     changes nothing. That delivery is looked at again next time, in case it was not complete.
     """
-    feeds = inputs.feeds
+    mart, feeds = warehouse.table(MARTS, REVENUE_MART), inputs.feeds
     if until:
         feeds = feeds.map(lambda _, rows: rows.where(F.col("received_at") < utc_time(until)))
     staged, seen = stage_feeds(feeds), mart.notes().get("last_deliveries")
@@ -74,8 +81,8 @@ def catch_up(mart: Table, inputs: Inputs, until: datetime | None = None) -> Data
         rows = restatements.refresh_revenue_daily(mart.read(), staged, feeds.map(since_last_time))
     else:
         rows = revenue.revenue_daily(staged)
-    latest = deliveries.arrivals(feeds).groupBy("feed").agg(F.max("received_at").cast("string"))
-    return mart.replace(rows, last_deliveries=dict(latest.collect()), feeds_dir=inputs.folder.location)
+    latest = dict(deliveries.arrivals(feeds).groupBy("feed").agg(F.max("received_at").cast("string")).collect())
+    return warehouse.publish_mart(rows, REVENUE_MART, last_deliveries=latest, feeds_dir=inputs.folder.location)
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ REVENUE_RESTATEMENTS = using(
     WHERE (orders_before, gross_before, net_before) <> (orders_after, gross_after, net_after)""",
     latest=LATEST,
     merged=MERGED_ORDERS,
-    sides=f"SELECT false AS applied, * FROM ({revenue_of('latest')}) UNION ALL SELECT true, * FROM ({revenue_of('merged')})",
+    sides=f"""SELECT false AS applied, * FROM ({revenue_of("latest")})
+        UNION ALL SELECT true, * FROM ({revenue_of("merged")})""",
     compared=f"""SELECT order_date, channel, destination_country,
             count(DISTINCT order_id) FILTER (NOT applied) AS orders_before,
             count(DISTINCT order_id) FILTER (applied) AS orders_after,
@@ -67,7 +68,8 @@ REVENUE_RESTATEMENTS = using(
 
 # Every close gets its own copy of what had arrived by then, kept apart by a prefix on the order id.
 REVENUE_AS_REPORTED = using(
-    f"""SELECT *, {cents("net_revenue - lag(net_revenue) OVER (PARTITION BY order_month ORDER BY close_date)")} AS net_change
+    f"""SELECT *, {cents("net_revenue - lag(net_revenue) OVER (PARTITION BY order_month ORDER BY close_date)")}
+        AS net_change
     FROM reported""",
     closes=f"SELECT DISTINCT last_day(received_at) + 1 AS close_date FROM ({ARRIVALS})",
     **{

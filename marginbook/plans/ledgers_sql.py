@@ -9,9 +9,13 @@ SELECT *, 'ORD-' || order_number AS order_id, {cents("gross_sale_amount - discou
     {times("goods", "fee_rate")} AS channel_fee
 FROM ({DISCOUNTED}) NATURAL JOIN country_rates NATURAL JOIN channel_rates"""
 
-ORDER_CURRENCIES = "SELECT order_number, destination_country, currency FROM order_intake NATURAL LEFT JOIN country_rates"
+ORDER_CURRENCIES = """
+SELECT order_number, destination_country, currency FROM order_intake NATURAL LEFT JOIN country_rates"""
+
 ORDER_DISCOUNTS = f"SELECT order_number, gross_sale_amount, discount_rate, discount_amount FROM ({DISCOUNTED})"
-CHANNEL_FEE_LEDGER = f"SELECT order_id, channel, gross_sale_amount, discount_amount, fee_rate, channel_fee FROM ({PRICED})"
+
+CHANNEL_FEE_LEDGER = f"""
+SELECT order_id, channel, gross_sale_amount, discount_amount, fee_rate, channel_fee FROM ({PRICED})"""
 
 PRICED_ORDERS = f"""
 SELECT order_id, order_date, channel, destination_country, currency, gross_sale_amount, discount_amount,

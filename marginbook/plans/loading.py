@@ -2,42 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.frames import concurrently
-from marginbook.functions.joins import measure
+from marginbook.functions.key_sets import KeySet
 from marginbook.functions.lineage import cached
 from marginbook.schemas import FEEDS, ORDERS
 from marginbook.sources import landing
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import Table, Warehouse
+from marginbook.sources.warehouse import QUARANTINE, RAW, Table, Warehouse
 
-RAW, QUARANTINE = "raw", "quarantine"
-REJECTED_RECORDS, LOADED_FILES = "rejected_records", "loaded_files"
+# A landed file is taken to be unchanged for as long as these are.
+DELIVERY = ["file_name", "feed", "received_at"]
 
 
-def load_feed_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the files that have not been loaded yet, and account for the records of every file.
+def load_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Make the raw tables and the quarantine hold the records of exactly these files; returns their accounts.
+
+    While files are only added, only the new ones are parsed. If a loaded file has been withdrawn or
+    delivered again under its name, all are loaded afresh.
 
     Each load is one part of every table, and the accounts are written last. A load that was stopped
     has therefore not happened: the next one takes its number and replaces whatever it left.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    files = Inputs(spark, data_dir).table("feed_files")
-    accounts = warehouse.table(RAW, LOADED_FILES)
-    if accounts.exists():
-        unloaded = measure(files.select("file_name").join(accounts.read(), "file_name", "left_anti"))
-        if not unloaded.row_count:
+    accounts = warehouse.table(RAW, "loaded_files")
+    if accounts.parts() and not accounts.read().join(files, DELIVERY, "left_anti").isEmpty():
+        accounts.clear()
+    if finished := accounts.parts():
+        unloaded = KeySet(files.join(accounts.read(), "file_name", "left_anti"), "file_name")
+        if unloaded.is_empty():
             return accounts.read()
-        files = files.join(unloaded.rows, "file_name", "left_semi")
-    load = f"load-{len(accounts.parts()):06d}"
-    _store_records(files, warehouse, lambda table, rows: table.write_part(load, rows))
+        files = unloaded.matching(files)
+
+    def store(table: Table, rows: DataFrame) -> None:
+        table.write_part(f"load-{len(finished):06d}", rows, outdated=set(table.parts()) - set(finished))
+
+    with cached(landing.classify_lines(files)) as lines:
+        outputs = [(warehouse.table(RAW, feed.name), landing.accepted_records(lines, feed)) for feed in FEEDS]
+        outputs.append((warehouse.table(QUARANTINE, "rejected_records"), landing.rejected_records(lines)))
+        concurrently(warehouse.spark, lambda output: store(*output), outputs)
+        store(accounts, landing.file_accounts(lines).join(files.select(*DELIVERY), ["file_name", "feed"]))
     return accounts.read()
 
 
+def load_feed_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the landed files into one typed table per feed, and account for the records of every file."""
+    return load_files(Inputs(spark, data_dir).table("feed_files"), Warehouse(spark, warehouse_dir)).drop("received_at")
+
+
 def load_order_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Read the order files into typed rows that can be traced to their file and line."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -50,16 +63,3 @@ def load_order_files(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each landed file, to read undeclared feeds and to see layouts drift."""
     return landing.infer_column_types(Inputs(spark, data_dir).table("feed_files"))
-
-
-def replace_raw_tables(files: DataFrame, warehouse: Warehouse) -> None:
-    """Make the raw tables and the quarantine hold exactly the records of these files."""
-    _store_records(files, warehouse, Table.replace)
-
-
-def _store_records(files: DataFrame, warehouse: Warehouse, store: Callable[[Table, DataFrame], object]) -> None:
-    with cached(landing.classify_lines(files)) as lines:
-        outputs = [(warehouse.table(RAW, feed.name), landing.accepted_records(lines, feed)) for feed in FEEDS]
-        outputs.append((warehouse.table(QUARANTINE, REJECTED_RECORDS), landing.rejected_records(lines)))
-        concurrently(warehouse.spark, lambda output: store(*output), outputs)
-        store(warehouse.table(RAW, LOADED_FILES), landing.file_accounts(lines))

@@ -12,7 +12,8 @@ DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
 
 
 def _day(text: str) -> str:
-    return f"if({text} SIMILAR TO '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}' AND {text} >= '0001', try_cast({text} AS DATE), NULL)"
+    well_formed = f"{text} SIMILAR TO '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}' AND {text} >= '0001'"
+    return f"if({well_formed}, try_cast({text} AS DATE), NULL)"
 
 
 def _text(field: StructField) -> str:

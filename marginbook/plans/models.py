@@ -12,7 +12,7 @@ from marginbook.functions.frames import concurrently, report_order, stack
 from marginbook.functions.money import total_or_zero
 from marginbook.operators import revenue, tax
 from marginbook.operators.staging import stage
-from marginbook.plans.loading import RAW, replace_raw_tables
+from marginbook.plans.loading import load_files
 from marginbook.schemas import (
     FEEDS,
     FULFILLMENT,
@@ -27,9 +27,7 @@ from marginbook.schemas import (
     Feeds,
 )
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import NotBuiltError, Warehouse, publish_view
-
-STAGING, INTERMEDIATE, MARTS = "staging", "intermediate", "marts"
+from marginbook.sources.warehouse import INTERMEDIATE, MARTS, RAW, STAGING, NotBuiltError, Warehouse, publish_view
 
 # Each model's layer, and the amount whose sum serves as its control total.
 MODELS = {
@@ -121,7 +119,7 @@ class Models(Mapping[str, DataFrame]):
         else:
             rows = tax.tax_filing_summary(self[TAXES.staged_as], self[ORDERS.staged_as], self._as_of)
         feeds_dir = self._inputs.folder.location if self._inputs else None
-        self._opened[name] = self.warehouse.publish_table(rows, MARTS, name, feeds_dir=feeds_dir)
+        self._opened[name] = self.warehouse.publish_mart(rows, name, feeds_dir=feeds_dir)
 
 
 def built_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None, *names: str) -> Models:
@@ -137,8 +135,8 @@ def stored_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None,
 
 
 def build_from_files(files: DataFrame, warehouse: Warehouse) -> Models:
-    """Load the landed files afresh, keeping their rejected records, and build all models from them."""
-    replace_raw_tables(files, warehouse)
+    """Load what is new among the landed files, and build all models from the records of all of them."""
+    load_files(files, warehouse)
     return Models(warehouse).build()
 
 

@@ -14,7 +14,9 @@ STAGED_FULFILLMENT = "SELECT * EXCLUDE (received_at) FROM fulfillment_costs WHER
 STAGED_REFUNDS = "SELECT * EXCLUDE (received_at) FROM refunds WHERE refund_id NOTNULL"
 
 
-def revenue_of(orders: str, taxes: str = "tax_transactions", bills: str = "fulfillment_costs", repaid: str = "refunds") -> str:
+def revenue_of(
+    orders: str, taxes: str = "tax_transactions", bills: str = "fulfillment_costs", repaid: str = "refunds"
+) -> str:
     """The order view over relations of the given names."""
     return using(
         f"""SELECT * EXCLUDE (sale, costs),

@@ -57,6 +57,16 @@ def monitor_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.monitor_freshness(Inputs(spark, data_dir).feeds)
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late each feed's rows come, which says how long a month's books must stay open."""
+    return deliveries.delivery_delays(Inputs(spark, data_dir).feeds)
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find files that were sent again under a new name, whose records are therefore loaded twice."""
+    return deliveries.resent_files(Inputs(spark, data_dir).table("feed_files"))
+
+
 def profile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the four feeds for nulls, distinct values and overlong text."""
     return deliveries.profile_feeds(Inputs(spark, data_dir).feeds)

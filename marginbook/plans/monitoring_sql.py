@@ -1,6 +1,6 @@
 """What the monitors find, in DuckDB's SQL. Messages and the time of the run are left out."""
 
-from marginbook.functions.duckdb_sql import cents, days, using
+from marginbook.functions.duckdb_sql import cents, day_percentiles, days, month, using
 from marginbook.plans.models_sql import ORDER_REVENUE, REVENUE_DAILY
 from marginbook.schemas import FEEDS, TEXT
 
@@ -19,7 +19,8 @@ def severity(value: str) -> str:
 
 DAILY_ORDER_VOLUME = f"SELECT order_date, sum(orders)::BIGINT AS daily_orders FROM ({SEGMENT_COUNTS}) GROUP BY ALL"
 
-TRAILING_ORDER_AVERAGE = f"SELECT *, avg(daily_orders) OVER ({WEEK_BEFORE}) AS avg_orders_7d FROM ({DAILY_ORDER_VOLUME})"
+TRAILING_ORDER_AVERAGE = f"""
+SELECT *, avg(daily_orders) OVER ({WEEK_BEFORE}) AS avg_orders_7d FROM ({DAILY_ORDER_VOLUME})"""
 
 ORDER_VOLUME_ANOMALIES = f"""
 SELECT *, {severity("daily_orders")} AS anomaly_type FROM ({TRAILING_ORDER_AVERAGE})
@@ -29,7 +30,8 @@ COMPLETENESS = f"""
 SELECT *, total_orders >= 100 AND days_with_data >= 30 AS passed FROM (
     SELECT dates[1] AS earliest_order_date, dates[-1] AS latest_order_date, ifnull(len(dates), 0) AS days_with_data,
         total_orders
-    FROM (SELECT list_sort(list_distinct(list(order_date))) AS dates, count(*) AS total_orders FROM ({SEGMENT_COUNTS})))"""
+    FROM (SELECT list_sort(list_distinct(list(order_date))) AS dates, count(*) AS total_orders
+        FROM ({SEGMENT_COUNTS})))"""
 
 ANOMALY_RATE = f"""
 SELECT count(*) AS total_days, count(*) FILTER (anomaly_type <> 'normal') AS anomaly_count,
@@ -37,7 +39,8 @@ SELECT count(*) AS total_days, count(*) FILTER (anomaly_type <> 'normal') AS ano
 FROM ({ORDER_VOLUME_ANOMALIES})"""
 
 NULL_RATE_FIGURES = """count(*) AS total_orders, total_orders - count(destination_country) AS null_country,
-    total_orders - count(channel) AS null_channel, 50 * (null_country + null_channel) / nullif(total_orders, 0) AS null_rate,
+    total_orders - count(channel) AS null_channel,
+    50 * (null_country + null_channel) / nullif(total_orders, 0) AS null_rate,
     total_orders > 0 AND 50 * (null_country + null_channel) <= total_orders AS passed"""
 
 NULL_RATE = f"SELECT {NULL_RATE_FIGURES} FROM shop_orders WHERE order_id NOTNULL"
@@ -52,7 +55,8 @@ TAX_COVERAGE = using(
         count(*) FILTER (order_id NOT IN (SELECT order_id FROM booked)) AS orders_without_tax,
         count(*) FILTER (order_id NOT IN (SELECT order_id FROM booked WHERE tax_type = 'VAT')) AS orders_without_vat
     FROM sold""",
-    sold="SELECT DISTINCT order_id, destination_country FROM shop_orders WHERE order_status = 'completed' AND order_id NOTNULL",
+    sold="""SELECT DISTINCT order_id, destination_country FROM shop_orders
+        WHERE order_status = 'completed' AND order_id NOTNULL""",
     booked="FROM tax_transactions WHERE tax_transaction_id NOTNULL AND order_id NOTNULL",
 )
 TAX_COVERAGE_VERDICT = f"SELECT *, completed_orders > 0 AND orders_without_vat = 0 AS passed FROM ({TAX_COVERAGE})"
@@ -83,19 +87,33 @@ ARRIVALS = " UNION ALL ".join(
 FRESHNESS = using(
     """SELECT feed, check_date, count(received_at) AS received_rows,
         count(*) FILTER (own_date < check_date - 1) AS late_rows,
-        max(max(received_at)) OVER (PARTITION BY feed ORDER BY check_date) AS last_received_at, received_rows > 0 AS passed
+        max(max(received_at)) OVER (PARTITION BY feed ORDER BY check_date) AS last_received_at,
+        received_rows > 0 AS passed
     FROM calendar NATURAL LEFT JOIN arrivals GROUP BY feed, check_date""",
     arrivals=f"SELECT *, received_at::DATE AS check_date FROM ({ARRIVALS})",
     dates=f"SELECT {days('min(check_date)', 'max(check_date)')} AS check_date FROM arrivals",
     calendar=f"SELECT unnest({[feed.name for feed in FEEDS]}) AS feed, check_date FROM dates",
 )
 
+DELIVERY_DELAYS = f"""
+SELECT feed, {month("own_date")} AS record_month, count(*) AS row_count, {day_percentiles("delay", 50, 95, 99)},
+    max(delay)::INT AS max_days
+FROM (SELECT *, received_at::DATE - own_date AS delay FROM ({ARRIVALS})) WHERE own_date NOTNULL GROUP BY ALL"""
+
+RESENT_FILES = r"""
+SELECT file_name, feed, received_at,
+    first_value(file_name) OVER (alike ORDER BY received_at, file_name) AS first_file_name,
+    count(*) OVER alike AS deliveries
+FROM feed_files WHERE len([line FOR line IN regexp_split_to_array(csv_text, '\r?\n') IF line <> '']) > 1
+WINDOW alike AS (PARTITION BY feed, csv_text) QUALIFY file_name <> first_file_name"""
+
 FEED_PROFILES = " UNION ALL ".join(
     f"""SELECT '{feed.name}' AS feed, '{field.name}' AS column_name, count(*) AS row_count,
         count(*) - count(value) AS null_count, 100 * null_count / nullif(row_count, 0) AS null_rate,
         count(DISTINCT value) AS distinct_count, ifnull(max(alike), 0) AS top_count,
         {"max(length(value))" if field.dataType == TEXT else "NULL"}::INT AS max_length
-    FROM (SELECT {field.name} AS value, count({field.name}) OVER (PARTITION BY {field.name}) AS alike FROM {feed.name})"""
+    FROM (SELECT {field.name} AS value, count({field.name}) OVER (PARTITION BY {field.name}) AS alike
+        FROM {feed.name})"""
     for feed in FEEDS
     for field in feed.schema
 )
@@ -107,9 +125,10 @@ SEGMENT_REVENUE_ANOMALIES = using(
     QUALIFY avg_revenue_7d > 0 AND anomaly_type <> 'normal'""",
     mart=f"""SELECT order_date, struct_pack(channel, destination_country) AS segment, total_gross_revenue
         FROM ({REVENUE_DAILY}) WHERE order_date NOTNULL""",
-    spans="SELECT segment, min(order_date) AS opened, max(max(order_date)) OVER () AS closed FROM mart GROUP BY segment",
+    spans="SELECT segment, min(order_date) AS opened, max(max(order_date)) OVER () AS closed FROM mart GROUP BY 1",
     calendar=f"SELECT segment, {days('opened', 'closed')} AS order_date FROM spans",
-    filled="SELECT segment, order_date, ifnull(total_gross_revenue, 0) AS gross_revenue FROM calendar NATURAL LEFT JOIN mart",
+    filled="""SELECT segment, order_date, ifnull(total_gross_revenue, 0) AS gross_revenue
+        FROM calendar NATURAL LEFT JOIN mart""",
 )
 
 ANOMALY_CAUSES = using(

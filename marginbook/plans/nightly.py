@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.frames import summary_rows
 from marginbook.operators.monitors import MONITORS
+from marginbook.operators.suite import all_evaluated
 from marginbook.plans.data_tests import check_models
+from marginbook.plans.loading import DELIVERY
 from marginbook.plans.models import Models, build_from_files
 from marginbook.plans.monitoring import report_on
 from marginbook.sources.inputs import Inputs
@@ -42,7 +44,7 @@ def nightly_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 def _fingerprint(files: DataFrame) -> str:
     """Changes when a file is added, withdrawn or delivered again. The files' text is not read."""
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("file_name", "feed", "received_at"))).first()
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*DELIVERY))).first()
     return f"{count}:{digest}"
 
 
@@ -52,7 +54,7 @@ def _build(files: DataFrame, warehouse: Warehouse) -> list[tuple]:
 
 
 def _test(models: Models) -> list[tuple]:
-    return [(outcome.test.label, outcome.failures, outcome.status) for outcome in check_models(models)]
+    return [(outcome.test.label, outcome.failures, outcome.status) for outcome in all_evaluated(check_models(models))]
 
 
 def _monitor(models: Models) -> list[tuple]:

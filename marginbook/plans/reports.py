@@ -62,6 +62,12 @@ def refund_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return after_sales.refund_cohorts(latest_orders(inputs.orders), stage_refunds(inputs.refunds))
 
 
+def refund_provision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refunds still to be expected on each month's sales, so that recent months are not overrated."""
+    inputs = Inputs(spark, data_dir)
+    return after_sales.refund_provision(latest_orders(inputs.orders), stage_refunds(inputs.refunds))
+
+
 def refund_reason_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each refund reason costs per channel and currency, and how soon it arises."""
     inputs = Inputs(spark, data_dir)

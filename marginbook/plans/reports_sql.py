@@ -1,6 +1,6 @@
 """What the reports show, in DuckDB's SQL."""
 
-from marginbook.functions.duckdb_sql import added, cents, days, month, percent, ratio, times, using
+from marginbook.functions.duckdb_sql import added, cents, day_percentiles, days, month, percent, ratio, times, using
 from marginbook.plans.history_sql import LATEST
 from marginbook.plans.models_sql import ORDER_REVENUE, REVENUE_DAILY
 
@@ -21,8 +21,8 @@ SELECT *, {percent("net_revenue", "gross_revenue")} AS net_margin_pct FROM (
 REVENUE_GROWTH = using(
     f"""SELECT order_month, channel, destination_country, net_revenue, previous AS previous_net_revenue,
         {percent("net_revenue - previous", "abs(previous)")} AS growth_pct,
-        {cents("sum(net_revenue) OVER (PARTITION BY channel, destination_country, year(order_month) ORDER BY order_month)")}
-            AS year_to_date,
+        sum(net_revenue) OVER (PARTITION BY channel, destination_country, year(order_month)
+            ORDER BY order_month)::DECIMAL(18, 2) AS year_to_date,
         rank() OVER (PARTITION BY order_month ORDER BY net_revenue DESC)::INT AS month_rank
     FROM compared""",
     monthly=f"""SELECT order_month, channel, destination_country, {added("net_revenue")} AS net_revenue
@@ -55,7 +55,8 @@ REVENUE_IN_USD = using(
 )
 
 REVENUE_CUBE = f"""
-SELECT grouping(order_month, channel, destination_country)::INT AS total_level, order_month, channel, destination_country,
+SELECT grouping(order_month, channel, destination_country)::INT AS total_level,
+    order_month, channel, destination_country,
     count(DISTINCT order_id) AS total_orders, {REVENUE_AND_MARGIN}
 FROM ({MONTHLY_ROWS}) GROUP BY CUBE (order_month, channel, destination_country) HAVING total_orders > 0"""
 
@@ -84,6 +85,21 @@ REFUND_COHORTS = using(
         WHERE order_date NOTNULL AND order_status IS DISTINCT FROM 'cancelled'""",
 )
 
+REFUND_PROVISION = using(
+    f"""SELECT {month("order_date")} AS order_month, channel, {added("paid")} AS sales,
+        {added("refund_amount")} AS refunded_amount, ifnull(sum(paid * (SELECT sum(share) FROM shares
+            WHERE shares.channel IS NOT DISTINCT FROM entry.channel AND shares.age > entry.age)), 0) AS expected_refunds
+    FROM (FROM sold UNION ALL BY NAME FROM repaid) entry GROUP BY 1, 2""",
+    sold=f"""SELECT order_id, order_date, channel, gross_sale_amount - discount_amount + shipping_fee AS paid,
+            max(order_date) OVER () AS as_of, as_of - order_date AS age
+        FROM ({LATEST}) WHERE order_date NOTNULL AND order_status IS DISTINCT FROM 'cancelled'""",
+    repaid="""SELECT order_date, channel, refund_amount, refund_date - order_date AS age
+        FROM refunds JOIN sold USING (order_id) WHERE refund_id NOTNULL AND refund_date BETWEEN order_date AND as_of""",
+    shares="""SELECT channel, age, sum(refund_amount) / nullif((SELECT sum(paid) FROM sold
+            WHERE sold.channel IS NOT DISTINCT FROM repaid.channel AND sold.age >= repaid.age), 0) AS share
+        FROM repaid GROUP BY channel, age""",
+)
+
 REFUND_REASON_IMPACT = using(
     f"""SELECT CASE WHEN ifnull(stated, '') = '' THEN 'missing'
             WHEN stated SIMILAR TO '[A-Za-z_]+'
@@ -100,22 +116,20 @@ SELECT *, (SELECT min(fulfillment_date) FROM fulfillment_costs bill
     WHERE bill.order_id = sale.order_id AND fulfillment_id NOTNULL) AS shipped_on
 FROM ({LATEST}) sale WHERE order_status = 'completed' AND order_date NOTNULL"""
 
-FULFILLMENT_LEAD_TIMES = using(
-    f"""SELECT * EXCLUDE (waits),
-        {", ".join(f"waits[(shipped_orders * {share} + 99) // 100]::INT AS p{share}_days" for share in (50, 90, 99))}
-    FROM grouped""",
-    grouped=f"""SELECT {month("order_date")} AS order_month, destination_country, count(*) AS completed_orders,
-            count(shipped_on) AS shipped_orders, count(*) FILTER (shipped_on <= order_date + 3) AS on_time_orders,
-            list_sort(list(shipped_on - order_date), 'ASC', 'NULLS LAST') AS waits
-        FROM ({SHIPPED_ORDERS}) GROUP BY ALL""",
-)
+FULFILLMENT_LEAD_TIMES = f"""
+SELECT {month("order_date")} AS order_month, destination_country, count(*) AS completed_orders,
+    count(shipped_on) AS shipped_orders, count(*) FILTER (shipped_on <= order_date + 3) AS on_time_orders,
+    {day_percentiles("shipped_on - order_date", 50, 90, 99)}
+FROM ({SHIPPED_ORDERS}) GROUP BY ALL"""
 
 OPEN_ORDER_BACKLOG = using(
-    f"""SELECT backlog_date, country AS destination_country, count(order_id) AS open_orders, {added("paid")} AS open_amount
+    f"""SELECT backlog_date, country AS destination_country, count(order_id) AS open_orders,
+        {added("paid")} AS open_amount
     FROM (FROM calendar UNION ALL BY NAME FROM open_days) GROUP BY ALL""",
     placed=f"SELECT *, min(order_date) OVER () AS opened, max(order_date) OVER () AS closed FROM ({SHIPPED_ORDERS})",
     calendar=f"""SELECT country, {days("opened", "closed")} AS backlog_date
         FROM (SELECT DISTINCT destination_country AS country, opened, closed FROM placed)""",
-    open_days=f"""SELECT destination_country AS country, order_id, gross_sale_amount - discount_amount + shipping_fee AS paid,
+    open_days=f"""SELECT destination_country AS country, order_id,
+        gross_sale_amount - discount_amount + shipping_fee AS paid,
         {days("order_date", "least(shipped_on - 1, closed)")} AS backlog_date FROM placed""",
 )

@@ -41,14 +41,14 @@ def read_landing_folder(spark: SparkSession, folder: Folder) -> DataFrame:
     landed = [feed for feed in FEEDS if folder.has(feed.name)]
     if not landed:
         raise FileNotFoundError(f"{folder.location} holds neither feed_files.parquet nor a folder named after a feed.")
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    depth = len([step for step in folder.location.split("/") if step])
+    # Unlike the text source, this one does not open a file unless its content is asked for.
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     return stack(
-        reader.text(folder / feed.name, wholetext=True).select(
-            F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "").alias("file_name"),
+        reader.load(folder / feed.name).select(
+            F.substr("path", F.lit(len(folder / "") + 1)).alias("file_name"),
             F.lit(feed.name).alias("feed"),
             delivery_time(),
-            F.col("value").alias("csv_text"),
+            F.col("content").cast("string").alias("csv_text"),
         )
         for feed in landed
     )
@@ -66,7 +66,7 @@ def classify_lines(files: DataFrame) -> DataFrame:
     kinds = {slot: field.dataType for fields in slots.values() for slot, field in fields.items()}
 
     def position(slot: str) -> str:
-        names = " ".join(f"WHEN '{feed}' THEN '{fields[slot].name}'" for feed, fields in slots.items() if slot in fields)
+        names = " ".join(f"WHEN '{feed}' THEN '{held[slot].name}'" for feed, held in slots.items() if slot in held)
         return f"int(array_position(header, CASE feed {names} END)) - 1 AS at_{slot}"
 
     required = F.coalesce(*(F.when(F.col("feed") == feed.name, F.lit(sorted(feed.columns))) for feed in FEEDS))
@@ -96,7 +96,8 @@ def classify_lines(files: DataFrame) -> DataFrame:
 def accepted_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of one feed, each with the file and line it came from."""
     columns = [f"{slot} AS {field.name}" for slot, field in _slots(feed).items()]
-    return lines.where(f"feed = '{feed.name}' AND outcome = '{ACCEPTED}'").selectExpr("file_name", "line_number", *columns)
+    accepted = lines.where((F.col("feed") == feed.name) & (F.col("outcome") == ACCEPTED))
+    return accepted.selectExpr("file_name", "line_number", *columns)
 
 
 def rejected_records(lines: DataFrame) -> DataFrame:

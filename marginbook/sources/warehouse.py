@@ -9,9 +9,13 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marginbook.functions.key_sets import KeySet
 from marginbook.functions.lineage import shared_folder
 from marginbook.sources.folders import Folder
 
+RAW, QUARANTINE, STAGING, INTERMEDIATE, MARTS = "raw", "quarantine", "staging", "intermediate", "marts"
+DATABASE_SETTING = "spark.marginbook.martsDatabase"
+
 
 class NotBuiltError(LookupError):
     """A table was asked for before any job had stored it."""
@@ -37,6 +41,10 @@ class Table:
     def parts(self) -> list[str]:
         return sorted(self._pointer()["parts"])
 
+    def locations(self) -> list[str]:
+        """The Parquet folders of the current version."""
+        return [self._folder / path for path in self._pointer()["parts"].values()]
+
     def notes(self) -> dict:
         return self._pointer()["notes"]
 
@@ -53,16 +61,25 @@ class Table:
         self._publish(rows.schema, {"all": self._write(rows)}, self.parts(), notes)
         return self.read()
 
-    def write_part(self, name: str, rows: DataFrame, **notes) -> None:
+    def write_part(self, name: str, rows: DataFrame, outdated: Collection[str] = (), **notes) -> None:
         """Add one part. Writing the same name again replaces it, so a repeated step adds nothing."""
-        self._publish(rows.schema, {name: self._write(rows)}, (), notes)
+        self._publish(rows.schema, {name: self._write(rows)}, outdated, notes)
 
     def replace_parts(self, outdated: Collection[str], rows: DataFrame, part: Column, **notes) -> None:
         """Drop the ``outdated`` parts and store the rows in the parts that ``part`` names."""
-        path = self._write(rows.withColumn("part", part).hint("rebalance", "part"), partition_by="part")
+        path = self._write(rows.withColumn("part", part), partition_by="part")
         parts = {name.removeprefix("part="): f"{path}/{name}" for name in self._folder.names(f"{path}/part=*")}
         self._publish(rows.schema, parts, outdated, notes)
 
+    def upsert(self, touched: KeySet, rows: DataFrame, part: Column) -> None:
+        """Put ``rows`` in place of those with the touched keys, rewriting only the parts concerned."""
+        concerned = []
+        if self.exists():
+            old_and_new = touched.matching(self.read()).unionByName(rows)
+            concerned = [name for (name,) in old_and_new.select(part).distinct().collect()]
+            rows = touched.others(self.read(concerned)).unionByName(rows)
+        self.replace_parts(concerned, rows, part)
+
     def clear(self) -> None:
         """Empty the table, if there is one."""
         if self.exists():
@@ -116,6 +133,15 @@ class Warehouse:
         """Replace a table in full and return the stored rows."""
         return self.table(layer, name).replace(rows, **notes)
 
+    def publish_mart(self, rows: DataFrame, name: str, **notes) -> DataFrame:
+        """Replace a mart. If the session names a database for marts, its view there follows the new rows."""
+        stored = self.publish_table(rows, MARTS, name, **notes)
+        if database := self.spark.conf.get(DATABASE_SETTING, None):
+            (location,) = self.table(MARTS, name).locations()
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{location}`")
+        return stored
+
     def read_published(self, layer: str, name: str) -> DataFrame:
         """The rows of a stored table; raises ``NotBuiltError`` if there is none."""
         return self.table(layer, name).read()

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.functions.dates import month_name
 from marginbook.functions.frames import add_up, stack
-from marginbook.functions.joins import broadcast_if_small
+from marginbook.functions.key_sets import KeySet
 from marginbook.functions.lineage import cached
 from marginbook.operators import anomalies, monitors
 from marginbook.operators.staging import identified
@@ -88,18 +89,11 @@ def stream_missing_vat_alerts(
     )
     due, received = F.col("due_at"), F.col("vat_received_at")
     state = F.when(due.isNotNull() & received.isNull(), "open").when(received > due, "resolved_late")
-    due_month = F.date_format(F.to_date(due), "yyyy-MM")
 
     def update(changed: DataFrame, _: int) -> None:
         with cached(changed):
             standing = changed.withColumn("alert_state", state).where(state.isNotNull())
-            months = []
-            if alerts.exists():
-                orders = broadcast_if_small(changed.select("order_id"))
-                affected = alerts.read().join(orders, "order_id", "left_semi").unionByName(standing)
-                months = [month for (month,) in affected.select(due_month).distinct().collect()]
-                standing = alerts.read(months).join(orders, "order_id", "left_anti").unionByName(standing)
-            alerts.replace_parts(months, standing, due_month)
+            alerts.upsert(KeySet(changed, "order_id"), standing, month_name(due))
 
     run_stream(deadlines, update, warehouse, "missing_vat_alerts", every, mode="update")
     return alerts.read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.frames import add_up
-from marginbook.functions.joins import broadcast_if_small, lookup
+from marginbook.functions.key_sets import KeySet
 from marginbook.functions.lineage import cached
 from marginbook.sources.warehouse import Table, Warehouse
 
@@ -94,8 +94,7 @@ def restate(
     new, older_parts = journal.read([part]), [name for name in journal.parts() if name < part]
     if not older_parts:
         return accumulate(totals, summarise(new), keys, batch_id)
-    touched = broadcast_if_small(new.select("order_id").distinct())
-    with cached(lookup(journal.read(older_parts), touched, ["order_id"], "left_semi")) as earlier:
+    with cached(KeySet(new, "order_id").matching(journal.read(older_parts))) as earlier:
         before = summarise(earlier)
         taken_back = before.withColumns({name: -F.col(name) for name in before.columns if name not in keys})
         accumulate(totals, summarise(earlier.unionByName(new)).unionByName(taken_back), keys, batch_id)

@@ -9,12 +9,10 @@ from marginbook.functions.frames import concurrently, stack
 from marginbook.functions.lineage import cached
 from marginbook.functions.money import total_or_zero
 from marginbook.operators.staging import identified
-from marginbook.plans.loading import QUARANTINE
-from marginbook.plans.models import STAGING
 from marginbook.schemas import FEEDS, TAXES
 from marginbook.sources import landing
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import Warehouse
+from marginbook.sources.warehouse import QUARANTINE, STAGING, Warehouse
 from marginbook.streaming.batches import LIVE, batch_part, first_arrivals, run_stream
 
 
@@ -35,7 +33,10 @@ def stream_feed_files(
     run_stream(Inputs(spark, data_dir).stream("feed_files"), load, warehouse, "feed_files", every)
     records = stack(
         table.read().selectExpr(
-            f"'{feed.name}' AS feed", f"{feed.date_column} AS record_date", f"{feed.amount_column} AS amount", "file_name"
+            f"'{feed.name}' AS feed",
+            f"{feed.date_column} AS record_date",
+            f"{feed.amount_column} AS amount",
+            "file_name",
         )
         for feed, table in staged
     )

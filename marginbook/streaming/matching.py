@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.dates import utc_time
+from marginbook.functions.dates import month_name, utc_time
 from marginbook.functions.frames import stack
 from marginbook.functions.joins import fan_out, lookup
 from marginbook.functions.lineage import cached
@@ -60,7 +60,7 @@ def stream_refund_matching(
         with cached(pairs):
             delivery = ["order_id", "received_at"]
             unmatched = lookup(waiting, pairs.select(*delivery).distinct(), delivery, "left_anti")
-            month = F.concat(F.lit("unmatched-"), F.date_format(F.to_date("received_at"), "yyyy-MM"))
+            month = F.concat(F.lit("unmatched-"), month_name("received_at"))
             stored = stack([pairs, unmatched.withColumn("matched", F.lit(False))])
             matches.replace_parts(months, stored, F.when(F.col("matched"), part).otherwise(month), batch_id=batch_id)
 

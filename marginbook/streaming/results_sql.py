@@ -42,7 +42,8 @@ SLIDING_NULL_RATES = using(
 )
 
 REFUND_MATCHES = """
-SELECT refund_id, r.order_id, refund_date, refund_amount, o.order_id NOTNULL AS matched, order_date, channel, order_status
+SELECT refund_id, r.order_id, refund_date, refund_amount, o.order_id NOTNULL AS matched,
+    order_date, channel, order_status
 FROM refunds r LEFT JOIN shop_orders o ON o.order_id = r.order_id
     AND o.received_at BETWEEN r.received_at - INTERVAL 90 DAY AND r.received_at + INTERVAL 7 DAY
 WHERE refund_id NOTNULL"""

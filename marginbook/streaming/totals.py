@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.frames import stack
-from marginbook.functions.joins import broadcast_if_small
 from marginbook.functions.money import total_or_zero
+from marginbook.functions.sizing import measure
 from marginbook.operators import revenue, tax
 from marginbook.operators.staging import net_sale, stage, stage_orders, stage_tax_transactions
 from marginbook.operators.versions import deciding_changes
-from marginbook.plans.models import MARTS
 from marginbook.schemas import FEEDS, FULFILLMENT, ORDERS, REFUNDS, REVENUE_MART, SEGMENT_DAY, TAXES, Feeds
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import Warehouse
+from marginbook.sources.warehouse import MARTS, Warehouse
 from marginbook.streaming.batches import LIVE, STATE, accumulate, restate, run_stream
 
 # What the revenue mart needs to remember of each feed's rows.
@@ -46,7 +45,7 @@ def stream_revenue_daily(
     def update(rows: DataFrame, batch_id: int) -> None:
         restate(sums, journal, rows, daily_sums, SEGMENT_DAY, batch_id)
         mart = revenue.finish_daily_sums(sums.read())
-        warehouse.publish_table(mart, MARTS, REVENUE_MART, feeds_dir=inputs.folder.location)
+        warehouse.publish_mart(mart, REVENUE_MART, feeds_dir=inputs.folder.location)
 
     run_stream(arrivals.where(F.col("order_id").isNotNull()), update, warehouse, "revenue_daily", every)
     return warehouse.read_published(MARTS, REVENUE_MART)
@@ -61,7 +60,7 @@ def stream_tax_liability(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     totals = warehouse.table(LIVE, "tax_liability")
-    orders = broadcast_if_small(tax.order_copies(stage_orders(inputs.orders)))
+    orders = measure(tax.order_copies(stage_orders(inputs.orders)))
 
     def update(taxes: DataFrame, batch_id: int) -> None:
         accumulate(totals, tax.filing_totals(taxes, orders), tax.FILING, batch_id)

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from marginbook.functions.joins import BROADCAST_SETTING, HOT_KEY_SETTING
+from marginbook.functions.joins import HOT_KEY_SETTING
+from marginbook.functions.sizing import BROADCAST_SETTING
 from marginbook.session import start_session
 from tests.tables import awkward_tables, write_tables
 

@@ -112,7 +112,7 @@ LABELS = {
     "tax_type": ["VAT", "VAT", "VAT", "DUTY", "DUTY", "vat", "LEVY"],
     "refund_reason": ["wrong_item", " Wrong_Item ", "\twrong_item", "qualİty_issue", "", "  ", 'a, "b"\nc'],
 }
-AMOUNTS = ["0", "0.01", "0.02", "0.03", "-7.50", "5", "5", "12.50", "100", "100", "100", "333.33", "1499.99", "98765432.10"]
+AMOUNTS = "0 0.01 0.02 0.03 -7.50 5 5 12.50 100 100 100 333.33 1499.99 98765432.10".split()
 FRACTIONS = ["0", "0.0005", "0.05", "0.125", "1", "2.5", "-0.1"]
 FIRST_DAY = datetime(2025, 9, 25)
 # Days after the first on which rows arrive: on and around month ends, filing days and matching limits.
@@ -130,7 +130,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             return None
         if field.name == "order_id":
             hot = list(INPUT_SCHEMAS).index(table)
-            return f"ORD-{hot if random.random() < 0.3 else random.randrange(70)}".replace("ORD-69", "")
+            number = hot if random.random() < 0.3 else random.randrange(70)
+            return random.choice([f"ORD-{number}"] * 40 + [f"ord-{number}", f" ORD-{number}", ""])
         if field.name.endswith("_id"):
             return f"{table[:3]}-{random.randrange(150)}"
         if field.dataType == DATE:
@@ -147,18 +148,23 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return random.sample(copied, len(copied))
 
     tables = {feed.name: rows(feed.name, count) for feed, count in zip(FEEDS, (170, 250, 260, 60))}
-    basket = {"channel": "amazon", "destination_country": "US", "gross_sale_amount": 9, "discount_amount": 0, "shipping_fee": 1}
-    tables["shop_orders"] += [{**row, **basket, "order_id": f"SAME-{n}"} for n, row in enumerate(rows("shop_orders", 40))]
+    (basket,) = parse("shop_orders", ",,amazon,US,USD,9.00,0.00,1.00")
+    tables["shop_orders"] += [
+        {**row, **basket, "order_id": f"SAME-{number}", "order_date": row["order_date"]}
+        for number, row in enumerate(rows("shop_orders", 40))
+    ]
     tables["order_changes"] = [
         {**row, "change_id": number, "is_deleted": random.random() < 0.2}
         for number, row in enumerate(rows("order_changes", 160))
     ]
     quotes = {(row["currency"], row["rate_date"]): row for row in rows("exchange_rates", 30)}
     files = [
-        {"feed": feed.name, "csv_text": _damaged_csv(random, feed, rows(feed.name, 25))} for feed in FEEDS for _ in range(9)
+        {"feed": feed.name, "csv_text": _damaged_csv(random, feed, rows(feed.name, 25))}
+        for feed in FEEDS
+        for _ in range(9)
     ]
     files += [{"feed": "refunds", "csv_text": text} for text in (None, "", "\ufeff", "\r\n\n", 'a,"b\n1,2', ",\n,\n1,")]
-    files.append({**files[0], "feed": "gift_cards"})
+    files += [{**files[0], "feed": "gift_cards"}, files[1], {**files[1], "received_at": "2024-12-31"}]
     return {
         **{name: with_copies(table) for name, table in tables.items()},
         **RATES,
@@ -182,7 +188,8 @@ def _damaged_csv(random: Random, feed: Feed, rows: Rows) -> str:
 
     def line(values: list) -> str:
         texts = ["" if value is None else str(value).replace("\n", " ") for value in values]
-        fields = ['"' + text.replace('"', '""') + '"' if always_quote or set(text) & set('",') else text for text in texts]
+        quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+        fields = [safe if always_quote or set(text) & set('",') else text for text, safe in zip(texts, quoted)]
         if values is not header and random.random() < 0.3:
             fields[random.randrange(len(fields))] = random.choice(ODD_FIELDS)
         return ",".join(fields)

@@ -20,7 +20,7 @@ def write_healthy_csv(folder: Path) -> None:
     sales = [(date(2025, 1, 1) + timedelta(day), country) for day in range(30) for country in ("US", "UK", "DE", "FR")]
     records = {
         "orders": [f"{day}{country},{day},amazon,{country},USD,100,0,5,15,completed" for day, country in sales],
-        "tax_transactions": [f"T{day}{country},{day}{country},{day},{country},VAT,100,0.2,20,USD" for day, country in sales],
+        "tax_transactions": [f"T{day}{to},{day}{to},{day},{to},VAT,100,0.2,20,USD" for day, to in sales],
         "fulfillment_costs": [],
         "refunds": [],
     }
@@ -53,19 +53,24 @@ def test_monitor_exits_with_the_verdict(spark, site):
 
 
 def test_sql_tests_can_fail_the_command(spark, site, tmp_path, capsys):
-    (tmp_path / "stg_orders.no_french_orders.sql").write_text("SELECT * FROM {stg_orders} WHERE destination_country = 'FR'")
-    assert main(["test", "--warehouse", str(site / "warehouse"), "--sql-tests", str(tmp_path), "--severity", "error"]) == 1
+    statement = "SELECT * FROM {stg_orders} WHERE destination_country = 'FR'"
+    (tmp_path / "stg_orders.no_french_orders.sql").write_text(statement)
+    options = ["--warehouse", str(site / "warehouse"), "--sql-tests", str(tmp_path), "--severity", "error"]
+    assert main(["test", *options]) == 1
     printed = capsys.readouterr().out
     assert "no_french_orders" in printed and printed.count(" pass|") == 31
 
 
 def test_models_can_be_queried_and_the_result_saved(spark, site, tmp_path):
     statement = "SELECT channel, sum(total_net_revenue) AS net FROM fct_revenue_daily GROUP BY channel"
-    assert main(["sql", "--warehouse", str(site / "warehouse"), "--statement", statement, "--save", str(tmp_path / "out")]) == 0
+    options = ["--warehouse", str(site / "warehouse"), "--statement", statement, "--save", str(tmp_path / "out")]
+    assert main(["sql", *options]) == 0
     assert as_text(spark.read.parquet(str(tmp_path / "out"))) == ["amazon,8400.00"]
 
 
-@pytest.mark.parametrize(("command", "message"), [(["monitor", "--warehouse"], "run the build first"), (["vat_audit", "--data"], "neither")])
+@pytest.mark.parametrize(
+    ("command", "message"), [(["monitor", "--warehouse"], "run the build first"), (["vat_audit", "--data"], "neither")]
+)
 def test_missing_input_is_a_clear_error(spark, tmp_path, capsys, command, message):
     assert main([*command, str(tmp_path)]) == 2
     assert message in capsys.readouterr().err

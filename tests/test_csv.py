@@ -22,8 +22,10 @@ def landed(spark, *texts):
 
 
 def test_awkward_text_survives_a_round_trip(spark, tmp_path):
-    reasons = ["a,b", '"', '""', 'say "no"', "a\nb", "a\r\nb", "a\rb", "\n", " padded ", "back\\", '\\"', "#x", "返品", None, "y" * 9000]
-    refunds = frame(spark, "refunds", [{"refund_id": text, "refund_reason": text} for text in reasons]).drop("received_at")
+    reasons = ["a,b", '"', '""', 'say "no"', "a\nb", "a\r\nb", "a\rb", "\n"]
+    reasons += [" padded ", "back\\", '\\"', "#x", "返品", None, "y" * 9000]
+    records = [{"refund_id": text, "refund_reason": text} for text in reasons]
+    refunds = frame(spark, "refunds", records).drop("received_at")
     for _ in range(2):
         location = write_feed(refunds, str(tmp_path), "refunds")
     assert sorted(read_feed(spark, location, REFUNDS.schema).collect(), key=str) == sorted(refunds.collect(), key=str)
@@ -31,9 +33,10 @@ def test_awkward_text_survives_a_round_trip(spark, tmp_path):
 
 def test_columns_bind_by_name_and_float_noise_is_rounded_away(spark, tmp_path):
     path = tmp_path / "refunds.csv"
-    path.write_text("currency,note,refund_reason,refund_amount,refund_date,order_id,refund_id\nGBP,x,,12.339999999999996,2025-03-04,O,R\n")
-    assert read_feed(spark, str(path), REFUNDS.schema).collect() == [("R", "O", date(2025, 3, 4), Decimal("12.34"), None, "GBP")]
-    assert dict(read_feed(spark, str(path)).dtypes).items() >= {"refund_amount": "double", "refund_date": "date"}.items()
+    path.write_text(",".join(["note", *reversed(REFUNDS.columns)]) + "\nx,GBP,,12.339999999999996,2025-03-04,O,R\n")
+    (record,) = read_feed(spark, str(path), REFUNDS.schema).collect()
+    assert record == ("R", "O", date(2025, 3, 4), Decimal("12.34"), None, "GBP")
+    assert {("refund_amount", "double"), ("refund_date", "date")} <= set(read_feed(spark, str(path)).dtypes)
     assert Inputs(spark, str(tmp_path)).refunds.first().received_at is not None
 
 
@@ -64,7 +67,7 @@ def test_each_record_gets_the_first_outcome_that_applies(spark):
         "R,O,,9999999999999999.995,,": "bad_value",
     }
     classified = landing.classify_lines(landed(spark, "\n".join(["", HEADER, "", *lines])))
-    rejected = [(number, line, outcome) for number, (line, outcome) in enumerate(lines.items(), 4) if outcome != "accepted"]
+    rejected = [(number, line, kind) for number, (line, kind) in enumerate(lines.items(), 4) if kind != "accepted"]
     assert [row[2:] for row in landing.rejected_records(classified).collect()] == rejected
     first, blank, long = landing.accepted_records(classified, REFUNDS).collect()
     assert first == ("0.csv", 4, "R", "O", date(2024, 2, 29), Decimal("-12.35"), 'a, "b"', None)
@@ -84,7 +87,8 @@ def test_every_file_is_accounted_for(spark):
 
 def test_one_odd_value_decides_only_its_own_files_type(spark):
     tidy = "a,b,,d\n1,2025-01-01,1,\n-2,2025-01-02,1.5,\nshort"
-    inferred = landing.infer_column_types(landed(spark, tidy, f"{tidy}\n{'9' * 19},7,x,")).orderBy("file_name", "column_position")
+    files = landed(spark, tidy, f"{tidy}\n{'9' * 19},7,x,")
+    inferred = landing.infer_column_types(files).orderBy("file_name", "column_position")
     assert [row[3:] for row in inferred.collect()] == [
         *[("a", "bigint", 2), ("b", "date", 2), (None, "double", 2), ("d", "string", 0)],
         *[("a", "double", 3), ("b", "string", 3), (None, "string", 3), ("d", "string", 0)],
@@ -94,7 +98,8 @@ def test_one_odd_value_decides_only_its_own_files_type(spark):
 def test_files_are_read_from_a_landing_folder(spark, tmp_path):
     (tmp_path / "in box/refunds/2025").mkdir(parents=True)
     (tmp_path / "in box/refunds/2025/a.csv").write_text(f"﻿{HEADER}\nR,O,,1,,\nbroken\n", encoding="utf-8")
-    assert loading.load_feed_files(spark, str(tmp_path / "in box")).collect() == [("refunds/2025/a.csv", "refunds", 2, 1, 0, 1, 0)]
+    (account,) = loading.load_feed_files(spark, str(tmp_path / "in box")).collect()
+    assert account == ("refunds/2025/a.csv", "refunds", 2, 1, 0, 1, 0)
 
 
 def test_loading_again_or_after_a_stop_stores_each_record_once(spark, tmp_path, monkeypatch):
@@ -102,12 +107,13 @@ def test_loading_again_or_after_a_stop_stores_each_record_once(spark, tmp_path,
     write_part = Table.write_part
 
     def load(arriving):
-        return loading.load_feed_files(spark, write_tables(tmp_path, {"feed_files": arriving}), warehouse.folder.location)
+        folder = write_tables(tmp_path, {"feed_files": arriving})
+        return loading.load_feed_files(spark, folder, warehouse.folder.location)
 
-    def stop_before_the_accounts(table, name, rows):
+    def stop_before_the_accounts(table, name, rows, **options):
         if "records" in rows.columns:
             raise InterruptedError
-        write_part(table, name, rows)
+        write_part(table, name, rows, **options)
 
     load(files[::3])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -118,6 +124,25 @@ def test_loading_again_or_after_a_stop_stores_each_record_once(spark, tmp_path,
 
     assert len(accounts) == len(files)
     for feed in FEEDS:
-        assert warehouse.read_published("raw", feed.name).count() == sum(row.accepted for row in accounts if row.feed == feed.name)
+        accepted = sum(row.accepted for row in accounts if row.feed == feed.name)
+        assert warehouse.read_published("raw", feed.name).count() == accepted
     quarantined = warehouse.read_published("quarantine", "rejected_records").count()
     assert quarantined == sum(row.records - row.accepted for row in accounts)
+
+
+def test_only_new_files_are_parsed_unless_a_loaded_one_has_changed(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+
+    def load(**deliveries):
+        files = [
+            {"file_name": name, "feed": "refunds", "received_at": day, "csv_text": f"{HEADER}\n{name} {day},,,,,"}
+            for name, day in deliveries.items()
+        ]
+        loading.load_files(frame(spark, "feed_files", files), warehouse)
+        refunds = warehouse.table("raw", "refunds")
+        return [sorted(row.refund_id for row in refunds.read([part]).collect()) for part in refunds.parts()]
+
+    assert load(a="2025-01-01") == [["a 2025-01-01"]]
+    assert load(a="2025-01-01", b="2025-01-02") == [["a 2025-01-01"], ["b 2025-01-02"]]
+    assert load(a="2025-01-03", b="2025-01-02") == [["a 2025-01-03", "b 2025-01-02"]]
+    assert load(b="2025-01-02") == [["b 2025-01-02"]]

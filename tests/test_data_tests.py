@@ -26,8 +26,10 @@ def test_custom_tests_run_beside_one_that_raises(built):
     tests = [
         suite.not_null("stg_orders", "no_such_column"),
         suite.not_null("stg_orders", "order_status"),
-        suite.DataTest("stg_orders", "free_goods", None, lambda rows, _: rows.where("net_sale_amount = 0"), severity="error"),
-        suite.sql_test("stg_orders", "unshipped", "SELECT * FROM {stg_orders} ANTI JOIN {stg_fulfillment_costs} USING (order_id)"),
+        suite.DataTest("stg_orders", "free", None, lambda rows, _: rows.where("net_sale_amount = 0"), severity="error"),
+        suite.sql_test(
+            "stg_orders", "unshipped", "SELECT * FROM {stg_orders} ANTI JOIN {stg_fulfillment_costs} USING (order_id)"
+        ),
     ]
     found = [(outcome.status, outcome.failures) for outcome in data_tests.check_models(built, tests)]
     assert found == [("error", None), ("warn", 1), ("error", 1), ("warn", 5)]

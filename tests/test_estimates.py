@@ -129,7 +129,8 @@ def huber_loss(markup: float, pairs: np.ndarray) -> float:
 
 def test_shipping_markup_has_the_least_huber_loss(inputs):
     countries = defaultdict(list)
-    rows = f"SELECT destination_country, shipping_fee, shipping_cost {BILLS} AND shipping_cost NOTNULL AND shipping_fee > 0"
+    rows = f"""SELECT destination_country, shipping_fee, shipping_cost
+        {BILLS} AND shipping_cost NOTNULL AND shipping_fee > 0"""
     for country, *pair in duck(inputs[1]).sql(rows).fetchall():
         countries[country].append(pair)
     found = estimates.robust_shipping_markup(*inputs).collect()
@@ -153,12 +154,15 @@ def test_shipping_markup_settles_where_the_loss_is_flat(spark):
 
 def test_allocation_is_the_fixed_point_of_proportional_splitting(inputs):
     tables = duck(inputs[1])
-    channels, countries = ([row[0] for row in tables.table(name).fetchall()] for name in ("channel_rates", "country_rates"))
+    channels = [row[0] for row in tables.table("channel_rates").fetchall()]
+    countries = [row[0] for row in tables.table("country_rates").fetchall()]
     cells = [(channel, country) for channel in channels for country in countries]
     months = defaultdict(Counter)
     rows = f"SELECT date_trunc('month', order_date)::DATE, channel, destination_country FROM ({LATEST})"
     for month, channel, country in tables.sql(rows).fetchall():
-        fits = tuple((channel not in channels or channel == a) and (country not in countries or country == b) for a, b in cells)
+        its_channels = [channel] if channel in channels else channels
+        its_countries = [country] if country in countries else countries
+        fits = tuple(cell[0] in its_channels and cell[1] in its_countries for cell in cells)
         months[month][fits] += 1
     found = {row[:3]: row for row in estimates.allocate_unlabelled_orders(*inputs).collect()}
     assert len(found) == len(months) * len(cells)
@@ -172,7 +176,9 @@ def test_allocation_is_the_fixed_point_of_proportional_splitting(inputs):
 
 def test_allocation_converges_when_hardly_any_order_is_labelled(spark):
     orders = spark.range(3_000_000).selectExpr(
-        "DATE '2025-01-01' AS order_date", "if(id < 4, 'amazon', NULL) AS channel", "if(id < 4, 'UK', NULL) AS destination_country"
+        "DATE '2025-01-01' AS order_date",
+        "if(id < 4, 'amazon', NULL) AS channel",
+        "if(id < 4, 'UK', NULL) AS destination_country",
     )
     rates = (frame(spark, name, RATES[name]) for name in ("channel_rates", "country_rates"))
     for row in allocation.allocate_unlabelled_orders(orders, *rates).collect():
@@ -195,16 +201,18 @@ def test_refund_risk_keeps_up_with_plain_logistic_regression(spark, larger_sampl
     ours = scored.refund_probability[orders.order_id[~past]].to_numpy()
     assert area_under_roc(ours, refunded[~past]) >= area_under_roc(plain, refunded[~past]) - 0.015
     assert ours.mean() == pytest.approx(plain.mean(), abs=0.01)
-    assert report(tmp_path, "refund_risk")["area_under_roc"] == pytest.approx(area_under_roc(ours, refunded[~past]), abs=0.001)
+    reported = report(tmp_path, "refund_risk")["area_under_roc"]
+    assert reported == pytest.approx(area_under_roc(ours, refunded[~past]), abs=0.001)
 
     stored = PipelineModel.load(str(tmp_path / estimates.REFUND_MODEL))
     unseen = frame(spark, "shop_orders", [{}, {"channel": "kiosk", "gross_sale_amount": -5, "discount_amount": 1e12}])
-    assert all(0 <= row.refund_probability <= 1 for row in refund_risk.score(stored, unseen.drop("order_status")).collect())
+    rescored = refund_risk.score(stored, unseen.drop("order_status"))
+    assert all(0 <= row.refund_probability <= 1 for row in rescored.collect())
 
 
 @pytest.mark.parametrize(("past", "probability"), [([], None), (["completed"] * 3, 0), (["refunded"], 1)])
 def test_refund_risk_with_a_one_sided_past(spark, tmp_path, past, probability):
-    orders = [{"order_id": f"P{n}", "order_date": "2025-01-01", "order_status": status} for n, status in enumerate(past)]
+    orders = [{"order_id": f"P{n}", "order_date": "2025-01-01", "order_status": end} for n, end in enumerate(past)]
     folder = write_tables(tmp_path, {"shop_orders": [*orders, {"order_id": "N", "order_status": "refunded"}]})
     assert estimates.predict_refund_risk(spark, folder).collect() == [("N", True, probability)]
 
@@ -227,7 +235,8 @@ def test_cost_estimates_keep_up_with_least_squares(spark, larger_sample_dir, tmp
 
 @pytest.mark.parametrize("cost", [0, 12.5])
 def test_a_constant_bill_is_estimated_as_it_is(spark, cost):
-    orders = frame(spark, "shop_orders", [{"channel": "amazon"}, {"shipping_fee": 3}]).selectExpr("*", f"{cost} AS actual_cost")
+    unbilled = frame(spark, "shop_orders", [{"channel": "amazon"}, {"shipping_fee": 3}])
+    orders = unbilled.selectExpr("*", f"{cost} AS actual_cost")
     estimated = fulfillment_cost.estimate(fulfillment_cost.fit(orders), orders)
     assert [row.estimated_cost for row in estimated.collect()] == pytest.approx([cost, cost])
 
@@ -242,7 +251,8 @@ def test_forecast_beats_each_channels_mean(spark, larger_sample_dir):
         if day <= origin:
             means[channel] += orders / ((origin - first).days + 1)
     found = estimates.forecast_order_volume(spark, larger_sample_dir).collect()
-    assert Counter(row[:2] for row in found) == {(name, origin + timedelta(n)): 1 for name in means for n in range(1, 57)}
+    days = [origin + timedelta(ahead) for ahead in range(1, 57)]
+    assert Counter(row[:2] for row in found) == {(channel, day): 1 for channel in means for day in days}
     assert all(row.actual_orders == (volume.get(row[:2], 0) if row.forecast_date <= last else None) for row in found)
     assert all(0 <= row.forecast_orders < np.inf for row in found)
     judged = [row for row in found if row.actual_orders is not None]
@@ -255,14 +265,17 @@ def test_forecast_learns_weekdays_and_ignores_a_flash_sale_and_the_backtest(spar
     days = [date(2025, 1, 1) + timedelta(n) for n in range(140)]
     usual = {weekday: 20 if weekday >= 5 else 10 for weekday in range(7)}
     volume = {day: usual[day.weekday()] for day in days} | {days[105]: 400} | dict.fromkeys(days[112:], 1)
-    orders = [{"order_id": f"{day}-{n}", "order_date": day, "channel": "amazon"} for day in days for n in range(volume[day])]
+    orders = [
+        {"order_id": f"{day}-{n}", "order_date": day, "channel": "amazon"} for day in days for n in range(volume[day])
+    ]
     for row in forecast_order_volume(frame(spark, "shop_orders", orders)).collect():
         assert row.forecast_orders == pytest.approx(usual[row.forecast_date.weekday()], rel=0.02)
 
 
 def test_segments_are_tight_and_settled(spark, larger_sample_dir):
     orders = duck(larger_sample_dir).sql(f"""
-        SELECT order_id, ln(gross_sale_amount), discount_amount / gross_sale_amount, ln(1 + shipping_fee) FROM ({LATEST})
+        SELECT order_id, ln(gross_sale_amount), discount_amount / gross_sale_amount, ln(1 + shipping_fee)
+        FROM ({LATEST})
         WHERE gross_sale_amount > 0 AND discount_amount BETWEEN 0 AND gross_sale_amount AND shipping_fee >= 0""").df()
     points = orders.set_index("order_id")
     points = (points - points.mean()) / points.std()
@@ -275,7 +288,8 @@ def test_segments_are_tight_and_settled(spark, larger_sample_dir):
 
 
 def test_identical_orders_share_one_segment(spark):
-    orders = [{"order_id": str(n), "gross_sale_amount": 3, "discount_amount": "0.3", "shipping_fee": 0} for n in range(9)]
+    basket = {"gross_sale_amount": 3, "discount_amount": "0.3", "shipping_fee": 0}
+    orders = [{"order_id": str(number), **basket} for number in range(9)]
     assert {row.segment for row in cluster_orders(frame(spark, "shop_orders", orders)).collect()} == {0}
 
 

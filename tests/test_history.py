@@ -25,10 +25,11 @@ def test_changes_merge_alike_in_any_batches(spark, tmp_path):
 @pytest.mark.parametrize("run_length", [1, 7, 150, 400])
 def test_history_of_one_order_that_fills_every_range(large_spark, run_length):
     changes = [
-        {"order_id": "A", "change_id": n, "changed_at": "2025-01-01", "is_deleted": False, "order_status": str(n // run_length)}
+        dict(order_id="A", change_id=n, changed_at="2025-01-01", is_deleted=False, order_status=str(n // run_length))
         for n in range(400)
     ]
-    periods = versions.status_history(frame(large_spark, "shop_orders", []), frame(large_spark, "order_changes", changes))
+    no_orders = frame(large_spark, "shop_orders", [])
+    periods = versions.status_history(no_orders, frame(large_spark, "order_changes", changes))
     last = 399 // run_length
     found = sorted(periods.select("period_number", "order_status", "is_current").collect())
     assert found == [(n + 1, str(n), n == last) for n in range(last + 1)]
@@ -38,11 +39,14 @@ def test_refreshes_follow_the_deliveries_even_when_one_comes_in_halves(spark, tm
     tables, warehouse = awkward_tables(), str(tmp_path / "warehouse")
     by_arrival = {feed.name: sorted(tables[feed.name], key=lambda row: row["received_at"]) for feed in FEEDS}
     for third in range(3):
-        arriving = {name: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3] for name, rows in by_arrival.items()}
+        arriving = {
+            name: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3] for name, rows in by_arrival.items()
+        }
         folder = write_tables(tmp_path, arriving)
         refreshed = history.refresh_revenue_daily(spark, folder, warehouse, cutoff=datetime(2025, 9, 26))
         assert_matches(refreshed, models_sql.REVENUE_DAILY, folder, ["refresh_action"])
-    assert {row.refresh_action for row in history.refresh_revenue_daily(spark, folder, warehouse).collect()} == {"unchanged"}
+    repeated = history.refresh_revenue_daily(spark, folder, warehouse)
+    assert {row.refresh_action for row in repeated.collect()} == {"unchanged"}
 
 
 def test_a_stopped_nightly_run_resumes_at_the_stage_that_it_had_not_finished(spark, awkward_dir, tmp_path, monkeypatch):
@@ -65,7 +69,8 @@ def test_a_stopped_nightly_run_resumes_at_the_stage_that_it_had_not_finished(spa
     for _ in stages:
         with pytest.raises(InterruptedError):
             nightly.nightly_run(spark, awkward_dir, str(tmp_path))
-    assert assert_matches(nightly.nightly_run(spark, awkward_dir, str(tmp_path)), nightly_sql.NIGHTLY_LOG, awkward_dir) == 43
+    log = nightly.nightly_run(spark, awkward_dir, str(tmp_path))
+    assert assert_matches(log, nightly_sql.NIGHTLY_LOG, awkward_dir) == 43
     assert started == [name for name in stages for _ in range(2)]
 
 

@@ -3,7 +3,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from marginbook.functions.joins import BROADCAST_SETTING, fan_out, hot_keys, join_groups, lookup, measure
+from marginbook.functions.joins import fan_out, hot_keys, join_groups, lookup
+from marginbook.functions.key_sets import KeySet
+from marginbook.functions.sizing import BROADCAST_SETTING, measure
 
 
 def keyed(session, column, partitions=8, **counts):
@@ -65,3 +67,15 @@ def test_broadcast_depends_on_bytes_not_rows(spark):
 def test_groups_join_on_null_too(spark):
     joined = join_groups(keyed(spark, "left", null=1, a=1), keyed(spark, "right", b=1, null=1), ["key"], "left")
     assert set(joined.collect()) == {(None, 0, 1), ("a", 1, None)}
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "candidates"), [(1_000_000, 1_500), (1_000, 3_000), (-1, 20_001)])
+def test_a_key_set_is_exact_whether_keys_stems_or_nothing_can_be_broadcast(spark, broadcast_bytes, candidates):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, str(broadcast_bytes))
+    rows = session.range(9_999, 30_000).selectExpr("id", "concat('ORD-', nullif(id, 9999)) AS order_id")
+    wanted = set(range(15_000, 18_000, 2))
+    keys = KeySet(rows.where("id BETWEEN 15000 AND 17999 AND id % 2 = 0"), "order_id")
+    assert keys.candidates(rows).count() == candidates
+    assert sorted(row.id for row in keys.matching(rows).collect()) == sorted(wanted)
+    assert sorted(row.id for row in keys.others(rows).collect()) == sorted(set(range(9_999, 30_000)) - wanted)

@@ -25,12 +25,19 @@ def test_quotients_round_once_and_away_from_zero(spark):
 
 
 def test_percentages(spark):
-    cases = {("2.01", "200"): "1.01", ("-2.01", "200"): "-1.01", (LARGEST, LARGEST): "100.00", (1, 0): None, (None, 1): None}
+    cases = {
+        ("2.01", "200"): "1.01",
+        ("-2.01", "200"): "-1.01",
+        (LARGEST, LARGEST): "100.00",
+        (1, 0): None,
+        (None, 1): None,
+    }
     shares = [percentage(money(F.lit(part)), money(F.lit(whole))).cast("string") for part, whole in cases]
     assert list(spark.range(1).select(*shares).first()) == list(cases.values())
 
 
 def test_totals_keep_every_cent_and_tell_nothing_from_zero(spark):
-    rows = spark.createDataFrame([(1, LARGEST), (1, Decimal("-0.01")), (1, None), (2, None)], "key int, amount decimal(18,2)")
+    amounts = [(1, LARGEST), (1, Decimal("-0.01")), (1, None), (2, None)]
+    rows = spark.createDataFrame(amounts, "key int, amount decimal(18,2)")
     found = rows.groupBy("key").agg(total("amount"), total_or_zero("amount")).orderBy("key").collect()
     assert found == [(1, LARGEST - Decimal("0.01"), LARGEST - Decimal("0.01")), (2, None, 0)]

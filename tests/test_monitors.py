@@ -20,7 +20,8 @@ def volumes(spark, counts):
     [(100, 30, True, "100 rows on 30 days"), (99, 29, False, "99 rows but"), (100, 29, False, "29 days but")],
 )
 def test_completeness(spark, rows, days, passed, finding):
-    verdict = monitors.monitor_completeness(spark.range(rows).selectExpr(f"date_from_unix_date(id % {days}) AS order_date")).first()
+    mart = spark.range(rows).selectExpr(f"date_from_unix_date(id % {days}) AS order_date")
+    verdict = monitors.monitor_completeness(mart).first()
     assert verdict.passed == passed and finding in verdict.message
 
 
@@ -49,7 +50,12 @@ def test_revenue_totals(spark, stored, passed):
 
 @pytest.mark.parametrize(
     ("status", "types", "finding"),
-    [("completed", ["VAT"], "VAT is booked"), ("completed", ["DUTY"], "No VAT"), ("completed", [], "No tax"), (None, [], "No order")],
+    [
+        ("completed", ["VAT"], "VAT is booked"),
+        ("completed", ["DUTY"], "No VAT"),
+        ("completed", [], "No tax"),
+        (None, [], "No order"),
+    ],
 )
 def test_tax_coverage(spark, status, types, finding):
     orders = frame(spark, "shop_orders", [{"order_id": "A", "order_status": status}])
@@ -63,5 +69,5 @@ def test_a_monitor_that_cannot_read_its_model_fails_alone(spark, tmp_path):
     assert monitors.quality_report(spark, built).first()[1:4] == (3, 2, "completeness,tax_coverage")
     del built["int_order_revenue"]
     report = monitors.quality_report(spark, built).first()
-    assert (report.checks_passed, report.failed_checks, report.status) == (2, "completeness,revenue_totals,tax_coverage", "FAILED")
+    assert report[1:4] == (2, 3, "completeness,revenue_totals,tax_coverage") and report.status == "FAILED"
     assert len(report.alerts) == 3 and "could not be evaluated" in report.alerts[1]

@@ -53,7 +53,8 @@ def test_tax_mart_keeps_refunded_orders_but_not_cancelled_unknown_or_statusless_
         "2024-10-01,UK,DUTY,amazon,1,1,180.00,0.0500,9.00,GBP,2024-10-01,2024-10-01",
         "2024-10-01,UK,VAT,amazon,2,2,280.00,0.2000,56.00,GBP,2024-10-01,2024-10-01",
     ]
-    assert as_text(filings.monthly_tax_liability(spark, worked_dir)) == ["2024-10-01,UK,VAT,56.00", "2024-10-01,UK,DUTY,9.00"]
+    liability = filings.monthly_tax_liability(spark, worked_dir)
+    assert as_text(liability) == ["2024-10-01,UK,VAT,56.00", "2024-10-01,UK,DUTY,9.00"]
 
 
 def test_reports_read_the_stored_mart_rather_than_the_feeds(spark, worked_dir, empty_dir, tmp_path):
@@ -81,12 +82,13 @@ def test_other_tax_types_count_in_the_total_only(spark):
 
 def test_a_missing_fee_leaves_net_revenue_unknown(spark):
     view = revenue.order_revenue(staged(spark, shop_orders="G7,,,,,200.00,20.00,10.00,,completed"))
-    assert as_text(view.where("order_id = 'G7'").select("gross_revenue", "net_revenue", "margin_percentage")) == ["190.00,,"]
+    figures = view.where("order_id = 'G7'").select("gross_revenue", "net_revenue", "margin_percentage")
+    assert as_text(figures) == ["190.00,,"]
 
 
 def test_reports_never_pair_shipments_with_refunds(spark):
     """Listing these pairs would take ten billion rows."""
-    many = spark.range(100_000).selectExpr("'G4' AS order_id", "0.01 AS total_fulfillment_cost", "1.00 AS refund_amount")
+    many = spark.range(100_000).selectExpr("'G4' AS order_id", "0.01 AS total_fulfillment_cost", "1 AS refund_amount")
     crowded = staged(spark)._replace(fulfillment=many, refunds=many)
     mart = revenue.revenue_daily(crowded).where("channel = 'dtc_website'")
     bridge = profitability.revenue_bridge(revenue.order_totals(crowded)).where("channel = 'dtc_website'")
@@ -118,5 +120,6 @@ def test_the_trend_weighs_every_country_alike(spark):
 
 def test_the_audit_sample_draws_entries_that_reach_a_point(spark):
     amounts = {"a": "499.99", "b": "0.01", "c": "999.99", "d": "2000.01", "e": "-5000"}
-    taxes = frame(spark, "tax_transactions", [{"tax_transaction_id": key, "tax_amount": n} for key, n in amounts.items()])
+    bookings = [{"tax_transaction_id": key, "tax_amount": amount} for key, amount in amounts.items()]
+    taxes = frame(spark, "tax_transactions", bookings)
     assert sorted(as_text(tax.audit_sample(taxes))) == [",b,0.01,500.00,1", ",d,2000.01,3500.00,3"]

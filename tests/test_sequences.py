@@ -11,7 +11,9 @@ from marginbook.functions.sequences import RANGE, number_rows, running_total, so
 def rows(request):
     """One large group, a null group and many small ones, in no order."""
     return request.getfixturevalue(request.param).range(0, 900, numPartitions=6).selectExpr(
-        "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id % 40 END AS team", "id * 7919 % 907 AS turn", "id % 11 AS score"
+        "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id % 40 END AS team",
+        "id * 7919 % 907 AS turn",
+        "id % 11 AS score",
     )
 
 
@@ -27,7 +29,9 @@ def test_rows_are_numbered_without_gaps_and_come_sorted(rows):
 
 def test_running_totals_carry_across_ranges(rows):
     expected = {
-        (*row, so_far) for members in in_groups(rows) for row, so_far in zip(members, accumulate(m.score for m in members))
+        (*row, so_far)
+        for members in in_groups(rows)
+        for row, so_far in zip(members, accumulate(member.score for member in members))
     }
     assert set(running_total(rows, ["team"], ["turn"], "score", "so_far").collect()) == expected
 
@@ -40,4 +44,5 @@ def test_identical_rows_span_several_ranges(large_spark):
 
 def test_reports_put_nulls_last_in_both_directions(spark):
     ordered = [(2, "a"), (2, "b"), (2, None), (1, "a"), (None, "a")]
-    assert report_order(spark.createDataFrame(ordered[::-1], "day int, label string"), ["-day", "label"]).collect() == ordered
+    backward = spark.createDataFrame(ordered[::-1], "day int, label string")
+    assert report_order(backward, ["-day", "label"]).collect() == ordered

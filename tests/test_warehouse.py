@@ -3,7 +3,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from marginbook.sources.warehouse import NotBuiltError, Table, Warehouse, publish_view
+from marginbook.functions.key_sets import KeySet
+from marginbook.sources.warehouse import DATABASE_SETTING, NotBuiltError, Table, Warehouse, publish_view
 
 
 def ids(rows):
@@ -70,9 +71,27 @@ def test_empty_failures_are_stored_with_their_columns(spark, tmp_path):
 def test_a_report_replaces_the_last(spark, tmp_path):
     for number in (1, 2):
         Warehouse(spark, str(tmp_path)).write_report(spark.sql(f"SELECT {number} AS run, NULL AS note"), "health")
-    assert [json.loads(path.read_text()) for path in tmp_path.glob("reports/health/*.json")] == [{"run": 2, "note": None}]
+    (saved,) = tmp_path.glob("reports/health/*.json")
+    assert json.loads(saved.read_text()) == {"run": 2, "note": None}
 
 
 def test_a_view_answers_to_its_name(spark):
     publish_view(spark.range(2), "some_view")
     assert ids(spark.sql("SELECT id FROM some_view")) == [0, 1]
+
+
+def test_a_mart_is_found_in_the_catalog_when_a_database_is_named(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(DATABASE_SETTING, "marts")
+    for size in (2, 3):
+        Warehouse(session, str(tmp_path)).publish_mart(session.range(size), "some_mart")
+        assert spark.newSession().table("marts.some_mart").count() == size
+
+
+def test_an_upsert_moves_a_row_between_parts_and_leaves_the_others_alone(spark, table):
+    rows = spark.createDataFrame([("a", "jan"), ("b", "jan"), ("c", "feb"), ("d", "mar")], "key string, month string")
+    table.replace_parts([], rows, F.col("month"))
+    untouched, moved = table.read(["mar"]).inputFiles(), spark.createDataFrame([("c", "jan")], rows.schema)
+    table.upsert(KeySet(moved, "key"), moved, F.col("month"))
+    assert dict(table.read().collect()) == {"a": "jan", "b": "jan", "c": "jan", "d": "mar"}
+    assert table.parts() == ["jan", "mar"] and table.read(["mar"]).inputFiles() == untouched
