@@ -21,6 +21,7 @@ from marginbook.plans import (
     audits,
     data_tests,
     estimates,
+    extracts,
     filings,
     history,
     ledgers,
@@ -36,7 +37,7 @@ from marginbook.sources.warehouse import NotBuiltError, Warehouse
 from marginbook.streaming import alerts, ingestion, matching, totals
 
 BATCH_MODULES = (models, nightly, loading, ledgers, data_tests, monitoring, reports, filings, audits, history)
-JOB_MODULES = (*BATCH_MODULES, workings, estimates, ingestion, totals, alerts, matching)
+JOB_MODULES = (*BATCH_MODULES, workings, extracts, estimates, ingestion, totals, alerts, matching)
 
 # How the jobs' optional parameters are read from the command line, by their annotations.
 OPTION_TYPES = {"str": str, "str | None": str, "date": date.fromisoformat, "datetime": datetime.fromisoformat}

@@ -69,9 +69,9 @@ def with_net_revenue(costed: DataFrame) -> DataFrame:
 
 def with_margin(costed: DataFrame) -> DataFrame:
     """Add net revenue in percent of the sale, for completed orders whose goods sold for something."""
-    in_cents = costed.selectExpr("*", f"bigint(100 * {MARGIN_BASE}) AS base", f"bigint(100 * {COSTS}) AS costs")
-    margin = from_cents(basis_points(F.expr("base - costs"), "base"))
-    return in_cents.withColumn("margin_percentage", margin).drop("base", "costs")
+    in_cents = costed.selectExpr("*", f"bigint(100 * {MARGIN_BASE}) AS _base", f"bigint(100 * {COSTS}) AS _costs")
+    margin = from_cents(basis_points(F.expr("_base - _costs"), "_base"))
+    return in_cents.withColumn("margin_percentage", margin).drop("_base", "_costs")
 
 
 def order_revenue(staged: Feeds) -> DataFrame:

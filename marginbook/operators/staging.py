@@ -5,6 +5,7 @@ Nothing is trimmed, folded or de-duplicated here. Finding such rows is the job o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -30,10 +31,10 @@ def amount_paid() -> Column:
     return money(net_sale() + F.col("shipping_fee"))
 
 
-def stage(feed: Feed, raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Stage any feed. ``as_of`` fixes ``loaded_at``, which is otherwise the present time."""
+def stage(feed: Feed, raw: DataFrame, as_of: datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Stage any feed. ``as_of`` fixes ``loaded_at``, and ``keep`` names undeclared columns to carry along."""
     declared = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in feed.schema]
-    typed = identified(feed, raw).selectExpr(*declared)
+    typed = identified(feed, raw).selectExpr(*declared, *keep)
     if feed is ORDERS:
         negative = F.when(F.col("gross_sale_amount") < 0, 1).otherwise(0)
         typed = typed.withColumns({"net_sale_amount": net_sale(), "has_negative_amount_flag": negative})

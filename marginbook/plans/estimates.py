@@ -26,7 +26,7 @@ from marginbook.schemas import ORDERS, REFUNDS, TAXES
 from marginbook.sources.inputs import Inputs
 from marginbook.sources.warehouse import Warehouse
 
-REFUND_MODEL = "models/refund_risk"
+REFUND_MODEL = "refund_risk"
 
 # The columns in which a catch-all value or a flood would otherwise go unnoticed.
 WATCHED_COLUMNS = (
@@ -75,15 +75,15 @@ def predict_refund_risk(
 ) -> DataFrame:
     """Learn refund risk from the orders before ``cutoff`` and score the others.
 
-    The model is stored for ``PipelineModel.load``, and its quality on the scored orders as a report.
+    The model is stored for ``Warehouse.load_model``, and its quality on the scored orders as a report.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     orders = checkpoint(refund_risk.settled_orders(latest_orders(Inputs(spark, data_dir).orders)))
     model = refund_risk.fit(orders.where(placed_before(cutoff)))
     if model:
-        model.write().overwrite().save(warehouse.folder / REFUND_MODEL)
+        warehouse.save_model(model, REFUND_MODEL)
     scored = refund_risk.score(model, orders.where(~placed_before(cutoff)))
-    warehouse.write_report(refund_risk.quality(scored), "refund_risk")
+    warehouse.write_report(refund_risk.quality(scored), REFUND_MODEL)
     return scored.select("order_id", "was_refunded", "refund_probability")
 
 

@@ -74,8 +74,8 @@ class Models(Mapping[str, DataFrame]):
             publish_view(self[name], name)
         return self
 
-    def describe(self) -> DataFrame:
-        """One row per model with its layer, row count and control total."""
+    def describe(self, *names: str) -> DataFrame:
+        """One row for each named model, or for all, with its layer, row count and control total."""
         return stack(
             self[name].agg(
                 F.lit(name).alias("model"),
@@ -85,6 +85,7 @@ class Models(Mapping[str, DataFrame]):
                 total_or_zero(amount).alias("control_total"),
             )
             for name, (layer, amount) in MODELS.items()
+            if name in (names or MODELS)
         )
 
     @property

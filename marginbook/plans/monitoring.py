@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.operators import anomalies, deliveries, monitors
 from marginbook.operators.staging import stage_orders, stage_tax_transactions
+from marginbook.plans.extracts import stored_revenue_mart
 from marginbook.plans.models import Models, stored_marts
 from marginbook.schemas import ORDER_VIEW, REVENUE_MART
 from marginbook.sources.inputs import Inputs
+from marginbook.sources.warehouse import Warehouse
 
 QUALITY_REPORT = "quality_report"
 
@@ -21,8 +23,15 @@ def report_on(models: Models) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Save and return one report with the alerts of all monitors and an overall verdict."""
-    return report_on(stored_marts(spark, data_dir, warehouse_dir, REVENUE_MART))
+    """Save and return one report with the alerts of all monitors and an overall verdict.
+
+    The models of a given warehouse are only read, and ``NotBuiltError`` says so if it has none.
+    Without a warehouse, the revenue mart is first built in a new one.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse_dir is None:
+        Models(warehouse, data_dir).build(REVENUE_MART)
+    return report_on(Models.published(warehouse))
 
 
 def monitor_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +103,7 @@ def anomaly_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_revenue_anomalies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find severe revenue drops and spikes per channel and country, days without sales included."""
-    return anomalies.segment_revenue_anomalies(stored_marts(spark, data_dir, warehouse_dir, REVENUE_MART)[REVENUE_MART])
+    return anomalies.segment_revenue_anomalies(stored_revenue_mart(spark, data_dir, warehouse_dir))
 
 
 def _order_counts(spark: SparkSession, data_dir: str) -> DataFrame:

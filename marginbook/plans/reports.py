@@ -8,25 +8,24 @@ from marginbook.functions.frames import report_order
 from marginbook.operators import after_sales, profitability, revenue
 from marginbook.operators.staging import stage_feeds, stage_fulfillment_costs, stage_refunds
 from marginbook.operators.versions import latest_orders
-from marginbook.plans.models import stored_marts
-from marginbook.schemas import REVENUE_MART
+from marginbook.plans.extracts import stored_revenue_mart
 from marginbook.sources.inputs import Inputs
 
 
 def channel_revenue_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Net revenue and average margin per day and channel from the stored mart, newest date first."""
-    trend = profitability.channel_revenue_trend(_revenue_mart(spark, data_dir, warehouse_dir))
+    trend = profitability.channel_revenue_trend(stored_revenue_mart(spark, data_dir, warehouse_dir))
     return report_order(trend, ["-order_date", "channel"])
 
 
 def channel_profitability(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare the channels by revenue, fees, logistics cost and net margin, from the stored mart."""
-    return profitability.channel_profitability(_revenue_mart(spark, data_dir, warehouse_dir))
+    return profitability.channel_profitability(stored_revenue_mart(spark, data_dir, warehouse_dir))
 
 
 def revenue_growth(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Monthly growth, year-to-date net revenue and rank of every channel and country."""
-    return profitability.revenue_growth(_revenue_mart(spark, data_dir, warehouse_dir))
+    return profitability.revenue_growth(stored_revenue_mart(spark, data_dir, warehouse_dir))
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +85,5 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return after_sales.open_order_backlog(latest_orders(inputs.orders), stage_fulfillment_costs(inputs.fulfillment))
 
 
-def _revenue_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
-    return stored_marts(spark, data_dir, warehouse_dir, REVENUE_MART)[REVENUE_MART]
-
-
 def _order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.order_totals(stage_feeds(Inputs(spark, data_dir).feeds))

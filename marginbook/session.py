@@ -8,7 +8,11 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # A stream that runs for months would otherwise leave a checkpoint behind for every micro-batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Order ids share long prefixes and are slow to sort, so join by hashing where partitions prove small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
+from datetime import UTC, datetime
 from uuid import uuid4
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -156,6 +158,19 @@ class Warehouse:
         report.write.json(location, mode="overwrite", ignoreNullFields=False)
         return location
 
+    def save_model(self, model: PipelineModel, name: str) -> None:
+        """Store a fitted model beside its earlier versions. It counts once its marker has been written."""
+        version = f"models/{name}/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
+        model.save(self.folder / version)
+        self.folder.create_text(f"{version}.done", "")
+
+    def load_model(self, name: str) -> PipelineModel:
+        """The newest stored model of that name; raises ``NotBuiltError`` if there is none."""
+        finished = self.folder.names(f"models/{name}/*.done")
+        if not finished:
+            raise NotBuiltError(f"No model {name} has been stored in {self.folder.location}.")
+        return PipelineModel.load(self.folder / f"models/{name}/{finished[-1].removesuffix('.done')}")
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make rows queryable by name in this session's SQL, without storing them."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.frames import concurrently, stack
 from marginbook.functions.lineage import cached
 from marginbook.functions.money import total_or_zero
-from marginbook.operators.staging import identified
+from marginbook.operators.staging import identified, stage
 from marginbook.schemas import FEEDS, TAXES
 from marginbook.sources import landing
 from marginbook.sources.inputs import Inputs
@@ -26,7 +26,10 @@ def stream_feed_files(
 
     def load(files: DataFrame, batch_id: int) -> None:
         with cached(landing.classify_lines(files)) as lines:
-            outputs = [(table, identified(feed, landing.accepted_records(lines, feed))) for feed, table in staged]
+            outputs = [
+                (table, stage(feed, landing.accepted_records(lines, feed), keep=["file_name", "line_number"]))
+                for feed, table in staged
+            ]
             outputs.append((quarantine, landing.rejected_records(lines)))
             concurrently(spark, lambda output: output[0].write_part(batch_part(batch_id), output[1]), outputs)
 

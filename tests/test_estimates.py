@@ -12,7 +12,6 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from marginbook.cli import jobs
 from marginbook.learning import allocation, cost_outliers, fulfillment_cost, refund_risk
@@ -22,6 +21,7 @@ from marginbook.learning.volume_forecast import forecast_order_volume
 from marginbook.plans import estimates
 from marginbook.plans.history_sql import LATEST
 from marginbook.plans.models_sql import ORDER_REVENUE
+from marginbook.sources.warehouse import Warehouse
 from tests.comparing import duck
 from tests.tables import RATES, frame, write_tables
 
@@ -204,7 +204,7 @@ def test_refund_risk_keeps_up_with_plain_logistic_regression(spark, larger_sampl
     reported = report(tmp_path, "refund_risk")["area_under_roc"]
     assert reported == pytest.approx(area_under_roc(ours, refunded[~past]), abs=0.001)
 
-    stored = PipelineModel.load(str(tmp_path / estimates.REFUND_MODEL))
+    stored = Warehouse(spark, str(tmp_path)).load_model(estimates.REFUND_MODEL)
     unseen = frame(spark, "shop_orders", [{}, {"channel": "kiosk", "gross_sale_amount": -5, "discount_amount": 1e12}])
     rescored = refund_risk.score(stored, unseen.drop("order_status"))
     assert all(0 <= row.refund_probability <= 1 for row in rescored.collect())
