@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marginbook.functions.lineage import cached
 from marginbook.schemas import SEGMENT
 
 TRAINING_CUTOFF = date(2025, 10, 1)
@@ -23,17 +25,21 @@ def placed_before(cutoff: date) -> Column:
     return F.coalesce(F.col("order_date") < F.lit(cutoff), F.lit(False))
 
 
-def encoding_stages(amounts: Sequence[str]) -> list[Estimator | Transformer]:
-    """Stages that put channel, country and the given SQL amounts into ``features``.
+@contextmanager
+def encoded(training: DataFrame, amounts: Sequence[str], label: str) -> Iterator[tuple[PipelineModel, DataFrame]]:
+    """An encoder of channel, country and the given SQL amounts, and the cached ``features`` and ``label``.
 
-    They are part of the fitted model, so a stored model scores plain order rows. A null label is a
-    category of its own and a null amount counts as 0.
+    With the encoder in front of it, a model scores plain order rows. A null channel or country is a
+    category of its own, and a null amount counts as 0.
     """
-    labels = ", ".join(f"concat_ws('=', '{label}', {label})" for label in SEGMENT)
+    labels = ", ".join(f"concat_ws('=', '{name}', {name})" for name in SEGMENT)
     numbers = {f"_amount_{index}": f"coalesce(double({amount}), 0)" for index, amount in enumerate(amounts)}
     selected = ", ".join(f"{value} AS {name}" for name, value in numbers.items())
-    return [
+    stages = [
         SQLTransformer(statement=f"SELECT *, array({labels}) AS _labels, {selected} FROM __THIS__"),
         CountVectorizer(inputCol="_labels", outputCol="_categories", vocabSize=VOCABULARY_SIZE),
         VectorAssembler(inputCols=["_categories", *numbers], outputCol="features"),
     ]
+    encoder = Pipeline(stages=stages).fit(training)
+    with cached(encoder.transform(training).selectExpr("features", f"double({label}) AS label")) as examples:
+        yield encoder, examples

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.lineage import cached
 from marginbook.functions.money import total
-from marginbook.learning.features import encoding_stages
+from marginbook.learning.features import encoded
 from marginbook.schemas import COMPLETED
 
 AMOUNTS = ("gross_sale_amount", "shipping_fee")
@@ -32,14 +31,12 @@ def fit(training: DataFrame, reweightings: int = 4) -> PipelineModel | None:
     """
     if training.isEmpty():
         return None
-    encoder = Pipeline(stages=encoding_stages(AMOUNTS)).fit(training)
     regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-4)
-    encoded = encoder.transform(training).select("features", F.col("actual_cost").cast("double").alias("label"))
-    with cached(encoded):
-        model = regression.fit(encoded.withColumn("weight", F.lit(1.0)))
-        weight = 1 / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(FULL_WEIGHT_ERROR))
+    weight = 1 / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(FULL_WEIGHT_ERROR))
+    with encoded(training, AMOUNTS, "actual_cost") as (encoder, examples):
+        model = regression.fit(examples.withColumn("weight", F.lit(1.0)))
         for _ in range(reweightings):
-            model = regression.fit(model.transform(encoded).select("features", "label", weight.alias("weight")))
+            model = regression.fit(model.transform(examples).select("features", "label", weight.alias("weight")))
     return PipelineModel([*encoder.stages, model])
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.learning.features import encoding_stages
+from marginbook.learning.features import encoded
 from marginbook.schemas import COMPLETED, REFUNDED
 
 # Amounts enter on a logarithmic scale, so that a few huge sales do not decide the fit.
@@ -43,8 +43,8 @@ def fit(training: DataFrame) -> PipelineModel | None:
     regression = GeneralizedLinearRegression(
         family="binomial", regParam=10 / orders, tol=1e-3, predictionCol="refund_probability"
     )
-    labelled = training.withColumn("label", F.col("was_refunded").cast("double"))
-    return Pipeline(stages=[*encoding_stages(AMOUNTS), regression]).fit(labelled)
+    with encoded(training, AMOUNTS, "was_refunded") as (encoder, examples):
+        return PipelineModel([*encoder.stages, regression.fit(examples)])
 
 
 def score(model: PipelineModel | None, orders: DataFrame) -> DataFrame:

@@ -8,30 +8,13 @@ from pyspark.sql import functions as F
 from marginbook.functions.dates import month_of
 from marginbook.functions.frames import add_up, stack
 from marginbook.functions.joins import join_groups, lookup
-from marginbook.functions.key_sets import KeySet
 from marginbook.functions.money import from_cents, money, or_zero
-from marginbook.functions.sizing import measure
-from marginbook.operators.revenue import cost_items, order_costs, revenue_daily, sum_combinations
+from marginbook.operators.revenue import cost_items, order_costs, sum_combinations
 from marginbook.operators.staging import identified, net_sale, stage_feeds
 from marginbook.operators.versions import deciding_changes, latest_orders
 from marginbook.schemas import SEGMENT_DAY, Feeds
 
 
-def refresh_revenue_daily(mart: DataFrame, staged: Feeds, arrived: Feeds) -> DataFrame:
-    """The mart with every group that the ``arrived`` rows touch computed again from all ``staged`` rows.
-
-    A group is always rebuilt from its own orders, so naming a row as arrived twice does no harm.
-    """
-    # As a struct, a group with null labels equals itself and can be salted like any other key.
-    group = F.struct(*SEGMENT_DAY).alias("group")
-    touched = KeySet(stack(rows.select("order_id") for rows in arrived), "order_id")
-    groups = measure(touched.matching(staged.orders).select(group).distinct())
-    orders = lookup(staged.orders.select("*", group), groups, ["group"], "left_semi")
-    members = KeySet(orders, "order_id")
-    rebuilt = revenue_daily(Feeds(orders, *map(members.candidates, staged[1:])))
-    return mart.select("*", group).join(groups.rows, "group", "left_anti").drop("group").unionByName(rebuilt)
-
-
 def with_refresh_action(after: DataFrame, before: DataFrame) -> DataFrame:
     """Mark each row of a refreshed mart as inserted, updated or unchanged."""
     figures = F.struct(*(name for name in after.columns if name not in SEGMENT_DAY))

@@ -83,8 +83,9 @@ def predict_refund_risk(
     if model:
         warehouse.save_model(model, REFUND_MODEL)
     scored = refund_risk.score(model, orders.where(~placed_before(cutoff)))
+    scored = checkpoint(scored.select("order_id", "was_refunded", "refund_probability"))
     warehouse.write_report(refund_risk.quality(scored), REFUND_MODEL)
-    return scored.select("order_id", "was_refunded", "refund_probability")
+    return scored
 
 
 def estimate_fulfillment_costs(
@@ -94,8 +95,9 @@ def estimate_fulfillment_costs(
     orders = checkpoint(fulfillment_cost.billed_orders(*_orders_and_bills(spark, data_dir)))
     trains = placed_before(cutoff) & F.col("actual_cost").isNotNull()
     estimated = fulfillment_cost.estimate(fulfillment_cost.fit(orders.where(trains)), orders.where(~trains))
+    estimated = checkpoint(estimated.select("order_id", "actual_cost", "estimated_cost"))
     Warehouse(spark, warehouse_dir).write_report(fulfillment_cost.quality(estimated), "fulfillment_cost")
-    return estimated.select("order_id", "actual_cost", "estimated_cost")
+    return estimated
 
 
 def forecast_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:

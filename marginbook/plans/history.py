@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.dates import month_name, utc_time
+from marginbook.functions.frames import add_up
 from marginbook.functions.key_sets import KeySet
 from marginbook.functions.lineage import checkpoint
-from marginbook.operators import deliveries, restatements, revenue, versions
-from marginbook.operators.staging import stage_feeds
-from marginbook.schemas import REVENUE_MART, Feed
+from marginbook.operators import increments, restatements, revenue, versions
+from marginbook.schemas import REVENUE_MART, SEGMENT_DAY
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import MARTS, QUARANTINE, Warehouse
+from marginbook.sources.warehouse import MARTS, QUARANTINE, STATE, Warehouse
 
 ORDERS_LAYER = "orders"
 FIRST_BUILD_CUTOFF = datetime(2025, 12, 1)
@@ -64,25 +64,26 @@ def refresh_revenue_daily(
 def catch_up(warehouse: Warehouse, inputs: Inputs, until: datetime | None = None) -> DataFrame:
     """Take the rows received since the last refresh, and before ``until``, into the revenue mart.
 
-    The last delivery seen of each feed is stored in the same step as the rows, so a stopped refresh
-    changes nothing. That delivery is looked at again next time, in case it was not complete.
+    The mart's sums are stored in one step with each feed's last delivery time and row count, so a
+    stopped or repeated refresh counts nothing twice. Should the rows up to that time no longer have
+    that count, as when a delivery was still being written, the sums are built afresh.
     """
-    mart, feeds = warehouse.table(MARTS, REVENUE_MART), inputs.feeds
+    sums, events = warehouse.table(STATE, "refreshed_revenue_sums"), increments.revenue_events(inputs.feeds)
     if until:
-        feeds = feeds.map(lambda _, rows: rows.where(F.col("received_at") < utc_time(until)))
-    staged, seen = stage_feeds(feeds), mart.notes().get("last_deliveries")
-
-    def since_last_time(feed: Feed, rows: DataFrame) -> DataFrame:
-        if feed.name not in seen:
-            return rows
-        return rows.where(F.col("received_at") >= utc_time(datetime.fromisoformat(seen[feed.name])))
-
-    if seen:
-        rows = restatements.refresh_revenue_daily(mart.read(), staged, feeds.map(since_last_time))
+        events = events.where(F.col("received_at") < utc_time(until))
+    progress, seen = sums.notes(), F.lit(False)
+    for feed, (last_delivery, _) in progress.items():
+        seen |= (F.col("feed") == feed) & (F.col("received_at") <= utc_time(datetime.fromisoformat(last_delivery)))
+    feeds = events.groupBy("feed").agg(F.max("received_at"), F.count("*"), F.count_if(seen)).collect()
+
+    counted_before = {feed: rows for feed, (_, rows) in progress.items()}
+    if progress and counted_before == {feed: old_rows for feed, _, _, old_rows in feeds if old_rows}:
+        changes = increments.corrections(increments.revenue_sums, SEGMENT_DAY, events.where(seen), events.where(~seen))
+        updated = add_up([sums.read(), changes], SEGMENT_DAY)
     else:
-        rows = revenue.revenue_daily(staged)
-    latest = dict(deliveries.arrivals(feeds).groupBy("feed").agg(F.max("received_at").cast("string")).collect())
-    return warehouse.publish_mart(rows, REVENUE_MART, last_deliveries=latest, feeds_dir=inputs.folder.location)
+        updated = increments.revenue_sums(events)
+    stored = sums.replace(updated, **{feed: (last.isoformat(), rows) for feed, last, rows, _ in feeds})
+    return warehouse.publish_mart(revenue.finish_daily_sums(stored), REVENUE_MART, feeds_dir=inputs.folder.location)
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,10 @@ from marginbook.functions.key_sets import KeySet
 from marginbook.functions.lineage import shared_folder
 from marginbook.sources.folders import Folder
 
-RAW, QUARANTINE, STAGING, INTERMEDIATE, MARTS = "raw", "quarantine", "staging", "intermediate", "marts"
+# The layers: from loaded records to marts; then rejects, what streams keep current, and jobs' own memory.
+RAW, STAGING, INTERMEDIATE, MARTS = "raw", "staging", "intermediate", "marts"
+QUARANTINE, LIVE, STATE = "quarantine", "live", "state"
+
 DATABASE_SETTING = "spark.marginbook.martsDatabase"
 
 

@@ -13,8 +13,8 @@ from marginbook.operators import anomalies, monitors
 from marginbook.operators.staging import identified
 from marginbook.schemas import COMPLETED, ORDERS, TAXES, VAT
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import Warehouse
-from marginbook.streaming.batches import LIVE, STATE, accumulate, first_arrivals, run_stream
+from marginbook.sources.warehouse import LIVE, STATE, Warehouse
+from marginbook.streaming.batches import accumulate, first_arrivals, run_stream
 
 NULL_RATE_PERIOD, NULL_RATE_STEP = "24 hours", "6 hours"
 VAT_DEADLINE = "24 hours"

@@ -9,12 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.frames import add_up
-from marginbook.functions.key_sets import KeySet
-from marginbook.functions.lineage import cached
+from marginbook.operators.increments import Rollup
 from marginbook.sources.warehouse import Table, Warehouse
 
-LIVE, STATE = "live", "state"
-
 # State has one entry per order or booking, which is more than executors can hold on their heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,31 +71,15 @@ def accumulate(totals: Table, changes: DataFrame, keys: Sequence[str], batch_id:
         totals.replace(add_up([totals.read(), changes] if totals.exists() else [changes], keys), batch_id=batch_id)
 
 
-def restate(
-    totals: Table,
-    journal: Table,
-    arrived: DataFrame,
-    summarise: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    batch_id: int,
-) -> None:
-    """Update sums to which each order contributes something that depends on all of its rows.
-
-    The rows are appended to the journal. For the orders that they belong to, what the journal's
-    earlier rows contributed is taken back and what all rows contribute is added. Other orders are
-    neither computed again nor rewritten.
-    """
+def restate(totals: Table, journal: Table, rollup: Rollup, arrived: DataFrame, batch_id: int) -> None:
+    """Append rows to the journal, and correct the sums for the orders that those rows belong to."""
     if is_applied(totals, batch_id):
         return
     part = batch_part(batch_id)
     journal.write_part(part, arrived)
     new, older_parts = journal.read([part]), [name for name in journal.parts() if name < part]
-    if not older_parts:
-        return accumulate(totals, summarise(new), keys, batch_id)
-    with cached(KeySet(new, "order_id").matching(journal.read(older_parts))) as earlier:
-        before = summarise(earlier)
-        taken_back = before.withColumns({name: -F.col(name) for name in before.columns if name not in keys})
-        accumulate(totals, summarise(earlier.unionByName(new)).unionByName(taken_back), keys, batch_id)
+    changes = rollup.corrections(journal.read(older_parts), new) if older_parts else rollup.summarise(new)
+    accumulate(totals, changes, rollup.keys, batch_id)
 
 
 @contextmanager

@@ -12,8 +12,8 @@ from marginbook.operators.staging import identified, stage
 from marginbook.schemas import FEEDS, TAXES
 from marginbook.sources import landing
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import QUARANTINE, STAGING, Warehouse
-from marginbook.streaming.batches import LIVE, batch_part, first_arrivals, run_stream
+from marginbook.sources.warehouse import LIVE, QUARANTINE, STAGING, Warehouse
+from marginbook.streaming.batches import batch_part, first_arrivals, run_stream
 
 
 def stream_feed_files(

@@ -14,8 +14,8 @@ from marginbook.functions.lineage import cached
 from marginbook.operators.staging import identified
 from marginbook.schemas import ORDERS, REFUNDS
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import Warehouse
-from marginbook.streaming.batches import LIVE, STATE, batch_part, is_applied, run_stream
+from marginbook.sources.warehouse import LIVE, STATE, Warehouse
+from marginbook.streaming.batches import batch_part, is_applied, run_stream
 
 # How long before, and how long after, its refund an order may be delivered.
 ORDER_LEADS, ORDER_LAGS = timedelta(days=90), timedelta(days=7)

@@ -5,25 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.frames import stack
-from marginbook.functions.money import total_or_zero
 from marginbook.functions.sizing import measure
-from marginbook.operators import revenue, tax
-from marginbook.operators.staging import net_sale, stage, stage_orders, stage_tax_transactions
+from marginbook.operators import increments, revenue, tax
+from marginbook.operators.staging import stage_orders, stage_tax_transactions
 from marginbook.operators.versions import deciding_changes
-from marginbook.schemas import FEEDS, FULFILLMENT, ORDERS, REFUNDS, REVENUE_MART, SEGMENT_DAY, TAXES, Feeds
+from marginbook.schemas import FEEDS, REVENUE_MART, TAXES, Feeds
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import MARTS, Warehouse
-from marginbook.streaming.batches import LIVE, STATE, accumulate, restate, run_stream
-
-# What the revenue mart needs to remember of each feed's rows.
-REVENUE_JOURNAL = {
-    ORDERS.name: (*ORDERS.columns, "net_sale_amount"),
-    TAXES.name: ("order_id", "tax_type", "tax_amount"),
-    FULFILLMENT.name: ("order_id", "total_fulfillment_cost"),
-    REFUNDS.name: ("order_id", "refund_amount"),
-}
-STATUS_GROUP = ("channel", "currency", "order_status")
+from marginbook.sources.warehouse import LIVE, MARTS, STATE, Warehouse
+from marginbook.streaming.batches import accumulate, restate, run_stream
 
 
 def stream_revenue_daily(
@@ -32,22 +21,14 @@ def stream_revenue_daily(
     """Keep the revenue mart current while orders, taxes, costs and refunds arrive in any order."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     journal, sums = warehouse.table(STATE, "revenue_journal"), warehouse.table(STATE, "revenue_sums")
-    arrivals = stack(
-        stage(feed, inputs.stream(feed.name)).select(F.lit(feed.name).alias("feed"), *REVENUE_JOURNAL[feed.name])
-        for feed in FEEDS
-    )
-
-    def daily_sums(rows: DataFrame) -> DataFrame:
-        return revenue.daily_sums(
-            Feeds(*(rows.where(F.col("feed") == feed.name).select(*REVENUE_JOURNAL[feed.name]) for feed in FEEDS))
-        )
+    events = increments.revenue_events(Feeds(*(inputs.stream(feed.name) for feed in FEEDS)))
 
     def update(rows: DataFrame, batch_id: int) -> None:
-        restate(sums, journal, rows, daily_sums, SEGMENT_DAY, batch_id)
+        restate(sums, journal, increments.DAILY_REVENUE, rows, batch_id)
         mart = revenue.finish_daily_sums(sums.read())
         warehouse.publish_mart(mart, REVENUE_MART, feeds_dir=inputs.folder.location)
 
-    run_stream(arrivals.where(F.col("order_id").isNotNull()), update, warehouse, "revenue_daily", every)
+    run_stream(events, update, warehouse, "revenue_daily", every)
     return warehouse.read_published(MARTS, REVENUE_MART)
 
 
@@ -76,14 +57,8 @@ def stream_order_status_totals(
     warehouse = Warehouse(spark, warehouse_dir)
     journal, totals = warehouse.table(STATE, "change_journal"), warehouse.table(LIVE, "order_status_totals")
 
-    def status_totals(changes: DataFrame) -> DataFrame:
-        current = deciding_changes(changes).where(~F.col("is_deleted"))
-        return current.groupBy(*STATUS_GROUP).agg(
-            F.count("*").alias("current_orders"), total_or_zero(net_sale()).alias("net_sale_amount")
-        )
-
     def update(changes: DataFrame, batch_id: int) -> None:
-        restate(totals, journal, deciding_changes(changes), status_totals, STATUS_GROUP, batch_id)
+        restate(totals, journal, increments.STATUS_TOTALS, deciding_changes(changes), batch_id)
 
     run_stream(Inputs(spark, data_dir).stream("order_changes"), update, warehouse, "order_status_totals", every)
     return totals.read().where(F.col("current_orders") > 0)

@@ -1,10 +1,11 @@
 """Stored tables that are updated in steps end up as if they had been built in one."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
-from marginbook.operators import versions
+from marginbook.operators import increments, versions
 from marginbook.plans import history, history_sql, models_sql, nightly, nightly_sql
 from marginbook.schemas import FEEDS
 from marginbook.sources.warehouse import Warehouse
@@ -35,18 +36,28 @@ def test_history_of_one_order_that_fills_every_range(large_spark, run_length):
     assert found == [(n + 1, str(n), n == last) for n in range(last + 1)]
 
 
-def test_refreshes_follow_the_deliveries_even_when_one_comes_in_halves(spark, tmp_path):
+def test_refreshes_correct_the_sums_and_rebuild_them_only_after_backdated_rows(spark, tmp_path, monkeypatch):
     tables, warehouse = awkward_tables(), str(tmp_path / "warehouse")
-    by_arrival = {feed.name: sorted(tables[feed.name], key=lambda row: row["received_at"]) for feed in FEEDS}
-    for third in range(3):
+    corrections = Mock(wraps=increments.corrections)
+    monkeypatch.setattr(increments, "corrections", corrections)
+
+    def refresh(*months):
         arriving = {
-            name: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3] for name, rows in by_arrival.items()
+            feed.name: [row for row in tables[feed.name] if row["received_at"].month in months] for feed in FEEDS
         }
-        folder = write_tables(tmp_path, arriving)
-        refreshed = history.refresh_revenue_daily(spark, folder, warehouse, cutoff=datetime(2025, 9, 26))
-        assert_matches(refreshed, models_sql.REVENUE_DAILY, folder, ["refresh_action"])
-    repeated = history.refresh_revenue_daily(spark, folder, warehouse)
-    assert {row.refresh_action for row in repeated.collect()} == {"unchanged"}
+        corrections.reset_mock()
+        mart = history.refresh_revenue_daily(spark, write_tables(tmp_path, arriving), warehouse, datetime(2025, 9, 26))
+        assert_matches(mart, models_sql.REVENUE_DAILY, tmp_path, ["refresh_action"])
+        return corrections.called, {row.refresh_action for row in mart.collect()} == {"unchanged"}
+
+    assert refresh(9) == (True, False)
+    assert refresh(11, 12) == (True, False)
+    assert refresh(10) == (False, False)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "publish_mart", Mock(side_effect=InterruptedError))
+        refresh(2)
+    assert refresh() == (True, False)
+    assert refresh() == (True, True)
 
 
 def test_a_stopped_nightly_run_resumes_at_the_stage_that_it_had_not_finished(spark, awkward_dir, tmp_path, monkeypatch):
