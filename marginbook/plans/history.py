@@ -78,10 +78,10 @@ def catch_up(warehouse: Warehouse, inputs: Inputs, until: datetime | None = None
 
     counted_before = {feed: rows for feed, (_, rows) in progress.items()}
     if progress and counted_before == {feed: old_rows for feed, _, _, old_rows in feeds if old_rows}:
-        changes = increments.corrections(increments.revenue_sums, SEGMENT_DAY, events.where(seen), events.where(~seen))
+        changes = increments.DAILY_REVENUE.corrections(events.where(seen), events.where(~seen))
         updated = add_up([sums.read(), changes], SEGMENT_DAY)
     else:
-        updated = increments.revenue_sums(events)
+        updated = increments.DAILY_REVENUE.summarise(events)
     stored = sums.replace(updated, **{feed: (last.isoformat(), rows) for feed, last, rows, _ in feeds})
     return warehouse.publish_mart(revenue.finish_daily_sums(stored), REVENUE_MART, feeds_dir=inputs.folder.location)
 

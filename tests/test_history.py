@@ -38,8 +38,8 @@ def test_history_of_one_order_that_fills_every_range(large_spark, run_length):
 
 def test_refreshes_correct_the_sums_and_rebuild_them_only_after_backdated_rows(spark, tmp_path, monkeypatch):
     tables, warehouse = awkward_tables(), str(tmp_path / "warehouse")
-    corrections = Mock(wraps=increments.corrections)
-    monkeypatch.setattr(increments, "corrections", corrections)
+    corrections = Mock(wraps=increments.DAILY_REVENUE.corrections)
+    monkeypatch.setattr(increments.Rollup, "corrections", corrections)
 
     def refresh(*months):
         arriving = {
