@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.lineage import checkpoint
 
-BROADCAST_SETTING, BROADCAST_BYTES = "spark.marginbook.broadcastBytes", 64 * 2**20
+BROADCAST_SETTING, BROADCAST_BYTES = "spark.marginbook.broadcastBytes", 32 * 2**20
 
 # Generous allowances: a value's bytes in memory beyond its text, and how far files unpack.
-BYTES_PER_VALUE, UNPACKING_FACTOR = 16, 64
+BYTES_PER_VALUE, UNPACKING_FACTOR = 16, 32
 UNSIZED = ("string", "binary", "struct", "array", "map")
 
 

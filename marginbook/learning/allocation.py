@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,10 @@ from marginbook.functions.sizing import broadcast_if_small
 from marginbook.schemas import SEGMENT
 
 RESULT = "order_month date, channel string, destination_country string, labelled_orders bigint, allocated_orders double"
+PRECISION, ROUNDING_NOISE = 1e-12, 1e-14
+
+# The solver travels with its task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def allocate_unlabelled_orders(latest: DataFrame, channel_rates: DataFrame, country_rates: DataFrame) -> DataFrame:
@@ -33,32 +40,37 @@ def allocate_unlabelled_orders(latest: DataFrame, channel_rates: DataFrame, coun
     for label, rates in listings.items():
         cells = cells.withColumn(label, rates.agg(F.collect_list(label)).scalar()).withColumn(label, F.explode(label))
 
-    def share_out(month: pd.DataFrame) -> pd.DataFrame:
-        """Find the weights w = size + 1 as the maximum of sum(n log(w of the cells allowed)) - sum(w).
-
-        Repeating the splitting rule itself crawls when most orders lack a label. That function has
-        the rule's fixed point as its only maximum, and damped Newton steps reach it in a few dozen.
-        """
-        labels = month[list(SEGMENT)]
-        is_cell = labels.notna().all(axis=1).to_numpy()
-        allowed = np.ones((len(month), is_cell.sum()))
-        for _, values in labels.items():
-            named = values.to_numpy()
-            allowed *= values.isna().to_numpy()[:, None] | (named[:, None] == named[is_cell])
-        sizes = month["labelled_orders"].to_numpy(float) + is_cell
-
-        def split(weights: np.ndarray) -> np.ndarray:
-            return allowed * weights / (allowed @ weights)[:, None]
-
-        weights, step = sizes @ split(sizes[is_cell]), np.inf
-        while np.abs(step).max() > 1e-10:
-            shares = split(weights)
-            gradient = sizes @ shares - weights
-            if np.abs(gradient / weights).max() < 1e-14:
-                break
-            step = np.linalg.solve(shares.T @ (shares * sizes[:, None]), gradient)
-            weights = sizes @ split(weights * (1 + step / (1 + np.abs(step).max())))
-        result = month[is_cell]
-        return result.assign(allocated_orders=np.maximum(weights - 1, result["labelled_orders"]))
-
-    return add_up([counts, cells], ["order_month", *SEGMENT]).groupBy("order_month").applyInPandas(share_out, RESULT)
+    return add_up([counts, cells], ["order_month", *SEGMENT]).groupBy("order_month").applyInPandas(_share_out, RESULT)
+
+
+def settle(allowed: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The cells' weights when each group is split over its ``allowed`` cells in proportion to them.
+
+    Repeating that rule crawls when most orders lack a label. Its fixed point is the only maximum of
+    the concave ``sizes @ log(allowed @ weights) - sum(weights)``, which damped Newton steps soon reach.
+    """
+
+    def split(weights: np.ndarray) -> np.ndarray:
+        return allowed * weights / (allowed @ weights)[:, None]
+
+    weights = sizes @ split(np.ones(allowed.shape[1]))
+    while True:
+        shares = split(weights)
+        gradient = sizes @ shares - weights
+        step = np.linalg.solve(shares.T @ (shares * sizes[:, None]), gradient)
+        if np.abs(step).max() < PRECISION or np.abs(gradient / weights).max() < ROUNDING_NOISE:
+            return weights
+        weights = sizes @ split(weights * (1 + step / (1 + np.abs(step).max())))
+
+
+def _share_out(month: pd.DataFrame) -> pd.DataFrame:
+    """From a month's counts per pair of labels, where null is unknown, to its cells with their shares."""
+    labels = month[list(SEGMENT)]
+    is_cell = labels.notna().all(axis=1).to_numpy()
+    allowed = np.ones((len(month), is_cell.sum()))
+    for _, values in labels.items():
+        named = values.to_numpy()
+        allowed *= values.isna().to_numpy()[:, None] | (named[:, None] == named[is_cell])
+    weights = settle(allowed, month["labelled_orders"].to_numpy(float) + is_cell)
+    cells = month[is_cell]
+    return cells.assign(allocated_orders=np.maximum(weights - 1, cells["labelled_orders"]))

@@ -15,6 +15,8 @@ HALF_LIFE_DAYS = 56
 DAMPING = 0.98
 # How many robust deviations from the usual a day may be before it is pulled back.
 USUAL_DEVIATIONS = 3
+# Half of all normally distributed values lie within this many standard deviations.
+MEDIAN_DEVIATION = 0.6745
 
 
 def forecast_order_volume(orders: DataFrame, backtest_days: int = 28, future_days: int = 28) -> DataFrame:
@@ -27,12 +29,12 @@ def forecast_order_volume(orders: DataFrame, backtest_days: int = 28, future_day
         .groupBy("channel", F.col("order_date").alias("day"))
         .agg(F.count_distinct("order_id").alias("orders"))
     )
-    last_day = volume.agg(F.max("day")).scalar()
+    first_day, last_day = (volume.agg(end("day")).scalar() for end in (F.min, F.max))
     calendar = (
         volume.groupBy("channel")
-        .agg(F.min("day").alias("first_day"))
-        .withColumn("origin", F.date_sub(last_day, backtest_days))
-        .where(F.col("first_day") <= F.col("origin"))
+        .agg(F.min("day").alias("first_sale"))
+        .withColumns({"first_day": first_day, "origin": F.date_sub(last_day, backtest_days)})
+        .where(F.col("first_sale") <= F.col("origin"))
         .withColumn("day", every_day("first_day", F.date_add("origin", backtest_days + future_days)))
         .join(volume, ["channel", "day"], "left")
         .select("channel", "day", F.datediff("day", "origin").alias("ahead"), or_zero("orders").alias("orders"))
@@ -65,7 +67,8 @@ def _with_usual_orders(calendar: DataFrame) -> DataFrame:
     seen, typical = F.col("seen"), F.col("typical")
     neighbours = F.sort_array(F.collect_list(seen).over(_weekday().orderBy("day").rowsBetween(-3, 3)))
     noise = F.sqrt(typical + 1)
-    allowance = USUAL_DEVIATIONS * 1.4826 * F.median(F.abs(seen - typical) / noise).over(_channel()) * noise
+    spread = F.median(F.abs(seen - typical) / noise).over(_channel()) / MEDIAN_DEVIATION
+    allowance = USUAL_DEVIATIONS * spread * noise
     return (
         calendar.withColumn("seen", F.when(F.col("ahead") <= 0, F.col("orders").cast("double")))
         .withColumn("neighbours", neighbours)

@@ -12,6 +12,8 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from marginbook.cli import jobs
 from marginbook.learning import allocation, cost_outliers, fulfillment_cost, refund_risk
@@ -185,6 +187,16 @@ def test_allocation_converges_when_hardly_any_order_is_labelled(spark):
         assert row.allocated_orders + 1 == pytest.approx((row.labelled_orders + 1) / 10 * 3_000_006, rel=1e-8)
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([0, 0, 1, 7, 10**3, 10**6, 10**11]), min_size=12, max_size=12))
+def test_allocation_settles_for_counts_of_any_size(counts):
+    rows, columns = np.repeat(np.eye(2), 3, axis=1), np.tile(np.eye(3), 2)
+    allowed = np.vstack([np.eye(6), rows, columns, np.ones(6)])
+    sizes = np.array(counts, float) + (allowed.sum(axis=1) == 1)
+    weights = allocation.settle(allowed, sizes)
+    assert weights == pytest.approx((sizes / (allowed @ weights)) @ allowed * weights, rel=1e-10)
+
+
 def test_refund_risk_keeps_up_with_plain_logistic_regression(spark, larger_sample_dir, tmp_path):
     orders = duck(larger_sample_dir).sql(f"FROM ({LATEST}) WHERE order_status IN ('completed', 'refunded')").df()
     inputs = design(orders, ["gross_sale_amount", "discount_amount", "shipping_fee"])
