@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.dates import month_name, utc_time
 from marginbook.functions.frames import stack
 from marginbook.functions.joins import fan_out, lookup
+from marginbook.functions.key_sets import KeySet
 from marginbook.functions.lineage import cached
 from marginbook.operators.staging import identified
 from marginbook.schemas import ORDERS, REFUNDS
@@ -52,7 +53,8 @@ def stream_refund_matching(
         first, last = new.agg(F.min("received_at"), F.max("received_at")).first() if matches.exists() else (None, None)
         if first:
             in_reach = F.col("received_at").between(utc_time(first - ORDER_LEADS), utc_time(last + ORDER_LEADS))
-            earlier = journal.read([name for name in journal.parts() if name < part]).where(in_reach)
+            recent = journal.read([name for name in journal.parts() if name < part]).where(in_reach)
+            earlier = KeySet(new, "order_id").candidates(recent)
             pairs = stack([pairs, _pairs(new, earlier), _pairs(earlier, new)])
             oldest, newest = f"unmatched-{first - ORDER_LAGS:%Y-%m}", f"unmatched-{last + ORDER_LEADS:%Y-%m}"
             months = [name for name in matches.parts() if oldest <= name <= newest]
