@@ -33,7 +33,8 @@ from marginbook.plans import (
     workings,
 )
 from marginbook.session import start_session
-from marginbook.sources.warehouse import NotBuiltError, Warehouse
+from marginbook.sources.outputs import NotBuiltError
+from marginbook.sources.warehouse import Warehouse
 from marginbook.streaming import alerts, ingestion, matching, totals
 
 BATCH_MODULES = (models, nightly, loading, ledgers, data_tests, monitoring, reports, filings, audits, history)

@@ -10,7 +10,7 @@ from marginbook.operators import deliveries, suite
 from marginbook.plans.data_tests import check_models
 from marginbook.plans.models import MART_NAMES, MODELS, built_models, stored_marts
 from marginbook.schemas import ORDER_VIEW, ORDERS, REFUNDS, REVENUE_MART, SEGMENT
-from marginbook.sources.csv_feeds import read_feed, write_feed
+from marginbook.sources.csv_feeds import read_feed
 from marginbook.sources.inputs import Inputs
 from marginbook.sources.warehouse import INTERMEDIATE, Warehouse
 
@@ -52,8 +52,7 @@ def failing_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def export_refunds(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export the refunds, with the buyers' reasons in full, as CSV; return them as read back."""
     refunds = Inputs(spark, data_dir).refunds.select(*REFUNDS.columns)
-    location = write_feed(refunds, Warehouse(spark, warehouse_dir).folder / "exports", REFUNDS.name)
-    return read_feed(spark, location, REFUNDS.schema)
+    return read_feed(spark, Warehouse(spark, warehouse_dir).export_csv(refunds, REFUNDS.name), REFUNDS.schema)
 
 
 def save_feed_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ from marginbook.operators.staging import stage_orders, stage_refunds, stage_tax_
 from marginbook.operators.versions import latest_orders
 from marginbook.plans.models import stored_marts
 from marginbook.schemas import REVENUE_MART, TAX_MART
-from marginbook.sources.csv_feeds import write_feed
 from marginbook.sources.inputs import Inputs
 from marginbook.sources.warehouse import Warehouse
 
@@ -56,13 +55,14 @@ def tax_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_tax_audit_trail(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export the numbered lines behind each filing as CSV, one folder per month and country.
 
-    Within a folder, the files in the order of their names hold the lines in order.
+    Within a folder, the files in the order of their names hold the lines in order. An earlier
+    export is replaced.
     """
     inputs = Inputs(spark, data_dir)
     lines = tax.audit_trail(stage_tax_transactions(inputs.taxes), stage_orders(inputs.orders))
     folders = {"month": month_name("tax_month"), "country": _folder_name(F.col("destination_country"))}
     in_line_order = lines.withColumns(folders).sortWithinPartitions(*folders, "line_number")
-    write_feed(in_line_order, Warehouse(spark, warehouse_dir).folder / "exports", "tax_audit_trail", list(folders))
+    Warehouse(spark, warehouse_dir).export_csv(in_line_order, "tax_audit_trail", list(folders))
     return lines
 
 

@@ -11,7 +11,8 @@ from marginbook.functions.lineage import cached
 from marginbook.schemas import FEEDS, ORDERS
 from marginbook.sources import landing
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import QUARANTINE, RAW, Table, Warehouse
+from marginbook.sources.outputs import Table
+from marginbook.sources.warehouse import QUARANTINE, RAW, Warehouse
 
 # A landed file is taken to be unchanged for as long as these are.
 DELIVERY = ["file_name", "feed", "received_at"]

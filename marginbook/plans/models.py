@@ -27,7 +27,8 @@ from marginbook.schemas import (
     Feeds,
 )
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import INTERMEDIATE, MARTS, RAW, STAGING, NotBuiltError, Warehouse, publish_view
+from marginbook.sources.outputs import NotBuiltError
+from marginbook.sources.warehouse import INTERMEDIATE, MARTS, RAW, STAGING, Warehouse, publish_view
 
 # Each model's layer, and the amount whose sum serves as its control total.
 MODELS = {

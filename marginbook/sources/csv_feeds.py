@@ -34,9 +34,6 @@ def read_feed(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.schema(in_file_order).csv(path).select(*schema.names)
 
 
-def write_feed(rows: DataFrame, folder: str, name: str, subfolders: Sequence[str] = ()) -> str:
-    """Write rows as the CSV folder ``<folder>/<name>.csv``, in place of an earlier one; returns it."""
-    location = f"{folder}/{name}.csv"
-    writer = rows.write.options(**DIALECT, partitionOverwriteMode="static").partitionBy(*subfolders)
-    writer.csv(location, mode="overwrite")
-    return location
+def write_feed(rows: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
+    """Write rows into a new folder of CSV files, with one level of subfolders per named column."""
+    rows.write.options(**DIALECT).partitionBy(*subfolders).csv(folder)

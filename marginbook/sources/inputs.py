@@ -8,6 +8,7 @@ from marginbook.schemas import FEEDS, FULFILLMENT, INPUT_SCHEMAS, ORDERS, REFUND
 from marginbook.sources.csv_feeds import read_feed
 from marginbook.sources.folders import Folder
 from marginbook.sources.landing import delivery_time, read_landing_folder
+from marginbook.sources.outputs import Output
 
 BATCH_SIZE_SETTING, BATCH_BYTES = "spark.marginbook.stream.maxBytesPerTrigger", 256 * 2**30
 MULTILINE_SETTING = "spark.marginbook.csv.multiline"
@@ -17,11 +18,15 @@ CSV_ALIASES = {ORDERS.name: "orders"}
 
 
 class Inputs:
-    """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, a file or a folder."""
+    """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, a file or a folder.
+
+    It may also be an export of a warehouse, such as the derived feeds; its current version is then read.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self.folder = Folder(spark, location)
+        export = Output(spark, location)
+        self.folder = Folder(spark, export.location() if export.exists() else location)
 
     def table(self, name: str) -> DataFrame:
         if self.folder.has(f"{name}.parquet"):

@@ -1,131 +1,34 @@
-"""Where results live: session views, Parquet tables by layer, and exported files."""
+"""Where results live: session views, and tables, exports, reports and fitted models by layer."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection
-from datetime import UTC, datetime
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.functions.key_sets import KeySet
 from marginbook.functions.lineage import shared_folder
+from marginbook.sources.csv_feeds import write_feed
 from marginbook.sources.folders import Folder
+from marginbook.sources.outputs import Output, Table
 
-# The layers: from loaded records to marts; then rejects, what streams keep current, and jobs' own memory.
+# Layers of tables: from loaded records to marts; then rejects, what streams keep current, and jobs' own memory.
 RAW, STAGING, INTERMEDIATE, MARTS = "raw", "staging", "intermediate", "marts"
-QUARANTINE, LIVE, STATE = "quarantine", "live", "state"
+QUARANTINE, TEST_FAILURES, LIVE, STATE = "quarantine", "test_failures", "live", "state"
+# Layers of other files.
+EXPORTS, REPORTS, FITTED_MODELS = "exports", "reports", "fitted_models"
 
 DATABASE_SETTING = "spark.marginbook.martsDatabase"
 
 
-class NotBuiltError(LookupError):
-    """A table was asked for before any job had stored it."""
-
-
-class Table:
-    """Parquet folders, and a pointer file that says which of them make up the table.
-
-    Rows go to a new folder first and the pointer moves last. A stopped job therefore leaves the
-    table as it was, and a job can read the table while it computes the next version. The pointer
-    also holds the job's notes, such as how far it has read, so rows and progress change together.
-    A large table consists of named parts that are replaced separately. One job writes at a time.
-    """
-
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._folder = Folder(spark, location)
-        self._written: set[str] = set()
-
-    def exists(self) -> bool:
-        return self._pointer()["version"] > 0
-
-    def parts(self) -> list[str]:
-        return sorted(self._pointer()["parts"])
-
-    def locations(self) -> list[str]:
-        """The Parquet folders of the current version."""
-        return [self._folder / path for path in self._pointer()["parts"].values()]
-
-    def notes(self) -> dict:
-        return self._pointer()["notes"]
-
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows of the current version, or of some of its parts."""
-        pointer = self._pointer()
-        if not pointer["version"]:
-            raise NotBuiltError(f"Nothing has been built at {self._folder.location}; run the build first.")
-        chosen = [self._folder / path for name, path in pointer["parts"].items() if parts is None or name in parts]
-        return self._spark.read.schema(StructType.fromJson(pointer["schema"])).parquet(*chosen)
-
-    def replace(self, rows: DataFrame, **notes) -> DataFrame:
-        """Replace the whole table and return the stored rows."""
-        self._publish(rows.schema, {"all": self._write(rows)}, self.parts(), notes)
-        return self.read()
-
-    def write_part(self, name: str, rows: DataFrame, outdated: Collection[str] = (), **notes) -> None:
-        """Add one part. Writing the same name again replaces it, so a repeated step adds nothing."""
-        self._publish(rows.schema, {name: self._write(rows)}, outdated, notes)
-
-    def replace_parts(self, outdated: Collection[str], rows: DataFrame, part: Column, **notes) -> None:
-        """Drop the ``outdated`` parts and store the rows in the parts that ``part`` names."""
-        path = self._write(rows.withColumn("part", part), partition_by="part")
-        parts = {name.removeprefix("part="): f"{path}/{name}" for name in self._folder.names(f"{path}/part=*")}
-        self._publish(rows.schema, parts, outdated, notes)
-
-    def upsert(self, touched: KeySet, rows: DataFrame, part: Column) -> None:
-        """Put ``rows`` in place of those with the touched keys, rewriting only the parts concerned."""
-        concerned = []
-        if self.exists():
-            old_and_new = touched.matching(self.read()).unionByName(rows)
-            concerned = [name for (name,) in old_and_new.select(part).distinct().collect()]
-            rows = touched.others(self.read(concerned)).unionByName(rows)
-        self.replace_parts(concerned, rows, part)
-
-    def clear(self) -> None:
-        """Empty the table, if there is one."""
-        if self.exists():
-            self._publish(self.read(()).schema, {}, self.parts(), {})
-
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        path = f"rows-{uuid4().hex}"
-        rows.write.parquet(self._folder / path, partitionBy=partition_by)
-        return path
-
-    def _pointer(self) -> dict:
-        versions = self._folder.names("_version-*.json")
-        if not versions:
-            return {"version": 0, "parts": {}, "notes": {}}
-        return json.loads(self._folder.read_text(versions[-1]))
-
-    def _publish(self, schema: StructType, added: dict[str, str], outdated: Collection[str], notes: dict) -> None:
-        previous = self._pointer()
-        version = previous["version"] + 1
-        parts = {name: path for name, path in previous["parts"].items() if name not in outdated} | added
-        pointer = {"version": version, "parts": parts, "notes": notes, "schema": schema.jsonValue()}
-        self._folder.create_text(_pointer_name(version), json.dumps(pointer))
-
-        # A long-running stream clears away what it wrote itself, one version after it was replaced.
-        self._written |= {*added.values(), _pointer_name(version)}
-        in_use = {*parts.values(), *previous["parts"].values(), _pointer_name(version), _pointer_name(version - 1)}
-        for path in self._written - in_use:
-            self._folder.remove(path)
-        self._written &= in_use
-
-
-def _pointer_name(version: int) -> str:
-    return f"_version-{version:010d}.json"
-
-
 class Warehouse:
-    """A folder with one subfolder per layer. Without a location, a new one in the shared folder."""
+    """A folder with one subfolder per layer. Without a location, a scratch one in the shared folder."""
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, location or f"{shared_folder(spark)}/marginbook-{uuid4().hex}")
+        self._database = spark.conf.get(DATABASE_SETTING, None) if location else None
         self._tables: dict[str, Table] = {}
 
     def table(self, layer: str, name: str) -> Table:
@@ -134,17 +37,20 @@ class Warehouse:
             self._tables[path] = Table(self.spark, self.folder / path)
         return self._tables[path]
 
+    def output(self, layer: str, name: str) -> Output:
+        return Output(self.spark, self.folder / f"{layer}/{name}")
+
     def publish_table(self, rows: DataFrame, layer: str, name: str, **notes) -> DataFrame:
         """Replace a table in full and return the stored rows."""
         return self.table(layer, name).replace(rows, **notes)
 
     def publish_mart(self, rows: DataFrame, name: str, **notes) -> DataFrame:
-        """Replace a mart. If the session names a database for marts, its view there follows the new rows."""
+        """Replace a mart. Unless this is a scratch warehouse, its view in the marts database follows."""
         stored = self.publish_table(rows, MARTS, name, **notes)
-        if database := self.spark.conf.get(DATABASE_SETTING, None):
-            (location,) = self.table(MARTS, name).locations()
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{location}`")
+        if self._database:
+            files = f"parquet.`{self.table(MARTS, name).location()}`"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._database}.{name} AS SELECT * FROM {files}")
         return stored
 
     def read_published(self, layer: str, name: str) -> DataFrame:
@@ -153,26 +59,23 @@ class Warehouse:
 
     def store_failures(self, violations: DataFrame, test: str) -> DataFrame:
         """Keep a test's offending rows, also when there are none, in place of the last run's."""
-        return self.publish_table(violations, "test_failures", test)
+        return self.publish_table(violations, TEST_FAILURES, test)
+
+    def export_csv(self, rows: DataFrame, name: str, subfolders: Sequence[str] = ()) -> str:
+        """Export rows as CSV in place of the last export of that name; returns its folder."""
+        return self.output(EXPORTS, name).replace_files(lambda folder: write_feed(rows, folder, subfolders))
 
     def write_report(self, report: DataFrame, name: str) -> str:
         """Save a report as JSON lines in place of the last one of that name; returns its folder."""
-        location = self.folder / f"reports/{name}"
-        report.write.json(location, mode="overwrite", ignoreNullFields=False)
-        return location
+        return self.output(REPORTS, name).replace_files(report.write.option("ignoreNullFields", False).json)
 
     def save_model(self, model: PipelineModel, name: str) -> None:
-        """Store a fitted model beside its earlier versions. It counts once its marker has been written."""
-        version = f"models/{name}/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
-        model.save(self.folder / version)
-        self.folder.create_text(f"{version}.done", "")
+        """Store a fitted model in place of the last one of that name."""
+        self.output(FITTED_MODELS, name).replace_files(model.save)
 
     def load_model(self, name: str) -> PipelineModel:
-        """The newest stored model of that name; raises ``NotBuiltError`` if there is none."""
-        finished = self.folder.names(f"models/{name}/*.done")
-        if not finished:
-            raise NotBuiltError(f"No model {name} has been stored in {self.folder.location}.")
-        return PipelineModel.load(self.folder / f"models/{name}/{finished[-1].removesuffix('.done')}")
+        """The stored model of that name; raises ``NotBuiltError`` if there is none."""
+        return PipelineModel.load(self.output(FITTED_MODELS, name).location())
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.frames import add_up
 from marginbook.operators.increments import Rollup
-from marginbook.sources.warehouse import Table, Warehouse
+from marginbook.sources.outputs import Table
+from marginbook.sources.warehouse import Warehouse
 
 # State has one entry per order or booking, which is more than executors can hold on their heaps.
 STATE_ON_DISK = {

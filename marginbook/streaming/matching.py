@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from marginbook.functions.lineage import cached
 from marginbook.operators.staging import identified
 from marginbook.schemas import ORDERS, REFUNDS
 from marginbook.sources.inputs import Inputs
+from marginbook.sources.outputs import Table
 from marginbook.sources.warehouse import LIVE, STATE, Warehouse
 from marginbook.streaming.batches import batch_part, is_applied, run_stream
 
@@ -23,6 +24,7 @@ ORDER_LEADS, ORDER_LAGS = timedelta(days=90), timedelta(days=7)
 
 REFUND_COLUMNS = ("refund_id", "order_id", "refund_date", "refund_amount")
 ORDER_COLUMNS = ("order_date", "channel", "order_status")
+UNMATCHED = "unmatched-"
 
 
 def stream_refund_matching(
@@ -49,22 +51,19 @@ def stream_refund_matching(
         part = batch_part(batch_id)
         journal.write_part(part, rows)
         new = journal.read([part])
-        pairs, waiting, months = _pairs(new, new), _refunds(new), []
-        first, last = new.agg(F.min("received_at"), F.max("received_at")).first() if matches.exists() else (None, None)
-        if first:
+        pairs, waiting, reopened = _pairs(new, new), _refunds(new), []
+        if matches.exists() and not new.isEmpty():
+            first, last = new.agg(F.min("received_at"), F.max("received_at")).first()
             in_reach = F.col("received_at").between(utc_time(first - ORDER_LEADS), utc_time(last + ORDER_LEADS))
             recent = journal.read([name for name in journal.parts() if name < part]).where(in_reach)
             earlier = KeySet(new, "order_id").candidates(recent)
             pairs = stack([pairs, _pairs(new, earlier), _pairs(earlier, new)])
-            oldest, newest = f"unmatched-{first - ORDER_LAGS:%Y-%m}", f"unmatched-{last + ORDER_LEADS:%Y-%m}"
-            months = [name for name in matches.parts() if oldest <= name <= newest]
-            waiting = waiting.unionByName(_refunds(matches.read(months)))
+            reopened = _unmatched_parts(matches, first - ORDER_LAGS, last + ORDER_LEADS)
+            waiting = waiting.unionByName(_refunds(matches.read(reopened)))
+        by_month = F.concat(F.lit(UNMATCHED), month_name("received_at"))
         with cached(pairs):
-            delivery = ["order_id", "received_at"]
-            unmatched = lookup(waiting, pairs.select(*delivery).distinct(), delivery, "left_anti")
-            month = F.concat(F.lit("unmatched-"), month_name("received_at"))
-            stored = stack([pairs, unmatched.withColumn("matched", F.lit(False))])
-            matches.replace_parts(months, stored, F.when(F.col("matched"), part).otherwise(month), batch_id=batch_id)
+            rows = stack([pairs, _still_unmatched(waiting, pairs)])
+            matches.replace_parts(reopened, rows, F.when(F.col("matched"), part).otherwise(by_month), batch_id=batch_id)
 
     run_stream(arrivals, update, warehouse, "refund_matching", every)
     return matches.read().drop("received_at")
@@ -85,3 +84,14 @@ def _pairs(with_refunds: DataFrame, with_orders: DataFrame) -> DataFrame:
         .where(F.col("order_received_at").between(received - ORDER_LEADS, received + ORDER_LAGS))
         .select(*REFUND_COLUMNS, F.lit(True).alias("matched"), *ORDER_COLUMNS, "received_at")
     )
+
+
+def _still_unmatched(refunds: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Whether a refund finds an order depends only on its order id and its delivery time."""
+    deciding = ["order_id", "received_at"]
+    unmatched = lookup(refunds, pairs.select(*deciding).distinct(), deciding, "left_anti")
+    return unmatched.withColumn("matched", F.lit(False))
+
+
+def _unmatched_parts(matches: Table, since: datetime, until: datetime) -> list[str]:
+    return [name for name in matches.parts() if f"{UNMATCHED}{since:%Y-%m}" <= name <= f"{UNMATCHED}{until:%Y-%m}"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import json
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -59,6 +60,16 @@ def write_tables(folder: Path, tables: Mapping[str, Rows], files: int = 1) -> st
     return str(folder)
 
 
+def current_folder(output: Path) -> Path:
+    """The current version of an output, found as a reader without Spark would find it."""
+    return output / json.loads(max(output.glob("_version-*.json")).read_text())["parts"]["all"]
+
+
+def saved_report(warehouse: Path, name: str) -> dict:
+    (saved,) = current_folder(warehouse / "reports" / name).glob("*.json")
+    return json.loads(saved.read_text())
+
+
 def parse(name: str, text: str) -> list[dict]:
     """Rows from CSV lines without a header, in the table's column order."""
     lines = csv.reader(dedent(text).strip().splitlines())

@@ -1,4 +1,3 @@
-import json
 import os
 import subprocess
 import sys
@@ -10,7 +9,7 @@ import pytest
 import marginbook
 from marginbook.cli import jobs, main
 from marginbook.schemas import FEEDS
-from tests.tables import as_text
+from tests.tables import as_text, saved_report
 
 ROOT = Path(marginbook.__file__).parents[1]
 
@@ -43,8 +42,7 @@ def site(tmp_path_factory):
 def test_monitor_exits_with_the_verdict(spark, site):
     def verdict():
         code = main(["monitor", "--warehouse", str(site / "warehouse")])
-        (saved,) = site.glob("warehouse/reports/quality_report/*.json")
-        return code, json.loads(saved.read_text())["failed_checks"]
+        return code, saved_report(site / "warehouse", "quality_report")["failed_checks"]
 
     assert verdict() == (0, "")
     with (site / "raw/orders.csv").open("a") as orders:

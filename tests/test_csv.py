@@ -8,9 +8,10 @@ import pytest
 from marginbook.plans import loading
 from marginbook.schemas import FEEDS, REFUNDS
 from marginbook.sources import landing
-from marginbook.sources.csv_feeds import read_feed, write_feed
+from marginbook.sources.csv_feeds import read_feed
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import Table, Warehouse
+from marginbook.sources.outputs import Table
+from marginbook.sources.warehouse import Warehouse
 from tests.tables import awkward_tables, frame, write_tables
 
 HEADER = ",".join(REFUNDS.columns)
@@ -27,7 +28,7 @@ def test_awkward_text_survives_a_round_trip(spark, tmp_path):
     records = [{"refund_id": text, "refund_reason": text} for text in reasons]
     refunds = frame(spark, "refunds", records).drop("received_at")
     for _ in range(2):
-        location = write_feed(refunds, str(tmp_path), "refunds")
+        location = Warehouse(spark, str(tmp_path)).export_csv(refunds, "refunds")
     assert sorted(read_feed(spark, location, REFUNDS.schema).collect(), key=str) == sorted(refunds.collect(), key=str)
 
 

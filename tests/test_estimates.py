@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from fractions import Fraction
-from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -25,7 +23,7 @@ from marginbook.plans.history_sql import LATEST
 from marginbook.plans.models_sql import ORDER_REVENUE
 from marginbook.sources.warehouse import Warehouse
 from tests.comparing import duck
-from tests.tables import RATES, frame, write_tables
+from tests.tables import RATES, frame, saved_report, write_tables
 
 BILLS = f"FROM fulfillment_costs JOIN ({LATEST}) USING (order_id) WHERE fulfillment_id NOTNULL"
 ESTIMATES = [job for job in jobs().values() if job.__module__ == estimates.__name__]
@@ -36,11 +34,6 @@ def inputs(request):
     return tuple(map(request.getfixturevalue, request.param))
 
 
-def report(warehouse: Path, name: str) -> dict:
-    (saved,) = (warehouse / "reports" / name).glob("*.json")
-    return json.loads(saved.read_text())
-
-
 def design(orders: pd.DataFrame, amounts: list[str]) -> np.ndarray:
     """Labels as categories and amounts as they are, for the plain models that ours must keep up with."""
     categories = pd.get_dummies(orders[["channel", "destination_country"]], dummy_na=True)
@@ -213,7 +206,7 @@ def test_refund_risk_keeps_up_with_plain_logistic_regression(spark, larger_sampl
     ours = scored.refund_probability[orders.order_id[~past]].to_numpy()
     assert area_under_roc(ours, refunded[~past]) >= area_under_roc(plain, refunded[~past]) - 0.015
     assert ours.mean() == pytest.approx(plain.mean(), abs=0.01)
-    reported = report(tmp_path, "refund_risk")["area_under_roc"]
+    reported = saved_report(tmp_path, "refund_risk")["area_under_roc"]
     assert reported == pytest.approx(area_under_roc(ours, refunded[~past]), abs=0.001)
 
     stored = Warehouse(spark, str(tmp_path)).load_model(estimates.REFUND_MODEL)
@@ -242,7 +235,7 @@ def test_cost_estimates_keep_up_with_least_squares(spark, larger_sample_dir, tmp
     assert sorted(found.order_id) == sorted(orders.order_id[~past]) and (found.estimated_cost >= 0).all()
     error = (found.estimated_cost - found.actual_cost.astype(float)).abs().mean()
     assert error <= (plain - orders.cost)[~past].abs().mean()
-    assert report(tmp_path, "fulfillment_cost")["mean_absolute_error"] == pytest.approx(error)
+    assert saved_report(tmp_path, "fulfillment_cost")["mean_absolute_error"] == pytest.approx(error)
 
 
 @pytest.mark.parametrize("cost", [0, 12.5])

@@ -8,7 +8,7 @@ import pytest
 from marginbook.plans import data_tests, filings, ledgers, ledgers_sql
 from marginbook.sources.warehouse import Warehouse
 from tests.comparing import duck
-from tests.tables import RATES, as_text, parse, write_tables
+from tests.tables import RATES, WORKED_EXAMPLE, as_text, current_folder, parse, write_tables
 
 INTAKE = parse(
     "order_intake",
@@ -60,19 +60,19 @@ def test_unrated_orders_are_kept_and_reported(spark, intake_dir, tmp_path, caplo
 def test_derived_feeds_are_an_input_folder_that_passes_every_data_test(spark, intake_dir, sample_dir, tmp_path):
     for folder in (sample_dir, intake_dir):
         ledgers.derive_feeds(spark, folder, str(tmp_path))
-    grades = data_tests.run_data_tests(spark, str(tmp_path / "feeds")).collect()
+    grades = data_tests.run_data_tests(spark, str(tmp_path / "exports/feeds")).collect()
     assert len(grades) == 31 and {row.status for row in grades} == {"pass"}
 
 
 @pytest.mark.parametrize("session", ["spark", "large_spark"])
 def test_the_audit_trail_has_one_folder_per_filing_with_its_lines_in_order(request, session, awkward_dir, tmp_path):
-    stale = tmp_path / "exports/tax_audit_trail.csv/month=1999-01/country=US"
-    stale.mkdir(parents=True)
-    lines = filings.export_tax_audit_trail(request.getfixturevalue(session), awkward_dir, str(tmp_path))
+    for folder in (write_tables(tmp_path / "earlier", WORKED_EXAMPLE), awkward_dir):
+        lines = filings.export_tax_audit_trail(request.getfixturevalue(session), folder, str(tmp_path))
+    export = current_folder(tmp_path / "exports/tax_audit_trail")
     numbers = defaultdict(list)
-    for path in sorted(tmp_path.glob("exports/*/month=*/country=*/*.csv")):
+    for path in sorted(export.glob("month=*/country=*/*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             numbers[path.parent] += [int(line["line_number"]) for line in csv.DictReader(file)]
     sizes = [row["count"] for row in lines.groupBy("tax_month", "destination_country").count().collect()]
     assert sorted(numbers.values()) == [list(range(1, size + 1)) for size in sorted(sizes)]
-    assert not stale.exists()
+    assert not (export / "month=2024-10").exists()

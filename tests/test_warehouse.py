@@ -1,10 +1,10 @@
-import json
-
 import pytest
 from pyspark.sql import functions as F
 
 from marginbook.functions.key_sets import KeySet
-from marginbook.sources.warehouse import DATABASE_SETTING, NotBuiltError, Table, Warehouse, publish_view
+from marginbook.sources.outputs import NotBuiltError, Table
+from marginbook.sources.warehouse import DATABASE_SETTING, Warehouse, publish_view
+from tests.tables import saved_report
 
 
 def ids(rows):
@@ -57,7 +57,7 @@ def test_a_run_clears_away_its_own_old_versions_and_nothing_else(spark, tmp_path
     for size in range(2, 7):
         previous, current = table.read(), table.replace(spark.range(size))
         assert (previous.count(), current.count()) == (size - 1, size)
-    assert earlier <= set(tmp_path.iterdir()) and len(list(tmp_path.glob("rows-*"))) == 3
+    assert earlier <= set(tmp_path.iterdir()) and len(list(tmp_path.glob("run-*"))) == 3
 
 
 def test_empty_failures_are_stored_with_their_columns(spark, tmp_path):
@@ -71,8 +71,7 @@ def test_empty_failures_are_stored_with_their_columns(spark, tmp_path):
 def test_a_report_replaces_the_last(spark, tmp_path):
     for number in (1, 2):
         Warehouse(spark, str(tmp_path)).write_report(spark.sql(f"SELECT {number} AS run, NULL AS note"), "health")
-    (saved,) = tmp_path.glob("reports/health/*.json")
-    assert json.loads(saved.read_text()) == {"run": 2, "note": None}
+    assert saved_report(tmp_path, "health") == {"run": 2, "note": None}
 
 
 def test_a_view_answers_to_its_name(spark):
