@@ -9,7 +9,7 @@ hot changes only the balance of the work, never the result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,17 +52,21 @@ def fan_out(
     children: Sequence[DataFrame],
     summaries: Sequence[DataFrame] = (),
     how: str = "left",
+    fold: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Pair each parent row with every combination of its child rows, in one shuffle of each side.
 
     A key may be hot in the parent or in any child; ``summaries`` have one row per key. The parent's
-    key must not be null. ``how`` is ``left`` or ``inner``.
+    key must not be null. ``how`` is ``left`` or ``inner``. A key that is hot on two sides has a
+    quadratic number of pairs, so the children are then first reduced by ``fold``, if there is one.
     """
     sides = [parent, *(child.where(F.col(key).isNotNull()) for child in children)]
     weights = [hot_keys(side, F.col(key)) for side in sides]
     heaviest = {
         value: max(range(len(sides)), key=lambda side: weights[side].get(value, 0)) for value in set().union(*weights)
     }
+    if fold and sum(map(len, weights)) > len(heaviest):
+        return fan_out(parent, key, [fold(child) for child in children], summaries, how)
     if not heaviest:
         for side in (*summaries, *children):
             parent = parent.join(side, key, how)

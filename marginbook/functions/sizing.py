@@ -1,4 +1,4 @@
-"""How large a relation is, and whether it may therefore be broadcast."""
+"""How large a relation is, and whether it should therefore be broadcast or spread."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ BROADCAST_SETTING, BROADCAST_BYTES = "spark.marginbook.broadcastBytes", 32 * 2**
 BYTES_PER_VALUE, UNPACKING_FACTOR = 16, 32
 UNSIZED = ("string", "binary", "struct", "array", "map")
 
+# Stored bytes that justify a task of their own, and that a scan gives to one task anyway.
+WORTH_A_TASK, FILLS_A_TASK = 512 * 2**10, 128 * 2**20
+
 
 class Measured(NamedTuple):
     """Checkpointed rows, marked for broadcast if and only if they are ``small``."""
@@ -40,6 +43,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if small else table
 
 
+def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that each mean much work, if their table is too small to occupy all cores by itself.
+
+    A table of few, large rows often has a single row group, which only one task can read.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // WORTH_A_TASK)
+    return rows.repartition(tasks, key) if tasks > 1 and size < cores * FILLS_A_TASK else rows
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, which Spark derives from the sizes of the files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -119,7 +119,8 @@ def order_totals(staged: Feeds) -> DataFrame:
 def shipment_revenue(staged: Feeds) -> DataFrame:
     """One summed row per order row and shipment, the coarsest grain that has a ``margin``, in basis points."""
     taxes, shipments, repayments = cost_items(staged)
-    joined = fan_out(staged.orders, "order_id", [shipments], [add_up([taxes, repayments], ["order_id"])])
+    summary = add_up([taxes, repayments], ["order_id"])
+    joined = fan_out(staged.orders, "order_id", [shipments], [summary], fold=_fold_equal_shipments)
     summed = sum_combinations(joined).withColumn("margin_base", F.expr(MARGIN_BASE))
     return summed.withColumn("margin", basis_points("net_revenue", "margin_base"))
 
@@ -169,6 +170,11 @@ def _tax_items(taxes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _fold_equal_shipments(shipments: DataFrame) -> DataFrame:
+    """An order's shipments of equal cost give equal margins, so one row can stand for them all."""
+    return add_up([shipments.withColumn("each", F.col("fulfillment_cost"))], ["order_id", "each"]).drop("each")
+
+
 def _with_known_costs(joined: DataFrame) -> DataFrame:
     """Costs that no feed reports are 0. The order's own amounts stay null if they are."""
     return joined.withColumnRenamed("shipping_fee", "shipping_revenue").fillna(0, JOINED_AMOUNTS)

@@ -39,7 +39,7 @@ def nightly_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     for name, run in stages.items():
         if name not in log.parts():
             log.write_part(name, summary_rows(spark, [(name, *entry) for entry in run()], LOG_SCHEMA), files=landed)
-    return log.read()
+    return log.read().orderBy(F.array_position(F.lit(list(stages)), F.col("stage")), "item")
 
 
 def _fingerprint(files: DataFrame) -> str:

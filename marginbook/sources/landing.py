@@ -2,7 +2,8 @@
 
 Spark's CSV source binds all files to one column order, forgives broken quoting and has no line
 numbers. Landed files need the opposite, so their lines are split and checked with built-in
-expressions, in a single pass without a shuffle.
+expressions, in a single pass that never shuffles lines. A file is one value, so it is at most 2 GB
+and is parsed by one task; larger ones belong to ``csv_feeds``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
 from marginbook.functions.frames import stack
+from marginbook.functions.sizing import spread_over_cores
 from marginbook.schemas import DATE, FEEDS, TEXT, TIME, Feed
 from marginbook.sources.folders import Folder
 
@@ -70,7 +72,7 @@ def classify_lines(files: DataFrame) -> DataFrame:
         return f"int(array_position(header, CASE feed {names} END)) - 1 AS at_{slot}"
 
     required = F.coalesce(*(F.when(F.col("feed") == feed.name, F.lit(sorted(feed.columns))) for feed in FEEDS))
-    headed = _with_header(files).withColumn("required", required)
+    headed = _with_header(spread_over_cores(files, "file_name")).withColumn("required", required)
     bound = headed.selectExpr(
         "* EXCEPT (header, required)",
         "sort_array(filter(header, name -> array_contains(required, name))) = required AS header_fits",
@@ -119,7 +121,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
     Every well-formed record of the file counts, so one odd value decides its own file's type.
     """
-    lines = _lines(_with_header(files).drop("header"))
+    lines = _lines(_with_header(spread_over_cores(files, "file_name")).drop("header"))
     is_header = F.col("line_number") == F.col("header_line")
     counted = (F.col("is_record") | is_header) & (F.array_size("fields") == F.col("width"))
     cells = lines.select(

@@ -37,6 +37,11 @@ class Output:
         """The current folder of an output that is replaced as a whole."""
         return self._folder / self._current()["parts"]["all"]
 
+    def unused_folders(self) -> list[str]:
+        """Replaced versions and what stopped jobs left: safe to expire while no job writes or reads them."""
+        in_use = {path.partition("/")[0] for path in self._pointer()["parts"].values()}
+        return [self._folder / name for name in self._folder.names("run-*") if name not in in_use]
+
     def replace_files(self, write: Callable[[str], object]) -> str:
         """Have ``write`` fill a new folder, put that in place of the current one and return it."""
         path = _new_path()

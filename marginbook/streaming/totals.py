@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.functions.key_sets import KeySet
 from marginbook.functions.sizing import measure
 from marginbook.operators import increments, revenue, tax
 from marginbook.operators.staging import stage_orders, stage_tax_transactions
@@ -44,7 +45,9 @@ def stream_tax_liability(
     orders = measure(tax.order_copies(stage_orders(inputs.orders)))
 
     def update(taxes: DataFrame, batch_id: int) -> None:
-        accumulate(totals, tax.filing_totals(taxes, orders), tax.FILING, batch_id)
+        # The first batch is the backlog. Later ones need few of the orders, so only those are shuffled.
+        needed = orders if orders.small or not batch_id else KeySet(taxes, "order_id").candidates(orders.rows)
+        accumulate(totals, tax.filing_totals(taxes, needed), tax.FILING, batch_id)
 
     run_stream(stage_tax_transactions(inputs.stream(TAXES.name)), update, warehouse, "tax_liability", every)
     return totals.read()

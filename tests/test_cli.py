@@ -33,7 +33,8 @@ def site(tmp_path_factory):
     """A warehouse that another process has built, in another folder and by relative paths."""
     folder = tmp_path_factory.mktemp("site")
     write_healthy_csv(folder / "raw")
-    command = ["publish_models", "--data", "raw", "--warehouse", "warehouse", "--conf", "spark.ui.enabled=false"]
+    command = ["publish_models", "--data", "raw", "--warehouse", "warehouse"]
+    command += ["--conf", "spark.ui.enabled=false", "--conf", "spark.sql.shuffle.partitions=8"]
     environment = {**os.environ, "PYTHONPATH": os.pathsep.join([str(ROOT), *sys.path])}
     subprocess.run([sys.executable, "-m", "marginbook", *command], cwd=folder, env=environment, check=True, timeout=600)
     return folder

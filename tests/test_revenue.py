@@ -9,6 +9,7 @@ from marginbook.operators import profitability, revenue, tax
 from marginbook.operators.staging import stage_feeds, stage_orders
 from marginbook.plans import filings, models, reports
 from marginbook.schemas import ORDERS
+from marginbook.sources.inputs import Inputs
 from tests.tables import WORKED_EXAMPLE, as_text, feeds, frame, parse, write_tables
 
 
@@ -95,6 +96,13 @@ def test_reports_never_pair_shipments_with_refunds(spark):
     assert as_text(mart.select("total_net_revenue")) == as_text(bridge.select("net_revenue")) == ["79900000000.00"]
 
 
+def test_the_mart_does_not_pair_copies_of_an_order_with_copies_of_its_shipment(large_spark, tmp_path):
+    copies = {name: WORKED_EXAMPLE[name][:1] * 50_000 for name in ("shop_orders", "fulfillment_costs")}
+    flooded = stage_feeds(Inputs(large_spark, write_tables(tmp_path, WORKED_EXAMPLE | copies)).feeds)
+    figures = first_day(flooded, "total_orders", "total_net_revenue", "avg_margin_percentage")
+    assert figures == ["1,220000000000.00,46.32"]
+
+
 def test_negative_sales_are_flagged_and_kept(spark):
     moment = datetime(2025, 5, 6, tzinfo=UTC)
     raw = frame(spark, "shop_orders", [{"order_id": "", "gross_sale_amount": amount} for amount in (-1, 0, None)])

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from marginbook.functions.sizing import BROADCAST_SETTING
 from marginbook.sources.inputs import BATCH_SIZE_SETTING
 from marginbook.sources.warehouse import Warehouse
-from marginbook.streaming import ingestion
+from marginbook.streaming import ingestion, totals
 from tests.comparing import assert_matches
 from tests.tables import awkward_tables, write_tables
 from tests.test_stated_results import STATEMENTS
@@ -53,6 +54,14 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, awkward_dir,
     assert session.conf.getAll == settings
 
 
+def test_tax_totals_agree_when_the_orders_are_too_many_to_broadcast(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set(BATCH_SIZE_SETTING, "1")
+    session.conf.set(BROADCAST_SETTING, "500")
+    liability = totals.stream_tax_liability(session, awkward_dir)
+    assert_matches(liability, STATEMENTS[totals.stream_tax_liability], awkward_dir)
+
+
 def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path):
     session, warehouse = spark.newSession(), str(tmp_path / "warehouse")
     table = Warehouse(spark, warehouse).table("live", "tax_bookings")

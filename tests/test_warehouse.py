@@ -33,6 +33,7 @@ def test_a_failed_write_leaves_rows_and_notes_as_they_were(spark, table, tmp_pat
         table.replace(spark.range(0, 100, numPartitions=4).selectExpr("if(id = 99, raise_error('stopped'), id) AS id"))
     reopened = Table(spark, str(tmp_path))
     assert ids(reopened.read()) == [0, 1, 2] and reopened.notes() == {"mark": "good"}
+    assert len(reopened.unused_folders()) == 1 and reopened.location() not in reopened.unused_folders()
 
 
 def test_writing_a_part_again_adds_nothing(spark, table):
