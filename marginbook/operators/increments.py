@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.frames import stack
 from marginbook.functions.key_sets import KeySet
-from marginbook.functions.lineage import checkpoint
 from marginbook.functions.money import total, total_or_zero
 from marginbook.operators.revenue import daily_sums
 from marginbook.operators.staging import net_sale, stage
@@ -41,15 +40,18 @@ class Rollup(NamedTuple):
     summarise: Callable[[DataFrame], DataFrame]
     condense: Callable[[DataFrame], DataFrame]
 
-    def corrections(self, history: DataFrame, new: DataFrame) -> DataFrame:
+    def corrections(self, history: DataFrame, new: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """What to add to the sums of ``history`` so that they include the ``new`` rows.
 
         What the touched orders contributed so far is taken back, and what they contribute now is added.
+        ``store`` writes their rows and reads them back. Unlike a checkpoint, that tells Spark how few
+        they are, so it does not plan for the size of the whole history.
         """
-        earlier = checkpoint(self.condense(KeySet(new, "order_id").matching(history)))
-        before = self.summarise(earlier)
+        earlier = self.condense(KeySet(new, "order_id").matching(history))
+        touched = store(stack([earlier.withColumn("is_counted", F.lit(True)), new]))
+        before = self.summarise(touched.where("is_counted"))
         negated = [name if name in self.keys else f"-{name} AS {name}" for name in before.columns]
-        return self.summarise(earlier.unionByName(new)).unionByName(before.selectExpr(*negated))
+        return self.summarise(touched).unionByName(before.selectExpr(*negated))
 
 
 def revenue_events(raw: Feeds) -> DataFrame:

@@ -68,7 +68,7 @@ def catch_up(warehouse: Warehouse, inputs: Inputs, until: datetime | None = None
     stopped or repeated refresh counts nothing twice. Should the rows up to that time no longer have
     that count, as when a delivery was still being written, the sums are built afresh.
     """
-    sums, events = warehouse.table(STATE, "refreshed_revenue_sums"), increments.revenue_events(inputs.feeds)
+    sums, events = warehouse.table(STATE, "refresh_sums"), increments.revenue_events(inputs.feeds)
     if until:
         events = events.where(F.col("received_at") < utc_time(until))
     progress, seen = sums.notes(), F.lit(False)
@@ -78,7 +78,8 @@ def catch_up(warehouse: Warehouse, inputs: Inputs, until: datetime | None = None
 
     counted_before = {feed: rows for feed, (_, rows) in progress.items()}
     if progress and counted_before == {feed: old_rows for feed, _, _, old_rows in feeds if old_rows}:
-        changes = increments.DAILY_REVENUE.corrections(events.where(seen), events.where(~seen))
+        touched = warehouse.table(STATE, "refresh_touched")
+        changes = increments.DAILY_REVENUE.corrections(events.where(seen), events.where(~seen), touched.replace)
         updated = add_up([sums.read(), changes], SEGMENT_DAY)
     else:
         updated = increments.DAILY_REVENUE.summarise(events)

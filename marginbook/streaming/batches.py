@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.frames import add_up
 from marginbook.operators.increments import Rollup
 from marginbook.sources.outputs import Table
-from marginbook.sources.warehouse import Warehouse
+from marginbook.sources.warehouse import STATE, Warehouse
 
 # State has one entry per order or booking, which is more than executors can hold on their heaps.
 STATE_ON_DISK = {
@@ -72,15 +72,16 @@ def accumulate(totals: Table, changes: DataFrame, keys: Sequence[str], batch_id:
         totals.replace(add_up([totals.read(), changes] if totals.exists() else [changes], keys), batch_id=batch_id)
 
 
-def restate(totals: Table, journal: Table, rollup: Rollup, arrived: DataFrame, batch_id: int) -> None:
-    """Append rows to the journal, and correct the sums for the orders that those rows belong to."""
-    if is_applied(totals, batch_id):
-        return
-    part = batch_part(batch_id)
-    journal.write_part(part, arrived)
-    new, older_parts = journal.read([part]), [name for name in journal.parts() if name < part]
-    changes = rollup.corrections(journal.read(older_parts), new) if older_parts else rollup.summarise(new)
-    accumulate(totals, changes, rollup.keys, batch_id)
+def restate(warehouse: Warehouse, name: str, rollup: Rollup, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """Append rows to the named journal, correct its sums for the orders they belong to, and return the sums."""
+    journal, touched, sums = (warehouse.table(STATE, f"{name}_{kind}") for kind in ("journal", "touched", "sums"))
+    if not is_applied(sums, batch_id):
+        part = batch_part(batch_id)
+        journal.write_part(part, arrived)
+        new, older = journal.read([part]), [other for other in journal.parts() if other < part]
+        changes = rollup.corrections(journal.read(older), new, touched.replace) if older else rollup.summarise(new)
+        accumulate(sums, changes, rollup.keys, batch_id)
+    return sums.read()
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from marginbook.operators.staging import stage_orders, stage_tax_transactions
 from marginbook.operators.versions import deciding_changes
 from marginbook.schemas import FEEDS, REVENUE_MART, TAXES, Feeds
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import LIVE, MARTS, STATE, Warehouse
+from marginbook.sources.warehouse import LIVE, MARTS, Warehouse
 from marginbook.streaming.batches import accumulate, restate, run_stream
 
 
@@ -21,13 +21,11 @@ def stream_revenue_daily(
 ) -> DataFrame:
     """Keep the revenue mart current while orders, taxes, costs and refunds arrive in any order."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    journal, sums = warehouse.table(STATE, "revenue_journal"), warehouse.table(STATE, "revenue_sums")
     events = increments.revenue_events(Feeds(*(inputs.stream(feed.name) for feed in FEEDS)))
 
     def update(rows: DataFrame, batch_id: int) -> None:
-        restate(sums, journal, increments.DAILY_REVENUE, rows, batch_id)
-        mart = revenue.finish_daily_sums(sums.read())
-        warehouse.publish_mart(mart, REVENUE_MART, feeds_dir=inputs.folder.location)
+        sums = restate(warehouse, "revenue", increments.DAILY_REVENUE, rows, batch_id)
+        warehouse.publish_mart(revenue.finish_daily_sums(sums), REVENUE_MART, feeds_dir=inputs.folder.location)
 
     run_stream(events, update, warehouse, "revenue_daily", every)
     return warehouse.read_published(MARTS, REVENUE_MART)
@@ -58,10 +56,11 @@ def stream_order_status_totals(
 ) -> DataFrame:
     """Keep orders and sales per status current, moving each order between groups as it changes."""
     warehouse = Warehouse(spark, warehouse_dir)
-    journal, totals = warehouse.table(STATE, "change_journal"), warehouse.table(LIVE, "order_status_totals")
+    totals = warehouse.table(LIVE, "order_status_totals")
 
     def update(changes: DataFrame, batch_id: int) -> None:
-        restate(totals, journal, increments.STATUS_TOTALS, deciding_changes(changes), batch_id)
+        sums = restate(warehouse, "status", increments.STATUS_TOTALS, deciding_changes(changes), batch_id)
+        totals.replace(sums.where(F.col("current_orders") > 0))
 
     run_stream(Inputs(spark, data_dir).stream("order_changes"), update, warehouse, "order_status_totals", every)
-    return totals.read().where(F.col("current_orders") > 0)
+    return totals.read()
