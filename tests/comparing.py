@@ -11,16 +11,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from marginbook.schemas import INPUT_SCHEMAS
-
 
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A connection in which the folder's tables are views."""
     connection = duckdb.connect(config={"threads": 2})
-    for name in INPUT_SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
