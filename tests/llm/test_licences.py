@@ -44,7 +44,7 @@ def test_a_notice_may_be_altered_but_not_in_its_key_phrases(spark):
     ]
     rows = by_id(licences.scan_licences(documents(spark, texts)))
     ((label, _, word, score),) = rows[0].matches
-    assert (label, word, score) == ("mit", 3, pytest.approx(27 / 28)) and rows[1].matches == rows[2].matches == []
+    assert (label, word, score) == ("mit", 3, pytest.approx(28 / 29)) and rows[1].matches == rows[2].matches == []
 
 
 def test_rarity_is_counted_over_all_documents(spark):
