@@ -58,7 +58,7 @@ def identify_languages(documents: DataFrame, field: LanguageField) -> DataFrame:
     in alphabetical order. A text that is null or has no letter is ``und``, with score 0 and no runs. Texts of
     any length are read whole and nothing is shuffled, so null and repeated ids stay, and no rows give none.
     """
-    return map_texts(documents, lambda ids, texts: {"doc_id": ids, **field.identify(texts)}, LANGUAGES, 2 * 2**20)
+    return map_texts(documents, lambda ids, texts: {"doc_id": ids, **field.identify(texts)}, LANGUAGES)
 
 
 def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

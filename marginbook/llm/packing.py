@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from marginbook.functions.lineage import checkpoint
-from marginbook.llm.arrays import as_blobs, bounds_of, portions, ranges, row_numbers
+from marginbook.llm.arrays import as_blobs, bounds_of, ranges, row_numbers
 from marginbook.llm.groups import GROUP, groups_needed, hashed_group, per_group
 from marginbook.llm.texts import id_and_text, text_slices
 from marginbook.llm.tokenizing import Encoder, read_definition
@@ -27,8 +27,7 @@ from marginbook.llm.tokenizing import Encoder, read_definition
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLACE = (StructField("sequence_id", LongType()), StructField("offset", LongType()))
 
-# Larger slices repeat more of their words, and so are cheaper to tokenize.
-TOKENIZED_BYTES, TOKENS_PER_BATCH = 12 * 2**20, 2**20
+# A sequence's id is its shard, followed by so many bits for its number there.
 SEQUENCE_BITS = 32
 
 
@@ -53,12 +52,9 @@ def cut_pieces(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         encoder = Encoder(definition.value)
-        for doc_ids, texts in text_slices(batches, TOKENIZED_BYTES):
+        for doc_ids, texts in text_slices(batches):
             tokens, bounds = encoder.encode(texts)
-            for some in portions(np.diff(bounds) + 1, TOKENS_PER_BATCH):
-                edges = bounds[some.start : some.stop + 1]
-                ended = np.insert(tokens[edges[0] : edges[-1]], edges[1:] - edges[0], end_id)
-                yield _pieces(doc_ids[some], ended, np.diff(edges) + 1, capacity)
+            yield _pieces(doc_ids, np.insert(tokens, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
     return id_and_text(documents).mapInArrow(cut, PIECES)
 

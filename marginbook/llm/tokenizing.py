@@ -1,4 +1,4 @@
-"""Token ids of whole texts by a given tokenizer, encoding each distinct word of a slice only once."""
+"""Token ids of whole texts by a given tokenizer, encoding a word that recurs only once."""
 
 from __future__ import annotations
 
@@ -7,13 +7,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from marginbook.llm.arrays import bounds_of, from_blobs, portions, ranges
 from marginbook.llm.texts import as_strings
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-BYTES_PER_CALL, TOKENS_PER_COPY = 2**12, 2**20
+BYTES_PER_CALL, REMEMBERED_BYTES = 2**12, 12 * 2**20
 
 # The first bytes of all white space beyond ASCII, in UTF-8.
 WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -32,13 +33,15 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A plain byte-level BPE never merges across a space that precedes a visible character. Its texts are
-    therefore cut there, and a word that recurs is encoded once. Other tokenizers get each text whole.
+    therefore cut there, and the ids of a bounded number of words are remembered. Other tokenizers get each
+    text whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        self._forget()
         self._opens_word = np.zeros(256, bool)
         if _is_plain_byte_level(tokenizer):
             vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
@@ -56,15 +59,29 @@ class Encoder:
         cut[text_bounds] = True
         part_bounds = np.flatnonzero(cut)
         parts = as_strings(data, part_bounds).dictionary_encode()
-        ids, starts, lengths = self._encode_distinct(parts.dictionary)
-
-        codes = parts.indices.to_numpy()
-        counts = lengths[codes]
-        token_bounds = bounds_of(counts)
-        tokens = np.empty(token_bounds[-1], "<u4")
-        for some in portions(counts, TOKENS_PER_COPY):
-            tokens[token_bounds[some.start] : token_bounds[some.stop]] = ids[ranges(starts[codes[some]], counts[some])]
-        return tokens, token_bounds[np.searchsorted(part_bounds, text_bounds)]
+        entries = self._remember(parts.dictionary)[parts.indices.to_numpy()]
+        counts = self._lengths[entries]
+        tokens = self._tokens[ranges(self._starts[entries], counts)]
+        return tokens, bounds_of(counts)[np.searchsorted(part_bounds, text_bounds)]
+
+    def _forget(self) -> None:
+        self._parts, self._tokens = pa.array([], pa.string()), np.zeros(0, "<u4")
+        self._starts, self._lengths = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _remember(self, parts: pa.Array) -> np.ndarray:
+        """The entry of each of these distinct parts among the remembered ones, which the new ones join."""
+        if self._parts.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        met = pc.index_in(self._parts, parts)
+        entries = np.full(len(parts), -1)
+        entries[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._parts) + np.arange(len(new))
+        tokens, starts, lengths = self._encode_distinct(parts.take(new))
+        self._parts = pa.concat_arrays([self._parts, parts.take(new)])
+        self._starts = np.append(self._starts, starts + len(self._tokens))
+        self._tokens, self._lengths = np.append(self._tokens, tokens), np.append(self._lengths, lengths)
+        return entries
 
     def _encode_distinct(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all parts, and for each part where its ids start and how many it has."""
