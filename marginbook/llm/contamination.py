@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.frames import stack
 from marginbook.functions.lineage import checkpoint
 from marginbook.llm.arrays import as_lists, bounds_of, contains, portions, ranges, records_by_row, row_numbers
-from marginbook.llm.groups import groups_needed, hashed_group
+from marginbook.llm.groups import groups_needed, hashed_group, map_batches
 from marginbook.llm.texts import LETTERS_AND_DIGITS, map_texts, split_words
 
 SEGMENTS = "doc_ids array<long>, word_counts array<long>, terms string, frequencies binary, positions binary"
@@ -94,7 +94,7 @@ def _search(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataF
                 yield Segment(row).search(windows, slop)
 
     match = f"start: long, end: long, item_id: {items.schema['item_id'].dataType.simpleString()}, exact: boolean"
-    return index.mapInArrow(search, f"doc_id long, n_words long, matches array<struct<{match}>>")
+    return map_batches(index, search, f"doc_id long, n_words long, matches array<struct<{match}>>")
 
 
 class Windows:

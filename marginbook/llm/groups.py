@@ -1,8 +1,8 @@
-"""Dealing rows into groups of bounded size, and working on each group with Arrow."""
+"""Handing rows to Python in batches or groups of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,28 @@ from pyspark.sql.types import StructType
 from marginbook.functions.sizing import shuffle_partitions
 
 GROUP = "group"
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20 - 2**16
+
+
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` that needs little memory outside the executor's heap.
+
+    Spark holds several copies of a batch there, and by default lets one of long texts grow to 64 MB. So this
+    sets ``BATCH_SETTING`` for the session, unless that has been done. Workers outlive their tasks, and hand
+    back what a task has freed.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, str(BATCH_BYTES))
+
+    def work_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def groups_needed(total: int | None, per_group: int) -> int:

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from marginbook.functions.lineage import checkpoint
 from marginbook.llm.arrays import as_blobs, bounds_of, ranges, row_numbers
-from marginbook.llm.groups import GROUP, groups_needed, hashed_group, per_group
+from marginbook.llm.groups import GROUP, groups_needed, hashed_group, map_batches, per_group
 from marginbook.llm.texts import id_and_text, text_slices
 from marginbook.llm.tokenizing import Encoder, read_definition
 
@@ -56,7 +56,7 @@ def cut_pieces(
             tokens, bounds = encoder.encode(texts)
             yield _pieces(doc_ids, np.insert(tokens, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
-    return id_and_text(documents).mapInArrow(cut, PIECES)
+    return map_batches(id_and_text(documents), cut, PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 1024, pieces_per_shard: int = 30_000) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.arrays import bounds_of, from_blobs, portions, scramble
+from marginbook.llm.groups import map_batches
 
 SLICE_BYTES = 2**20
 LONGEST_VECTOR_HASHED = 96
@@ -63,7 +64,7 @@ def map_texts(
         for ids, texts in text_slices(batches, budget):
             yield pa.record_batch(work(ids, texts))
 
-    return id_and_text(documents).mapInArrow(over_slices, schema)
+    return map_batches(id_and_text(documents), over_slices, schema)
 
 
 def as_strings(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.StringArray:
