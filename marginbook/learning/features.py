@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.lineage import cached
@@ -16,8 +16,8 @@ from marginbook.schemas import SEGMENT
 
 TRAINING_CUTOFF = date(2025, 10, 1)
 
-# The commonest labels get a coefficient each. Rarer ones are treated like labels never seen.
-VOCABULARY_SIZE = 512
+# Each column's labels are hashed into so many buckets, which bounds the model's size without discarding any.
+LABEL_BUCKETS = 1024
 
 
 def placed_before(cutoff: date) -> Column:
@@ -32,12 +32,12 @@ def encoded(training: DataFrame, amounts: Sequence[str], label: str) -> Iterator
     With the encoder in front of it, a model scores plain order rows. A null channel or country is a
     category of its own, and a null amount counts as 0.
     """
-    labels = ", ".join(f"concat_ws('=', '{name}', {name})" for name in SEGMENT)
+    labels = ", ".join(f"concat('{name}=', pmod(xxhash64({name}), {LABEL_BUCKETS}))" for name in SEGMENT)
     numbers = {f"_amount_{index}": f"coalesce(double({amount}), 0)" for index, amount in enumerate(amounts)}
     selected = ", ".join(f"{value} AS {name}" for name, value in numbers.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, array({labels}) AS _labels, {selected} FROM __THIS__"),
-        CountVectorizer(inputCol="_labels", outputCol="_categories", vocabSize=VOCABULARY_SIZE),
+        CountVectorizer(inputCol="_labels", outputCol="_categories", vocabSize=LABEL_BUCKETS * len(SEGMENT)),
         VectorAssembler(inputCols=["_categories", *numbers], outputCol="features"),
     ]
     encoder = Pipeline(stages=stages).fit(training)

@@ -13,8 +13,8 @@ from marginbook.functions.money import to_cents
 
 FEATURES = ("size", "depth", "shipping")
 
-# The side of a grid cell in standard deviations, and the fewest cells that can stand for the orders.
-CELL_WIDTH, FEWEST_CELLS = 0.05, 500
+# The side of a grid cell in standard deviations.
+CELL_WIDTH = 0.05
 # A feature that varies less than this is constant, and what is left of its spread is rounding.
 LEAST_SPREAD = 1e-12
 
@@ -57,8 +57,7 @@ def _weighted_points(orders: DataFrame) -> DataFrame:
     table that stops growing once the cells are filled.
     """
     figures = [F.count("*").alias("orders"), *(F.avg(name).alias(name) for name in FEATURES)]
-    cells = checkpoint(orders.groupBy(*(F.floor(F.col(name) / CELL_WIDTH) for name in FEATURES)).agg(*figures))
-    return cells if cells.count() >= FEWEST_CELLS else checkpoint(orders.groupBy(F.struct(*FEATURES)).agg(*figures))
+    return checkpoint(orders.groupBy(*(F.floor(F.col(name) / CELL_WIDTH) for name in FEATURES)).agg(*figures))
 
 
 def _as_vectors(rows: DataFrame) -> DataFrame:

@@ -34,12 +34,15 @@ LEAST_SPREAD = 0.02
 DECILE_RANGE = 2.563
 
 
-def score_unusual_orders(latest: DataFrame, costs: DataFrame, min_peers: int = 30, threshold: float = 6.0) -> DataFrame:
+def score_unusual_orders(latest: DataFrame, costs: DataFrame, few_peers: int = 5, threshold: float = 6.0) -> DataFrame:
     """Score each order by its distance from its peers, in robust standard deviations.
 
     ``costs`` is ``revenue.order_costs``. The result has one signed deviation per aspect, their
-    Euclidean length as ``score``, and the aspect that weighs most. An order with fewer than
-    ``min_peers`` peers is compared with all orders. An aspect with a null amount counts as usual.
+    Euclidean length as ``score``, the aspect that weighs most and the ``peer_count``. An aspect with a
+    null amount counts as usual.
+
+    The yardstick is a blend of the peers' deciles and those of all orders. With ``few_peers`` both weigh
+    the same, and the share of all orders fades smoothly with the square of the group's size.
     """
     costed = (
         latest.withColumn("net_sale_amount", net_sale())
@@ -49,11 +52,12 @@ def score_unusual_orders(latest: DataFrame, costs: DataFrame, min_peers: int = 3
     ratios = [_ratio(*amounts).alias(aspect) for aspect, amounts in ASPECTS.items()]
     orders = checkpoint(costed.select("order_id", F.struct(*PEERS).alias("peers"), *ratios))
     deciles = F.struct(*(F.percentile_approx(aspect, [0.1, 0.5, 0.9], 1000).alias(aspect) for aspect in ASPECTS))
-    of_peers = orders.groupBy("peers").agg(F.when(F.count("*") >= min_peers, deciles).alias("deciles")).dropna()
+    of_peers = orders.groupBy("peers").agg(F.count("*").alias("peer_count"), deciles.alias("of_peers"))
     compared = (
         lookup(orders, measure(of_peers), ["peers"])
-        .withColumn("deciles", F.coalesce("deciles", orders.agg(deciles).scalar()))
-        .select("order_id", "peers.*", *(_deviation(aspect).alias(f"{aspect}_deviation") for aspect in ASPECTS))
+        .withColumn("of_all", orders.agg(deciles).scalar())
+        .withColumn("borrowed", 1 / (1 + (F.col("peer_count") / few_peers) ** 2))
+        .select("order_id", "peers.*", "peer_count", *(_deviation(name).alias(f"{name}_deviation") for name in ASPECTS))
     )
     sizes = {aspect: F.abs(f"{aspect}_deviation") for aspect in ASPECTS}
     largest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("aspect")) for name, size in sizes.items()))
@@ -68,6 +72,7 @@ def _ratio(amount: str, basis: str | None) -> Column:
 
 
 def _deviation(aspect: str) -> Column:
-    low, median, high = (F.col("deciles")[aspect][index] for index in range(3))
+    own, overall = F.col("of_peers")[aspect], F.col("of_all")[aspect]
+    low, median, high = (own[index] + F.col("borrowed") * (overall[index] - own[index]) for index in range(3))
     spread = F.greatest((high - low) / DECILE_RANGE, F.lit(LEAST_SPREAD))
     return F.coalesce((F.col(aspect) - median) / spread, F.lit(0.0))
