@@ -10,18 +10,20 @@ hot changes only the balance of the work, never the result.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from math import prod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginbook.functions.frames import stack
 from marginbook.functions.sizing import Measured, estimated_bytes, setting, shuffle_partitions
 
 HOT_KEY_SETTING, HOT_KEY_ROWS = "spark.marginbook.hotKeyRows", 50_000
 ALWAYS_HOT_ROWS = 5_000_000
 
-# A key outside the 1,000 most frequent holds under a thousandth of the rows and joins unsalted.
-MOST_HOT_KEYS = 1_000
-SAMPLED_ROWS_PER_HOT_KEY = 50
+# No more than so many keys per task can each have that fraction of a task's fair share of the work.
+SHARES_PER_TASK = 16
+SAMPLED_ROWS_PER_HOT_KEY, SAMPLED_ROWS_PER_SIDE = 50, 5
 STORED_BYTES_PER_ROW = 48
 LANE = "_lane"
 
@@ -56,28 +58,34 @@ def fan_out(
 ) -> DataFrame:
     """Pair each parent row with every combination of its child rows, in one shuffle of each side.
 
-    A key may be hot in the parent or in any child; ``summaries`` have one row per key. The parent's
-    key must not be null. ``how`` is ``left`` or ``inner``. A key that is hot on two sides has a
-    quadratic number of pairs, so the children are then first reduced by ``fold``, if there is one.
+    A key is hot if the product of its rows on all sides is large; ``summaries`` have one row per key. The
+    parent's key must not be null. ``how`` is ``left`` or ``inner``. If a hot key has many rows on several
+    sides, the children are first reduced by ``fold``, if there is one.
     """
     sides = [parent, *(child.where(F.col(key).isNotNull()) for child in children)]
-    weights = [hot_keys(side, F.col(key)) for side in sides]
-    heaviest = {
-        value: max(range(len(sides)), key=lambda side: weights[side].get(value, 0)) for value in set().union(*weights)
-    }
-    if fold and sum(map(len, weights)) > len(heaviest):
+    sizes = keys_with_many_pairs(sides, F.col(key))
+    multiplied = {value for value, rows in sizes.items() if prod(rows) > max(rows)}
+    if fold and multiplied:
         return fan_out(parent, key, [fold(child) for child in children], summaries, how)
-    if not heaviest:
+    if not sizes:
         for side in (*summaries, *children):
             parent = parent.join(side, key, how)
         return parent
+    heaviest = {value: rows.index(max(rows)) for value, rows in sizes.items()}
 
     def salted(index: int) -> tuple[DataFrame, list]:
         dealt = [value for value, side in heaviest.items() if side == index]
         copied = [value for value, side in heaviest.items() if side != index]
-        return _laned(sides[index], F.col(key), dealt, copied), dealt
+        laned = _laned(sides[index], F.col(key), dealt, copied)
+        if one_by_one := [value for value in dealt if value in multiplied]:
+            chosen = F.col(key).isin(one_by_one)
+            laned = laned.where(~chosen).unionByName(_dealt_one_by_one(sides[index].where(chosen)))
+        return laned, dealt
 
     joined, _ = salted(0)
+    if multiplied:
+        # Few bytes make many pairs here, so Spark must not judge by size that one task will do.
+        joined = joined.repartition(shuffle_partitions(parent), key, LANE)
     for summary in summaries:
         joined = joined.join(_laned(summary, F.col(key), copied=list(heaviest)), [key, LANE], how)
     for index in range(1, len(sides)):
@@ -92,19 +100,35 @@ def fan_out(
 
 
 def hot_keys(rows: DataFrame, key: Column) -> dict:
-    """Values of ``key`` that have more rows than a task's fair share, with their estimated row counts.
+    """Values of ``key`` that have more rows than a task's fair share. Input too small for that is not read."""
+    too_small = estimated_bytes(rows) // STORED_BYTES_PER_ROW < setting(rows, HOT_KEY_SETTING, HOT_KEY_ROWS)
+    return {} if too_small else keys_with_many_pairs([rows], key)
 
-    An input that is too small for skew to matter is not read at all.
+
+def keys_with_many_pairs(sides: Sequence[DataFrame], key: Column) -> dict:
+    """Values of ``key`` with more combinations than a task's fair share, with their estimated rows on each side.
+
+    The sample is dense enough to see a key that reaches the limit with equally many rows on all sides.
     """
-    fewest = setting(rows, HOT_KEY_SETTING, HOT_KEY_ROWS)
-    expected_rows = estimated_bytes(rows) // STORED_BYTES_PER_ROW
-    if expected_rows < fewest:
-        return {}
-    limit = max(fewest, min(expected_rows // shuffle_partitions(rows), ALWAYS_HOT_ROWS))
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    hottest = counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
-    return {value: sampled / fraction for value, sampled in hottest}
+    tasks, expected_rows = shuffle_partitions(sides[0]), max(map(estimated_bytes, sides)) // STORED_BYTES_PER_ROW
+    limit = max(setting(sides[0], HOT_KEY_SETTING, HOT_KEY_ROWS), min(expected_rows // tasks, ALWAYS_HOT_ROWS))
+    fraction = min(1.0, max(SAMPLED_ROWS_PER_HOT_KEY / limit, SAMPLED_ROWS_PER_SIDE / limit ** (1 / len(sides))))
+    sample = stack(
+        side.select(key.alias("key"), F.lit(index).alias("side")).sample(fraction, seed=index)
+        for index, side in enumerate(sides)
+    )
+    # A single sampled row is what ordinary keys give, so it is taken to stand for itself alone.
+    estimates = [f"greatest(count_if(side = {index}) - 1, 0) / {fraction}D + 1" for index in range(len(sides))]
+    sizes = sample.groupBy("key").agg(F.expr(f"array({', '.join(estimates)})").alias("rows"))
+    pairs = prod(F.col("rows")[index] for index in range(len(sides)))
+    return dict(sizes.where(pairs >= limit).orderBy(pairs.desc()).take(SHARES_PER_TASK * tasks))
+
+
+def _dealt_one_by_one(rows: DataFrame) -> DataFrame:
+    """Add a lane that spreads even the copies within one partition. Copies are alike, so a retry deals the same."""
+    origin = rows.withColumn(LANE, F.hash(F.spark_partition_id(), *rows.columns).cast("long"))
+    copy_number = F.row_number().over(Window.partitionBy(LANE).orderBy(*rows.columns))
+    return origin.withColumn(LANE, F.pmod(F.col(LANE) + copy_number, F.lit(shuffle_partitions(rows))).cast("int"))
 
 
 def _laned(rows: DataFrame, key: Column, dealt: Sequence = (), copied: Sequence = ()) -> DataFrame:
