@@ -106,10 +106,13 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__.splitlines()[0], description=run.__doc__)
         command.set_defaults(run=run)
         for parameter in inspect.signature(run).parameters.values():
-            if parameter.annotation in OPTION_TYPES:
+            option = "--" + parameter.name.removesuffix("_dir").replace("_", "-")
+            if parameter.annotation == "bool":
+                command.add_argument(option, dest=parameter.name, action="store_true")
+            elif parameter.annotation in OPTION_TYPES:
                 required = parameter.default is parameter.empty
                 command.add_argument(
-                    "--" + parameter.name.removesuffix("_dir").replace("_", "-"),
+                    option,
                     dest=parameter.name,
                     type=OPTION_TYPES[parameter.annotation],
                     required=required,

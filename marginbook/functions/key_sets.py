@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from marginbook.functions.sizing import Measured, measure
 
 # How many final characters are cut off the keys, in turn, until their stems are few enough.
 STEM_CUTS = (3, 6)
+# The same for the stems that are written into a filter, and how many a filter takes.
+FILTER_CUTS, FILTER_STEMS = range(10), 64
 
 
 class KeySet:
@@ -29,6 +32,16 @@ class KeySet:
     def is_empty(self) -> bool:
         return not self._keys.row_count
 
+    def scan_filter(self) -> Column:
+        """A condition that all keys meet, and by which Parquet can skip most of a file that is sorted by them."""
+        keys = self._keys.rows.dropna()
+        counts = keys.agg(*(F.approx_count_distinct(self._stem(cut)) for cut in FILTER_CUTS)).first()
+        for cut, count in zip(FILTER_CUTS, counts):
+            if count <= FILTER_STEMS:
+                spans = keys.groupBy(self._stem(cut)).agg(F.min(self._column), F.max(self._column)).collect()
+                return reduce(or_, (F.col(self._column).between(low, high) for _, low, high in spans), F.lit(False))
+        return F.lit(True)
+
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys, and maybe others. Nothing is shuffled."""
         if self._keys.small:
@@ -45,6 +58,9 @@ class KeySet:
             return self._join_keys(rows, "left_anti")
         return rows.join(*self._stems, "left_anti").unionByName(self._join_keys(self.candidates(rows), "left_anti"))
 
+    def _stem(self, cut: int) -> Column:
+        return F.left(self._column, F.length(self._column) - cut)
+
     def _join_keys(self, rows: DataFrame, how: str) -> DataFrame:
         return lookup(rows, self._keys, [self._column], how).select(*rows.columns)
 
@@ -56,7 +72,7 @@ class KeySet:
     def _stems(self) -> tuple[DataFrame, Column] | None:
         """The longest stems that can be broadcast, and the condition that joins a row to its stem."""
         for cut in STEM_CUTS:
-            stem = F.left(self._column, F.length(self._column) - cut)
+            stem = self._stem(cut)
             stems = measure(self._keys.rows.select(stem.alias("_stem")).distinct())
             if stems.small:
                 return stems.rows, stem == F.col("_stem")

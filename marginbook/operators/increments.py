@@ -47,7 +47,8 @@ class Rollup(NamedTuple):
         ``store`` writes their rows and reads them back. Unlike a checkpoint, that tells Spark how few
         they are, so it does not plan for the size of the whole history.
         """
-        earlier = self.condense(KeySet(new, "order_id").matching(history))
+        orders = KeySet(new, "order_id")
+        earlier = self.condense(orders.matching(history.where(orders.scan_filter())))
         touched = store(stack([earlier.withColumn("is_counted", F.lit(True)), new]))
         before = self.summarise(touched.where("is_counted"))
         negated = [name if name in self.keys else f"-{name} AS {name}" for name in before.columns]
@@ -57,9 +58,7 @@ class Rollup(NamedTuple):
 def revenue_events(raw: Feeds) -> DataFrame:
     """The four feeds, as tables or streams, in one relation: the rows and columns that bear on revenue."""
     events = stack(
-        stage(feed, rows, keep=["received_at"]).selectExpr(
-            f"'{feed.name}' AS feed", "received_at", *REVENUE_COLUMNS[feed.name]
-        )
+        stage(feed, rows).selectExpr(f"'{feed.name}' AS feed", *REVENUE_COLUMNS[feed.name])
         for feed, rows in zip(FEEDS, raw)
     )
     return events.where(F.col("order_id").isNotNull())

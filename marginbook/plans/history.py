@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
+from hashlib import sha256
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.dates import month_name, utc_time
-from marginbook.functions.frames import add_up
 from marginbook.functions.key_sets import KeySet
 from marginbook.functions.lineage import checkpoint
 from marginbook.operators import increments, restatements, revenue, versions
-from marginbook.schemas import REVENUE_MART, SEGMENT_DAY
+from marginbook.schemas import FEEDS, REVENUE_MART, Feeds
+from marginbook.sources.folders import File, file_time
 from marginbook.sources.inputs import Inputs
-from marginbook.sources.warehouse import MARTS, QUARANTINE, STATE, Warehouse
+from marginbook.sources.journals import RollingSums
+from marginbook.sources.warehouse import MARTS, QUARANTINE, Warehouse
 
 ORDERS_LAYER = "orders"
 FIRST_BUILD_CUTOFF = datetime(2025, 12, 1)
@@ -61,30 +65,51 @@ def refresh_revenue_daily(
     return restatements.with_refresh_action(catch_up(warehouse, inputs), before)
 
 
-def catch_up(warehouse: Warehouse, inputs: Inputs, until: datetime | None = None) -> DataFrame:
-    """Take the rows received since the last refresh, and before ``until``, into the revenue mart.
+def catch_up(warehouse: Warehouse, inputs: Inputs, until: datetime = datetime.max) -> DataFrame:
+    """Take the rows that are not yet counted, and were received before ``until``, into the revenue mart.
 
-    The mart's sums are stored in one step with each feed's last delivery time and row count, so a
-    stopped or repeated refresh counts nothing twice. Should the rows up to that time no longer have
-    that count, as when a delivery was still being written, the sums are built afresh.
+    Progress is recorded by input file, in one step with the sums, so a stopped or repeated refresh counts
+    nothing twice. Files that have been counted are not opened again, and a new one may hold rows of any
+    date. Only if the counted files are no longer what they were are the sums built afresh.
     """
-    sums, events = warehouse.table(STATE, "refresh_sums"), increments.revenue_events(inputs.feeds)
-    if until:
-        events = events.where(F.col("received_at") < utc_time(until))
-    progress, seen = sums.notes(), F.lit(False)
-    for feed, (last_delivery, _) in progress.items():
-        seen |= (F.col("feed") == feed) & (F.col("received_at") <= utc_time(datetime.fromisoformat(last_delivery)))
-    feeds = events.groupBy("feed").agg(F.max("received_at"), F.count("*"), F.count_if(seen)).collect()
-
-    counted_before = {feed: rows for feed, (_, rows) in progress.items()}
-    if progress and counted_before == {feed: old_rows for feed, _, _, old_rows in feeds if old_rows}:
-        touched = warehouse.table(STATE, "refresh_touched")
-        changes = increments.DAILY_REVENUE.corrections(events.where(seen), events.where(~seen), touched.replace)
-        updated = add_up([sums.read(), changes], SEGMENT_DAY)
-    else:
-        updated = increments.DAILY_REVENUE.summarise(events)
-    stored = sums.replace(updated, **{feed: (last.isoformat(), rows) for feed, last, rows, _ in feeds})
-    return warehouse.publish_mart(revenue.finish_daily_sums(stored), REVENUE_MART, feeds_dir=inputs.folder.location)
+    rolling = RollingSums(warehouse, "refresh", increments.DAILY_REVENUE)
+    feeds = Feeds(*(inputs.table(feed.name, [file_time().alias("written")]) for feed in FEEDS))
+    files = [file for feed in FEEDS for file in inputs.folder.files(inputs.entry(feed.name)) if not file.is_hidden]
+    reached, notes = Progress.over(files, until), rolling.sums.notes()
+    counted = Progress(*notes["progress"]) if "progress" in notes else None
+    if not counted or not counted.holds_for(files):
+        rolling.start_over()
+        counted = Progress.over([], until)
+    if reached != counted or not rolling.sums.notes():
+        new = feeds.map(lambda _, rows: rows.where(reached.covers() & ~counted.covers()))
+        step = rolling.sums.notes().get("batch_id", -1) + 1
+        rolling.take_in(increments.revenue_events(new), step, progress=reached)
+    mart = revenue.finish_daily_sums(rolling.sums.read())
+    return warehouse.upsert_mart(mart, REVENUE_MART, feeds_dir=inputs.folder.location)
+
+
+class Progress(NamedTuple):
+    """The rows received before ``until`` in the files written up to ``last_written``, which have this digest."""
+
+    last_written: int
+    digest: str
+    until: str
+
+    @classmethod
+    def over(cls, files: list[File], until: datetime) -> Progress:
+        return cls(max((file.written for file in files), default=-1), _digest(files), until.isoformat())
+
+    def holds_for(self, files: list[File]) -> bool:
+        return self.digest == _digest([file for file in files if file.written <= self.last_written])
+
+    def covers(self) -> Column:
+        """Without an ``until`` this is a condition on files alone, by which Spark leaves others unopened."""
+        in_files, until = F.col("written") <= self.last_written, datetime.fromisoformat(self.until)
+        return in_files if until == datetime.max else in_files & (F.col("received_at") < utc_time(until))
+
+
+def _digest(files: list[File]) -> str:
+    return sha256(json.dumps(sorted(files)).encode()).hexdigest()
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

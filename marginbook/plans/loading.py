@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,22 +16,28 @@ from marginbook.sources.inputs import Inputs
 from marginbook.sources.outputs import Table
 from marginbook.sources.warehouse import QUARANTINE, RAW, Warehouse
 
+log = logging.getLogger(__name__)
+
 # A landed file is taken to be unchanged for as long as these are.
 DELIVERY = ["file_name", "feed", "received_at"]
 
 
-def load_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Make the raw tables and the quarantine hold the records of exactly these files; returns their accounts.
+def load_files(files: DataFrame, warehouse: Warehouse, withdraw_missing: bool = False) -> DataFrame:
+    """Add the records of new files to the raw tables and the quarantine; returns the accounts of all ever loaded.
 
-    While files are only added, only the new ones are parsed. If a loaded file has been withdrawn or
-    delivered again under its name, all are loaded afresh.
+    A file that is delivered again under its name replaces its own records, and no other is parsed again.
+    A loaded file that is no longer there counts as archived and keeps its records, unless ``withdraw_missing``.
 
     Each load is one part of every table, and the accounts are written last. A load that was stopped
     has therefore not happened: the next one takes its number and replaces whatever it left.
     """
-    accounts = warehouse.table(RAW, "loaded_files")
-    if accounts.parts() and not accounts.read().join(files, DELIVERY, "left_anti").isEmpty():
-        accounts.clear()
+    accounts, quarantine = warehouse.table(RAW, "loaded_files"), warehouse.table(QUARANTINE, "rejected_records")
+    tables = [*(warehouse.table(RAW, feed.name) for feed in FEEDS), quarantine]
+    if accounts.parts():
+        gone = accounts.read().join(files, DELIVERY, "left_anti")
+        outdated = KeySet(gone if withdraw_missing else gone.join(files, "file_name", "left_semi"), "file_name")
+        if not outdated.is_empty():
+            _withdraw(outdated, accounts, tables)
     if finished := accounts.parts():
         unloaded = KeySet(files.join(accounts.read(), "file_name", "left_anti"), "file_name")
         if unloaded.is_empty():
@@ -40,16 +48,22 @@ def load_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
         table.write_part(f"load-{len(finished):06d}", rows, outdated=set(table.parts()) - set(finished))
 
     with cached(landing.classify_lines(files)) as lines:
-        outputs = [(warehouse.table(RAW, feed.name), landing.accepted_records(lines, feed)) for feed in FEEDS]
-        outputs.append((warehouse.table(QUARANTINE, "rejected_records"), landing.rejected_records(lines)))
-        concurrently(warehouse.spark, lambda output: store(*output), outputs)
+        records = [*(landing.accepted_records(lines, feed) for feed in FEEDS), landing.rejected_records(lines)]
+        concurrently(warehouse.spark, lambda output: store(*output), zip(tables, records))
         store(accounts, landing.file_accounts(lines).join(files.select(*DELIVERY), ["file_name", "feed"]))
     return accounts.read()
 
 
-def load_feed_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the landed files into one typed table per feed, and account for the records of every file."""
-    return load_files(Inputs(spark, data_dir).table("feed_files"), Warehouse(spark, warehouse_dir)).drop("received_at")
+def load_feed_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, withdraw_missing: bool = False
+) -> DataFrame:
+    """Load the landed files into one typed table per feed, and account for the records of every file.
+
+    The records of files that have since been archived stay, unless ``withdraw_missing`` is set.
+    """
+    files = Inputs(spark, data_dir).table("feed_files")
+    accounts = load_files(files, Warehouse(spark, warehouse_dir), withdraw_missing)
+    return accounts.join(files, "file_name", "left_semi").drop("received_at")
 
 
 def load_order_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -64,3 +78,11 @@ def load_order_files(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each landed file, to read undeclared feeds and to see layouts drift."""
     return landing.infer_column_types(Inputs(spark, data_dir).table("feed_files"))
+
+
+def _withdraw(files: KeySet, accounts: Table, tables: list[Table]) -> None:
+    """Write the loads that held these files again without them, the accounts last."""
+    for load in accounts.parts_holding(files):
+        log.warning("Withdrawing replaced or missing files from %s.", load)
+        for table in (*tables, accounts):
+            table.write_part(load, files.others(table.read([load])))

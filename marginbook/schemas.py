@@ -26,6 +26,9 @@ REFUND_REASONS = ("customer_request", "damaged_product", "wrong_item", "quality_
 # Parcels to the home country pay neither duty nor customs clearance.
 HOME_COUNTRY = "US"
 
+# Columns that people type into, and that may therefore hold line breaks.
+FREE_TEXT = ("refund_reason",)
+
 SEGMENT = ("channel", "destination_country")
 SEGMENT_DAY = ("order_date", *SEGMENT)
 
@@ -128,6 +131,9 @@ ORDER_VIEW = "int_order_revenue"
 REVENUE_MART = "fct_revenue_daily"
 TAX_MART = "fct_tax_filing_summary"
 
+# Not a model: the order view summed per order row, which tests and monitors read instead where it is offered.
+SUMMED_VIEW = "summed_order_revenue"
+
 
 class Feeds(NamedTuple):
     """The rows of all four feeds, raw or staged, in the order of ``FEEDS``."""

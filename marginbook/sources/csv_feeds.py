@@ -6,34 +6,63 @@ Empty fields are null, and a malformed record fails the read. Files that may be
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from marginbook.schemas import TEXT
+from marginbook.functions.frames import concurrently, stack
+from marginbook.schemas import FREE_TEXT, TEXT
+from marginbook.sources.folders import first_line, literally
 
 # RFC 4180: quotes are doubled, and white space belongs to the field.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True) -> DataFrame:
-    """Read a CSV file, or a folder of files with equal headers.
+def read_feed(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    multiline: bool | None = None,
+    file_columns: Sequence[Column] = (),
+) -> DataFrame:
+    """Read a CSV file or a folder of them, adding any ``file_columns`` made from Spark's ``_metadata``.
 
-    A declared schema is bound by column name, in whatever order the file has them. Without one the
-    types are inferred, which costs a further pass. Turn ``multiline`` off when no field holds a
-    line break: Spark can then split one large file among many tasks.
+    Columns are bound by name, in whatever order each file has them. Without a schema the types are
+    inferred, which costs a further pass.
+
+    A ``multiline`` file may have line breaks within quotes, but is read by a single task. By default that
+    goes for schemas with free text and for unknown ones. Other files are split among many tasks, and a
+    record that a line break has torn apart fails the read.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    header = reader.csv(path).columns
-    if missing := [name for name in schema.names if name not in header]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
-    in_file_order = StructType([schema[name] if name in schema.names else StructField(name, TEXT) for name in header])
-    return reader.schema(in_file_order).csv(path).select(*schema.names)
+    if multiline is None:
+        multiline = schema is None or any(name in FREE_TEXT for name in schema.names)
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+
+    def read(files: list[str]) -> DataFrame:
+        reader = spark.read.options(**DIALECT, **strict, multiLine=multiline)
+        if schema is None:
+            return reader.csv(files, inferSchema=True).select("*", *file_columns)
+        header = spark.read.options(**DIALECT).csv(files[0]).columns
+        if missing := [name for name in schema.names if name not in header]:
+            raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}.")
+        as_filed = StructType([schema[name] if name in schema.names else StructField(name, TEXT) for name in header])
+        return reader.schema(as_filed).csv(files).select(*schema.names, *file_columns)
+
+    layouts = _files_by_header(spark, path)
+    return stack(map(read, layouts if len(layouts) > 1 else [[path]]))
 
 
 def write_feed(rows: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
     """Write rows into a new folder of CSV files, with one level of subfolders per named column."""
     rows.write.options(**DIALECT).partitionBy(*subfolders).csv(folder)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    files, layouts = sorted(map(unquote, spark.read.text(path).inputFiles())), defaultdict(list)
+    for file, header in zip(files, concurrently(spark, lambda file: first_line(spark, file), files)):
+        if header:
+            layouts[header].append(literally(file))
+    return list(layouts.values())

@@ -2,9 +2,32 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+HIDDEN_FROM_SPARK = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$")
+
+
+class File(NamedTuple):
+    """A file's path below a folder, its bytes, and when it was written, in milliseconds since 1970."""
+
+    name: str
+    size: int
+    written: int
+
+    @property
+    def is_hidden(self) -> bool:
+        return bool(HIDDEN_FROM_SPARK.search(self.name))
+
+
+def file_time() -> Column:
+    """``File.written`` of the file being read."""
+    return F.unix_millis("_metadata.file_modification_time")
 
 
 class Folder:
@@ -26,6 +49,15 @@ class Folder:
         """Sorted last components of the paths below this folder that match a glob pattern."""
         return sorted(found.getPath().getName() for found in self._system.globStatus(self._path(self / pattern)) or ())
 
+    def files(self, below: str = "") -> Iterator[File]:
+        """All files at any depth of this folder, or of one entry in it, hidden and empty ones included."""
+        for status in self._system.listStatus(self._path(self / below)):
+            name = status.getPath().toString().removeprefix(self / "")
+            if status.isDirectory():
+                yield from self.files(name)
+            else:
+                yield File(name, status.getLen(), status.getModificationTime())
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(self / name))
         try:
@@ -47,3 +79,21 @@ class Folder:
     def remove(self, name: str) -> None:
         """Remove an entry that the caller itself wrote earlier in this run."""
         self._system.delete(self._path(self / name), True)
+
+
+def first_line(spark: SparkSession, file: str) -> str:
+    """The first line of a text file that is not blank, unpacked if need be; empty if there is none."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    stream = path.getFileSystem(settings).open(path)
+    try:
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return next(filter(str.strip, iter(jvm.java.io.BufferedReader(text).readLine, None)), "")
+    finally:
+        stream.close()
+
+
+def literally(path: str) -> str:
+    """The path as a glob pattern that matches only itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

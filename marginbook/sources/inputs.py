@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from marginbook.schemas import FEEDS, FULFILLMENT, INPUT_SCHEMAS, ORDERS, REFUNDS, TAXES, Feeds
 from marginbook.sources.csv_feeds import read_feed
 from marginbook.sources.folders import Folder
-from marginbook.sources.landing import delivery_time, read_landing_folder
+from marginbook.sources.landing_folder import delivery_time, read_landing_folder, stream_landing_folder
 from marginbook.sources.outputs import Output
 
 BATCH_SIZE_SETTING, BATCH_BYTES = "spark.marginbook.stream.maxBytesPerTrigger", 256 * 2**30
@@ -28,24 +30,35 @@ class Inputs:
         export = Output(spark, location)
         self.folder = Folder(spark, export.location() if export.exists() else location)
 
-    def table(self, name: str) -> DataFrame:
-        if self.folder.has(f"{name}.parquet"):
-            return self._spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.folder / f"{name}.parquet")
-        if name == "feed_files":
-            return read_landing_folder(self._spark, self.folder)
-        for stem in (name, CSV_ALIASES.get(name, name)):
-            if self.folder.has(f"{stem}.csv"):
-                return self._csv(name, self.folder / f"{stem}.csv")
-        raise FileNotFoundError(f"{self.folder.location} holds neither {name}.parquet nor {name}.csv.")
+    def entry(self, name: str) -> str | None:
+        """The name of the file or folder that holds a table, if there is one."""
+        spellings = (f"{name}.parquet", f"{name}.csv", f"{CSV_ALIASES.get(name, name)}.csv")
+        return next(filter(self.folder.has, spellings), None)
+
+    def table(self, name: str, file_columns: Sequence[Column] = ()) -> DataFrame:
+        """A table, with any ``file_columns`` made from Spark's ``_metadata``."""
+        entry = self.entry(name)
+        if entry == f"{name}.parquet":
+            rows = self._spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.folder / entry)
+            return rows.select("*", *file_columns) if file_columns else rows
+        if entry:
+            return self._csv(name, self.folder / entry, file_columns)
+        if name != "feed_files":
+            raise FileNotFoundError(f"{self.folder.location} holds neither {name}.parquet nor {name}.csv.")
+        if not any(self.folder.has(feed.name) for feed in FEEDS):
+            raise FileNotFoundError(f"{self.folder.location} holds neither {name}.parquet nor a feed's folder.")
+        return read_landing_folder(self._spark, self.folder)
 
     def stream(self, name: str) -> DataFrame:
-        """A Parquet table as a stream of its files, in micro-batches of bounded size."""
-        if not self.folder.has(f"{name}.parquet"):
+        """A Parquet table, which need not be there yet, or the landed files, in micro-batches of bounded size."""
+        if not self.folder.has("") or self.entry(name) not in (None, f"{name}.parquet"):
             raise FileNotFoundError(f"{self.folder.location} holds no {name}.parquet to stream.")
         batch_bytes = self._spark.conf.get(BATCH_SIZE_SETTING, str(BATCH_BYTES))
         reader = self._spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         # A file that is moved in keeps its old time stamp and would be skipped by the default age limit.
         reader = reader.option("maxFileAge", "36500d")
+        if name == "feed_files" and not self.entry(name):
+            return stream_landing_folder(reader, self.folder)
         # Written as a pattern, the path may be a single file as well as a folder.
         return reader.parquet(self.folder / f"{{{name}.parquet}}")
 
@@ -69,10 +82,11 @@ class Inputs:
     def feeds(self) -> Feeds:
         return Feeds(*(self.table(feed.name) for feed in FEEDS))
 
-    def _csv(self, name: str, path: str) -> DataFrame:
+    def _csv(self, name: str, path: str, file_columns: Sequence[Column]) -> DataFrame:
         """A feed's CSV has no delivery time of its own, so that of the file stands in."""
-        multiline = self._spark.conf.get(MULTILINE_SETTING, "true") == "true"
+        chosen = self._spark.conf.get(f"{MULTILINE_SETTING}.{name}", None)
+        multiline = None if chosen is None else chosen == "true"
         for feed in FEEDS:
             if feed.name == name:
-                return read_feed(self._spark, path, feed.schema, multiline).select("*", delivery_time())
-        return read_feed(self._spark, path, INPUT_SCHEMAS[name], multiline)
+                return read_feed(self._spark, path, feed.schema, multiline, [delivery_time(), *file_columns])
+        return read_feed(self._spark, path, INPUT_SCHEMAS[name], multiline, file_columns)

@@ -11,14 +11,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
 from marginbook.functions.frames import stack
 from marginbook.functions.sizing import spread_over_cores
-from marginbook.schemas import DATE, FEEDS, TEXT, TIME, Feed
-from marginbook.sources.folders import Folder
+from marginbook.schemas import DATE, FEEDS, TEXT, Feed
 
 ACCEPTED = "accepted"
 BAD_HEADER, BAD_SHAPE, BAD_VALUE = REJECTIONS = ("bad_header", "bad_shape", "bad_value")
@@ -32,30 +31,6 @@ PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def delivery_time() -> Column:
-    """When the file being read was written, in UTC without a zone."""
-    written = F.col("_metadata.file_modification_time").cast(TIME)
-    return F.convert_timezone(None, F.lit("UTC"), written).alias("received_at")
-
-
-def read_landing_folder(spark: SparkSession, folder: Folder) -> DataFrame:
-    """One row per CSV file anywhere below ``<folder>/<feed name>/``."""
-    landed = [feed for feed in FEEDS if folder.has(feed.name)]
-    if not landed:
-        raise FileNotFoundError(f"{folder.location} holds neither feed_files.parquet nor a folder named after a feed.")
-    # Unlike the text source, this one does not open a file unless its content is asked for.
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return stack(
-        reader.load(folder / feed.name).select(
-            F.substr("path", F.lit(len(folder / "") + 1)).alias("file_name"),
-            F.lit(feed.name).alias("feed"),
-            delivery_time(),
-            F.col("content").cast("string").alias("csv_text"),
-        )
-        for feed in landed
-    )
-
-
 def classify_lines(files: DataFrame) -> DataFrame:
     """Every line of every file with its ``outcome`` and its typed values.
 

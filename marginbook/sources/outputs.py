@@ -8,11 +8,15 @@ from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marginbook.functions.key_sets import KeySet
 from marginbook.sources.folders import Folder
 
+# The only part of an output that is replaced as a whole.
+WHOLE = "all"
+
 
 class NotBuiltError(LookupError):
     """An output was asked for before any job had stored it."""
@@ -35,7 +39,7 @@ class Output:
 
     def location(self) -> str:
         """The current folder of an output that is replaced as a whole."""
-        return self._folder / self._current()["parts"]["all"]
+        return self._folder / self._current()["parts"][WHOLE]
 
     def unused_folders(self) -> list[str]:
         """Replaced versions and what stopped jobs left: safe to expire while no job writes or reads them."""
@@ -46,7 +50,7 @@ class Output:
         """Have ``write`` fill a new folder, put that in place of the current one and return it."""
         path = _new_path()
         write(self._folder / path)
-        self._publish({"all": path})
+        self._publish({WHOLE: path})
         return self._folder / path
 
     def _current(self) -> dict:
@@ -92,9 +96,24 @@ class Table(Output):
         chosen = [self._folder / path for name, path in pointer["parts"].items() if parts is None or name in parts]
         return self._spark.read.schema(StructType.fromJson(pointer["schema"])).parquet(*chosen)
 
+    def pattern(self) -> str:
+        """A glob pattern for the folders of all current parts."""
+        return self._folder / f"{{{','.join(self._current()['parts'].values())}}}"
+
+    def parts_holding(self, keys: KeySet) -> list[str]:
+        """The parts in which a row has one of the keys."""
+        located = self.read().withColumn("_folder", F.regexp_replace("_metadata.file_path", "/[^/]*$", ""))
+        folders = [folder for (folder,) in keys.matching(located).select("_folder").distinct().collect()]
+        return [name for name, path in self._current()["parts"].items() if any(one.endswith(path) for one in folders)]
+
+    def create(self, schema: StructType) -> None:
+        """Make the table readable before it has rows."""
+        if not self.exists():
+            self._publish({}, schema=schema.jsonValue())
+
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Replace the whole table and return the stored rows."""
-        self.write_part("all", rows, self.parts(), **notes)
+        self.write_part(WHOLE, rows, self.parts(), **notes)
         return self.read()
 
     def write_part(self, name: str, rows: DataFrame, outdated: Collection[str] = (), **notes) -> None:
@@ -106,18 +125,32 @@ class Table(Output):
     def replace_parts(self, outdated: Collection[str], rows: DataFrame, part: Column, **notes) -> None:
         """Drop the ``outdated`` parts and store the rows in the parts that ``part`` names."""
         path = _new_path()
-        rows.withColumn("part", part).write.parquet(self._folder / path, partitionBy="part")
+        # Rebalancing gives a small part one file and a large one several, whichever tasks its rows come from.
+        rows.withColumn("part", part).hint("rebalance", "part").write.parquet(self._folder / path, partitionBy="part")
         parts = {name.removeprefix("part="): f"{path}/{name}" for name in self._folder.names(f"{path}/part=*")}
         self._publish(parts, outdated, schema=rows.schema.jsonValue(), notes=notes)
 
-    def upsert(self, touched: KeySet, rows: DataFrame, part: Column) -> None:
+    def upsert(self, touched: KeySet, rows: DataFrame, part: Column, **notes) -> None:
         """Put ``rows`` in place of those with the touched keys, rewriting only the parts concerned."""
         concerned = []
         if self.exists():
             old_and_new = touched.matching(self.read()).unionByName(rows)
             concerned = [name for (name,) in old_and_new.select(part).distinct().collect()]
             rows = touched.others(self.read(concerned)).unionByName(rows)
-        self.replace_parts(concerned, rows, part)
+        self.replace_parts(concerned, rows, part, **notes)
+
+    def update(self, rows: DataFrame, part: Column, **notes) -> None:
+        """Make the table hold these rows, writing only the parts in which they differ, and nothing if none does."""
+        if self.parts() in ([], [WHOLE]) and not rows.isEmpty():
+            self.replace_parts(self.parts(), rows, part, **notes)
+            return
+        self.create(rows.schema)
+        signed = rows.withColumn("_sign", F.lit(1)).unionByName(self.read().withColumn("_sign", F.lit(-1)))
+        differing = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_surplus")).where("_surplus != 0")
+        if changed := [name for (name,) in differing.select(part).distinct().collect()]:
+            self.replace_parts([WHOLE, *changed], rows.where(part.isin(changed)), part, **notes)
+        elif notes != self.notes():
+            self._publish({}, schema=rows.schema.jsonValue(), notes=notes)
 
     def clear(self) -> None:
         """Empty the table, if there is one."""

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from marginbook.functions.dates import month_name
 from marginbook.functions.lineage import shared_folder
 from marginbook.sources.csv_feeds import write_feed
 from marginbook.sources.folders import Folder
@@ -40,18 +41,23 @@ class Warehouse:
     def output(self, layer: str, name: str) -> Output:
         return Output(self.spark, self.folder / f"{layer}/{name}")
 
+    def checkpoint(self, stream: str) -> str:
+        """Where a stream keeps its position. It belongs with the stream's tables."""
+        return self.folder / f"checkpoints/{stream}"
+
     def publish_table(self, rows: DataFrame, layer: str, name: str, **notes) -> DataFrame:
         """Replace a table in full and return the stored rows."""
         return self.table(layer, name).replace(rows, **notes)
 
     def publish_mart(self, rows: DataFrame, name: str, **notes) -> DataFrame:
         """Replace a mart. Unless this is a scratch warehouse, its view in the marts database follows."""
-        stored = self.publish_table(rows, MARTS, name, **notes)
-        if self._database:
-            files = f"parquet.`{self.table(MARTS, name).location()}`"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self._database}.{name} AS SELECT * FROM {files}")
-        return stored
+        self.publish_table(rows, MARTS, name, **notes)
+        return self._announced(name)
+
+    def upsert_mart(self, rows: DataFrame, name: str, **notes) -> DataFrame:
+        """Like ``publish_mart``, but by month of the first column. Months without a change keep their files."""
+        self.table(MARTS, name).update(rows, month_name(rows.columns[0]), **notes)
+        return self._announced(name)
 
     def read_published(self, layer: str, name: str) -> DataFrame:
         """The rows of a stored table; raises ``NotBuiltError`` if there is none."""
@@ -77,6 +83,16 @@ class Warehouse:
         """The stored model of that name; raises ``NotBuiltError`` if there is none."""
         return PipelineModel.load(self.output(FITTED_MODELS, name).location())
 
+    def _announced(self, name: str) -> DataFrame:
+        mart = self.table(MARTS, name)
+        stored = mart.read()
+        if self._database:
+            nothing = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in stored.dtypes)
+            rows = f"* FROM parquet.`{mart.pattern()}`" if mart.parts() else f"{nothing} WHERE false"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._database}.{name} AS SELECT {rows}")
+        return stored
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make rows queryable by name in this session's SQL, without storing them."""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.dates import month_name
+from marginbook.functions.dates import month_name, utc_time
 from marginbook.functions.frames import add_up, stack
 from marginbook.functions.key_sets import KeySet
 from marginbook.functions.lineage import cached
@@ -13,8 +15,9 @@ from marginbook.operators import anomalies, monitors
 from marginbook.operators.staging import identified
 from marginbook.schemas import COMPLETED, ORDERS, TAXES, VAT
 from marginbook.sources.inputs import Inputs
+from marginbook.sources.journals import accumulate
 from marginbook.sources.warehouse import LIVE, STATE, Warehouse
-from marginbook.streaming.batches import accumulate, first_arrivals, run_stream
+from marginbook.streaming.batches import first_arrivals, run_stream
 
 NULL_RATE_PERIOD, NULL_RATE_STEP = "24 hours", "6 hours"
 VAT_DEADLINE = "24 hours"
@@ -39,8 +42,7 @@ def stream_volume_alerts(
         alerts.replace(judged.where(F.col("anomaly_type") != anomalies.NORMAL))
 
     new_orders = first_arrivals(orders.select("order_id", *channel_day))
-    run_stream(new_orders, update, warehouse, "volume_alerts", every, mode="update")
-    return alerts.read()
+    return run_stream(new_orders, update, alerts, warehouse.checkpoint("volume_alerts"), every, "update")
 
 
 def stream_null_rate(
@@ -60,8 +62,7 @@ def stream_null_rate(
         periods = add_up([steps.withColumn("period_start", period["start"]).drop("step")], ["period_start"])
         verdicts.replace(monitors.judge_null_rate(periods).drop("message"))
 
-    run_stream(counts, update, warehouse, "null_rates", every, mode="complete")
-    return verdicts.read()
+    return run_stream(counts, update, verdicts, warehouse.checkpoint("null_rates"), every, "complete")
 
 
 def stream_missing_vat_alerts(
@@ -69,31 +70,39 @@ def stream_missing_vat_alerts(
 ) -> DataFrame:
     """Keep one alert for each completed order whose VAT came late or has not come.
 
-    An order without VAT is listed as ``open`` at once and is overdue from its ``due_at`` on. The table
-    is kept by month of ``due_at``, and only months whose alerts change are written again.
+    An order without VAT is held back until the latest delivery of either feed has passed its ``due_at``; when
+    a single run ends, every deadline counts as passed. The table is kept by month of ``due_at``, and only
+    months whose alerts change are written again.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    alerts = warehouse.table(LIVE, "missing_vat_alerts")
-    completed = inputs.stream(ORDERS.name).where(F.col("order_status") == COMPLETED)
-    vat = identified(TAXES, inputs.stream(TAXES.name)).where(F.col("tax_type") == VAT)
-    events = stack(
-        [
-            completed.selectExpr("order_id", f"received_at + INTERVAL {VAT_DEADLINE} AS due_at"),
-            vat.selectExpr("order_id", "received_at AS vat_received_at"),
-        ]
-    )
-    deadlines = (
-        identified(ORDERS, events)
-        .groupBy("order_id")
-        .agg(F.min("due_at").alias("due_at"), F.min("vat_received_at").alias("vat_received_at"))
-    )
+    watched, alerts = warehouse.table(STATE, "watched_vat_deadlines"), warehouse.table(LIVE, "missing_vat_alerts")
     due, received = F.col("due_at"), F.col("vat_received_at")
     state = F.when(due.isNotNull() & received.isNull(), "open").when(received > due, "resolved_late")
 
     def update(changed: DataFrame, _: int) -> None:
         with cached(changed):
-            standing = changed.withColumn("alert_state", state).where(state.isNotNull())
-            alerts.upsert(KeySet(changed, "order_id"), standing, month_name(due))
-
-    run_stream(deadlines, update, warehouse, "missing_vat_alerts", every, mode="update")
+            before = datetime.fromisoformat(watched.notes().get("clock", datetime.min.isoformat()))
+            clock = max(before, changed.agg(F.max("last_delivery")).first()[0] or before)
+            lacking = changed.drop("last_delivery").withColumn("alert_state", state).where(state.isNotNull())
+            watched.upsert(KeySet(changed, "order_id"), lacking, month_name(due), clock=clock.isoformat())
+        if every:
+            alerts.create(lacking.schema)
+            raised = alerts.read().select("order_id", F.lit(True).alias("was_raised"))
+            overdue = watched.read().join(raised, "order_id", "left").where((due < utc_time(clock)) | raised.was_raised)
+            alerts.update(overdue.drop("was_raised"), month_name(due))
+
+    ended = run_stream(_vat_deadlines(inputs), update, watched, warehouse.checkpoint("vat_deadlines"), every, "update")
+    if not every:
+        alerts.update(ended, month_name(due))
     return alerts.read()
+
+
+def _vat_deadlines(inputs: Inputs) -> DataFrame:
+    """Per order id: when its VAT is due, when it came, and when anything about the order last came."""
+    delivered = F.col("received_at")
+    deadline = F.when(F.col("order_status") == COMPLETED, delivered + F.expr(f"INTERVAL {VAT_DEADLINE}"))
+    is_vat = F.col(TAXES.id_column).isNotNull() & (F.col("tax_type") == VAT)
+    orders = identified(ORDERS, inputs.stream(ORDERS.name)).select("order_id", delivered, deadline.alias("due_at"))
+    taxes = inputs.stream(TAXES.name).select("order_id", delivered, F.when(is_vat, delivered).alias("vat_received_at"))
+    earliest = (F.min(name).alias(name) for name in ("due_at", "vat_received_at"))
+    return stack([orders, taxes]).groupBy("order_id").agg(*earliest, F.max(delivered).alias("last_delivery"))

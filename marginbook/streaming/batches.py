@@ -1,17 +1,16 @@
-"""Running a stream in micro-batches, and storing their effects exactly once."""
+"""Running a stream in micro-batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.frames import add_up
-from marginbook.operators.increments import Rollup
+from marginbook.functions.frames import summary_rows
+from marginbook.sources.journals import BEFORE_FIRST_BATCH
 from marginbook.sources.outputs import Table
-from marginbook.sources.warehouse import STATE, Warehouse
 
 # State has one entry per order or booking, which is more than executors can hold on their heaps.
 STATE_ON_DISK = {
@@ -26,31 +25,36 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 def run_stream(
-    stream: DataFrame, handle: BatchHandler, warehouse: Warehouse, name: str, every: str | None, mode: str = "append"
-) -> None:
-    """Pass each micro-batch to ``handle``, which must tolerate seeing the last one again after a stop."""
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", warehouse.folder / f"checkpoints/{name}")
-        .foreachBatch(handle)
-    )
+    stream: DataFrame,
+    handle: BatchHandler,
+    result: Table,
+    checkpoint: str,
+    every: str | None,
+    mode: str = "append",
+) -> DataFrame:
+    """Pass each micro-batch to ``handle``, and return the rows of ``result``, the last table that it writes.
+
+    ``handle`` must tolerate seeing the last batch again after a stop. So that its tables can be read before
+    any row has come, it gets an empty batch when a lasting stream starts, or when a single run found nothing.
+    """
+    spark = stream.sparkSession
+
+    def create_tables() -> None:
+        if not result.exists():
+            handle(summary_rows(spark, [], stream.schema.toDDL()), BEFORE_FIRST_BATCH)
+
+    if every:
+        create_tables()
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _unless_set(warehouse.spark, STATE_ON_DISK):
+    with _unless_set(spark, STATE_ON_DISK):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def batch_part(batch_id: int) -> str:
-    """The name of the part of a table that a micro-batch writes. Names sort like the batches."""
-    return f"batch-{batch_id:010d}"
-
-
-def is_applied(table: Table, batch_id: int) -> bool:
-    """Whether the table's ``batch_id`` note shows that this batch has already changed it."""
-    return table.notes().get("batch_id", -1) >= batch_id
+    create_tables()
+    return result.read()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -63,27 +67,6 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
 
 
-def accumulate(totals: Table, changes: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Add a micro-batch's changes to a table of sums, unless they have been added before."""
-    if is_applied(totals, batch_id):
-        # Spark saves a batch's state only while its rows are being read.
-        changes.write.format("noop").mode("append").save()
-    else:
-        totals.replace(add_up([totals.read(), changes] if totals.exists() else [changes], keys), batch_id=batch_id)
-
-
-def restate(warehouse: Warehouse, name: str, rollup: Rollup, arrived: DataFrame, batch_id: int) -> DataFrame:
-    """Append rows to the named journal, correct its sums for the orders they belong to, and return the sums."""
-    journal, touched, sums = (warehouse.table(STATE, f"{name}_{kind}") for kind in ("journal", "touched", "sums"))
-    if not is_applied(sums, batch_id):
-        part = batch_part(batch_id)
-        journal.write_part(part, arrived)
-        new, older = journal.read([part]), [other for other in journal.parts() if other < part]
-        changes = rollup.corrections(journal.read(older), new, touched.replace) if older else rollup.summarise(new)
-        accumulate(sums, changes, rollup.keys, batch_id)
-    return sums.read()
-
-
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them when it starts."""

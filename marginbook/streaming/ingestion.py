@@ -12,15 +12,21 @@ from marginbook.operators.staging import identified, stage
 from marginbook.schemas import FEEDS, TAXES
 from marginbook.sources import landing
 from marginbook.sources.inputs import Inputs
+from marginbook.sources.journals import append_batch
+from marginbook.sources.landing_folder import skipped_files
 from marginbook.sources.warehouse import LIVE, QUARANTINE, STAGING, Warehouse
-from marginbook.streaming.batches import batch_part, first_arrivals, run_stream
+from marginbook.streaming.batches import first_arrivals, run_stream
 
 
 def stream_feed_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Load each landed file once into its feed's staged table, and describe those tables by date."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    """Load each landed file once into its feed's staged table, and describe those tables by date.
+
+    The files are the rows of ``feed_files`` or, without that table, those below the data folder. Hidden ones
+    there cannot be streamed; each run begins by putting a notice of them into the quarantine.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     staged = [(feed, warehouse.table(STAGING, feed.staged_as)) for feed in FEEDS]
     quarantine = warehouse.table(QUARANTINE, "rejected_stream_records")
 
@@ -30,10 +36,14 @@ def stream_feed_files(
                 (table, stage(feed, landing.accepted_records(lines, feed), keep=["file_name", "line_number"]))
                 for feed, table in staged
             ]
-            outputs.append((quarantine, landing.rejected_records(lines)))
-            concurrently(spark, lambda output: output[0].write_part(batch_part(batch_id), output[1]), outputs)
+            concurrently(spark, lambda output: append_batch(*output, batch_id), outputs)
+            append_batch(quarantine, landing.rejected_records(lines), batch_id)
 
-    run_stream(Inputs(spark, data_dir).stream("feed_files"), load, warehouse, "feed_files", every)
+    arriving, source = inputs.stream("feed_files"), "feed_files" if inputs.entry("feed_files") else "landing_folder"
+    if source == "landing_folder":
+        notices = landing.rejected_records(landing.classify_lines(skipped_files(spark, inputs.folder)))
+        warehouse.publish_table(notices, QUARANTINE, "unread_stream_files")
+    run_stream(arriving, load, quarantine, warehouse.checkpoint(source), every)
     records = stack(
         table.read().selectExpr(
             f"'{feed.name}' AS feed",
@@ -59,7 +69,6 @@ def stream_dedup_taxes(
     bookings = identified(TAXES, Inputs(spark, data_dir).stream(TAXES.name)).select(*TAXES.columns)
 
     def append(new_bookings: DataFrame, batch_id: int) -> None:
-        table.write_part(batch_part(batch_id), new_bookings)
+        append_batch(table, new_bookings, batch_id)
 
-    run_stream(first_arrivals(bookings), append, warehouse, "tax_bookings", every, mode="update")
-    return table.read()
+    return run_stream(first_arrivals(bookings), append, table, warehouse.checkpoint("tax_bookings"), every, "update")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.dates import month_name, utc_time
@@ -15,9 +15,10 @@ from marginbook.functions.lineage import cached
 from marginbook.operators.staging import identified
 from marginbook.schemas import ORDERS, REFUNDS
 from marginbook.sources.inputs import Inputs
+from marginbook.sources.journals import append_batch, batch_part, earlier_parts, is_applied, merge_old_batches
 from marginbook.sources.outputs import Table
 from marginbook.sources.warehouse import LIVE, STATE, Warehouse
-from marginbook.streaming.batches import batch_part, is_applied, run_stream
+from marginbook.streaming.batches import run_stream
 
 # How long before, and how long after, its refund an order may be delivered.
 ORDER_LEADS, ORDER_LAGS = timedelta(days=90), timedelta(days=7)
@@ -49,13 +50,15 @@ def stream_refund_matching(
         if is_applied(matches, batch_id):
             return
         part = batch_part(batch_id)
-        journal.write_part(part, rows)
-        new = journal.read([part])
+        merge_old_batches(matches, batch_id)
+        # In order of delivery, so that Parquet's statistics let a batch skip all that is out of its reach.
+        by_time = rows.sortWithinPartitions("received_at")
+        new = append_batch(journal, by_time, batch_id, lambda merged: merged.orderBy("received_at"))
         pairs, waiting, reopened = _pairs(new, new), _refunds(new), []
         if matches.exists() and not new.isEmpty():
             first, last = new.agg(F.min("received_at"), F.max("received_at")).first()
             in_reach = F.col("received_at").between(utc_time(first - ORDER_LEADS), utc_time(last + ORDER_LEADS))
-            recent = journal.read([name for name in journal.parts() if name < part]).where(in_reach)
+            recent = journal.read(earlier_parts(journal, batch_id)).where(in_reach)
             earlier = KeySet(new, "order_id").candidates(recent)
             pairs = stack([pairs, _pairs(new, earlier), _pairs(earlier, new)])
             reopened = _unmatched_parts(matches, first - ORDER_LAGS, last + ORDER_LEADS)
@@ -65,8 +68,7 @@ def stream_refund_matching(
             rows = stack([pairs, _still_unmatched(waiting, pairs)])
             matches.replace_parts(reopened, rows, F.when(F.col("matched"), part).otherwise(by_month), batch_id=batch_id)
 
-    run_stream(arrivals, update, warehouse, "refund_matching", every)
-    return matches.read().drop("received_at")
+    return run_stream(arrivals, update, matches, warehouse.checkpoint("refund_matching"), every).drop("received_at")
 
 
 def _refunds(arrivals: DataFrame) -> DataFrame:
@@ -74,18 +76,27 @@ def _refunds(arrivals: DataFrame) -> DataFrame:
 
 
 def _pairs(with_refunds: DataFrame, with_orders: DataFrame) -> DataFrame:
-    """The refunds among the first rows, each with every order among the second that came in time."""
+    """The refunds among the first rows, each with every order among the second that came in time.
+
+    The join key holds a period as long as the time limits, so a refund meets only the orders of two periods.
+    """
+    received = F.col("received_at")
     orders = with_orders.where(F.col("refund_id").isNull()).select(
-        "order_id", *ORDER_COLUMNS, F.col("received_at").alias("order_received_at")
+        _order_and_period(received).alias("meeting"), *ORDER_COLUMNS, received.alias("order_received_at")
     )
-    received = F.col("received_at")
+    periods = F.array(_order_and_period(received - ORDER_LEADS), _order_and_period(received + ORDER_LAGS))
     return (
-        fan_out(orders, "order_id", [_refunds(with_refunds)], how="inner")
+        fan_out(orders, "meeting", [_refunds(with_refunds).withColumn("meeting", F.explode(periods))], how="inner")
         .where(F.col("order_received_at").between(received - ORDER_LEADS, received + ORDER_LAGS))
         .select(*REFUND_COLUMNS, F.lit(True).alias("matched"), *ORDER_COLUMNS, "received_at")
     )
 
 
+def _order_and_period(time: Column) -> Column:
+    period = F.floor(F.unix_date(F.to_date(time)) / (ORDER_LEADS + ORDER_LAGS).days)
+    return F.concat(period, F.lit(":"), "order_id")
+
+
 def _still_unmatched(refunds: DataFrame, pairs: DataFrame) -> DataFrame:
     """Whether a refund finds an order depends only on its order id and its delivery time."""
     deciding = ["order_id", "received_at"]

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.functions.frames import summary_rows
 from marginbook.functions.key_sets import KeySet
 from marginbook.functions.sizing import measure
 from marginbook.operators import increments, revenue, tax
 from marginbook.operators.staging import stage_orders, stage_tax_transactions
 from marginbook.operators.versions import deciding_changes
-from marginbook.schemas import FEEDS, REVENUE_MART, TAXES, Feeds
+from marginbook.schemas import FEEDS, ORDERS, REVENUE_MART, TAXES, Feeds
 from marginbook.sources.inputs import Inputs
+from marginbook.sources.journals import RollingSums, accumulate
 from marginbook.sources.warehouse import LIVE, MARTS, Warehouse
-from marginbook.streaming.batches import accumulate, restate, run_stream
+from marginbook.streaming.batches import run_stream
 
 
 def stream_revenue_daily(
@@ -22,13 +24,14 @@ def stream_revenue_daily(
     """Keep the revenue mart current while orders, taxes, costs and refunds arrive in any order."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     events = increments.revenue_events(Feeds(*(inputs.stream(feed.name) for feed in FEEDS)))
+    rolling = RollingSums(warehouse, "revenue", increments.DAILY_REVENUE)
 
     def update(rows: DataFrame, batch_id: int) -> None:
-        sums = restate(warehouse, "revenue", increments.DAILY_REVENUE, rows, batch_id)
-        warehouse.publish_mart(revenue.finish_daily_sums(sums), REVENUE_MART, feeds_dir=inputs.folder.location)
+        mart = revenue.finish_daily_sums(rolling.take_in(rows, batch_id))
+        warehouse.upsert_mart(mart, REVENUE_MART, feeds_dir=inputs.folder.location)
 
-    run_stream(events, update, warehouse, "revenue_daily", every)
-    return warehouse.read_published(MARTS, REVENUE_MART)
+    stored = warehouse.table(MARTS, REVENUE_MART)
+    return run_stream(events, update, stored, warehouse.checkpoint("revenue_daily"), every)
 
 
 def stream_tax_liability(
@@ -40,15 +43,17 @@ def stream_tax_liability(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     totals = warehouse.table(LIVE, "tax_liability")
-    orders = measure(tax.order_copies(stage_orders(inputs.orders)))
+    nothing_to_do = not (every or inputs.entry(TAXES.name))
+    known = summary_rows(spark, [], ORDERS.schema.toDDL()) if nothing_to_do else inputs.orders
+    orders = measure(tax.order_copies(stage_orders(known)))
 
     def update(taxes: DataFrame, batch_id: int) -> None:
         # The first batch is the backlog. Later ones need few of the orders, so only those are shuffled.
-        needed = orders if orders.small or not batch_id else KeySet(taxes, "order_id").candidates(orders.rows)
+        needed = orders if orders.small or batch_id <= 0 else KeySet(taxes, "order_id").candidates(orders.rows)
         accumulate(totals, tax.filing_totals(taxes, needed), tax.FILING, batch_id)
 
-    run_stream(stage_tax_transactions(inputs.stream(TAXES.name)), update, warehouse, "tax_liability", every)
-    return totals.read()
+    arriving = stage_tax_transactions(inputs.stream(TAXES.name))
+    return run_stream(arriving, update, totals, warehouse.checkpoint("tax_liability"), every)
 
 
 def stream_order_status_totals(
@@ -57,10 +62,11 @@ def stream_order_status_totals(
     """Keep orders and sales per status current, moving each order between groups as it changes."""
     warehouse = Warehouse(spark, warehouse_dir)
     totals = warehouse.table(LIVE, "order_status_totals")
+    rolling = RollingSums(warehouse, "status", increments.STATUS_TOTALS)
 
     def update(changes: DataFrame, batch_id: int) -> None:
-        sums = restate(warehouse, "status", increments.STATUS_TOTALS, deciding_changes(changes), batch_id)
+        sums = rolling.take_in(deciding_changes(changes), batch_id)
         totals.replace(sums.where(F.col("current_orders") > 0))
 
-    run_stream(Inputs(spark, data_dir).stream("order_changes"), update, warehouse, "order_status_totals", every)
-    return totals.read()
+    arriving = Inputs(spark, data_dir).stream("order_changes")
+    return run_stream(arriving, update, totals, warehouse.checkpoint("order_status_totals"), every)

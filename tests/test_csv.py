@@ -1,18 +1,20 @@
 """Reading and writing CSV. The damaged files here are made up for the tests."""
 
+import gzip
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from marginbook.plans import loading
-from marginbook.schemas import FEEDS, REFUNDS
+from marginbook.schemas import FEEDS, REFUNDS, TAXES
 from marginbook.sources import landing
 from marginbook.sources.csv_feeds import read_feed
-from marginbook.sources.inputs import Inputs
+from marginbook.sources.inputs import MULTILINE_SETTING, Inputs
 from marginbook.sources.outputs import Table
 from marginbook.sources.warehouse import Warehouse
-from tests.tables import awkward_tables, frame, write_tables
+from marginbook.streaming import ingestion
+from tests.tables import as_text, awkward_tables, frame, write_tables
 
 HEADER = ",".join(REFUNDS.columns)
 
@@ -131,19 +133,84 @@ def test_loading_again_or_after_a_stop_stores_each_record_once(spark, tmp_path,
     assert quarantined == sum(row.records - row.accepted for row in accounts)
 
 
-def test_only_new_files_are_parsed_unless_a_loaded_one_has_changed(spark, tmp_path):
+def test_only_new_and_redelivered_files_are_parsed_and_archived_ones_keep_their_records(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
 
-    def load(**deliveries):
+    def load(run, withdraw_missing=False, **days):
         files = [
-            {"file_name": name, "feed": "refunds", "received_at": day, "csv_text": f"{HEADER}\n{name} {day},,,,,"}
-            for name, day in deliveries.items()
+            {"file_name": name, "feed": "refunds", "received_at": f"2025-01-0{day}", "csv_text": text}
+            for name, day in days.items()
+            for text in [f"{HEADER}\n{name}{run},,,,,\nbroken"]
         ]
-        loading.load_files(frame(spark, "feed_files", files), warehouse)
-        refunds = warehouse.table("raw", "refunds")
+        accounts = loading.load_files(frame(spark, "feed_files", files), warehouse, withdraw_missing)
+        refunds, quarantine = warehouse.table("raw", "refunds"), warehouse.table("quarantine", "rejected_records")
+        assert accounts.count() == refunds.read().count() == quarantine.read().count()
         return [sorted(row.refund_id for row in refunds.read([part]).collect()) for part in refunds.parts()]
 
-    assert load(a="2025-01-01") == [["a 2025-01-01"]]
-    assert load(a="2025-01-01", b="2025-01-02") == [["a 2025-01-01"], ["b 2025-01-02"]]
-    assert load(a="2025-01-03", b="2025-01-02") == [["a 2025-01-03", "b 2025-01-02"]]
-    assert load(b="2025-01-02") == [["b 2025-01-02"]]
+    assert load(1, a=1, b=1) == [["a1", "b1"]]
+    assert load(2, b=1, c=2) == [["a1", "b1"], ["c2"]]
+    stored = set(tmp_path.rglob("*"))
+    assert load(3, c=2) == [["a1", "b1"], ["c2"]] and set(tmp_path.rglob("*")) == stored
+    assert load(4, b=4, c=2) == [["a1"], ["c2"], ["b4"]]
+    assert load(5, withdraw_missing=True, b=4, c=2) == [[], ["c2"], ["b4"]]
+
+
+@pytest.fixture
+def odd_landing(tmp_path):
+    text = f"{HEADER}\nR,O,2025-03-04,1,,\n".encode()
+    files = {"a+ %.csv": text, "b.CSV": text, "c.csv.gz": gzip.compress(text), "_d.csv": text, "empty.csv": b""}
+    files = {f"refunds/{name}": content for name, content in files.items()}
+    for name, content in {**files, "gift_cards/e.csv": text, "channel_rates.csv": b"channel,fee_rate\nx,1"}.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    return tmp_path / "in"
+
+
+def test_every_delivered_file_gets_an_account_whatever_its_name(spark, odd_landing, tmp_path):
+    for _ in range(2):
+        accounts = loading.load_feed_files(spark, str(odd_landing), str(tmp_path / "out"))
+    assert sorted(as_text(accounts.select("file_name", "accepted", "bad_header"))) == [
+        "gift_cards/e.csv,0,1",
+        "refunds/_d.csv,0,1",
+        "refunds/a+ %.csv,1,0",
+        "refunds/b.CSV,1,0",
+        "refunds/c.csv.gz,1,0",
+        "refunds/empty.csv,0,0",
+    ]
+    quarantine = Warehouse(spark, str(tmp_path / "out")).table("quarantine", "rejected_records")
+    assert len(quarantine.parts()) == 1 and "was not read" in max(quarantine.read().collect()).raw_text
+
+
+def test_the_stream_loads_csv_files_as_they_land(spark, odd_landing, tmp_path):
+    def loaded():
+        return as_text(ingestion.stream_feed_files(spark, str(odd_landing), str(tmp_path / "out")))
+
+    assert loaded() == ["refunds,2025-03-04,3,3,3.00"]
+    (odd_landing / "refunds/later.csv").write_text(f"{HEADER}\nR,O,2025-03-04,10,,\n")
+    assert loaded() == ["refunds,2025-03-04,4,4,13.00"]
+    warehouse, names = Warehouse(spark, str(tmp_path / "out")), ("rejected_stream_records", "unread_stream_files")
+    set_aside = [warehouse.read_published("quarantine", name) for name in names]
+    assert [as_text(rows.select("file_name")) for rows in set_aside] == [["gift_cards/e.csv"], ["refunds/_d.csv"]]
+
+
+def test_the_files_of_a_folder_may_order_their_columns_differently(spark, tmp_path):
+    folder, backwards = tmp_path / "refunds.csv", ",".join(reversed(REFUNDS.columns))
+    folder.mkdir()
+    (folder / "a [1].csv").write_text(f"{HEADER}\nA,O,,1,,USD\n")
+    (folder / "b.csv.gz").write_bytes(gzip.compress(f"{backwards}\nGBP,,2,,O,B\n".encode()))
+    refunds = Inputs(spark, str(tmp_path)).refunds.where("received_at IS NOT NULL").drop("received_at")
+    assert sorted(as_text(refunds)) == ["A,O,,1.00,,USD", "B,O,,2.00,,GBP"]
+
+
+def test_a_large_tax_file_is_split_and_a_line_break_in_it_fails_unless_allowed(spark, tmp_path):
+    session, path = spark.newSession(), tmp_path / "tax_transactions.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    path.write_text(",".join(TAXES.columns) + "\nT,O,2025-01-01,UK,VAT,10,0.2,2,GBP" * 3_000)
+    taxes = Inputs(session, str(tmp_path)).taxes
+    assert taxes.count() == 3_000 and taxes.selectExpr("spark_partition_id()").distinct().count() > 4
+
+    path.write_text(",".join(TAXES.columns) + '\nT,O,2025-01-01,"U\nK",VAT,10,0.2,2,GBP')
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        Inputs(session, str(tmp_path)).taxes.select("order_id").collect()
+    session.conf.set(f"{MULTILINE_SETTING}.tax_transactions", "true")
+    assert Inputs(session, str(tmp_path)).taxes.first().destination_country == "U\nK"

@@ -1,16 +1,19 @@
 """Stored tables that are updated in steps end up as if they had been built in one."""
 
+import os
 from datetime import datetime
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from marginbook.operators import increments, versions
 from marginbook.plans import history, history_sql, models_sql, nightly, nightly_sql
 from marginbook.schemas import FEEDS
 from marginbook.sources.warehouse import Warehouse
+from marginbook.streaming import totals
 from tests.comparing import assert_matches
-from tests.tables import awkward_tables, frame, write_tables
+from tests.tables import WORKED_EXAMPLE, as_text, awkward_tables, frame, parse, write_tables
 
 
 def test_changes_merge_alike_in_any_batches(spark, tmp_path):
@@ -36,7 +39,7 @@ def test_history_of_one_order_that_fills_every_range(large_spark, run_length):
     assert found == [(n + 1, str(n), n == last) for n in range(last + 1)]
 
 
-def test_refreshes_correct_the_sums_and_rebuild_them_only_after_backdated_rows(spark, tmp_path, monkeypatch):
+def test_refreshes_correct_the_sums_and_rebuild_them_only_when_a_counted_file_changes(spark, tmp_path, monkeypatch):
     tables, warehouse = awkward_tables(), str(tmp_path / "warehouse")
     corrections = Mock(wraps=increments.DAILY_REVENUE.corrections)
     monkeypatch.setattr(increments.Rollup, "corrections", corrections)
@@ -52,12 +55,38 @@ def test_refreshes_correct_the_sums_and_rebuild_them_only_after_backdated_rows(s
 
     assert refresh(9) == (True, False)
     assert refresh(11, 12) == (True, False)
-    assert refresh(10) == (False, False)
+    assert refresh(10) == (True, False)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "publish_mart", Mock(side_effect=InterruptedError))
+        patch.setattr(Warehouse, "upsert_mart", Mock(side_effect=InterruptedError))
         refresh(2)
     assert refresh() == (True, False)
     assert refresh() == (True, True)
+    largest = max(tmp_path.glob("refunds.parquet/*"), key=lambda file: file.stat().st_size)
+    pq.write_table(pq.read_table(largest)[:1], largest)
+    assert refresh() == (False, False)
+
+
+@pytest.mark.parametrize("job", [history.refresh_revenue_daily, totals.stream_revenue_daily])
+def test_an_update_writes_only_the_touched_months_and_opens_no_old_input(spark, tmp_path, job):
+    folder, warehouse = write_tables(tmp_path / "in", WORKED_EXAMPLE), Warehouse(spark, str(tmp_path / "out"))
+    mart = warehouse.table("marts", "fct_revenue_daily")
+
+    def month_files():
+        job(spark, folder, warehouse.folder.location).collect()
+        return [mart.read([month]).inputFiles() for month in ("2024-10", "2024-11")]
+
+    october, november = month_files()
+    stored = set(tmp_path.glob("out/[ms]*/**/*"))
+    assert month_files() == [october, november] and set(tmp_path.glob("out/[ms]*/**/*")) == stored
+
+    for counted in tmp_path.glob("in/*/*.parquet"):
+        before = counted.stat()
+        counted.write_bytes(bytes(before.st_size))
+        os.utime(counted, ns=(before.st_atime_ns, before.st_mtime_ns))
+    write_tables(tmp_path / "in", {"refunds": parse("refunds", "RF2,G5,2024-12-24,7.00")})
+    first, second = month_files()
+    assert first == october and second != november
+    assert as_text(mart.read().where("order_date = '2024-11-01'").select("total_refunds")) == ["7.00"]
 
 
 def test_a_stopped_nightly_run_resumes_at_the_stage_that_it_had_not_finished(spark, awkward_dir, tmp_path, monkeypatch):

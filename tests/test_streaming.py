@@ -5,14 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marginbook.functions.sizing import BROADCAST_SETTING
 from marginbook.sources.inputs import BATCH_SIZE_SETTING
 from marginbook.sources.warehouse import Warehouse
-from marginbook.streaming import ingestion, totals
+from marginbook.streaming import alerts, ingestion, totals
 from tests.comparing import assert_matches
-from tests.tables import awkward_tables, write_tables
+from tests.tables import as_text, awkward_tables, write_tables
 from tests.test_stated_results import STATEMENTS
 
 STREAMS = [job for job in STATEMENTS if job.__name__.startswith("stream_")]
@@ -85,3 +85,31 @@ def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path):
             for query in session.streams.active:
                 query.stop()
     assert sorted(row.tax_transaction_id for row in table.read().collect()) == ["A", "B"]
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_an_empty_folder_gives_an_empty_table_that_later_rows_fill(spark, job, empty_dir, tmp_path):
+    (folder := tmp_path / "in").mkdir()
+    assert assert_matches(job(spark, str(folder), str(tmp_path / "out")), STATEMENTS[job], empty_dir) == 0
+    filled = job(spark, write_tables(folder, awkward_tables()), str(tmp_path / "out"))
+    assert assert_matches(filled, STATEMENTS[job], folder) > 0
+
+
+def test_a_running_stream_raises_no_vat_alert_before_the_deadline(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", StreamingQuery.processAllAvailable)
+
+    def alerts_after(every="1 second", **tables):
+        found = alerts.stream_missing_vat_alerts(spark, write_tables(tmp_path, tables), str(tmp_path / "out"), every)
+        return sorted(as_text(found.select("order_id", "alert_state")))
+
+    def orders(ids, at):
+        return [{"order_id": name, "order_status": "completed", "received_at": at} for name in ids]
+
+    def vat(order_id, at):
+        return [{"tax_transaction_id": "T", "order_id": order_id, "tax_type": "VAT", "received_at": at}]
+
+    assert alerts_after(shop_orders=orders("ABC", "2025-01-31")) == []
+    assert alerts_after(tax_transactions=vat("A", "2025-02-01")) == []
+    assert alerts_after(tax_transactions=vat("B", "2025-02-01 01:00")) == ["B,resolved_late", "C,open"]
+    assert alerts_after(shop_orders=orders("D", "2025-02-02")) == ["B,resolved_late", "C,open"]
+    assert alerts_after(every=None) == ["B,resolved_late", "C,open", "D,open"]
