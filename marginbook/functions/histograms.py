@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The ``count`` of each value in each group, nulls included, ready for ``percentile``."""
+def histogram(rows: DataFrame, group: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """The ``count`` of each value in each group, nulls included, ready for ``percentile``.
+
+    A row counts once, or as often as its column ``weight`` says.
+    """
     known, whole_group = F.sum(F.when(F.col(value).isNotNull(), F.col("count"))), Window.partitionBy(*group)
-    counted = rows.groupBy(*group, value).count()
+    counted = rows.groupBy(*group, value).agg(F.sum(weight or F.lit(1)).alias("count"))
     return counted.withColumns({"_up_to": known.over(whole_group.orderBy(value)), "_all": known.over(whole_group)})
 
 

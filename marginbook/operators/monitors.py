@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.frames import concurrently, stack, summary_rows
 from marginbook.functions.money import TOTAL_TOLERANCE, exact, money, or_zero, total
 from marginbook.operators.anomalies import NORMAL, order_volume_anomalies
-from marginbook.schemas import COMPLETED, ORDER_VIEW, ORDERS, REVENUE_MART, TAXES, VAT
+from marginbook.schemas import COMPLETED, ORDER_VIEW, ORDERS, REVENUE_MART, SUMMED_VIEW, TAXES, VAT
 
 log = logging.getLogger(__name__)
 
@@ -120,7 +120,7 @@ MONITORS: dict[str, Monitor] = {
     "completeness": lambda models: monitor_completeness(models[REVENUE_MART]),
     "anomaly_rate": lambda models: monitor_anomaly_rate(models[REVENUE_MART]),
     "null_rate": lambda models: monitor_null_rate(models[ORDERS.staged_as]),
-    "revenue_totals": lambda models: monitor_revenue_totals(models[REVENUE_MART], models[ORDER_VIEW]),
+    "revenue_totals": lambda models: monitor_revenue_totals(models[REVENUE_MART], _orders_to_add_up(models)),
     "tax_coverage": lambda models: monitor_tax_coverage(models[ORDERS.staged_as], models[TAXES.staged_as]),
 }
 
@@ -158,6 +158,11 @@ def quality_report(
     return summary_rows(spark, [report], REPORT_SCHEMA)
 
 
+def _orders_to_add_up(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Both come from the feeds, not from the mart, and have the same total; the summed rows are fewer."""
+    return models[SUMMED_VIEW if SUMMED_VIEW in models else ORDER_VIEW]
+
+
 def _judge(figures: DataFrame, all_clear: Column, *objections: Column) -> DataFrame:
     """Each objection is a message, or null if it does not apply. The first that applies is reported."""
     objection = F.coalesce(*objections)

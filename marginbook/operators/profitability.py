@@ -1,7 +1,7 @@
 """Revenue and margin reports.
 
-``daily`` is the revenue mart, ``revenue`` the order view, and ``totals`` its summed rows in cents, from
-``revenue.order_totals``. Only ``revenue_in_usd`` converts currencies.
+``daily`` is the revenue mart, ``revenue`` the order view as ``revenue.weighted_revenue`` folds it, and
+``totals`` its summed rows in cents, from ``revenue.order_totals``. Only ``revenue_in_usd`` converts currencies.
 """
 
 from __future__ import annotations
@@ -102,16 +102,16 @@ def revenue_in_usd(revenue: DataFrame, exchange_rates: DataFrame) -> DataFrame:
         .select("currency", every_day("rate_date", "valid_through").alias("rate_date"), "usd_rate")
     )
     rate_date = F.when(F.col("order_date").isNotNull(), F.least("order_date", last_day))
-    rate = F.when(F.col("currency") == DOLLAR, 1).otherwise(F.col("usd_rate"))
+    rate, rows = F.when(F.col("currency") == DOLLAR, 1).otherwise(F.col("usd_rate")), F.col("revenue_rows")
     return (
         _by_month(revenue.withColumn("rate_date", rate_date))
         .join(measure(daily_rates).rows, ["currency", "rate_date"], "left")
         .groupBy(*SEGMENT_MONTH)
         .agg(
-            F.count(rate).alias("converted_rows"),
-            F.count_if(rate.isNull()).alias("unconverted_rows"),
-            total_or_zero(money(F.col("gross_revenue") * rate)).alias("gross_revenue_usd"),
-            total_or_zero(money(F.col("net_revenue") * rate)).alias("net_revenue_usd"),
+            or_zero(F.sum(F.when(rate.isNotNull(), rows))).alias("converted_rows"),
+            or_zero(F.sum(F.when(rate.isNull(), rows))).alias("unconverted_rows"),
+            total_or_zero(money(F.col("gross_revenue") * rate), rows).alias("gross_revenue_usd"),
+            total_or_zero(money(F.col("net_revenue") * rate), rows).alias("net_revenue_usd"),
         )
     )
 

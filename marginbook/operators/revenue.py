@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.frames import add_up
+from marginbook.functions.frames import add_up, stack
 from marginbook.functions.joins import fan_out, lookup
 from marginbook.functions.money import basis_points, from_cents, money, rounded_quotient
 from marginbook.schemas import CANCELLED, COMPLETED, DUTY, REFUNDED, SEGMENT_DAY, VAT, Feeds
@@ -116,6 +116,34 @@ def order_totals(staged: Feeds) -> DataFrame:
     return sum_combinations(lookup(staged.orders, order_costs(staged), ["order_id"]))
 
 
+def summed_order_view(staged: Feeds) -> DataFrame:
+    """``order_totals`` with the amounts as the view has them, in decimals, and the staged ``order_row``."""
+    totals = order_totals(staged._replace(orders=staged.orders.withColumn("order_row", F.struct("*"))))
+    amounts = (*ORDER_AMOUNTS, *JOINED_AMOUNTS, "gross_revenue", "net_revenue")
+    return totals.withColumns({name: from_cents(name) for name in amounts})
+
+
+def weighted_revenue(staged: Feeds) -> DataFrame:
+    """The different gross and net revenues of each order row in the view, and in ``revenue_rows`` how often.
+
+    Shipments of equal cost are one row. A refund's amount matters only to a refunded order, so the refunds
+    of all others are merely counted.
+    """
+
+    def folded(rows: DataFrame, count: str, *amount: str) -> DataFrame:
+        kept = rows.selectExpr("order_id", *amount)
+        return kept.groupBy(*kept.columns).agg(F.count("*").alias(count))
+
+    taxes, refunded = order_tax_totals(staged.taxes), F.col("order_status").eqNullSafe(REFUNDED)
+    shipments = folded(staged.fulfillment, "shipments", "total_fulfillment_cost AS fulfillment_cost")
+    counts, amounts = folded(staged.refunds, "repayments"), folded(staged.refunds, "repayments", "refund_amount")
+    kept = fan_out(staged.orders.where(~refunded), "order_id", [shipments], [taxes, counts])
+    repaid = fan_out(staged.orders.where(refunded), "order_id", [shipments, amounts], [taxes])
+    return with_net_revenue(with_gross_revenue(_with_known_costs(stack([kept, repaid])))).selectExpr(
+        *ORDER_LABELS, "gross_revenue", "net_revenue", "ifnull(shipments, 1) * ifnull(repayments, 1) AS revenue_rows"
+    )
+
+
 def shipment_revenue(staged: Feeds) -> DataFrame:
     """One summed row per order row and shipment, the coarsest grain that has a ``margin``, in basis points."""
     taxes, shipments, repayments = cost_items(staged)

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: one pass, and only sketches of fixed size are shuffled."""
+"""Estimates from mergeable sketches and histograms: one pass, and only these summaries are shuffled."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.frames import stack
+from marginbook.functions.histograms import histogram, percentile
+from marginbook.functions.money import from_cents
 from marginbook.operators.tax import JURISDICTION_MONTH, with_tax_month
 from marginbook.schemas import SEGMENT
 
@@ -39,17 +41,17 @@ def taxed_order_counts(taxes: DataFrame, precision: int = 15) -> DataFrame:
     )
 
 
-def margin_quantiles(
-    revenue: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95), rank_error: float = 0.001
-) -> DataFrame:
-    """Percentiles of the order view's margins per channel and country; each is a margin that occurs."""
-    fractions = [percent / 100 for percent in percentiles]
+def margin_quantiles(by_shipment: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
+    """Percentiles of the order view's margins per channel and country, from ``revenue.shipment_revenue``.
+
+    Margins are whole basis points, so their weighted histogram is small, and its percentiles are exact.
+    """
+    margins = F.array(*(from_cents(percentile("margin", percent)) for percent in percentiles))
     return (
-        revenue.groupBy(*SEGMENT)
-        .agg(
-            F.count("margin_percentage").alias("row_count"),
-            F.percentile_approx("margin_percentage", fractions, ceil(1 / rank_error)).alias("approx_margin"),
-        )
+        histogram(by_shipment, SEGMENT, "margin", weight="revenue_rows")
+        .where(F.col("margin").isNotNull())
+        .groupBy(*SEGMENT)
+        .agg(F.sum("count").alias("row_count"), margins.alias("approx_margin"))
         .withColumn("percentile", F.lit(list(percentiles)))
         .select(*SEGMENT, "row_count", F.inline(F.arrays_zip("percentile", "approx_margin")))
         .select(*SEGMENT, "percentile", "row_count", "approx_margin")

@@ -5,17 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.frames import concurrently, summary_rows
-from marginbook.functions.lineage import cached
-from marginbook.operators import checks
+from marginbook.functions.frames import concurrently, stack, summary_rows
+from marginbook.functions.lineage import cached, checkpoint
+from marginbook.operators import checks, revenue
 from marginbook.schemas import (
     FEEDS,
     FULFILLMENT,
@@ -25,9 +26,11 @@ from marginbook.schemas import (
     REFUNDS,
     REVENUE_MART,
     SEGMENT_DAY,
+    SUMMED_VIEW,
     TAX_MART,
     TAX_TYPES,
     TAXES,
+    Feeds,
 )
 
 log = logging.getLogger(__name__)
@@ -40,7 +43,8 @@ class DataTest:
     """A test of one model. ``find`` gets the model's rows and all models, and returns the violations.
 
     A test that judges each row by itself names the rows it can object to in ``suspects``. All such
-    tests of a model then share one pass over it.
+    tests of a model then share one pass over it. For the order view, ``shows_in_sums`` says that an order
+    row's summed row is suspect whenever one of its rows is, so that other orders need not be listed.
     """
 
     model: str
@@ -49,6 +53,7 @@ class DataTest:
     find: Callable[[DataFrame, Mapping[str, DataFrame]], DataFrame]
     suspects: Callable[[], Column] | None = None
     severity: str | None = None
+    shows_in_sums: bool = False
 
     @property
     def label(self) -> str:
@@ -120,17 +125,23 @@ def sql_test(model: str, name: str, statement: str) -> DataTest:
     return DataTest(model, name, None, find)
 
 
+def _repeated_in_order_view(rows: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
+    if SUMMED_VIEW not in models:
+        return checks.check_unique(rows, "order_id")
+    return models[SUMMED_VIEW].groupBy("order_id").agg(F.sum("revenue_rows").alias("row_count")).where("row_count > 1")
+
+
 # The tests of the order view take longest, so they are started first.
 DECLARED_TESTS = (
-    unique(ORDER_VIEW, "order_id"),
-    not_null(ORDER_VIEW, "order_id"),
-    not_null(ORDER_VIEW, "net_revenue"),
+    DataTest(ORDER_VIEW, "unique", "order_id", _repeated_in_order_view),
+    *(replace(not_null(ORDER_VIEW, column), shows_in_sums=True) for column in ("order_id", "net_revenue")),
     DataTest(
         ORDER_VIEW,
         "order_reconciliation",
         None,
         find=lambda rows, _: checks.check_order_reconciliation(rows),
         suspects=checks.is_unreconciled,
+        shows_in_sums=True,
     ),
     *(test(feed.staged_as, feed.id_column) for feed in FEEDS for test in (unique, not_null)),
     *(not_null(feed.staged_as, "order_id") for feed in (TAXES, FULFILLMENT, REFUNDS)),
@@ -166,21 +177,21 @@ def run_checks(
     if len({test.label for test in tests}) < len(tests):
         raise ValueError("Two tests have the same model, name and column.")
 
-    def run(test: DataTest) -> Outcome:
+    def evaluate(test: DataTest) -> tuple[DataFrame | None, int | None]:
         try:
-            rows = screened[test.model] if test.suspects and test.model in screened else models[test.model]
-            violations = test.find(rows, models)
-            if store:
-                violations = store(violations, test.label)
-            failures = violations.count()
+            violations = test.find(passes.rows_for(test), models)
+            return (store(violations, test.label), None) if store else (violations, violations.count())
         except Exception:
             log.exception("The test %s could not be evaluated.", test.label)
-            return Outcome(test, ERROR, None, None)
-        return Outcome(test, (test.severity or severity) if failures else PASS, failures, violations)
+            return None, None
 
-    with ExitStack() as caches:
-        screened = {model: caches.enter_context(cached(rows)) for model, rows in _suspect_rows(models, tests).items()}
-        return concurrently(spark, run, tests)
+    with _SharedPasses(models, tests) as passes:
+        found = concurrently(spark, evaluate, tests)
+    counts = _row_counts([rows for rows, _ in found]) if store else [count for _, count in found]
+    return [
+        Outcome(test, ERROR if count is None else (test.severity or severity) if count else PASS, count, rows)
+        for test, (rows, _), count in zip(tests, found, counts)
+    ]
 
 
 def all_evaluated(outcomes: list[Outcome]) -> list[Outcome]:
@@ -199,14 +210,38 @@ def grades(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     )
 
 
-def _suspect_rows(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> dict[str, DataFrame]:
-    """For each model with several row-by-row tests, the rows that any of them can object to."""
-    found = {}
-    for model in {test.model for test in tests}:
-        screens = [test.suspects for test in tests if test.model == model and test.suspects]
-        if len(screens) > 1:
-            try:
-                found[model] = models[model].where(reduce(or_, (screen() for screen in screens)))
-            except Exception:
-                log.warning("The tests of %s cannot share a pass and will run separately.", model)
-    return found
+def _row_counts(tables: Sequence[DataFrame | None]) -> list[int | None]:
+    """The rows of each table that there is, counted in one job."""
+    numbered = [rows.selectExpr(f"{number} AS number") for number, rows in enumerate(tables) if rows is not None]
+    counts = dict(stack(numbered).groupBy("number").count().collect()) if numbered else {}
+    return [None if rows is None else counts.get(number, 0) for number, rows in enumerate(tables)]
+
+
+class _SharedPasses(ExitStack):
+    """For each model, the rows that any of its row-by-row tests can object to, found when first needed."""
+
+    def __init__(self, models: Mapping[str, DataFrame], tests: Sequence[DataTest]):
+        super().__init__()
+        self._models, self._tests = models, [test for test in tests if test.suspects]
+        self._locks = {test.model: Lock() for test in tests}
+        self._screened: dict[str, DataFrame] = {}
+
+    def rows_for(self, test: DataTest) -> DataFrame:
+        if not test.suspects:
+            return self._models[test.model]
+        with self._locks[test.model]:
+            if test.model not in self._screened:
+                self._screened[test.model] = self._screen(test.model)
+        return self._screened[test.model]
+
+    def _screen(self, model: str) -> DataFrame:
+        rows, tests = self._models[model], [test for test in self._tests if test.model == model]
+        try:
+            suspect = reduce(or_, (test.suspects() for test in tests))
+            if model == ORDER_VIEW and SUMMED_VIEW in self._models and all(test.shows_in_sums for test in tests):
+                orders = checkpoint(self._models[SUMMED_VIEW].where(suspect).select("order_row.*"))
+                rows = revenue.order_revenue(Feeds(orders, *(self._models[feed.staged_as] for feed in FEEDS[1:])))
+            return self.enter_context(cached(rows.where(suspect))) if len(tests) > 1 else rows
+        except Exception:
+            log.warning("The tests of %s cannot share a pass and will run separately.", model)
+            return rows

@@ -44,7 +44,7 @@ def approx_taxed_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of order margins per channel and country, which averages hide."""
-    return sketches.margin_quantiles(revenue.order_revenue(stage_feeds(Inputs(spark, data_dir).feeds)))
+    return sketches.margin_quantiles(revenue.shipment_revenue(stage_feeds(Inputs(spark, data_dir).feeds)))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.frames import concurrently, report_order, stack
-from marginbook.functions.money import total_or_zero
+from marginbook.functions.money import or_zero, total_or_zero
 from marginbook.operators import revenue, tax
 from marginbook.operators.staging import stage
 from marginbook.plans.loading import load_files
@@ -21,6 +22,7 @@ from marginbook.schemas import (
     REFUNDS,
     REVENUE_MART,
     SEGMENT,
+    SUMMED_VIEW,
     TAX_MART,
     TAXES,
     Feed,
@@ -55,6 +57,7 @@ class Models(Mapping[str, DataFrame]):
         self._inputs = Inputs(warehouse.spark, feeds_dir) if feeds_dir else None
         self._as_of = as_of or datetime.now(UTC)
         self._opened: dict[str, DataFrame] = {}
+        self._opening = RLock()
 
     @classmethod
     def published(cls, warehouse: Warehouse) -> Models:
@@ -78,11 +81,11 @@ class Models(Mapping[str, DataFrame]):
     def describe(self, *names: str) -> DataFrame:
         """One row for each named model, or for all, with its layer, row count and control total."""
         return stack(
-            self[name].agg(
+            self[SUMMED_VIEW if name == ORDER_VIEW else name].agg(
                 F.lit(name).alias("model"),
                 F.lit(layer).alias("layer"),
                 F.lit("table" if layer == MARTS else "view").alias("stored_as"),
-                F.count("*").alias("row_count"),
+                or_zero(F.sum("revenue_rows") if name == ORDER_VIEW else F.count("*")).alias("row_count"),
                 total_or_zero(amount).alias("control_total"),
             )
             for name, (layer, amount) in MODELS.items()
@@ -95,7 +98,9 @@ class Models(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            with self._opening:
+                if name not in self._opened:
+                    self._opened[name] = self._open(name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -109,6 +114,8 @@ class Models(Mapping[str, DataFrame]):
             return self.warehouse.read_published(MARTS, name)
         if name == ORDER_VIEW:
             return revenue.order_revenue(self.staged)
+        if name == SUMMED_VIEW:
+            return revenue.summed_order_view(self.staged)
         feed = {feed.staged_as: feed for feed in FEEDS}[name]
         return stage(feed, self._raw(feed), self._as_of)
 
@@ -130,9 +137,14 @@ def built_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None,
 
 
 def stored_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None, *names: str) -> Models:
-    """The warehouse's models, after building those of the named marts that it does not hold yet."""
-    models = Models(Warehouse(spark, warehouse_dir), data_dir)
-    missing = [name for name in names if not models.warehouse.table(MARTS, name).exists()]
+    """The warehouse's models, after building those of the named marts that it does not hold yet.
+
+    Once a warehouse has a mart, all its models come from that mart's source, and ``data_dir`` is not read.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    held = [name for name in MART_NAMES if warehouse.table(MARTS, name).exists()]
+    models = Models.published(warehouse) if held else Models(warehouse, data_dir)
+    missing = [name for name in names if name not in held]
     return models.build(*missing) if missing else models
 
 

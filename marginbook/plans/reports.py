@@ -36,7 +36,7 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per channel and country in dollars, at the rate in force on each order's date."""
     inputs = Inputs(spark, data_dir)
-    orders = revenue.order_revenue(stage_feeds(inputs.feeds))
+    orders = revenue.weighted_revenue(stage_feeds(inputs.feeds))
     return profitability.revenue_in_usd(orders, inputs.table("exchange_rates"))
 
 

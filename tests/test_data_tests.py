@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from marginbook.operators import checks, suite
-from marginbook.plans import data_tests, models
+from marginbook.plans import data_tests, models, monitoring, nightly
 from marginbook.sources.inputs import Inputs
 from marginbook.sources.warehouse import Warehouse
 from tests.tables import WORKED_EXAMPLE, as_text, write_tables
@@ -72,3 +72,10 @@ def test_clean_and_quarantined_orders_make_up_the_input(spark, sample_dir, awkwa
     clean = Warehouse(spark, str(tmp_path)).read_published("clean", "orders").collect()
     assert Counter(clean + quarantined) == Counter(Inputs(spark, awkward_dir).orders.collect())
     assert len({order.order_id for order in clean}) == len(clean) > 0
+
+
+def test_tests_and_monitors_read_the_source_that_the_marts_were_built_from(spark, sample_dir, tmp_path):
+    log = nightly.nightly_run(spark, sample_dir, str(tmp_path)).where("stage = 'test'").collect()
+    assert monitoring.monitor_revenue_totals(spark, sample_dir, str(tmp_path)).first().difference == 0
+    grades = data_tests.run_data_tests(spark, sample_dir, str(tmp_path)).collect()
+    assert {".".join(filter(None, row[:3])): row.failures for row in grades} == {row.item: row.figure for row in log}

@@ -7,7 +7,7 @@ from pyspark.errors import DateTimeException
 
 from marginbook.operators import profitability, revenue, tax
 from marginbook.operators.staging import stage_feeds, stage_orders
-from marginbook.plans import filings, models, reports
+from marginbook.plans import data_tests, estimates, filings, models, monitoring, reports
 from marginbook.schemas import ORDERS
 from marginbook.sources.inputs import Inputs
 from tests.tables import WORKED_EXAMPLE, as_text, feeds, frame, parse, write_tables
@@ -131,3 +131,37 @@ def test_the_audit_sample_draws_entries_that_reach_a_point(spark):
     bookings = [{"tax_transaction_id": key, "tax_amount": amount} for key, amount in amounts.items()]
     taxes = frame(spark, "tax_transactions", bookings)
     assert sorted(as_text(tax.audit_sample(taxes))) == [",b,0.01,500.00,1", ",d,2000.01,3500.00,3"]
+
+
+def crowded(folder, shipments, refunds, orders=1):
+    """The worked example, in which the first order has so many identical rows."""
+    tables = {
+        "shop_orders": WORKED_EXAMPLE["shop_orders"] + WORKED_EXAMPLE["shop_orders"][:1] * (orders - 1),
+        "fulfillment_costs": WORKED_EXAMPLE["fulfillment_costs"] * shipments,
+        "refunds": parse("refunds", "RF,G1,2024-10-20,1.00") * refunds,
+        "exchange_rates": parse("exchange_rates", "2024-01-01,GBP,1.25"),
+    }
+    return write_tables(folder, WORKED_EXAMPLE | tables)
+
+
+def test_at_default_settings_the_pairs_of_one_order_are_spread_over_tasks(spark, tmp_path):
+    view = models.order_revenue(spark, crowded(tmp_path, 6_000, 6_000))
+    per_task = dict(view.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()).values()
+    assert sum(per_task) == 36_000_005 and max(per_task) < 15_000_000
+
+
+def test_at_default_settings_copies_on_both_sides_are_folded(spark, tmp_path):
+    staged_feeds = stage_feeds(Inputs(spark, crowded(tmp_path, 6_000, 0, orders=6_000)).feeds)
+    assert revenue.shipment_revenue(staged_feeds).count() == 6_005
+
+
+def test_jobs_that_only_add_up_the_view_do_not_list_it(spark, tmp_path):
+    """Listing these pairs would take ninety billion rows."""
+    folder, warehouse, pairs = crowded(tmp_path, 300_000, 300_000), str(tmp_path / "warehouse"), 9 * 10**10
+    described = models.publish_models(spark, folder, warehouse).where("model = 'int_order_revenue'")
+    assert described.first().row_count == pairs + 5
+    assert monitoring.monitor_revenue_totals(spark, folder, warehouse).first().difference == 0
+    assert data_tests.run_data_tests(spark, folder, warehouse).where("failures IS NULL").isEmpty()
+    assert data_tests.check_unique(spark, folder, warehouse).where("repeated_value = 'G1'").first().row_count == pairs
+    assert as_text(estimates.approx_margin_quantiles(spark, folder))[0] == f"amazon,UK,5,{pairs},46.32"
+    assert reports.revenue_in_usd(spark, folder).where("channel = 'amazon'").first().converted_rows == pairs + 2
