@@ -19,6 +19,8 @@ from marginbook.operators import suite
 from marginbook.operators.monitors import FAILED
 from marginbook.plans import (
     audits,
+    cash,
+    catalog,
     data_tests,
     estimates,
     extracts,
@@ -38,7 +40,7 @@ from marginbook.sources.warehouse import Warehouse
 from marginbook.streaming import alerts, ingestion, matching, totals
 
 BATCH_MODULES = (models, nightly, loading, ledgers, data_tests, monitoring, reports, filings, audits, history)
-JOB_MODULES = (*BATCH_MODULES, workings, extracts, estimates, ingestion, totals, alerts, matching)
+JOB_MODULES = (*BATCH_MODULES, cash, catalog, workings, extracts, estimates, ingestion, totals, alerts, matching)
 
 # How the jobs' optional parameters are read from the command line, by their annotations.
 OPTION_TYPES = {"str": str, "str | None": str, "date": date.fromisoformat, "datetime": datetime.fromisoformat}

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from marginbook.functions.frames import stack
 from marginbook.functions.joins import lookup
 from marginbook.functions.money import RECORD_TOLERANCE, money, total, total_or_zero
-from marginbook.functions.sizing import broadcast_if_small
+from marginbook.functions.sizing import broadcast_if_small, measure
 from marginbook.operators.ledgers import itemised_cost
 from marginbook.operators.staging import amount_paid, net_sale
-from marginbook.schemas import CANCELLED, DUTY, FEEDS, HOME_COUNTRY, REFUNDED, VAT, Feeds
+from marginbook.operators.versions import greatest_per_key
+from marginbook.schemas import CANCELLED, DUTY, FEEDS, HOME_COUNTRY, RATE, REFUNDED, VAT, Feeds
 
 
 def channel_fee_audit(latest: DataFrame, channel_rates: DataFrame, tolerance: Decimal = RECORD_TOLERANCE) -> DataFrame:
@@ -67,6 +68,44 @@ def vat_audit(
     )
 
 
+def duty_audit(
+    latest: DataFrame,
+    taxes: DataFrame,
+    declarations: DataFrame,
+    duty_rates: DataFrame,
+    tolerance: Decimal = RECORD_TOLERANCE,
+    home: str = HOME_COUNTRY,
+) -> DataFrame:
+    """Orders whose booked duty is not what the rate in force demands for their last declared kind of goods."""
+    tariff = ["destination_country", "goods_kind"]
+    schedules = duty_rates.groupBy(*tariff).agg(F.collect_set(F.struct("valid_from", "duty_rate")).alias("schedule"))
+    in_force = F.array_max(F.filter("schedule", lambda rate: rate.valid_from <= F.col("order_date")))["duty_rate"]
+    booked = (
+        taxes.where(F.col("tax_type") == DUTY)
+        .groupBy("order_id")
+        .agg(F.count("*").alias("duty_rows"), total("tax_amount").alias("booked_duty"))
+    )
+    declared = greatest_per_key(declarations, "order_id", ["declaration_id", "goods_kind"])
+    orders = latest.join(declared, "order_id", "left").join(booked, "order_id", "left")
+    rate, expected, difference = F.col("duty_rate"), F.col("expected_duty"), F.col("difference")
+    exempt = (F.col("order_status") == CANCELLED) | (rate == 0)
+    compared = (
+        lookup(orders.fillna(0, ["duty_rows", "booked_duty"]), measure(schedules), tariff)
+        .withColumn("duty_rate", F.when(F.col("destination_country") == home, 0).otherwise(in_force).cast(RATE))
+        .withColumn("expected_duty", money(F.when(exempt, 0).otherwise(net_sale() * rate)))
+        .withColumn("difference", money(F.col("booked_duty") - expected))
+    )
+    findings = {
+        "not_assessable": expected.isNull(),
+        "missing": (F.col("duty_rows") == 0) & (expected != 0),
+        "overbooked": difference > tolerance,
+        "underbooked": difference < -tolerance,
+    }
+    return _first_finding(compared, findings).select(
+        "order_id", *tariff, "duty_rate", "duty_rows", "booked_duty", "expected_duty", "difference", "finding"
+    )
+
+
 def refund_audit(latest: DataFrame, refunds: DataFrame, tolerance: Decimal = RECORD_TOLERANCE) -> DataFrame:
     """Order ids on which refunds and orders disagree, seen from either side."""
     repaid = (

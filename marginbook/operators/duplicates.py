@@ -22,9 +22,9 @@ def order_revenue_deduplicated(raw: Feeds) -> DataFrame:
     once = (
         stage_orders(latest_orders(raw.orders))
         .withColumnRenamed("shipping_fee", "shipping_revenue")
-        .join(_counted_once(TAXES, raw.taxes, "total_tax_amount"), "order_id", "left")
-        .join(_counted_once(FULFILLMENT, raw.fulfillment, "fulfillment_cost"), "order_id", "left")
-        .join(_counted_once(REFUNDS, raw.refunds, "refund_amount"), "order_id", "left")
+        .join(counted_once(TAXES, raw.taxes, "total_tax_amount"), "order_id", "left")
+        .join(counted_once(FULFILLMENT, raw.fulfillment, "fulfillment_cost"), "order_id", "left")
+        .join(counted_once(REFUNDS, raw.refunds, "refund_amount"), "order_id", "left")
         .fillna(0, costs)
     )
     reported = (
@@ -68,7 +68,7 @@ def resubmitted_orders(latest: DataFrame, max_gap_days: int = 1) -> DataFrame:
     return lookup(orders, groups, basket_day, "inner").select("order_id", "order_date", "first_order_id", "group_size")
 
 
-def _counted_once(feed: Feed, raw: DataFrame, name: str) -> DataFrame:
+def counted_once(feed: Feed, raw: DataFrame, name: str) -> DataFrame:
     """Each order's sum over the last delivered version of each of the feed's records."""
     kept = greatest_per_key(identified(feed, raw), feed.id_column, ["received_at", feed.amount_column, "order_id"])
     return kept.groupBy("order_id").agg(total(feed.amount_column).alias(name))

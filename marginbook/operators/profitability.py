@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.functions.dates import every_day, month_of
+from marginbook.functions.dates import month_of
 from marginbook.functions.money import from_cents, money, or_zero, percentage, total, total_or_zero, whole_times
-from marginbook.functions.sizing import measure
+from marginbook.operators.exchange import DollarRates
 from marginbook.schemas import CANCELLED, COMPLETED, REFUNDED, SEGMENT
 
 SEGMENT_MONTH = ("order_month", *SEGMENT)
-DOLLAR = "USD"
 
 
 def channel_revenue_trend(daily: DataFrame) -> DataFrame:
@@ -88,24 +87,10 @@ def revenue_bridge(totals: DataFrame) -> DataFrame:
 
 
 def revenue_in_usd(revenue: DataFrame, exchange_rates: DataFrame) -> DataFrame:
-    """Monthly revenue in dollars, each row at the last rate quoted on or before its order date.
-
-    The quotes are carried forward to every calendar day, which makes this an equi-join against a
-    table of currencies times days. Orders after the last quote use the last day of that table.
-    """
-    quotes = exchange_rates.where(F.col("usd_rate").isNotNull())
-    last_day = quotes.agg(F.max("rate_date")).scalar()
-    next_quote = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
-    daily_rates = (
-        quotes.distinct()
-        .withColumn("valid_through", F.coalesce(F.date_sub(next_quote, 1), last_day))
-        .select("currency", every_day("rate_date", "valid_through").alias("rate_date"), "usd_rate")
-    )
-    rate_date = F.when(F.col("order_date").isNotNull(), F.least("order_date", last_day))
-    rate, rows = F.when(F.col("currency") == DOLLAR, 1).otherwise(F.col("usd_rate")), F.col("revenue_rows")
+    """Monthly revenue in dollars, each row at the last rate quoted on or before its order date."""
+    rate, rows = F.col("rate"), F.col("revenue_rows")
     return (
-        _by_month(revenue.withColumn("rate_date", rate_date))
-        .join(measure(daily_rates).rows, ["currency", "rate_date"], "left")
+        _by_month(DollarRates(exchange_rates).add(revenue, "order_date", "rate"))
         .groupBy(*SEGMENT_MONTH)
         .agg(
             or_zero(F.sum(F.when(rate.isNotNull(), rows))).alias("converted_rows"),

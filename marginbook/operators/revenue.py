@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.frames import add_up, stack
 from marginbook.functions.joins import fan_out, lookup
 from marginbook.functions.money import basis_points, from_cents, money, rounded_quotient
-from marginbook.schemas import CANCELLED, COMPLETED, DUTY, REFUNDED, SEGMENT_DAY, VAT, Feeds
+from marginbook.schemas import CANCELLED, COMPLETED, DUTY, MONEY, REFUNDED, SEGMENT_DAY, VAT, Feeds
 
 ORDER_LABELS = ("order_id", *SEGMENT_DAY, "currency", "order_status")
 ORDER_AMOUNTS = ("gross_sale_amount", "discount_amount", "net_sale_amount", "shipping_revenue", "channel_fee")
@@ -79,6 +79,31 @@ def order_revenue(staged: Feeds) -> DataFrame:
     return with_margin(with_net_revenue(with_gross_revenue(costed_orders(staged))))
 
 
+def order_revenue_as_sql(orders: str, taxes: str, fulfillment: str, refunds: str) -> str:
+    """``order_revenue`` as a query over the named relations, for a view that outlives the session.
+
+    A stored query cannot know tomorrow's hot keys, so it leaves skew to adaptive execution.
+    """
+    margin = f"(({SALE} - {COSTS}) * 100000 div nullif({MARGIN_BASE}, 0)) * 0.001"
+    costs = dict(zip(JOINED_AMOUNTS, ("vat", "duty", "tax", "total_fulfillment_cost", "refund_amount")))
+    figures = {"gross_revenue": GROSS_REVENUE, "net_revenue": NET_REVENUE, "margin_percentage": margin}
+    kind = MONEY.simpleString()
+    return f"""
+        WITH levied AS (
+            SELECT order_id, sum(tax_amount) AS tax, sum(tax_amount) FILTER (WHERE tax_type = '{VAT}') AS vat,
+                sum(tax_amount) FILTER (WHERE tax_type = '{DUTY}') AS duty
+            FROM {taxes} GROUP BY order_id
+        ), costed AS (
+            SELECT {", ".join(f"sale.{name}" for name in (*ORDER_LABELS, *ORDER_AMOUNTS))},
+                {", ".join(f"CAST(ifnull({cost}, 0) AS {kind}) AS {name}" for name, cost in costs.items())}
+            FROM (SELECT *, shipping_fee AS shipping_revenue FROM {orders}) sale
+            LEFT JOIN levied ON levied.order_id = sale.order_id
+            LEFT JOIN {fulfillment} shipment ON shipment.order_id = sale.order_id
+            LEFT JOIN {refunds} repayment ON repayment.order_id = sale.order_id
+        )
+        SELECT *, {", ".join(f"CAST({figure} AS {kind}) AS {name}" for name, figure in figures.items())} FROM costed"""
+
+
 def cost_items(staged: Feeds, *labels: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Taxes, shipments and refunds as counts and cents that can be added up per order."""
     keys = ("order_id", *labels)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.dates import run_time
 from marginbook.functions.money import money
-from marginbook.schemas import FULFILLMENT, ORDERS, REFUNDS, TAXES, Feed, Feeds
+from marginbook.schemas import FULFILLMENT, MONEY, ORDERS, REFUNDS, TAXES, Feed, Feeds
+
+NET_SALE = f"CAST(gross_sale_amount - discount_amount AS {MONEY.simpleString()})"
 
 
 def identified(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def identified(feed: Feed, rows: DataFrame) -> DataFrame:
 
 def net_sale() -> Column:
     """What an order's goods sold for after discount."""
-    return money(F.col("gross_sale_amount") - F.col("discount_amount"))
+    return F.expr(NET_SALE)
 
 
 def amount_paid() -> Column:
@@ -33,12 +35,14 @@ def amount_paid() -> Column:
 
 def stage(feed: Feed, raw: DataFrame, as_of: datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Stage any feed. ``as_of`` fixes ``loaded_at``, and ``keep`` names undeclared columns to carry along."""
-    declared = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in feed.schema]
-    typed = identified(feed, raw).selectExpr(*declared, *keep)
-    if feed is ORDERS:
-        negative = F.when(F.col("gross_sale_amount") < 0, 1).otherwise(0)
-        typed = typed.withColumns({"net_sale_amount": net_sale(), "has_negative_amount_flag": negative})
-    return typed.withColumn("loaded_at", run_time(as_of))
+    typed = identified(feed, raw).selectExpr(*_declared(feed), *keep)
+    return typed.selectExpr(*_with_derived(feed)).withColumn("loaded_at", run_time(as_of))
+
+
+def as_sql(feed: Feed, raw: str) -> str:
+    """``stage`` as a query over the named relation, for a view that outlives the session."""
+    typed = f"SELECT {', '.join(_declared(feed))} FROM {raw} WHERE {feed.id_column} IS NOT NULL"
+    return f"SELECT {', '.join(_with_derived(feed))}, current_timestamp() AS loaded_at FROM ({typed})"
 
 
 def stage_orders(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -64,3 +68,12 @@ def stage_refunds(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
 def stage_feeds(raw: Feeds, as_of: datetime | None = None) -> Feeds:
     """All four feeds staged."""
     return raw.map(lambda feed, rows: stage(feed, rows, as_of))
+
+
+def _declared(feed: Feed) -> list[str]:
+    return [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in feed.schema]
+
+
+def _with_derived(feed: Feed) -> list[str]:
+    derived = [f"{NET_SALE} AS net_sale_amount", "if(gross_sale_amount < 0, 1, 0) AS has_negative_amount_flag"]
+    return ["*", *derived] if feed is ORDERS else ["*"]

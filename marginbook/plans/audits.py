@@ -23,6 +23,13 @@ def vat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.vat_audit(latest_orders(inputs.orders), taxes, inputs.table("country_rates"))
 
 
+def duty_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find orders whose booked import duty differs from the rate in force for their destination and goods."""
+    inputs = Inputs(spark, data_dir)
+    tariffs = inputs.table("order_goods"), inputs.table("duty_rates")
+    return audits.duty_audit(latest_orders(inputs.orders), stage_tax_transactions(inputs.taxes), *tariffs)
+
+
 def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile refunds with orders both ways."""
     inputs = Inputs(spark, data_dir)

@@ -28,6 +28,24 @@ VAT_FINDINGS = using(
         GROUP BY ALL""",
 )
 
+DUTY_FINDINGS = using(
+    f"""SELECT *, {cents("booked_duty - expected_duty")} AS difference,
+        CASE WHEN expected_duty ISNULL THEN 'not_assessable' WHEN duty_rows = 0 AND expected_duty <> 0 THEN 'missing'
+            WHEN difference > 0.02 THEN 'overbooked' WHEN difference < -0.02 THEN 'underbooked' END AS finding
+    FROM assessed WHERE finding NOTNULL""",
+    goods="SELECT order_id, arg_max_null(goods_kind, declaration_id) AS goods_kind FROM order_goods GROUP BY ALL",
+    duty="""SELECT order_id, tax_type, tax_amount FROM tax_transactions
+        WHERE tax_transaction_id NOTNULL AND tax_type = 'DUTY'""",
+    rated=f"""SELECT *, if(destination_country = 'US', 0, (
+            SELECT arg_max(tariff.duty_rate, valid_from) FROM duty_rates tariff WHERE valid_from <= order_date
+                AND tariff.destination_country = sale.destination_country AND tariff.goods_kind = goods.goods_kind
+        ))::DECIMAL(9, 4) AS duty_rate FROM ({LATEST}) sale LEFT JOIN goods USING (order_id)""",
+    assessed=f"""SELECT order_id, destination_country, goods_kind, duty_rate, count(tax_type) AS duty_rows,
+            {added("tax_amount")} AS booked_duty,
+            if(order_status = 'cancelled' OR duty_rate = 0, 0, {times(GOODS, "duty_rate")}) AS expected_duty
+        FROM rated LEFT JOIN duty USING (order_id) GROUP BY ALL""",
+)
+
 REFUND_FINDINGS = using(
     f"""SELECT order_id, count(refund_id) AS refund_rows, {added("refund_amount")} AS refunded_amount,
         max({cents(GOODS + " + shipping_fee")}) AS paid_amount,

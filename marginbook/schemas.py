@@ -23,6 +23,9 @@ COMPLETED, REFUNDED, CANCELLED = ORDER_STATUSES = ("completed", "refunded", "can
 VAT, DUTY = TAX_TYPES = ("VAT", "DUTY")
 REFUND_REASONS = ("customer_request", "damaged_product", "wrong_item", "quality_issue")
 
+# The type of the lines of a payout that pay for an order.
+SALE_LINE = "sale"
+
 # Parcels to the home country pay neither duty nor customs clearance.
 HOME_COUNTRY = "US"
 
@@ -178,4 +181,15 @@ INPUT_SCHEMAS = {
     "country_rates": _layout(destination_country=TEXT, currency=TEXT, vat_rate=RATE),
     "channel_rates": _layout(channel=TEXT, fee_rate=RATE),
     "exchange_rates": _layout(rate_date=DATE, currency=TEXT, usd_rate=T.DecimalType(12, 6)),
+    "payouts": _layout(
+        payout_id=T.LongType(),
+        payout_date=DATE,
+        channel=TEXT,
+        currency=TEXT,
+        total_amount=MONEY,
+        lines=T.ArrayType(_layout(order_id=TEXT, line_type=TEXT, amount=MONEY)),
+        received_at=TIME,
+    ),
+    "order_goods": _layout(declaration_id=T.LongType(), order_id=TEXT, goods_kind=TEXT),
+    "duty_rates": _layout(destination_country=TEXT, goods_kind=TEXT, valid_from=DATE, duty_rate=RATE),
 }

@@ -27,6 +27,12 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
     """Rows of an input table. Columns that are left out are null; dates and numbers may be text."""
 
     def typed(value, kind):
+        if value is not None and isinstance(kind, T.ArrayType):
+            return [typed(element, kind.elementType) for element in value]
+        if value is not None and isinstance(kind, T.StructType):
+            return {field.name: typed(value.get(field.name), field.dataType) for field in kind}
+        if isinstance(value, str) and isinstance(kind, T.BooleanType):
+            return value == "true"
         if value is not None and isinstance(kind, T.DecimalType):
             return Decimal(str(value))
         if value is not None and isinstance(kind, T.IntegralType):
@@ -36,8 +42,7 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
         return value
 
     schema = INPUT_SCHEMAS[name]
-    filled = [{"received_at": "2025-01-01", **row} for row in rows]
-    records = [{field.name: typed(row.get(field.name), field.dataType) for field in schema} for row in filled]
+    records = [typed({"received_at": "2025-01-01", **row}, schema) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
@@ -66,8 +71,8 @@ def current_folder(output: Path) -> Path:
 
 
 def saved_report(warehouse: Path, name: str) -> dict:
-    (saved,) = current_folder(warehouse / "reports" / name).glob("*.json")
-    return json.loads(saved.read_text())
+    """A report that consists of exactly one record."""
+    return json.loads("".join(part.read_text() for part in current_folder(warehouse / "reports" / name).glob("*.json")))
 
 
 def parse(name: str, text: str) -> list[dict]:
@@ -76,6 +81,12 @@ def parse(name: str, text: str) -> list[dict]:
     return [{column: value or None for column, value in zip(INPUT_SCHEMAS[name].names, line)} for line in lines]
 
 
+def payout(payout_id: int, day, *sales: tuple | None, **values) -> dict:
+    """A statement in pounds from channel x, with a sale line for each order id and amount."""
+    lines = [sale and {"order_id": sale[0], "line_type": "sale", "amount": sale[1]} for sale in sales]
+    return {"payout_id": payout_id, "payout_date": day, "channel": "x", "currency": "GBP", "lines": lines, **values}
+
+
 def as_text(rows: DataFrame) -> list[str]:
     """The rows as comma-separated lines, with nothing for null."""
     return [",".join("" if value is None else str(value) for value in row) for row in rows.collect()]
@@ -120,6 +131,8 @@ LABELS = {
     "destination_country": ["US"] * 5 + ["UK"] * 4 + ["uk", "", "日本", "a/b=" + "c" * 300],
     "currency": ["USD", "GBP", "GBP", "EUR", "gbp"],
     "order_status": ["completed"] * 7 + ["refunded"] * 3 + ["cancelled", "pending", "Completed"],
+    "line_type": ["sale"] * 5 + ["refund", "adjustment", "Sale"],
+    "goods_kind": ["toys", "toys", "books", "books", " toys", ""],
     "tax_type": ["VAT", "VAT", "VAT", "DUTY", "DUTY", "vat", "LEVY"],
     "refund_reason": ["wrong_item", " Wrong_Item ", "\twrong_item", "qualİty_issue", "", "  ", 'a, "b"\nc'],
 }
@@ -139,6 +152,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             return FIRST_DAY + timedelta(days=random.choice(DELIVERY_DAYS), hours=random.choice([0, 0, 9]))
         if random.random() < 0.06:
             return None
+        if isinstance(field.dataType, T.ArrayType):
+            element = T.StructField("element", field.dataType.elementType)
+            return [value(table, element) for _ in range(random.choice([0, 1, 5, 20]))]
+        if isinstance(field.dataType, T.StructType):
+            return {inner.name: value(table, inner) for inner in field.dataType}
         if field.name == "order_id":
             hot = list(INPUT_SCHEMAS).index(table)
             number = hot if random.random() < 0.3 else random.randrange(70)
@@ -176,13 +194,21 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     ]
     files += [{"feed": "refunds", "csv_text": text} for text in (None, "", "\ufeff", "\r\n\n", 'a,"b\n1,2', ",\n,\n1,")]
     files += [{**files[0], "feed": "gift_cards"}, files[1], {**files[1], "received_at": "2024-12-31"}]
-    return {
+    tables = {
         **{name: with_copies(table) for name, table in tables.items()},
         **RATES,
         "order_intake": [{**row, "order_number": n * 37 % 1009} for n, row in enumerate(rows("order_intake", 300))],
         "exchange_rates": [row for key, row in quotes.items() if None not in key],
         "feed_files": [{**file, "file_name": f"landed/{number}.csv"} for number, file in enumerate(files)],
     }
+    versions = [{**row, "payout_id": number % 40} for number, row in enumerate(rows("payouts", 60))]
+    statements = {(row["payout_id"], row["received_at"]): row for row in versions}
+    tariffs = {tuple(row.values())[:3]: row for row in rows("duty_rates", 80) if None not in row.values()}
+    return tables | {
+        "payouts": with_copies(list(statements.values())),
+        "order_goods": with_copies([{**row, "declaration_id": n} for n, row in enumerate(rows("order_goods", 200))]),
+        "duty_rates": list(tariffs.values()),
+    }
 
 
 ODD_FIELDS = [
