@@ -83,13 +83,13 @@ def fan_out(
         return laned, dealt
 
     joined, _ = salted(0)
-    if multiplied:
-        # Few bytes make many pairs here, so Spark must not judge by size that one task will do.
-        joined = joined.repartition(shuffle_partitions(parent), key, LANE)
     for summary in summaries:
         joined = joined.join(_laned(summary, F.col(key), copied=list(heaviest)), [key, LANE], how)
     for index in range(1, len(sides)):
         child, dealt = salted(index)
+        if multiplied:
+            # Few bytes make many pairs here. Left alone, Spark would do all joins in one task, and one buffer.
+            joined = joined.repartition(shuffle_partitions(parent), key, LANE)
         # A key dealt from this child has child rows, so a lane that got none is no childless parent.
         joined = (
             joined.join(child.withColumn("_found", F.lit(True)), [key, LANE], how)

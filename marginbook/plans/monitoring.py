@@ -8,7 +8,7 @@ from marginbook.operators import anomalies, deliveries, monitors
 from marginbook.operators.staging import stage_orders, stage_tax_transactions
 from marginbook.plans.extracts import stored_revenue_mart
 from marginbook.plans.models import Models, stored_marts
-from marginbook.schemas import ORDER_VIEW, REVENUE_MART
+from marginbook.schemas import REVENUE_MART, SUMMED_VIEW
 from marginbook.sources.inputs import Inputs
 from marginbook.sources.warehouse import Warehouse
 
@@ -52,7 +52,7 @@ def monitor_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_revenue_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Check that gross revenue in the stored mart agrees with that of the order view."""
     models = stored_marts(spark, data_dir, warehouse_dir, REVENUE_MART)
-    return monitors.monitor_revenue_totals(models[REVENUE_MART], models[ORDER_VIEW])
+    return monitors.monitor_revenue_totals(models[REVENUE_MART], models[SUMMED_VIEW])
 
 
 def monitor_tax_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
