@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Order ids share long prefixes and are slow to sort, so join by hashing where partitions prove small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A nightly run generates several hundred classes. With room for all, none is compiled and warmed up twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, so generated code need not look for them over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
