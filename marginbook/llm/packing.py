@@ -1,8 +1,8 @@
 """Best-fit packing of documents into training sequences, by exact-complement hashing.
 
-``cut_pieces`` tokenizes the documents, ``place_pieces`` gives each piece its sequence and offset, and
-``assemble_sequences`` joins the pieces' ids. Pieces are dealt by hash into shards of bounded size, so every
-shard sees the corpus's mix of lengths whatever its order or skew, and no two shards need to talk.
+``pack_documents`` gives the sequences with their token ids. ``cut_pieces`` and ``place_pieces`` give only the plan,
+for which no id need be shuffled. Pieces are dealt by hash into shards of bounded size, so every shard sees
+the corpus's mix of lengths whatever its order or skew, and no two shards need to talk.
 """
 
 from __future__ import annotations
@@ -14,17 +14,22 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from marginbook.functions.lineage import checkpoint
-from marginbook.llm.arrays import as_blobs, bounds_of, ranges, row_numbers
+from marginbook.llm.arrays import as_blobs, as_lists, bounds_of, from_blobs, ranges, row_numbers, run_bounds
 from marginbook.llm.groups import GROUP, groups_needed, hashed_group, map_batches, per_group
 from marginbook.llm.texts import id_and_text, text_slices
 from marginbook.llm.tokenizing import Encoder, read_definition
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
+SEQUENCES = (
+    "sequence_id long, length long, ids binary, "
+    "pieces array<struct<doc_id: long, piece: int, offset: long, length: long>>"
+)
 PLACE = (StructField("sequence_id", LongType()), StructField("offset", LongType()))
 
 # A sequence's id is its shard, followed by so many bits for its number there.
@@ -32,10 +37,34 @@ SEQUENCE_BITS = 32
 
 
 def pack_documents(
-    documents: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer_path: str | None = None
+    documents: DataFrame,
+    capacity: int = 1024,
+    end_id: int = 2,
+    tokenizer_path: str | None = None,
+    pieces_per_shard: int = 20_000,
 ) -> DataFrame:
-    """The training sequences of ``doc_id, text`` rows, as ``assemble_sequences`` gives them."""
-    return assemble_sequences(place_pieces(cut_pieces(documents, capacity, end_id, tokenizer_path), capacity))
+    """The training sequences of ``doc_id, text`` rows; see ``cut_pieces`` for odd rows. Ids are shuffled once.
+
+    Returns ``sequence_id``, ``length``, the ``ids``, and the ``pieces`` by which to mask attention between documents.
+    Shards are sized for one token per byte, the most there can be, so nothing is tokenized just to count it.
+    """
+    most_pieces = id_and_text(documents).agg(F.sum(F.floor(F.octet_length("text") / capacity) + 1)).first()[0]
+    shards = groups_needed(most_pieces, pieces_per_shard)
+
+    def assemble(shard: pa.Table) -> dict:
+        pieces = _placed(shard, capacity)
+        sequences, (tokens, bounds) = pieces["sequence_id"].to_numpy(), from_blobs(pieces["ids"], np.uint32)
+        runs = run_bounds(sequences)
+        records = pieces.select(["doc_id", "piece", "offset", "length"]).to_struct_array().combine_chunks()
+        return {
+            "sequence_id": sequences[runs[:-1]],
+            "length": np.diff(bounds[runs]),
+            "ids": as_blobs(bounds[runs], tokens),
+            "pieces": as_lists(runs, records),
+        }
+
+    dealt = _dealt(cut_pieces(documents, capacity, end_id, tokenizer_path), shards)
+    return per_group(dealt, shards, assemble, SEQUENCES)
 
 
 def cut_pieces(
@@ -68,27 +97,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024, pieces_per_shard: int
     """
     kept = checkpoint(pieces.drop(*(field.name for field in PLACE)))
     shards = groups_needed(kept.count(), pieces_per_shard)
-
-    def place(shard: pa.Table) -> pa.Table:
-        rows = pa.Table.from_struct_array(shard["row"]).sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-        sequences, offsets = pack_lengths(rows["length"].fill_null(0).to_numpy(), capacity)
-        numbered = sequences + (shard[GROUP][0].as_py() << SEQUENCE_BITS)
-        return rows.append_column("sequence_id", pa.array(numbered)).append_column("offset", pa.array(offsets))
-
-    dealt = kept.select(hashed_group(shards, "doc_id", "piece", "length"), F.struct("*").alias("row"))
-    return per_group(dealt, shards, place, StructType([*kept.schema, *PLACE]))
-
-
-def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``length``, its ``ids``, and its ``pieces`` for masking attention between them."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
-    grouped = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
-    return grouped.select(
-        "sequence_id",
-        "length",
-        F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
-        F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part.ids)).alias("ids"),
-    )
+    schema = StructType([*kept.schema, *PLACE])
+    return per_group(_dealt(kept, shards), shards, lambda shard: _placed(shard, capacity), schema)
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,6 +190,21 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return layouts
 
 
+def _dealt(pieces: DataFrame, shards: int) -> DataFrame:
+    return pieces.select(hashed_group(shards, "doc_id", "piece", "length"), F.struct("*").alias("row"))
+
+
+def _placed(shard: pa.Table, capacity: int) -> pa.Table:
+    """A shard's pieces with their sequences and offsets, and in that order."""
+    rows = pa.Table.from_struct_array(shard["row"])
+    by_id = pc.sort_indices(rows, [("doc_id", "ascending"), ("piece", "ascending")]).to_numpy()
+    sequences, offsets = pack_lengths(rows["length"].fill_null(0).to_numpy()[by_id], capacity)
+    by_place = np.lexsort((offsets, sequences))
+    numbered = sequences[by_place] + (shard[GROUP][0].as_py() << SEQUENCE_BITS)
+    placed = rows.take(by_id[by_place]).append_column("sequence_id", pa.array(numbered))
+    return placed.append_column("offset", pa.array(offsets[by_place]))
+
+
 def _layouts(lengths: np.ndarray, capacity: int, fillers: int) -> list[Sequence[int]]:
     stock = Stock(lengths, capacity)
     return [*stock.exact_fills(fillers), *best_fit(stock.remaining(), capacity)]

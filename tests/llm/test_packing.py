@@ -85,9 +85,8 @@ def test_many_short_pieces_pack_within_a_thousandth_of_the_bound():
 
 def test_sequences_give_back_every_document(spark, tokenizer):
     texts = [*ODD_TEXTS, prose(1, 30_000), " a" * 63, " a" * 64, *(prose(seed, seed % 40) for seed in range(200))]
-    placed = packing.place_pieces(packing.cut_pieces(documents(spark, texts), 64), 64, pieces_per_shard=300)
     pieces = defaultdict(dict)
-    for sequence in packing.assemble_sequences(placed).collect():
+    for sequence in packing.pack_documents(documents(spark, texts), 64, pieces_per_shard=500).collect():
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
         assert len(ids) == sequence.length <= 64
         for part in sequence.pieces:
@@ -111,6 +110,11 @@ def test_the_plan_has_checksums_and_places_repeated_and_nameless_rows(spark, tok
     assert len({row.sequence_id for row in plan}) == 2 and sorted(row.offset for row in plan) == [0, 0, 477, 478, 479]
 
 
+def test_repeated_and_nameless_rows_are_each_packed(spark):
+    (sequence,) = packing.pack_documents(documents(spark, [None], [(0, None), (None, "")])).collect()
+    assert [part.doc_id for part in sequence.pieces] == [0, 0, None] and sequence.ids == b"\x02\0\0\0" * 3
+
+
 def test_placing_keeps_other_columns_and_replaces_earlier_places(spark):
     pieces = table(spark, [(1, 0, 6, -1), (2, 0, 4, -1)], "doc_id long, piece int, length long, offset long")
     placed = by_id(packing.place_pieces(pieces, 10))
