@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``: a session, all that the stage before it kept, and the data folder.
 All but the last return the columns of ``docs``, further ones included. No rows give no rows. The filters decide
@@ -16,8 +16,9 @@ from marginbook.functions.lineage import shared_folder
 from marginbook.functions.sizing import measure
 from marginbook.llm.contamination import find_contamination
 from marginbook.llm.jaccard import similar_components
-from marginbook.llm.jobs import plan_sequences, predict_languages, read_table
+from marginbook.llm.jobs import predict_languages, read_table
 from marginbook.llm.language import UNDETERMINED
+from marginbook.llm.packing import pack_documents
 from marginbook.llm.secret_scan import redact_secrets
 from marginbook.sources.folders import Folder
 
@@ -53,8 +54,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 1,024 tokens. A null text counts as empty."""
-    return plan_sequences(docs)
+    """Tokenize every row and pack the ids into sequences of 1,024. A null text counts as empty."""
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -70,8 +71,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the last one's result.
 
     Each result is written as Parquet to a new folder below ``spark.checkpoint.dir`` and read back, so a lost
-    executor never costs more than a part of one stage. The final documents stay there beside the plan that
-    refers to them; the tables before them are removed once they have been used.
+    executor never costs more than a part of one stage. The final documents stay there beside the sequences
+    that refer to them; the tables before them are removed once they have been used.
     """
     folder = Folder(spark, f"{shared_folder(spark)}/corpus-{uuid4().hex}")
     docs, written = read_table(spark, sf_dir, "documents"), []
