@@ -79,7 +79,8 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = F.transform("removed", lambda span: F.concat_ws(":", span.start, span.end))
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        (F.col("n_removed") > 0).alias("has_repeats"),
+        (F.col("n_shared") > 0).alias("has_repeats"),
+        "n_shared",
         "n_removed",
         F.array_join(spans, ",").alias("removed_spans"),
         "text",

@@ -99,7 +99,7 @@ def _scores(token: Column, symbols: Column, encoding: Column) -> Column:
     centred = F.transform(F.split(token, ""), lambda symbol: F.instr(encoding.alphabet, symbol) - (size + 1) / 2)
 
     def neighbour_products(ranks: Column) -> Column:
-        return F.zip_with(F.slice(ranks, 1, length - 1), F.slice(ranks, 2, length - 1), lambda one, next: one * next)
+        return F.zip_with(F.slice(ranks, 1, length - 1), F.slice(ranks, 2, length - 1), lambda one, two: one * two)
 
     def scores(products: Column) -> Column:
         pairs, crossings = F.size(products), F.size(F.filter(products, lambda product: product < 0))

@@ -28,41 +28,39 @@ GEAR, GEAR_WINDOW = scramble(np.arange(256)).astype(np.uint16), 16
 def remove_repeated_passages(documents: DataFrame, min_chars: int = 128, reach: int = 16) -> DataFrame:
     """Cut from each ``doc_id, text`` row what a document with a smaller id already holds.
 
-    Returns ``doc_id``, the remaining ``text``, the ``removed`` spans in code points of the original, and their
-    total as ``n_removed``. A run of repeated chunks goes if it has ``min_chars``, so common phrases stay. A
-    chunk or so at either end of a passage stays too, as its cuts depend on the text around it.
+    Returns ``doc_id``, the remaining ``text``, the spans that are ``shared`` with any other document and those that
+    were ``removed``, in code points of the original, and their totals ``n_shared`` and ``n_removed``. A run of
+    repeated chunks counts if it has ``min_chars``, so common phrases stay. A chunk or so at either end of a
+    passage stays too, as its cuts depend on the text around it.
 
     Repeats within one document stay. A null or empty text, and a row without an id, is returned unchanged.
     Every row is returned, repeated ones too, and rows with one id take nothing from each other.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_version())
     passages = measure(repeated_passages(documents, min_chars, reach)).rows
-    removed = F.coalesce("removed", F.array())
+    spans = {name: F.coalesce(name, F.array()) for name in ("shared", "removed")}
     return rows.join(passages, ["doc_id", "version"], "left").select(
         "doc_id",
-        replace_spans(F.col("text"), removed, "").alias("text"),
-        removed.alias("removed"),
-        F.aggregate(removed, F.lit(0).cast("long"), lambda sum, span: sum + span.end - span.start).alias("n_removed"),
+        replace_spans(F.col("text"), spans["removed"], "").alias("text"),
+        *(found.alias(name) for name, found in spans.items()),
+        *(_total_length(found).alias(f"n_{name}") for name, found in spans.items()),
     )
 
 
 def repeated_passages(documents: DataFrame, min_chars: int = 128, reach: int = 16) -> DataFrame:
-    """``doc_id, version, removed`` for the texts that lose something."""
+    """``doc_id, version, shared, removed`` for the texts that share a passage with another."""
     chunks = content_chunks(documents.where(F.col("doc_id").isNotNull()), reach)
     holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
     # Read from a checkpoint, this side is shuffled anew, which lets Spark split the partition of a hot digest.
     shared = checkpoint(holders.where("keeper < last").drop("last"))
-    repeats = chunks.join(shared, "digest").where("doc_id > keeper")
-    edges = repeats.groupBy("doc_id", "version").agg(
-        F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends")
-    )
-    runs = F.zip_with(
-        F.sort_array(F.array_except("starts", "ends")),
-        F.sort_array(F.array_except("ends", "starts")),
-        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
-    )
-    long_runs = F.filter(runs, lambda run: run.end - run.start >= min_chars)
-    return edges.select("doc_id", "version", long_runs.alias("removed")).where(F.size("removed") > 0)
+    repeat = F.struct("start", "end", (F.col("doc_id") > F.col("keeper")).alias("is_later"))
+    texts = chunks.join(shared, "digest").groupBy("doc_id", "version").agg(F.collect_list(repeat).alias("repeats"))
+    return texts.select(
+        "doc_id",
+        "version",
+        _long_runs(F.col("repeats"), min_chars).alias("shared"),
+        _long_runs(F.filter("repeats", lambda chunk: chunk.is_later), min_chars).alias("removed"),
+    ).where(F.size("shared") > 0)
 
 
 def content_chunks(documents: DataFrame, reach: int = 16) -> DataFrame:
@@ -119,3 +117,18 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
         hashes[window:] += hashes[:-window] << window
         window *= 2
     return hashes
+
+
+def _long_runs(chunks: Column, min_chars: int) -> Column:
+    """A run starts where one of the chunks starts and none ends, and ends where the opposite holds."""
+    starts, ends = chunks.getField("start"), chunks.getField("end")
+    runs = F.zip_with(
+        F.sort_array(F.array_except(starts, ends)),
+        F.sort_array(F.array_except(ends, starts)),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+    )
+    return F.filter(runs, lambda run: run.end - run.start >= min_chars)
+
+
+def _total_length(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)

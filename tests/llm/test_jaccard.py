@@ -84,7 +84,8 @@ def test_families_and_chains_around_the_threshold_across_many_shards(large_spark
 def test_the_threshold_itself_short_odd_and_very_long_texts(spark):
     long = words(5, 200_000)
     texts = ["a b c d e f g h", "A  B\tC\nD E F G", "q r s t u v w", "q r s t u v", "two words", "words two", "É", "é"]
-    components = assert_exact(spark, [*texts, *ODD_TEXTS * 2, " ".join(long), " ".join(long[20_000:]), prose(5, 99_000)])
+    texts += [*ODD_TEXTS * 2, " ".join(long), " ".join(long[20_000:]), prose(5, 99_000)]
+    components = assert_exact(spark, texts)
     assert components[:8] == [0, 0, 2, 3, 4, 5, 6, 7] and components[-3:] == [26, 26, 28]
 
 

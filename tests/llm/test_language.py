@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from marginbook.llm import jobs, language
 from marginbook.llm.chains import Posterior
 from marginbook.llm.training import held_out
-from tests.llm.corpus import by_id, documents, prose, table
+from tests.llm.corpus import documents, prose, table
 
 # Invented languages whose alphabets overlap.
 ALPHABETS = {"aa": "aeiklmnst", "bb": "aeoudgnrßü", "cc": "eiouéçpqrs"}
 LABELLED = "doc_id long, text string, lang string"
-EXAMPLES = [(seed, prose(seed, 60, ALPHABETS[name]), name) for seed, name in zip(range(120), itertools.cycle(ALPHABETS))]
+EXAMPLES = [(seed, prose(seed, 60, ALPHABETS[name]), name) for seed, name in enumerate([*ALPHABETS] * 40)]
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +69,8 @@ def test_a_very_long_text_is_judged_by_all_of_it(spark, field):
 
 def test_only_texts_without_a_letter_are_undetermined(spark, field):
     letterless, lettered = [None, "", " ", "12 + 3", "— … 😀 ²"], ["x", "日本語", "É", "x" * 5_000]
-    rows = language.identify_languages(documents(spark, letterless + lettered, [(0, None), (None, "")]), field).collect()
+    corpus = documents(spark, letterless + lettered, [(0, None), (None, "")])
+    rows = language.identify_languages(corpus, field).collect()
     assert len(rows) == 11
     for row in rows:
         if (row.doc_id or 0) < len(letterless):

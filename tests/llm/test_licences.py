@@ -9,7 +9,7 @@ from marginbook.llm.licence_templates import NOTICES, TEMPLATES, Template
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plain_words, prose, store
 
 NAMES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-FRAGMENTS = ["GNU General", "public", "License", "license", "licenses", "Apache", "MIT", "CC", "by", "BY-NC", "émit", "x"]
+FRAGMENTS = ["GNU General", *"public License license licenses Apache MIT CC by BY-NC émit x".split()]
 
 
 def test_family_names_are_found_wherever_their_words_stand_in_a_row(spark, tmp_path):

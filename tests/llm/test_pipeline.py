@@ -1,7 +1,7 @@
 import pytest
 
 import corpus_pipeline
-from marginbook.llm import jobs
+from marginbook.llm import jobs, packing
 from tests.llm.corpus import prose, store, table
 
 DOCUMENTS, ITEMS = "doc_id long, text string, lang string, source string, n_chars long", "item_id long, text string"
@@ -52,7 +52,7 @@ def test_each_stage_takes_odd_rows_and_removes_only_its_own_cases(large_spark, f
 
 def test_the_run_packs_what_all_stages_kept(spark, folder):
     kept = table(spark, rows_of([*CLEAN.items(), (60, f"{prose(60, 40)} [SECRET] end")]), DOCUMENTS)
-    assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(jobs.plan_sequences(kept).collect())
+    assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(packing.pack_documents(kept).collect())
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):

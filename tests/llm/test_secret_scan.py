@@ -14,7 +14,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, physical_plan, prose,
 
 FRAGMENTS = [
     *("token", "PassWord", "passwd", "api_key", "APIKEY", "secret", "ſecret", "toKen", "token=", "secret: "),
-    *("=", ":", " ", " ", '"', "'", "\n", "é", "😀", "abc", "x.y-z+1", "AKIA", "ABCDEFGH12", "0123456789ab", "deadbeef" * 2),
+    *("=", ":", " ", " ", '"', "'", "\n", "é", "😀", "abc", "x.y-z+1"),
+    *("AKIA", "ABCDEFGH12", "0123456789ab", "deadbeef" * 2),
 ]
 ORDINARY = [
     "internationalization",

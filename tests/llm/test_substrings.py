@@ -53,6 +53,7 @@ def test_planted_passages_go_from_all_but_their_first_document(large_spark):
     rows = by_id(substrings.remove_repeated_passages(documents(large_spark, texts)))
     assert [rows[doc_id].text for doc_id in range(len(texts))] == list(brute_force(texts))
     assert [doc_id for doc_id in sorted(rows) if rows[doc_id].removed] == list(range(20, 120))
+    assert [doc_id for doc_id in sorted(rows) if rows[doc_id].n_shared] == list(range(120))
     for doc_id in range(20, 120):
         ((start, end),) = rows[doc_id].removed
         assert texts[doc_id][start:end].strip() in passages[doc_id % 20] and rows[doc_id].n_removed == end - start
