@@ -40,7 +40,8 @@ AGED_RECEIVABLES = using(
     paid=f"SELECT order_id AS paid_id, payout_date, amount FROM ({PAYOUT_LINES}) WHERE line_type = 'sale'",
     ends=f"""SELECT last_day(unnest(generate_series({month("min(order_date)")}, max(order_date), INTERVAL 1 MONTH)))
         AS month_end FROM owed""",
-    balances="""SELECT month_end, order_id, order_date, channel, currency, max(claim) - ifnull(sum(amount), 0) AS balance
+    balances="""SELECT month_end, order_id, order_date, channel, currency,
+            max(claim) - ifnull(sum(amount), 0) AS balance
         FROM owed JOIN ends ON month_end >= order_date
         LEFT JOIN paid ON paid_id = order_id AND payout_date <= month_end GROUP BY ALL""",
 )

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
-from marginbook.functions.frames import stack
 from marginbook.functions.sizing import spread_over_cores
 from marginbook.schemas import DATE, FEEDS, TEXT, Feed
 
