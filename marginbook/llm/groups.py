@@ -30,8 +30,7 @@ def map_batches(
 
     def work_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        _release_memory()
 
     return rows.mapInArrow(work_and_release, schema)
 
@@ -50,6 +49,16 @@ def per_group(
     rows: DataFrame, count: int, work: Callable[[pa.Table], dict | pa.Table], schema: str | StructType
 ) -> DataFrame:
     """Apply ``work`` to the rows of each ``GROUP``, a number below ``count``. Tasks get equally many groups."""
+
+    def release_and_work(group: pa.Table) -> pa.Table:
+        _release_memory()
+        return pa.table(work(group))
+
     tasks = min(count, shuffle_partitions(rows))
     dealt = rows.withColumn("task", (F.col(GROUP) % tasks).cast("int")).repartitionById(tasks, "task")
-    return dealt.groupBy("task", GROUP).applyInArrow(lambda table: pa.table(work(table)), schema)
+    return dealt.groupBy("task", GROUP).applyInArrow(release_and_work, schema)
+
+
+def _release_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -41,7 +41,7 @@ def pack_documents(
     capacity: int = 1024,
     end_id: int = 2,
     tokenizer_path: str | None = None,
-    pieces_per_shard: int = 20_000,
+    pieces_per_shard: int = 8_000,
 ) -> DataFrame:
     """The training sequences of ``doc_id, text`` rows; see ``cut_pieces`` for odd rows. Ids are shuffled once.
 
