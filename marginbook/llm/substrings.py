@@ -33,7 +33,8 @@ def remove_repeated_passages(documents: DataFrame, min_chars: int = 128, reach:
     repeated chunks counts if it has ``min_chars``, so common phrases stay. A chunk or so at either end of a
     passage stays too, as its cuts depend on the text around it.
 
-    Repeats within one document stay. A null or empty text, and a row without an id, is returned unchanged.
+    Repeats within one document stay. So does a run of one short word, which has no cuts, unless another
+    document has it at the same length. A null or empty text, and a row without an id, is returned unchanged.
     Every row is returned, repeated ones too, and rows with one id take nothing from each other.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_version())
