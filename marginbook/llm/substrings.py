@@ -10,12 +10,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.lineage import checkpoint
 from marginbook.functions.sizing import measure
-from marginbook.llm.arrays import from_blobs, scramble
+from marginbook.llm.arrays import from_blobs, run_bounds, scramble
 from marginbook.llm.columns import replace_spans
 from marginbook.llm.texts import hash_pieces, map_texts, text_version, text_versions
 
@@ -33,8 +33,8 @@ def remove_repeated_passages(documents: DataFrame, min_chars: int = 128, reach:
     repeated chunks counts if it has ``min_chars``, so common phrases stay. A chunk or so at either end of a
     passage stays too, as its cuts depend on the text around it.
 
-    Repeats within one document stay. So does a run of one short word, which has no cuts, unless another
-    document has it at the same length. A null or empty text, and a row without an id, is returned unchanged.
+    Repeats within one document stay. A word or two said over and over goes at any length, if an earlier document
+    has ``min_chars`` of it. A null or empty text, and a row without an id, is returned unchanged.
     Every row is returned, repeated ones too, and rows with one id take nothing from each other.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_version())
@@ -50,7 +50,7 @@ def remove_repeated_passages(documents: DataFrame, min_chars: int = 128, reach:
 
 def repeated_passages(documents: DataFrame, min_chars: int = 128, reach: int = 16) -> DataFrame:
     """``doc_id, version, shared, removed`` for the texts that share a passage with another."""
-    chunks = content_chunks(documents.where(F.col("doc_id").isNotNull()), reach)
+    chunks = content_chunks(documents.where(F.col("doc_id").isNotNull()), min_chars, reach)
     holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
     # Read from a checkpoint, this side is shuffled anew, which lets Spark split the partition of a hot digest.
     shared = checkpoint(holders.where("keeper < last").drop("last"))
@@ -64,8 +64,12 @@ def repeated_passages(documents: DataFrame, min_chars: int = 128, reach: int = 1
     ).where(F.size("shared") > 0)
 
 
-def content_chunks(documents: DataFrame, reach: int = 16) -> DataFrame:
-    """The chunks that tile each text, about twice ``reach`` bytes each, with their bounds in code points."""
+def content_chunks(documents: DataFrame, min_chars: int = 128, reach: int = 16) -> DataFrame:
+    """The chunks that tile each text, about twice ``reach`` bytes each, with their bounds in code points.
+
+    Equal chunks in a row are one. From ``min_chars`` on its digest no longer depends on their number, since such
+    a row holds every passage of that length that a longer one does.
+    """
     if reach < 4:
         raise ValueError("The reach must be at least 4 bytes, the length of the longest character.")
 
@@ -75,10 +79,13 @@ def content_chunks(documents: DataFrame, reach: int = 16) -> DataFrame:
         owner = np.searchsorted(bounds, cuts[:-1], "right") - 1
         continuations = np.flatnonzero((data & 0xC0) == 0x80)
         cut_chars, bound_chars = (places - np.searchsorted(continuations, places) for places in (cuts, bounds))
+        digests = hash_pieces(data, cuts)
+        runs = run_bounds(owner, digests)
+        owner, digests, cut_chars = owner[runs[:-1]], digests[runs[:-1]], cut_chars[runs]
         return {
             "doc_id": ids.take(owner),
             "version": text_versions(texts)[owner],
-            "digest": hash_pieces(data, cuts).view(np.int64),
+            "digest": (digests ^ scramble(np.minimum(np.diff(cut_chars), min_chars))).view(np.int64),
             "start": (cut_chars[:-1] - bound_chars[owner]).astype(np.int32),
             "end": (cut_chars[1:] - bound_chars[owner]).astype(np.int32),
         }
@@ -89,8 +96,9 @@ def content_chunks(documents: DataFrame, reach: int = 16) -> DataFrame:
 def cut_points(texts: pa.Array, reach: int) -> np.ndarray:
     """Offsets into the texts' bytes at which the hash is the lowest within ``reach`` on either side.
 
-    The start of a word beats any other place, and the inside of a character loses to all. Blanks between
-    the texts keep a text's cuts independent of its neighbours.
+    The start of a word beats any other place, and the inside of a character loses to all. Places that tie are
+    all cut, so periodic text falls into its periods. Blanks between the texts keep a text's cuts independent of
+    its neighbours.
     """
     margin = reach + GEAR_WINDOW
     data, bounds = from_blobs(pc.binary_join_element_wise(" " * margin, texts, " " * margin, ""))
@@ -104,7 +112,7 @@ def cut_points(texts: pa.Array, reach: int) -> np.ndarray:
         step = min(width, reach - width)
         lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
     middle = rank[reach:-reach]
-    cuts = reach + np.flatnonzero((middle < lowest[: -reach - 1]) & (middle <= lowest[reach + 1 :]))
+    cuts = reach + np.flatnonzero((middle <= lowest[: -reach - 1]) & (middle <= lowest[reach + 1 :]))
 
     owner = np.searchsorted(bounds, cuts, "right") - 1
     inside = (cuts > bounds[owner] + margin) & (cuts < bounds[owner + 1] - margin)

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from marginbook.llm import substrings
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -10,19 +11,25 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 ACCENTED = "aeiouéßñ日😀klmnrst"
 
 
-def chunks_of(text):
+def periods_and_chunks(text):
     data = (text or "").encode()
     cuts = [0, *substrings.cut_points(pa.array([text or ""]), 16), len(data)]
-    return [data[start:end].decode() for start, end in itertools.pairwise(cuts) if start < end]
+    pieces = [data[start:end].decode() for start, end in itertools.pairwise(cuts) if start < end]
+    return [(period, "".join(run)) for period, run in itertools.groupby(pieces)]
+
+
+def chunks_of(text):
+    return [chunk for _, chunk in periods_and_chunks(text)]
 
 
 def brute_force(texts, min_chars=128):
     earlier = set()
     for text in texts:
-        chunks = chunks_of(text)
-        runs = [(seen, "".join(run)) for seen, run in itertools.groupby(chunks, earlier.__contains__)]
+        chunks = [((period, min(len(chunk), min_chars)), chunk) for period, chunk in periods_and_chunks(text)]
+        by_novelty = itertools.groupby(chunks, lambda keyed: keyed[0] in earlier)
+        runs = [(seen, "".join(chunk for _, chunk in run)) for seen, run in by_novelty]
         yield text and "".join(run for seen, run in runs if not (seen and len(run) >= min_chars))
-        earlier.update(chunks)
+        earlier.update(key for key, _ in chunks)
 
 
 def test_doubling_gives_the_rolling_gear_hash():
@@ -67,6 +74,16 @@ def test_copies_long_texts_and_repeats_within_a_document(spark):
     assert (rows[0].n_removed, rows[1].text, rows[3].n_removed) == (0, "", 0) and rows[2].n_removed > 1_800
 
 
+@pytest.mark.parametrize("period", ["spam ", "buy now ", "é😀日本語", "-----"])
+def test_a_periodic_passage_goes_whatever_its_length_in_the_earlier_document(spark, period):
+    texts = [f"{prose(times, 40)} {period * times} {prose(times + 1, 40)}" for times in (12, 80, 51, 20_000)]
+    rows = by_id(substrings.remove_repeated_passages(documents(spark, texts)))
+    assert [bool(rows[doc_id].shared) for doc_id in range(4)] == [False, True, True, True]
+    assert [rows[doc_id].text for doc_id in (0, 1)] == texts[:2]
+    assert all(rows[doc_id].text.count(period) <= 12 for doc_id in (2, 3))
+    assert substrings.content_chunks(documents(spark, [period * 100_000])).count() < 10
+
+
 def test_repeated_and_nameless_rows_are_all_returned(spark):
     text, other = prose(1, 80), prose(2, 80)
     rows = documents(spark, [text, text], [(0, text), (1, text), (1, other), (None, text)])
