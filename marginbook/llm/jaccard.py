@@ -7,11 +7,14 @@
 4. Two linked documents share a list among the rarest of each. Where such a list still spans components,
    its holders outside the largest one visit the other holders' shards and search there. No link is lost.
 
-Pairs are never listed: a search returns one link for each component that it absorbs.
+Pairs are never listed: a search returns one link for each component that it absorbs, or one count for each set.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,7 +27,7 @@ from marginbook.functions.sizing import measure
 from marginbook.llm.arrays import bounds_of
 from marginbook.llm.components import LINKS, connected_components
 from marginbook.llm.groups import GROUP, per_group
-from marginbook.llm.occurrence_search import connect
+from marginbook.llm.occurrence_search import connect, count_partners
 from marginbook.llm.shingles import private_shingles, set_digests, shingle_sets
 from marginbook.llm.texts import id_and_text, text_version
 
@@ -34,8 +37,18 @@ PRIVATE_MARGIN = 1.8
 SHARD_OVERLAP = 1 / 16
 
 
+class ShardedSets(NamedTuple):
+    """The ``sets`` that may link, the ``rarest`` lists of each, and their ``homes`` among so many ``shards``."""
+
+    sets: DataFrame
+    rarest: DataFrame
+    homes: DataFrame
+    shards: int
+    shard_shingles: int
+
+
 def similar_components(
-    documents: DataFrame, width: int = 5, percent: int = 75, shard_shingles: int = 2**19
+    documents: DataFrame, width: int = 5, percent: int = 75, shard_shingles: int = 2**19, count_links: bool = False
 ) -> DataFrame:
     """For ``doc_id, text`` rows: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id reached by links.
 
@@ -43,6 +56,9 @@ def similar_components(
     are compared by 64-bit hash. A text of fewer words is one shingle, and one that is null or has none links
     with nothing. Texts of any length are read whole. Rows without an id are left out. Of rows with one id, the
     one with the most shingles stands for all. No rows give none.
+
+    ``count_links`` adds ``n_links``, the exact number of other documents that each links with. Exact copies add
+    nothing to its cost, but every link between different sets has to be found, which components alone never need.
     """
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be from 1 to 100 percent.")
@@ -53,11 +69,14 @@ def similar_components(
     first = F.min(F.struct("doc_id", "version", "n_shingles", "repeated")).alias("first")
     distinct = checkpoint(profiles.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
 
-    merged = _link(_linkable_sets(texts, distinct, width, percent), percent, shard_shingles)
-    classes = checkpoint(_with_component(distinct, merged).select("digest", "component"))
-    return profiles.join(classes, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    sharded = _shard(_linkable_sets(texts, distinct, width, percent), percent, shard_shingles)
+    classes = _with_component(distinct.select("digest", "doc_id"), _link(sharded, percent))
+    columns = ["doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")]
+    if count_links:
+        classes = checkpoint(classes.join(profiles.groupBy("digest").agg(F.count("*").alias("copies")), "digest"))
+        classes = classes.join(_partners(sharded, classes.select("doc_id", "copies"), percent), "doc_id", "left")
+        columns.append((F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")).alias("n_links"))
+    return profiles.join(checkpoint(classes.drop("doc_id")), "digest", "left").select(*columns)
 
 
 def _linkable_sets(texts: DataFrame, distinct: DataFrame, width: int, percent: int) -> DataFrame:
@@ -71,11 +90,15 @@ def _linkable_sets(texts: DataFrame, distinct: DataFrame, width: int, percent: i
     return checkpoint(sets.dropDuplicates(["doc_id"]) if any_repeated else sets)
 
 
-def _link(sets: DataFrame, percent: int, shard_shingles: int) -> DataFrame:
-    """``node, parent`` for every set that reaches a smaller id."""
+def _shard(sets: DataFrame, percent: int, shard_shingles: int) -> ShardedSets:
     rarest = checkpoint(_rarest_lists(sets, percent))
     homes = checkpoint(_home_shards(rarest, shard_shingles))
-    shards = (homes.agg(F.max("shard")).first()[0] or 0) + 1
+    return ShardedSets(sets, rarest, homes, (homes.agg(F.max("shard")).first()[0] or 0) + 1, shard_shingles)
+
+
+def _link(sharded: ShardedSets, percent: int) -> DataFrame:
+    """``node, parent`` for every set that reaches a smaller id."""
+    sets, rarest, homes, shards, shard_shingles = sharded
     lodged = F.explode(F.sequence(F.col("shard") - F.col("overlaps").cast("long"), "shard")).alias(GROUP)
     at_home = homes.select("doc_id", F.col("doc_id").alias("component"), lodged)
     merged = connected_components(_search(at_home, sets, shards, percent))
@@ -89,6 +112,30 @@ def _link(sets: DataFrame, percent: int, shard_shingles: int) -> DataFrame:
     return connected_components(merged.unionByName(_search(away, sets, shards * shards, percent)))
 
 
+def _partners(sharded: ShardedSets, copies: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, partners``: the ``copies`` of all other sets that a set links with.
+
+    Each pair is met once: at home if the two live in one shard, and otherwise on a visit to the earlier shard.
+    """
+    sets, rarest, homes, shards, shard_shingles = sharded
+    placed = homes.select("doc_id", "n_shingles", "shard", F.col("shard").alias("component"))
+    holders = _holders_of_open_lists(rarest.select("doc_id", "list").join(placed, "doc_id"))
+    hosts = checkpoint(holders.select("list", F.col("shard").alias("host")).distinct())
+    routes = holders.join(hosts, "list").where("host < shard")
+    visits = checkpoint(routes.select("doc_id", "component", "n_shingles", F.col("host").alias("shard")).distinct())
+    away = _meetings(visits, holders, shards, shard_shingles).withColumn(GROUP, F.col(GROUP) + shards)
+    members = placed.select("doc_id", "component", F.col("shard").alias(GROUP)).unionByName(away)
+
+    def count(group: pa.Table, shingles: np.ndarray, bounds: np.ndarray) -> dict:
+        meeting, host = divmod(group[GROUP][0].as_py(), shards)
+        visitors = np.flatnonzero(group["component"].to_numpy() != host) if meeting else None
+        partners = count_partners(shingles, bounds, group["copies"].to_numpy(), percent, visitors)
+        return {"doc_id": group["doc_id"].filter(partners > 0), "partners": partners[partners > 0]}
+
+    counts = _in_groups(members.join(copies, "doc_id"), sets, shards * shards, count, "doc_id long, partners long")
+    return counts.groupBy("doc_id").agg(F.sum("partners").alias("partners"))
+
+
 def _rarest_lists(sets: DataFrame, percent: int) -> DataFrame:
     """For each set, the inverted lists that could be the rarest one that it shares with a partner.
 
@@ -150,15 +197,24 @@ def _meetings(visits: DataFrame, holders: DataFrame, shards: int, shard_shingles
 def _search(members: DataFrame, sets: DataFrame, groups: int, percent: int) -> DataFrame:
     """Links between the known components of ``doc_id, component, GROUP`` rows, found group by group."""
 
-    def link(group: pa.Table) -> dict:
-        known, shingles = group["component"].to_numpy(), group["shingles"]
-        bounds = bounds_of(pc.list_value_length(shingles).to_numpy())
-        reached = connect(pc.list_flatten(shingles).to_numpy(), bounds, known, percent)
+    def link(group: pa.Table, shingles: np.ndarray, bounds: np.ndarray) -> dict:
+        known = group["component"].to_numpy()
+        reached = connect(shingles, bounds, known, percent)
         absorbed = np.flatnonzero(reached != known)
         nodes, first = np.unique(known[absorbed], return_index=True)
         return {"node": nodes, "parent": reached[absorbed[first]]}
 
-    return per_group(sets.join(measure(members).rows, "doc_id"), groups, link, LINKS)
+    return _in_groups(members, sets, groups, link, LINKS)
+
+
+def _in_groups(members: DataFrame, sets: DataFrame, groups: int, work: Callable[..., dict], schema: str) -> DataFrame:
+    """Apply ``work`` to each group of members, their shingles end to end, and the bounds of these."""
+
+    def with_shingles(group: pa.Table) -> dict:
+        bounds = bounds_of(pc.list_value_length(group["shingles"]).to_numpy())
+        return work(group, pc.list_flatten(group["shingles"]).to_numpy(), bounds)
+
+    return per_group(sets.join(measure(members).rows, "doc_id"), groups, with_shingles, schema)
 
 
 def _with_component(rows: DataFrame, merged: DataFrame) -> DataFrame:

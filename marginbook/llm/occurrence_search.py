@@ -47,6 +47,24 @@ def connect(shingles: np.ndarray, bounds: np.ndarray, known: np.ndarray, percent
     return reached
 
 
+def count_partners(
+    shingles: np.ndarray, bounds: np.ndarray, copies: np.ndarray, percent: int, visitors: np.ndarray | None = None
+) -> np.ndarray:
+    """For each set, the total ``copies`` of the others that it links with.
+
+    Given the rows of ``visitors``, only the links between one of them and one of the rest count.
+    """
+    index, partners = InvertedLists(shingles, bounds, percent), np.zeros(len(copies), np.int64)
+    for leaving in np.arange(len(copies))[:, None] if visitors is None else [visitors]:
+        for row in leaving:
+            index.remove(row)
+        for row in leaving:
+            similar = index.search(row)
+            partners[similar] += copies[row]
+            partners[row] += copies[similar].sum()
+    return partners
+
+
 class InvertedLists:
     """The weighted lists of the shingles that several of the sets hold. Sets can be removed, but not added."""
 

@@ -12,7 +12,7 @@ from marginbook.functions.frames import summary_rows
 from marginbook.llm.arrays import bounds_of
 from marginbook.llm.components import LINKS, connected_components
 from marginbook.llm.jaccard import similar_components
-from marginbook.llm.occurrence_search import connect, merge_skip
+from marginbook.llm.occurrence_search import connect, count_partners, merge_skip
 from tests.llm.corpus import ODD_TEXTS, documents, lowered, prose, words
 
 
@@ -36,9 +36,11 @@ def similar_pairs(sets, percent=75):
 
 def assert_exact(spark, texts, width=5, percent=75, **options):
     sets = [shingles(text, width) for text in texts]
-    components = smallest_reached(len(sets), similar_pairs(sets, percent))
-    result = similar_components(documents(spark, texts), width, percent, **options)
-    assert sorted(map(tuple, result.collect())) == list(zip(itertools.count(), map(len, sets), components))
+    pairs = similar_pairs(sets, percent)
+    components, links = smallest_reached(len(sets), pairs), Counter(itertools.chain(*pairs))
+    result = similar_components(documents(spark, texts), width, percent, count_links=True, **options)
+    expected = [(doc_id, len(one), components[doc_id], links[doc_id]) for doc_id, one in enumerate(sets)]
+    assert sorted(map(tuple, result.collect())) == expected
     return components
 
 
@@ -67,6 +69,19 @@ def test_a_shard_is_connected_as_all_pairs_and_known_labels_connect_it(sets, per
     assert connect(flat, bounds, known, percent).tolist() == expected
 
 
+@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=14), st.booleans())
+@settings(max_examples=200, deadline=None)
+def test_partners_are_counted_with_their_copies_and_on_a_visit_only_across_the_sides(sets, visited):
+    flat, bounds = np.array([value for one in sets for value in one]), bounds_of([len(one) for one in sets])
+    copies, expected = np.arange(1, len(sets) + 1), [0] * len(sets)
+    for one, other in similar_pairs(sets, 50):
+        if not visited or one % 2 != other % 2:
+            expected[one] += copies[other]
+            expected[other] += copies[one]
+    visitors = np.arange(0, len(sets), 2) if visited else None
+    assert count_partners(flat, bounds, copies, 50, visitors).tolist() == expected
+
+
 @pytest.mark.parametrize(("width", "percent"), [(5, 75), (2, 85)])
 def test_families_and_chains_around_the_threshold_across_many_shards(large_spark, width, percent):
     draw, passage, texts = random.Random(width), words(99, 40), []
@@ -96,8 +111,9 @@ def test_repeated_ids_give_one_row_and_nameless_rows_none(spark):
     assert sorted(map(tuple, rows)) == [(0, 56, 0), (1, 57, 0)]
 
 
-def test_no_documents_give_no_rows(spark):
-    assert similar_components(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_documents_give_no_rows(spark, count_links):
+    assert similar_components(documents(spark, []), count_links=count_links).collect() == []
 
 
 def test_components_that_span_many_tasks(spark):
