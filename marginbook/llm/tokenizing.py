@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from marginbook.llm.arrays import bounds_of, from_blobs, portions, ranges
@@ -19,6 +21,12 @@ BYTES_PER_CALL, REMEMBERED_BYTES = 2**12, 12 * 2**20
 # The first bytes of all white space beyond ASCII, in UTF-8.
 WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# The word pattern of byte-level BPE, and the bytes that its vocabularies spell as themselves.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# Up to this byte UTF-8 holds only Latin script, which all versions of Unicode class alike.
+LAST_LATIN_LEAD = 0xC8
+
 
 def read_definition(path: str | None = None) -> str:
     """The JSON of a ``tokenizers`` tokenizer, by default the byte-level one in ``$TOKENIZER_DIR``."""
@@ -34,7 +42,7 @@ class Encoder:
 
     A plain byte-level BPE never merges across a space that precedes a visible character. Its texts are
     therefore cut there, and the ids of a bounded number of words are remembered. Other tokenizers get each
-    text whole.
+    text whole. Latin words are merged by ``tiktoken``, which is faster, if the ids follow the order of the merges.
     """
 
     def __init__(self, definition: str):
@@ -42,7 +50,7 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._forget()
-        self._opens_word = np.zeros(256, bool)
+        self._opens_word, self._ranked = np.zeros(256, bool), None
         if _is_plain_byte_level(tokenizer):
             vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
             self._opens_word[0x21:] = True
@@ -50,6 +58,8 @@ class Encoder:
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
             self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
             self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
+            self._added = [token.content for token in added.values()]
+            self._ranked = _ranked_merges(json.loads(definition)["model"]["merges"], vocabulary)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and their bounds."""
@@ -94,7 +104,7 @@ class Encoder:
         letters, word_bounds = from_blobs(parts.take(words))
         for some in portions(sizes[words], BYTES_PER_CALL):
             edges = word_bounds[some.start : some.stop + 1]
-            encoded.append(self._ids(letters[edges[0] : edges[-1]].tobytes().decode()))
+            encoded.append(self._word_ids(letters[edges[0] : edges[-1]]))
             lengths[words[some]] = np.diff(np.searchsorted(bounds_of(self._token_bytes[encoded[-1]]), edges - edges[0]))
         for part in others:
             encoded.append(self._ids(parts[part].as_py()))
@@ -104,11 +114,28 @@ class Encoder:
         starts[order] = bounds_of(lengths[order])[:-1]
         return np.concatenate([np.zeros(0, np.uint32), *encoded]), starts, lengths
 
+    def _word_ids(self, letters: np.ndarray) -> np.ndarray:
+        text = letters.tobytes().decode()
+        if self._ranked is None or letters.max() > LAST_LATIN_LEAD or any(token in text for token in self._added):
+            return self._ids(text)
+        return self._ranked.encode_to_numpy(text, disallowed_special=())
+
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
 
 
+def _ranked_merges(merges: list, vocabulary: dict[str, int]) -> tiktoken.Encoding | None:
+    """The vocabulary with its ids as the ranks of the merges, or None if they are in another order."""
+    merged = ["".join(pair).replace(" ", "") for pair in merges]
+    if (np.diff([vocabulary[token] for token in merged]) <= 0).any():
+        return None
+    unspelled = dict(enumerate((byte for byte in range(256) if byte not in VISIBLE_BYTES), 256))
+    tokens = (*pre_tokenizers.ByteLevel.alphabet(), *merged)
+    ranks = {token.translate(unspelled).encode("latin-1"): vocabulary[token] for token in tokens}
+    return tiktoken.Encoding("merges", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether tokens spell out the text's bytes, one character each, and stay within the usual word pattern."""
     splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
