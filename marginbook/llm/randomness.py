@@ -88,8 +88,11 @@ def ordinary_text_chance(token: Column) -> Column:
 
 def discovery_threshold(chances: Column, rate: float) -> Column:
     """The Benjamini-Hochberg step-up: the largest p-value that is a discovery at this rate, or null."""
-    passing = F.filter(F.sort_array(chances), lambda chance, rank: chance * F.size(chances) <= rate * (rank + 1))
-    return F.array_max(passing)
+
+    def passing(ordered: Column) -> Column:
+        return F.filter(ordered, lambda chance, rank: chance * F.size(ordered) <= rate * (rank + 1))
+
+    return F.array_max(let(F.sort_array(chances), passing))
 
 
 def _scores(token: Column, symbols: Column, encoding: Column) -> Column:
