@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLOCK_CHARS = 256
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often and in whichever loop the body reads it."""
@@ -40,16 +42,19 @@ def with_reach(spans: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
-    """Replace spans of code points, sorted by ``start``. Overlapping ones are replaced together; null stays null."""
+    """Replace spans of code points, sorted by ``start``. Overlapping ones are replaced together; null stays null.
+
+    Spark finds a code point by counting from the start of its string, so the text is first cut into short blocks.
+    """
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0)
 
-    def up_to_end(span: Column) -> Column:
-        before = F.substring(text, span.reach + 1, span.start - span.reach)
-        return F.when(span.start >= span.reach, F.concat(before, F.lit(replacement)))
+    def up_to_end(blocks: Column, span: Column) -> Column:
+        return F.when(span.start >= span.reach, F.concat(_between(blocks, span.reach, span.start), F.lit(replacement)))
 
     def replace(spans: Column) -> Column:
-        head = F.array_join(F.transform(with_reach(spans), up_to_end), "")
+        parts = let(in_blocks, lambda blocks: F.transform(with_reach(spans), lambda span: up_to_end(blocks, span)))
         tail = F.substr(text, F.array_max(spans.getField("end")) + 1)
-        return F.when(F.size(spans) > 0, F.concat(head, tail)).otherwise(text)
+        return F.when(F.size(spans) > 0, F.concat(F.array_join(parts, ""), tail)).otherwise(text)
 
     return let(spans, replace)
 
@@ -61,3 +66,9 @@ def lower_ascii(text: Column) -> Column:
 def sorted_list(values: Column) -> Column:
     """The distinct non-null values, sorted as text and joined by commas."""
     return F.array_join(F.array_sort(F.array_distinct(values.cast("array<string>"))), ",")
+
+
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    first, last = (F.floor(place / BLOCK_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substring(around, start % BLOCK_CHARS + 1, end - start)

@@ -101,3 +101,10 @@ def test_redaction_replaces_overlapping_spans_once_and_keeps_all_rows_and_column
     expected = ["[SECRET]", *['😀 [SECRET]" and [SECRET], done'] * 2, *ODD_TEXTS]
     assert [row.text for row in redacted.orderBy("doc_id").collect()] == expected
     assert secret_scan.find_secrets(documents(spark, [])).collect() == []
+
+
+def test_a_long_list_of_checksums_is_redacted_whole(spark):
+    lines = range(30_000)
+    text = "".join(f"{hashlib.md5(str(line).encode()).hexdigest()} é{line}\n" for line in lines)
+    (row,) = secret_scan.redact_secrets(documents(spark, [text])).collect()
+    assert row.text.splitlines() == [f"[SECRET] é{line}" for line in lines]
