@@ -63,6 +63,15 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def sorted_distinct(structs: Column) -> Column:
+    """The distinct non-null structs in order. ``array_distinct`` would compare each with all before it."""
+
+    def without_repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: ~own.eqNullSafe(F.get(ordered, at - 1)))
+
+    return let(F.sort_array(structs), without_repeats)
+
+
 def sorted_list(values: Column) -> Column:
     """The distinct non-null values, sorted as text and joined by commas."""
     return F.array_join(F.array_sort(F.array_distinct(values.cast("array<string>"))), ",")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.frames import stack
 from marginbook.functions.lineage import checkpoint
 from marginbook.llm.arrays import as_lists, bounds_of, contains, portions, ranges, records_by_row, row_numbers
+from marginbook.llm.columns import sorted_distinct
 from marginbook.llm.groups import groups_needed, hashed_group, map_batches
 from marginbook.llm.texts import LETTERS_AND_DIGITS, map_texts, split_words
 
@@ -80,7 +81,7 @@ def match_phrases(
     blocks = groups_needed(items.agg(F.sum(weight)).first()[0], block_bytes)
     block = hashed_group(blocks, "item_id", "text")
     found = stack(_search(index, items.where(block == number), window, slop) for number in range(blocks))
-    matches = F.sort_array(F.array_distinct(F.flatten(F.collect_set("matches"))))
+    matches = sorted_distinct(F.flatten(F.collect_set("matches")))
     return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), matches.alias("matches"))
 
 

@@ -65,6 +65,14 @@ def test_repeated_and_nameless_rows_on_both_sides(spark):
     assert (rows[0].n_words, rows[0].n_hit, rows[None].n_hit) == (4, 3, 1)
 
 
+def test_a_repeated_row_with_very_many_matches_lists_each_once(spark):
+    text = "yes no " * 60_000
+    items = table(spark, [(None, "yes")], ITEMS)
+    (row,) = contamination.find_contamination(documents(spark, [text], [(0, text + "yes")]), items).collect()
+    assert [match.start for match in row.matches] == list(range(0, 120_001, 2))
+    assert (row.n_words, row.n_hit) == (120_001, 60_001)
+
+
 def test_no_documents_or_no_items(spark):
     assert contamination.find_contamination(documents(spark, []), table(spark, [("a", "one")], ITEMS)).collect() == []
     rows = contamination.find_contamination(documents(spark, ["one", ""]), table(spark, [], ITEMS)).collect()
